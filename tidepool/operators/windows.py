@@ -50,7 +50,7 @@ def duration_us(text: str | int) -> int:
         if u not in _UNITS:
             raise ValueError(f"unknown time unit in {text!r}")
         total += int(num) * _UNITS[u]
-    if total <= 0:
+    if total == 0 and not re.fullmatch(r"\s*0+\s*[a-zA-Z]*\s*", text):
         raise ValueError(f"bad duration {text!r}")
     return total
 

@@ -24,6 +24,7 @@ from tidepool.functions.parsing import (
     epoch_millis_to_ts,
     epoch_seconds_to_ts,
     field,
+    parse_decimal,
     parse_decimal_double,
     parse_int,
     parse_long,
@@ -50,6 +51,10 @@ class Parsed:
     def accepted(self) -> DataFrame:
         return self.frame.filter(F.col("outcome") == ACCEPTED).select(*self.columns)
 
+    def accepted_with(self, *extra: str) -> DataFrame:
+        """Accepted rows with extra message columns such as ``msg_time``."""
+        return self.frame.filter(F.col("outcome") == ACCEPTED).select(*self.columns, *extra)
+
     def rejected(self) -> DataFrame:
         return self.frame.filter(F.col("outcome") == REJECTED).select(*self.reject_columns)
 
@@ -350,6 +355,7 @@ def parse_order_changes(messages: DataFrame, database: str = "test", op: str = "
         "*",
         F.col("_e.uid").alias("uid"), F.col("_e.pid").alias("pid"), F.col("_e.position").alias("position"),
         parse_decimal_double(F.col("_e.price")).alias("price"),
+        parse_decimal(F.col("_e.price"), 18, 2).alias("price_exact"),
         parse_timestamp(F.col("_e.timestamp"), CHANGE_TIME_LAYOUT).alias("ts"))
     elem_reason = _first_reason(
         (F.col("_e").isNull(), "null element"),
@@ -360,11 +366,11 @@ def parse_order_changes(messages: DataFrame, database: str = "test", op: str = "
                   .select(*messages.columns, F.lit(None).cast("int").alias("row_index"),
                           *[F.lit(None).cast(t).alias(n) for n, t in
                             (("uid", "string"), ("pid", "string"), ("position", "string"),
-                             ("price", "double"), ("ts", "timestamp"))],
+                             ("price", "double"), ("ts", "timestamp"), ("price_exact", "decimal(18,2)"))],
                           F.when(F.col("value").isNull(), F.lit("null value"))
                           .otherwise(F.lit("not JSON")).alias("reason")))
     elems = rows.select(*messages.columns, "row_index", "uid", "pid", "position", "price", "ts",
-                        elem_reason.alias("reason"))
+                        "price_exact", elem_reason.alias("reason"))
     frame = elems.unionByName(unparsable).withColumn(
         "outcome", F.when(F.col("reason").isNull(), F.lit(ACCEPTED)).otherwise(F.lit(REJECTED)))
     return Parsed(frame, CHANGE_COLUMNS, ["msg_partition", "msg_offset", "row_index", "msg_time", "value", "reason"])
