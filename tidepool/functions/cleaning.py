@@ -25,7 +25,7 @@ def zero_pad(c: Column, width: int) -> Column:
 
 def round_half_up(c: Column, places: int = 2, precision: int = 18) -> Column:
     """Plain decimal text rounded half up (exactly, in decimal arithmetic)."""
-    return F.round(parse_decimal(c, 38, 18), places).cast(f"decimal({precision},{places})")
+    return F.round(parse_decimal(c, 38, 18), places).try_cast(f"decimal({precision},{places})")
 
 
 def clean_order_fields(messages: DataFrame) -> DataFrame:

@@ -20,6 +20,12 @@ HOUR_US = 3_600_000_000
 DEFAULT_LAYOUTS = ("yyyy-MM-dd HH:mm:ss", "yyyyMMdd")
 
 
+def format_time(ts: Column, pattern: str) -> Column:
+    """``date_format`` without the ``+`` sign Spark prints before years past
+    9999, so every year is written as plain digits."""
+    return F.regexp_replace(F.date_format(ts, pattern), "\\+", "")
+
+
 def parse_first_layout(text: Column, layouts: Sequence[str] = DEFAULT_LAYOUTS) -> Column:
     """The timestamp read by the first layout that matches exactly, else null.
     A date-only layout gives midnight."""
@@ -44,7 +50,7 @@ def next_midnight(ts: Column, offset_hours: int = 8) -> Column:
 def five_minute_range(ts: Column) -> Column:
     """``date HH:mm~date HH:mm`` for the five-minute slot holding ``ts``; an
     end at minute 60 is written as the next hour at :00 on the same date."""
-    date = F.date_format(ts, "yyyy-MM-dd")
+    date = format_time(ts, "yyyy-MM-dd")
     h = F.hour(ts)
     m = F.minute(ts)
     start_m = m - F.pmod(m, F.lit(5))
@@ -61,11 +67,11 @@ def add_time_dimensions(df: DataFrame, ts: str = "ts", midnight_offset_hours: in
     t = F.col(ts)
     return df.select(
         "*",
-        F.date_format(t, "yyyy-MM-dd").alias("date"),
-        F.date_format(t, "HH:mm:ss").alias("time"),
-        F.date_format(t, "yyyyMMdd").alias("date_key"),
-        F.date_format(t, "yyyyMMddHHmm").alias("minute_key"),
-        F.date_format(t, "yyyy-MM-dd_HH").alias("date_hour"),
+        format_time(t, "yyyy-MM-dd").alias("date"),
+        format_time(t, "HH:mm:ss").alias("time"),
+        format_time(t, "yyyyMMdd").alias("date_key"),
+        format_time(t, "yyyyMMddHHmm").alias("minute_key"),
+        format_time(t, "yyyy-MM-dd_HH").alias("date_hour"),
         five_minute_range(t).alias("range5"),
         next_midnight(t, midnight_offset_hours).alias("next_midnight"),
     )

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import format_time
+
 
 def top_n(df: DataFrame, partition: Sequence[str], order: Sequence[Column], n: int,
           rank_name: str = "rnk") -> DataFrame:
@@ -34,7 +36,7 @@ def leaderboard_report(ranked: DataFrame, window_col: str, rank_col: str, line:
     body = F.array_join(F.transform("_lines", lambda e: F.concat(e["t"], F.lit("\n"))), "")
     report = F.concat(
         F.lit(rule + "\n"),
-        F.lit("time: "), F.date_format(F.col(window_col), "yyyy-MM-dd HH:mm:ss"), F.lit("\n"),
+        F.lit("time: "), format_time(F.col(window_col), "yyyy-MM-dd HH:mm:ss"), F.lit("\n"),
         body,
         F.lit(rule + "\n"),
     )

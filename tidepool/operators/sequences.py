@@ -28,6 +28,22 @@ def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
 
 
+def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Equi-join on ``keys`` where null matches null (a null group key, such
+    as a missing channel, is a group of its own). Spark plans ``<=>`` as an
+    ordinary hash or sort-merge join key."""
+    keys = list(keys)
+    if not keys:
+        return left.join(right, how=how)
+    r = right.select(*[F.col(k).alias(f"_r_{k}") for k in keys],
+                     *[F.col(c) for c in right.columns if c not in keys])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(r[f"_r_{k}"])
+        cond = c if cond is None else cond & c
+    return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
+
+
 def block_running_sum(df: DataFrame, groups: Sequence[str], block: str, order: Sequence[str],
                       values: dict[str, Column], inclusive: bool = True) -> DataFrame:
     """Add running sums of ``values`` per group in ``order``.
@@ -44,7 +60,7 @@ def block_running_sum(df: DataFrame, groups: Sequence[str], block: str, order: S
     w_blk = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*groups, block, *[F.coalesce(F.sum(f"_t_{n}").over(w_blk), F.lit(0)).alias(f"_c_{n}")
                                               for n in names])
-    out = local.join(carried, [*groups, block], "inner")
+    out = join_on(local, carried, [*groups, block])
     out = out.select(*df.columns, *[(F.col(f"_l_{n}") + F.col(f"_c_{n}")).alias(n) for n in names])
     return out
 
@@ -68,7 +84,7 @@ def block_running_max(df: DataFrame, block: str, order: Sequence[str], value: st
     totals = df.groupBy(*groups, block).agg(F.max(value).alias("_tmax"))
     w_blk = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
     carried = totals.select(*groups, block, F.max("_tmax").over(w_blk).alias("_cmax"))
-    out = local.join(carried, [*groups, block], "inner")
+    out = join_on(local, carried, [*groups, block])
     return out.select(*df.columns, F.greatest("_lmax", "_cmax").alias(name))
 
 
@@ -87,7 +103,7 @@ def block_previous(df: DataFrame, groups: Sequence[str], block: str, order: Sequ
     lasts = df.groupBy(*groups, block).agg(F.max_by(packed, order_key).alias("_last"))
     w_blk = Window.partitionBy(*groups).orderBy(block)
     carried = lasts.select(*groups, block, F.lag("_last").over(w_blk).alias("_carried"))
-    out = local.join(carried, [*groups, block], "inner")
+    out = join_on(local, carried, [*groups, block])
     prev = F.coalesce(F.col("_lag"), F.col("_carried"))
     return out.select(*df.columns, *[prev[c].alias(f"{prefix}{c}") for c in carry])
 
@@ -104,7 +120,7 @@ def block_next(df: DataFrame, groups: Sequence[str], block: str, order: Sequence
     firsts = df.groupBy(*groups, block).agg(F.min_by(packed, order_key).alias("_first"))
     w_blk = Window.partitionBy(*groups).orderBy(block)
     carried = firsts.select(*groups, block, F.lead("_first").over(w_blk).alias("_carried"))
-    out = local.join(carried, [*groups, block], "inner")
+    out = join_on(local, carried, [*groups, block])
     nxt = F.coalesce(F.col("_lead"), F.col("_carried"))
     return out.select(*df.columns, *[nxt[c].alias(f"{prefix}{c}") for c in carry])
 
@@ -115,7 +131,7 @@ def block_first_flags(df: DataFrame, groups: Sequence[str], order: Sequence[str]
     reduced map-side before it is shuffled."""
     order_key = F.struct(*[F.col(c) for c in order])
     firsts = df.groupBy(*groups).agg(F.min(order_key).alias("_first"))
-    out = df.join(firsts, list(groups), "inner")
+    out = join_on(df, firsts, list(groups))
     return out.select(*df.columns, (order_key == F.col("_first")).alias(name))
 
 

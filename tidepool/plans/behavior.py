@@ -15,6 +15,7 @@ from tidepool.functions.times import add_elapsed_time, add_time_dimensions
 from tidepool.operators.ranking import leaderboard_report, top_n
 from tidepool.operators.sequences import block_first_flags, block_running_sum, time_block
 from tidepool.operators.windows import duration_us, sliding_aggregate, tumbling_aggregate
+from tidepool.plans.ingest import USER_BEHAVIOR_SQL as _EV
 from tidepool.plans.ingest import parse_user_behavior
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages
@@ -247,3 +248,106 @@ def add_time_dimensions_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_elapsed_time_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return elapsed_time(read_messages(spark, data_dir, "behavior_events"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return: windows are enumerated by brute
+# force (every view joined with each of its window offsets), ranks and running
+# values come from SQL window functions.
+
+
+_VIEWS = f"(SELECT *, epoch(ts)::BIGINT AS es FROM ({_EV}) WHERE behavior = 'pv')"
+
+ITEM_VIEWS_SQL = f"""
+SELECT item_id, make_timestamp((es // 300 + i) * 300 * 1000000) AS window_end, count(*) AS cnt
+FROM {_VIEWS}, range(1, 13) r(i) GROUP BY 1, 2
+"""
+
+HOT_ITEMS_SQL = f"""
+SELECT window_end, item_id, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, item_id) AS rnk FROM ({ITEM_VIEWS_SQL}))
+WHERE rnk <= 3
+"""
+
+HOT_ITEMS_REPORT_SQL = f"""
+SELECT window_end,
+       repeat('=', 40) || chr(10) || 'time: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10)
+       || string_agg('No' || rnk || ': item=' || item_id || ' views=' || cnt || chr(10), '' ORDER BY rnk)
+       || repeat('=', 40) || chr(10) AS report
+FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
+"""
+
+HOURLY_PAGE_VIEWS_SQL = f"""
+SELECT make_timestamp((es // 3600) * 3600 * 1000000) AS window_start,
+       make_timestamp((es // 3600 + 1) * 3600 * 1000000) AS window_end, count(*) AS pv
+FROM {_VIEWS} GROUP BY 1, 2
+"""
+
+UNIQUE_VISITORS_SQL = f"""
+SELECT make_timestamp((es // 3600 + 1) * 3600 * 1000000) AS window_end, count(DISTINCT user_id) AS uv
+FROM {_VIEWS} GROUP BY 1
+"""
+
+_POSITIONS = f"""
+(SELECT make_timestamp((es // 3600 + 1) * 3600 * 1000000) AS window_end, user_id,
+        list_reduce(list_transform(string_split(CAST(user_id AS VARCHAR), ''), lambda c: CAST(ascii(c) AS BIGINT)),
+                    lambda h, c: (h * 61 + c) % 536870912) AS pos
+ FROM {_VIEWS})
+"""
+
+UNIQUE_VISITORS_BITMAP_SQL = f"""
+SELECT window_end, count(DISTINCT pos) AS uv_bitmap FROM {_POSITIONS} GROUP BY 1
+"""
+
+UV_BITMAP_VS_EXACT_SQL = f"""
+SELECT window_end, count(DISTINCT user_id) AS uv, count(DISTINCT pos) AS uv_bitmap,
+       count(DISTINCT user_id) - count(DISTINCT pos) AS lost
+FROM {_POSITIONS} GROUP BY 1
+"""
+
+RUNNING_UNIQUE_VISITORS_SQL = f"""
+SELECT msg_partition, msg_offset, window_end,
+       sum(CASE WHEN first_seen THEN 1 ELSE 0 END) OVER (PARTITION BY window_end ORDER BY es, msg_partition, msg_offset
+                                                         ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS uv_so_far
+FROM (SELECT *, make_timestamp((es // 3600 + 1) * 3600 * 1000000) AS window_end,
+             row_number() OVER (PARTITION BY es // 3600, user_id ORDER BY es, msg_partition, msg_offset) = 1 AS first_seen
+      FROM {_VIEWS})
+"""
+
+COUNTS_EVERY_N_SQL = f"""
+WITH t AS (SELECT make_timestamp((epoch(ts)::BIGINT // 3600 + 1) * 3600 * 1000000) AS window_end, count(*) AS total
+           FROM ({_EV}) GROUP BY 1)
+SELECT window_end, k, false AS is_final FROM t, range(2, total + 1, 2) r(k)
+UNION ALL SELECT window_end, total AS k, true AS is_final FROM t
+"""
+
+ADD_TIME_DIMENSIONS_SQL = f"""
+SELECT msg_partition, msg_offset, ts, strftime(ts, '%Y-%m-%d') AS date, strftime(ts, '%H:%M:%S') AS time,
+       strftime(ts, '%Y%m%d') AS date_key, strftime(ts, '%Y%m%d%H%M') AS minute_key,
+       strftime(ts, '%Y-%m-%d_%H') AS date_hour,
+       printf('%s %02d:%02d~%s %02d:%02d', strftime(ts, '%Y-%m-%d'), hour(ts), minute(ts) - minute(ts) % 5,
+              strftime(ts, '%Y-%m-%d'), hour(ts) + CASE WHEN minute(ts) - minute(ts) % 5 = 55 THEN 1 ELSE 0 END,
+              (minute(ts) - minute(ts) % 5 + 5) % 60) AS range5,
+       make_timestamp(((epoch_us(ts) + 28800000000) // 86400000000 + 1) * 86400000000 - 28800000000) AS next_midnight
+FROM ({_EV})
+"""
+
+ADD_ELAPSED_TIME_SQL = f"""
+SELECT msg_partition, msg_offset, epoch_us(msg_time) < epoch_us(ts) AS before, epoch_us(msg_time) > epoch_us(ts) AS after,
+       (epoch_us(msg_time) // 1000000) - (epoch_us(ts) // 1000000) AS lag_s
+FROM ({_EV})
+"""
+
+BEHAVIOR_SQL = {
+    "item_views": ITEM_VIEWS_SQL,
+    "hot_items": HOT_ITEMS_SQL,
+    "hot_items_report": HOT_ITEMS_REPORT_SQL,
+    "hourly_page_views": HOURLY_PAGE_VIEWS_SQL,
+    "unique_visitors": UNIQUE_VISITORS_SQL,
+    "unique_visitors_bitmap": UNIQUE_VISITORS_BITMAP_SQL,
+    "uv_bitmap_vs_exact": UV_BITMAP_VS_EXACT_SQL,
+    "running_unique_visitors": RUNNING_UNIQUE_VISITORS_SQL,
+    "counts_every_n": COUNTS_EVERY_N_SQL,
+    "add_time_dimensions": ADD_TIME_DIMENSIONS_SQL,
+    "add_elapsed_time": ADD_ELAPSED_TIME_SQL,
+}

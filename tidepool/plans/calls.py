@@ -17,11 +17,12 @@ from pyspark.sql import functions as F
 from tidepool.functions.parsing import field, parse_long, split_fields, trim_ws
 from tidepool.functions.times import normalize_times
 from tidepool.operators.filters import all_of, any_of, compare
-from tidepool.plans.ingest import parse_calls
+from tidepool.plans.ingest import CALLS_SQL, parse_calls
 from tidepool.session import ensure_utc, work_dir
 from tidepool.sources.topics import read_messages
 
 STORE_COLUMNS = ["row_key", "month", "salt", "call1", "call2", "date_time", "date_time_ts", "duration", "flag"]
+STORE_SCHEMA = ", ".join(f"{c} {'BIGINT' if c == 'date_time_ts' else 'STRING'}" for c in STORE_COLUMNS)
 CALLER, CALLEE = "1", "0"
 
 
@@ -71,7 +72,8 @@ def write_store(rows: DataFrame, path: str) -> None:
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*STORE_COLUMNS)
+    """The store with its declared schema, so ``month`` and ``salt`` stay text."""
+    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
 
 
 def months_between(start: dt.datetime, stop: dt.datetime) -> list[str]:
@@ -177,3 +179,79 @@ def filter_combined_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def normalize_times_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return call_times(read_messages(spark, data_dir, "call_events"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return.
+
+_SALTED = f"""
+(SELECT *, lpad(CAST(xor(TRY_CAST(right(call1, 4) AS INTEGER), CAST(left(date_time, 6) AS INTEGER)) % 6 AS VARCHAR),
+                2, '0') AS salt, left(date_time, 6) AS month FROM ({CALLS_SQL}))
+"""
+
+SALT_CALLS_SQL = f"""
+SELECT msg_partition, msg_offset, salt, concat_ws('_', salt, call1, date_time, call2, flag, duration) AS row_key
+FROM {_SALTED}
+"""
+
+WRITE_CALLS_SQL = f"""
+SELECT DISTINCT concat_ws('_', salt, call1, date_time, call2, flag, duration) AS row_key, month, salt, call1, call2,
+       date_time, date_time_ts, duration, flag
+FROM {_SALTED}
+"""
+
+MIRROR_CALLS_SQL = f"""
+WITH w AS ({WRITE_CALLS_SQL}),
+m AS (SELECT call2 AS call1, call1 AS call2, date_time, date_time_ts, duration, '0' AS flag, month,
+             lpad(CAST(xor(TRY_CAST(right(call2, 4) AS INTEGER), CAST(month AS INTEGER)) % 6 AS VARCHAR), 2, '0') AS salt
+      FROM w WHERE flag = '1')
+SELECT DISTINCT * FROM (
+  SELECT row_key, month, salt, call1, call2, date_time, date_time_ts, duration, flag FROM w
+  UNION ALL
+  SELECT concat_ws('_', salt, call1, date_time, call2, flag, duration), month, salt, call1, call2, date_time,
+         date_time_ts, duration, flag FROM m)
+"""
+
+CALLS_BETWEEN_SQL = f"""
+SELECT * FROM ({MIRROR_CALLS_SQL}) WHERE flag = '1'
+  AND date_time_ts >= epoch_ms(TIMESTAMP '2024-02-01 00:00:00') AND date_time_ts < epoch_ms(TIMESTAMP '2024-03-01 00:00:00')
+"""
+
+SUBSCRIBER_CALLS_SQL = f"""
+SELECT * FROM ({MIRROR_CALLS_SQL}) WHERE call1 = '10199000001'
+  AND date_time_ts >= epoch_ms(TIMESTAMP '2024-03-01 00:00:00') AND date_time_ts < epoch_ms(TIMESTAMP '2024-05-01 00:00:00')
+"""
+
+FILTER_COMPARE_SQL = f"""
+SELECT * FROM ({WRITE_CALLS_SQL})
+WHERE regexp_full_match(duration, '-?[0-9]+') AND TRY_CAST(duration AS BIGINT) >= 600
+"""
+
+FILTER_COMBINED_SQL = f"""
+SELECT * FROM ({WRITE_CALLS_SQL})
+WHERE date_time_ts >= epoch_ms(TIMESTAMP '2024-02-01 00:00:00') AND date_time_ts < epoch_ms(TIMESTAMP '2024-04-01 00:00:00')
+  AND (call2 = '10199000001'
+       OR coalesce(regexp_full_match(duration, '-?[0-9]+') AND TRY_CAST(duration AS BIGINT) >= 1200, false))
+"""
+
+NORMALIZE_TIMES_SQL = r"""
+SELECT msg_partition, msg_offset, time_text, ts, epoch_ms(ts) AS epoch_ms FROM (
+  SELECT msg_partition, msg_offset, time_text,
+         coalesce(CASE WHEN regexp_full_match(time_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                       THEN try_strptime(time_text, '%Y-%m-%d %H:%M:%S') END,
+                  CASE WHEN regexp_full_match(time_text, '[0-9]{8}') THEN try_strptime(time_text, '%Y%m%d') END) AS ts
+  FROM (SELECT msg_partition, msg_offset,
+               regexp_replace(f[3], '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g') AS time_text
+        FROM (SELECT *, string_split(value, ',') AS f FROM call_events) WHERE len(f) >= 3))
+"""
+
+CALLS_SQL_BY_QUERY = {
+    "salt_calls": SALT_CALLS_SQL,
+    "write_calls": WRITE_CALLS_SQL,
+    "mirror_calls": MIRROR_CALLS_SQL,
+    "calls_between": CALLS_BETWEEN_SQL,
+    "subscriber_calls": SUBSCRIBER_CALLS_SQL,
+    "filter_compare": FILTER_COMPARE_SQL,
+    "filter_combined": FILTER_COMBINED_SQL,
+    "normalize_times": NORMALIZE_TIMES_SQL,
+}

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidepool.functions.times import format_time
 from tidepool.operators.windows import tumbling_aggregate
-from tidepool.plans.ingest import parse_cdn_log
+from tidepool.plans.ingest import CDN_LOG_SQL, parse_cdn_log
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages
 
@@ -18,7 +19,7 @@ def domain_traffic(lines: DataFrame, size: str = "1 minute", label: str = MINUTE
     """Sum of traffic per exact domain per tumbling window, labelled with the
     window start on a 24-hour clock: ``time, domain, traffics``."""
     agg = tumbling_aggregate(lines, "ts", ["domain"], size, {"traffics": F.col("traffic")})
-    return agg.select(F.date_format("window_start", label).alias("time"), "domain",
+    return agg.select(format_time(F.col("window_start"), label).alias("time"), "domain",
                       F.col("traffics").cast("long").alias("traffics"))
 
 
@@ -46,3 +47,32 @@ def domain_traffic_10s_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic_documents(domain_traffic(_lines(spark, data_dir)))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return.
+
+DOMAIN_TRAFFIC_SQL = f"""
+SELECT strftime(make_timestamp((epoch_us(ts) // 60000000) * 60000000), '%Y-%m-%d %H:%M') AS time, domain,
+       CAST(sum(traffic) AS BIGINT) AS traffics
+FROM ({CDN_LOG_SQL}) GROUP BY 1, 2
+"""
+
+DOMAIN_TRAFFIC_10S_SQL = f"""
+SELECT strftime(make_timestamp((epoch_us(ts) // 10000000) * 10000000), '%Y-%m-%d %H:%M:%S') AS time, domain,
+       CAST(sum(traffic) AS BIGINT) AS traffics
+FROM ({CDN_LOG_SQL}) GROUP BY 1, 2
+"""
+
+TRAFFIC_DOCUMENTS_SQL = f"""
+SELECT time || domain AS doc_id,
+       '{{"time":' || to_json(time) || ',"domain":' || to_json(domain) || ',"traffics":'
+       || to_json(CAST(traffics AS VARCHAR)) || '}}' AS body
+FROM ({DOMAIN_TRAFFIC_SQL})
+"""
+
+CDN_SQL = {
+    "domain_traffic": DOMAIN_TRAFFIC_SQL,
+    "domain_traffic_10s": DOMAIN_TRAFFIC_10S_SQL,
+    "traffic_documents": TRAFFIC_DOCUMENTS_SQL,
+}

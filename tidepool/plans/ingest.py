@@ -533,3 +533,144 @@ def ingest_json_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return ingest_quality_report({name: read_messages(spark, data_dir, name) for name in FEEDS})
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what each parser accepts, over the landed topic tables
+# registered as views under their own names. Written independently of the
+# Spark code (string_split, regexp_full_match, try_strptime) as its check.
+
+_TRIM = r"regexp_replace({x}, '^[ \t\n\r\f\v]+|[ \t\n\r\f\v]+$', '', 'g')"
+_INT = r"regexp_full_match({x}, '-?[0-9]+')"
+
+
+def _t(x: str) -> str:
+    return _TRIM.format(x=x)
+
+
+USER_BEHAVIOR_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, CAST(a AS BIGINT) AS user_id, CAST(b AS BIGINT) AS item_id,
+       CAST(c AS INTEGER) AS category_id, d AS behavior, make_timestamp(CAST(e AS BIGINT) * 1000000) AS ts
+FROM (SELECT msg_partition, msg_offset, msg_time, {_t('f[1]')} AS a, {_t('f[2]')} AS b, {_t('f[3]')} AS c,
+             {_t('f[4]')} AS d, {_t('f[5]')} AS e
+      FROM (SELECT *, string_split(value, ',') AS f FROM behavior_events) WHERE len(f) >= 5)
+WHERE {_INT.format(x='a')} AND TRY_CAST(a AS BIGINT) IS NOT NULL
+  AND {_INT.format(x='b')} AND TRY_CAST(b AS BIGINT) IS NOT NULL
+  AND {_INT.format(x='c')} AND TRY_CAST(c AS INTEGER) IS NOT NULL
+  AND {_INT.format(x='e')} AND TRY_CAST(e AS BIGINT) IS NOT NULL AND abs(TRY_CAST(e AS BIGINT)) <= 9223372036854
+"""
+
+ACCESS_LOG_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, {_t('f[1]')} AS ip, {_t('f[2]')} AS user_id,
+       strptime({_t('f[4]')}, '%d/%m/%Y:%H:%M:%S') AS ts, {_t('f[6]')} AS method, {_t('f[7]')} AS url
+FROM (SELECT *, string_split(value, ' ') AS f FROM access_events)
+WHERE len(f) >= 7
+  AND regexp_full_match({_t('f[4]')}, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}:[0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime({_t('f[4]')}, '%d/%m/%Y:%H:%M:%S') IS NOT NULL
+"""
+
+LOGINS_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, CAST(a AS BIGINT) AS user_id, b AS ip, c AS event_type,
+       make_timestamp(CAST(d AS BIGINT) * 1000000) AS ts
+FROM (SELECT msg_partition, msg_offset, msg_time, {_t('f[1]')} AS a, {_t('f[2]')} AS b, {_t('f[3]')} AS c,
+             {_t('f[4]')} AS d
+      FROM (SELECT *, string_split(value, ',') AS f FROM login_events) WHERE len(f) >= 4)
+WHERE {_INT.format(x='a')} AND TRY_CAST(a AS BIGINT) IS NOT NULL
+  AND {_INT.format(x='d')} AND TRY_CAST(d AS BIGINT) IS NOT NULL AND abs(TRY_CAST(d AS BIGINT)) <= 9223372036854
+"""
+
+AD_CLICKS_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, CAST(a AS BIGINT) AS user_id, CAST(b AS BIGINT) AS ad_id,
+       c AS province, d AS city, make_timestamp(CAST(e AS BIGINT) * 1000000) AS ts
+FROM (SELECT msg_partition, msg_offset, msg_time, {_t('f[1]')} AS a, {_t('f[2]')} AS b, {_t('f[3]')} AS c,
+             {_t('f[4]')} AS d, {_t('f[5]')} AS e
+      FROM (SELECT *, string_split(value, ',') AS f FROM adclick_events) WHERE len(f) >= 5)
+WHERE {_INT.format(x='a')} AND TRY_CAST(a AS BIGINT) IS NOT NULL
+  AND {_INT.format(x='b')} AND TRY_CAST(b AS BIGINT) IS NOT NULL
+  AND {_INT.format(x='e')} AND TRY_CAST(e AS BIGINT) IS NOT NULL AND abs(TRY_CAST(e AS BIGINT)) <= 9223372036854
+"""
+
+CDN_LOG_SQL = r"""
+SELECT msg_partition, msg_offset, msg_time, strptime(f[4], '%Y-%m-%d %H:%M:%S') AS ts, f[6] AS domain,
+       CAST(f[7] AS BIGINT) AS traffic
+FROM (SELECT *, string_split(value, chr(9)) AS f FROM cdn_events)
+WHERE len(f) >= 7 AND f[3] = 'E'
+  AND regexp_full_match(f[4], '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(f[4], '%Y-%m-%d %H:%M:%S') IS NOT NULL
+  AND regexp_full_match(f[7], '-?[0-9]+') AND TRY_CAST(f[7] AS BIGINT) IS NOT NULL
+"""
+
+ORDERS_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, a AS uid, b AS pid, c AS position, CAST(d AS DOUBLE) AS price,
+       make_timestamp(CAST(e AS BIGINT) * 1000) AS ts
+FROM (SELECT msg_partition, msg_offset, msg_time, {_t('f[1]')} AS a, {_t('f[2]')} AS b, {_t('f[3]')} AS c,
+             {_t('f[4]')} AS d, {_t('f[5]')} AS e
+      FROM (SELECT *, string_split(value, ' ') AS f FROM order_events) WHERE len(f) >= 5)
+WHERE a <> '' AND b <> '' AND regexp_full_match(d, '-?[0-9]+(\\.[0-9]+)?')
+  AND {_INT.format(x='e')} AND TRY_CAST(e AS BIGINT) IS NOT NULL
+"""
+
+SITE_VISITS_SQL = r"""
+SELECT msg_partition, msg_offset, msg_time, f[1] AS hour, f[2] AS user_id, f[3] AS site_id
+FROM (SELECT *, string_split(regexp_replace(value, ',+$', ''), ',') AS f FROM visit_events)
+WHERE len(f) >= 3
+"""
+
+CALLS_SQL = f"""
+SELECT msg_partition, msg_offset, msg_time, {_t('f[1]')} AS call1, {_t('f[2]')} AS call2,
+       strftime(strptime({_t('f[3]')}, '%Y-%m-%d %H:%M:%S'), '%Y%m%d%H%M%S') AS date_time,
+       epoch_ms(strptime({_t('f[3]')}, '%Y-%m-%d %H:%M:%S')) AS date_time_ts, {_t('f[4]')} AS duration, '1' AS flag
+FROM (SELECT *, string_split(value, ',') AS f FROM call_events)
+WHERE len(f) >= 4
+  AND regexp_full_match({_t('f[3]')}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+  AND try_strptime({_t('f[3]')}, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+ORDER_CHANGES_SQL = r"""
+SELECT msg_partition, msg_offset, msg_time, row_index, uid, pid, position, CAST(price_text AS DOUBLE) AS price,
+       CAST(price_text AS DECIMAL(18,2)) AS price_exact, strptime(ts_text, '%Y-%m-%d %H:%M:%S') AS ts
+FROM (
+  SELECT msg_partition, msg_offset, msg_time, i AS row_index,
+         json_extract_string(value, '$.data[' || i || '].uid') AS uid,
+         json_extract_string(value, '$.data[' || i || '].pid') AS pid,
+         json_extract_string(value, '$.data[' || i || '].position') AS position,
+         json_extract_string(value, '$.data[' || i || '].price') AS price_text,
+         json_extract_string(value, '$.data[' || i || '].timestamp') AS ts_text
+  FROM (SELECT *, unnest(range(CAST(json_array_length(value, '$.data') AS BIGINT))) AS i
+        FROM order_cdc
+        WHERE json_valid(value) AND json_extract_string(value, '$.database') = 'test'
+          AND json_extract_string(value, '$.type') = 'INSERT'
+          AND json_type(value, '$.data') = 'ARRAY'))
+WHERE regexp_full_match(price_text, '-?[0-9]+(\.[0-9]+)?')
+  AND regexp_full_match(ts_text, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+  AND try_strptime(ts_text, '%Y-%m-%d %H:%M:%S') IS NOT NULL
+"""
+
+JSON_EVENTS_SQL = r"""
+SELECT msg_partition, msg_offset,
+       CASE WHEN ok AND json_type(value, '$.database') = 'VARCHAR' THEN json_extract_string(value, '$.database') END AS database,
+       CASE WHEN ok AND json_type(value, '$.table') = 'VARCHAR' THEN json_extract_string(value, '$.table') END AS table_name,
+       CASE WHEN ok AND json_type(value, '$.type') = 'VARCHAR' THEN json_extract_string(value, '$.type') END AS op_type,
+       CASE WHEN ok AND json_type(value, '$.ts') IN ('BIGINT', 'UBIGINT') THEN TRY_CAST(json_extract(value, '$.ts') AS BIGINT) END AS ts_ms,
+       CASE WHEN ok AND json_type(value, '$.isDdl') = 'BOOLEAN' THEN CAST(json_extract(value, '$.isDdl') AS BOOLEAN) END AS is_ddl,
+       CASE WHEN ok AND json_type(value, '$.data') = 'ARRAY' THEN CAST(json_array_length(value, '$.data') AS INTEGER) END AS data_rows
+FROM (SELECT *, coalesce(json_valid(value), false) AS ok FROM order_cdc)
+"""
+
+
+def _columns_only(sql: str, cols: list[str]) -> str:
+    return f"SELECT {', '.join(cols)} FROM ({sql})"
+
+
+INGEST_SQL = {
+    "ingest_user_behavior": _columns_only(USER_BEHAVIOR_SQL, BEHAVIOR_COLUMNS),
+    "ingest_access_log": _columns_only(ACCESS_LOG_SQL, ACCESS_COLUMNS),
+    "ingest_logins": _columns_only(LOGINS_SQL, LOGIN_COLUMNS),
+    "ingest_ad_clicks": _columns_only(AD_CLICKS_SQL, CLICK_COLUMNS),
+    "ingest_cdn_log": _columns_only(CDN_LOG_SQL, CDN_COLUMNS),
+    "ingest_orders": _columns_only(ORDERS_SQL, ORDER_COLUMNS),
+    "ingest_site_visits": _columns_only(SITE_VISITS_SQL, VISIT_COLUMNS),
+    "ingest_calls": _columns_only(CALLS_SQL, CALL_COLUMNS),
+    "ingest_order_changes": _columns_only(ORDER_CHANGES_SQL, CHANGE_COLUMNS),
+    "ingest_json_events": JSON_EVENTS_SQL,
+}

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from tidepool.operators.sequences import block_previous, block_running_sum, time_block
 from tidepool.operators.windows import duration_us
-from tidepool.plans.ingest import parse_logins
+from tidepool.plans.ingest import LOGINS_SQL, parse_logins
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages
 
@@ -122,3 +122,17 @@ def consecutive_login_failures_job(spark: SparkSession, data_dir: str) -> DataFr
 
 def login_failure_bursts_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return login_failure_bursts(_logins(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statement of the adjacent-failure pairs.
+
+CONSECUTIVE_LOGIN_FAILURES_SQL = f"""
+SELECT user_id, pp AS first_partition, po AS first_offset, pts AS first_fail, ts AS second_fail FROM (
+  SELECT *, lag(event_type) OVER w AS pe, lag(ts) OVER w AS pts, lag(msg_partition) OVER w AS pp,
+         lag(msg_offset) OVER w AS po
+  FROM ({LOGINS_SQL}) WINDOW w AS (PARTITION BY user_id ORDER BY ts, msg_partition, msg_offset))
+WHERE event_type = 'fail' AND pe = 'fail' AND epoch_us(ts) - epoch_us(pts) < 2000000
+"""
+
+LOGINS_SQL_BY_QUERY = {"consecutive_login_failures": CONSECUTIVE_LOGIN_FAILURES_SQL}

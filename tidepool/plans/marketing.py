@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.sequences import block_row_number, time_block
 from tidepool.operators.windows import sliding_aggregate
-from tidepool.plans.ingest import parse_ad_clicks
+from tidepool.plans.ingest import AD_CLICKS_SQL, parse_ad_clicks
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages, read_table
 
@@ -121,3 +121,49 @@ def blacklist_warnings_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ad_clicks_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return ad_clicks_by_province(_clicks(spark, data_dir))[0]
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return; every row is joined with each of
+# its window offsets (360 or 720) and counted.
+
+MARKETING_BY_CHANNEL_SQL = """
+SELECT make_timestamp(((epoch_ms // 10000) + i) * 10000000 - 3600000000) AS window_start,
+       make_timestamp(((epoch_ms // 10000) + i) * 10000000) AS window_end, channel, behavior, count(*) AS cnt
+FROM marketing_events, range(1, 361) r(i) WHERE behavior <> 'UNINSTALL' GROUP BY 1, 2, 3, 4
+"""
+
+MARKETING_TOTAL_SQL = """
+SELECT make_timestamp(((epoch_ms // 10000) + i) * 10000000 - 3600000000) AS window_start,
+       make_timestamp(((epoch_ms // 10000) + i) * 10000000) AS window_end,
+       'app marketing' AS channel, 'count' AS behavior, count(*) AS cnt
+FROM marketing_events, range(1, 361) r(i) WHERE behavior <> 'UNINSTALL' GROUP BY 1, 2
+"""
+
+_NUMBERED = f"""
+(SELECT *, row_number() OVER (PARTITION BY user_id, ad_id, CAST(ts AS DATE)
+                              ORDER BY ts, msg_partition, msg_offset) AS click_no FROM ({AD_CLICKS_SQL}))
+"""
+
+CAP_AD_CLICKS_SQL = f"""
+SELECT msg_partition, msg_offset, user_id, ad_id, province, city, ts FROM {_NUMBERED} WHERE click_no <= 100
+"""
+
+BLACKLIST_WARNINGS_SQL = f"""
+SELECT user_id, ad_id, CAST(ts AS DATE) AS day, ts AS warned_at, 'Click over 100 times today.' AS msg
+FROM {_NUMBERED} WHERE click_no = 101
+"""
+
+AD_CLICKS_BY_PROVINCE_SQL = f"""
+SELECT make_timestamp((epoch_us(ts) // 5000000 + i) * 5000000) AS window_end, province, count(*) AS cnt
+FROM {_NUMBERED}, range(1, 721) r(i) WHERE click_no <= 100 GROUP BY 1, 2
+"""
+
+MARKETING_SQL = {
+    "marketing_total": MARKETING_TOTAL_SQL,
+    "marketing_by_channel": MARKETING_BY_CHANNEL_SQL,
+    "marketing_by_channel_stream": MARKETING_BY_CHANNEL_SQL,
+    "cap_ad_clicks": CAP_AD_CLICKS_SQL,
+    "blacklist_warnings": BLACKLIST_WARNINGS_SQL,
+    "ad_clicks_by_province": AD_CLICKS_BY_PROVINCE_SQL,
+}

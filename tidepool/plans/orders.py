@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.cleaning import clean_order_fields
 from tidepool.functions.parsing import parse_decimal, parse_long
+from tidepool.functions.times import format_time
 from tidepool.operators.keyed import update_rows
 from tidepool.operators.windows import sliding_aggregate, tumbling_aggregate
-from tidepool.plans.ingest import parse_order_changes, parse_orders
+from tidepool.plans.ingest import ORDER_CHANGES_SQL, ORDERS_SQL, parse_order_changes, parse_orders
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages
 
@@ -23,7 +24,7 @@ def hourly_orders(orders: DataFrame) -> DataFrame:
     total, avg``. Keyed by ``time`` so a rewrite replaces the hour."""
     agg = tumbling_aggregate(orders, "ts", [], "1 hour",
                              {"count": F.lit(1).cast("long"), "total": F.col("price")})
-    return agg.select(F.date_format("window_start", "yyyy-MM-dd HH").alias("time"), "count",
+    return agg.select(format_time(F.col("window_start"), "yyyy-MM-dd HH").alias("time"), "count",
                       F.col("total").cast("double").alias("total"),
                       (F.col("total") / F.col("count")).cast("double").alias("avg"))
 
@@ -155,3 +156,70 @@ def distinct_buyers_cumulative_job(spark: SparkSession, data_dir: str) -> DataFr
 def clean_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return clean_order_fields(read_messages(spark, data_dir, "order_events"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return. Trailing windows are enumerated
+# by joining every order row with all 17,280 window offsets.
+
+HOURLY_ORDERS_SQL = f"""
+SELECT strftime(ts, '%Y-%m-%d %H') AS time, count(*) AS count, sum(price) AS total, sum(price) / count(*) AS avg
+FROM ({ORDERS_SQL}) GROUP BY 1
+"""
+
+TRAILING_ORDER_TOTALS_SQL = f"""
+SELECT make_timestamp((epoch_us(ts) // 5000000 + i) * 5000000) AS window_end, count(*) AS cnt,
+       CAST(sum(price_exact) AS DECIMAL(18,2)) AS total
+FROM ({ORDER_CHANGES_SQL}), range(1, 17281) r(i) GROUP BY 1
+"""
+
+LATEST_TOTALS_SNAPSHOT_SQL = f"""
+SELECT 0 AS id, window_end, cnt, total FROM ({TRAILING_ORDER_TOTALS_SQL}) ORDER BY window_end DESC LIMIT 1
+"""
+
+PUBLISH_TOTALS_SQL = f"""
+SELECT window_end, CAST(cnt AS VARCHAR) AS key, CAST(cnt AS VARCHAR) || '-' || CAST(total AS VARCHAR) AS value
+FROM ({TRAILING_ORDER_TOTALS_SQL})
+"""
+
+RELAY_TOTALS_SQL = f"""
+SELECT 0 AS id, cnt AS count, total FROM ({TRAILING_ORDER_TOTALS_SQL}) ORDER BY window_end DESC LIMIT 1
+"""
+
+DISTINCT_BUYERS_SQL = f"""
+SELECT CAST(CAST(ts AS DATE) + 1 AS TIMESTAMP) AS window_end, count(DISTINCT uid) AS buyers
+FROM ({ORDER_CHANGES_SQL}) GROUP BY 1
+"""
+
+DISTINCT_BUYERS_CUMULATIVE_SQL = f"""
+WITH o AS (SELECT uid, CAST(ts AS DATE) AS d FROM ({ORDER_CHANGES_SQL})),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM o)
+SELECT day, (SELECT count(DISTINCT uid) FROM o WHERE o.d <= days.day) AS buyers_to_date FROM days
+"""
+
+DISTINCT_BUYERS_SNAPSHOT_SQL = f"""
+SELECT 0 AS id, buyers_to_date AS count FROM ({DISTINCT_BUYERS_CUMULATIVE_SQL}) ORDER BY day DESC LIMIT 1
+"""
+
+CLEAN_FIELDS_SQL = r"""
+SELECT msg_partition, msg_offset, f[3] = '' AS position_empty,
+       regexp_replace(regexp_replace(f[3], '^,', ''), ',$', '') AS position_trim,
+       CASE WHEN length(f[1]) >= 10 THEN f[1] ELSE lpad(f[1], 10, '0') END AS uid_pad,
+       CASE WHEN regexp_full_match(f[5], '-?[0-9]+') THEN TRY_CAST(f[5] AS BIGINT) END AS epoch_int,
+       CASE WHEN regexp_full_match(f[4], '-?[0-9]+(\.[0-9]+)?')
+            THEN TRY_CAST(round(TRY_CAST(f[4] AS DECIMAL(38,18)), 2) AS DECIMAL(18,2)) END AS price_round
+FROM (SELECT *, string_split(value, ' ') AS f FROM order_events) WHERE len(f) >= 5
+"""
+
+ORDERS_SQL_BY_QUERY = {
+    "hourly_orders": HOURLY_ORDERS_SQL,
+    "trailing_order_totals": TRAILING_ORDER_TOTALS_SQL,
+    "trailing_order_totals_stream": TRAILING_ORDER_TOTALS_SQL,
+    "latest_totals_snapshot": LATEST_TOTALS_SNAPSHOT_SQL,
+    "publish_totals": PUBLISH_TOTALS_SQL,
+    "relay_totals": RELAY_TOTALS_SQL,
+    "distinct_buyers": DISTINCT_BUYERS_SQL,
+    "distinct_buyers_cumulative": DISTINCT_BUYERS_CUMULATIVE_SQL,
+    "distinct_buyers_snapshot": DISTINCT_BUYERS_SNAPSHOT_SQL,
+    "clean_fields": CLEAN_FIELDS_SQL,
+}

@@ -15,6 +15,7 @@ from tidepool.functions.attributes import extract_attributes, packed_query, rewr
 from tidepool.operators.ranking import leaderboard_report, top_n
 from tidepool.operators.watermark import with_watermark
 from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate, tumbling_aggregate
+from tidepool.plans.ingest import ACCESS_LOG_SQL as _HITS
 from tidepool.plans.ingest import parse_access_log
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages
@@ -134,3 +135,67 @@ def extract_attributes_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rewrite_attribute_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rewrite_search_attribute(_hits(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements of what the jobs return. Sliding windows are enumerated by
+# joining each hit with its window offsets; per-hit watermarks are a running
+# maximum over earlier arrivals.
+
+
+_H = f"(SELECT *, epoch_us(ts) AS tu FROM ({_HITS}))"
+
+URL_HITS_SQL = f"""
+SELECT url, make_timestamp((tu // 5000000 + i) * 5000000) AS window_end, count(*) AS cnt
+FROM {_H}, range(1, 121) r(i) GROUP BY 1, 2
+"""
+
+HOT_URLS_SQL = f"""
+SELECT window_end, url, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, url) AS rnk FROM ({URL_HITS_SQL}))
+WHERE rnk <= 5
+"""
+
+HOT_URLS_REPORT_SQL = f"""
+SELECT window_end,
+       repeat('=', 40) || chr(10) || 'time: ' || strftime(window_end, '%Y-%m-%d %H:%M:%S') || chr(10)
+       || string_agg('No' || rnk || ': url=' || url || ' hits=' || cnt || chr(10), '' ORDER BY rnk)
+       || repeat('=', 40) || chr(10) AS report
+FROM ({HOT_URLS_SQL}) GROUP BY window_end
+"""
+
+_WM = f"""
+(SELECT *, max(tu) OVER (ORDER BY msg_time, msg_partition, msg_offset
+                         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS wm_raw FROM {_H})
+"""
+
+ON_TIME_COUNTS_SQL = f"""
+SELECT url, make_timestamp(e) AS window_end, count(*) FILTER (WHERE NOT dropped) AS cnt,
+       count(*) FILTER (WHERE dropped) AS dropped
+FROM (SELECT url, (tu // 60000000 + 1) * 60000000 AS e,
+             coalesce((tu // 60000000 + 1) * 60000000 <= wm_raw - 5000000, false) AS dropped FROM {_WM})
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE NOT dropped) > 0
+"""
+
+REVISED_COUNTS_SQL = f"""
+SELECT url, make_timestamp(e) AS window_end, count(*) FILTER (WHERE counted) AS cnt,
+       count(*) FILTER (WHERE counted AND wm IS NOT NULL AND wm >= e) AS revisions
+FROM (SELECT url, (tu // 60000000 + i) * 60000000 AS e, wm_raw - 1000000 AS wm,
+             (wm_raw IS NULL OR wm_raw - 1000000 <= (tu // 60000000 + i) * 60000000 + 60000000) AS counted
+      FROM {_WM}, range(1, 11) r(i))
+GROUP BY 1, 2 HAVING count(*) FILTER (WHERE counted) > 0
+"""
+
+ARRIVAL_TIME_COUNTS_SQL = f"""
+SELECT url, make_timestamp((epoch_us(msg_time) // 60000000 + 1) * 60000000) AS window_end, count(*) AS cnt
+FROM ({_HITS}) GROUP BY 1, 2
+"""
+
+WEBLOG_SQL = {
+    "url_hits": URL_HITS_SQL,
+    "hot_urls": HOT_URLS_SQL,
+    "hot_urls_report": HOT_URLS_REPORT_SQL,
+    "on_time_counts": ON_TIME_COUNTS_SQL,
+    "revised_counts": REVISED_COUNTS_SQL,
+    "arrival_time_counts": ARRIVAL_TIME_COUNTS_SQL,
+}

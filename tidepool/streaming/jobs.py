@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidepool.functions.times import format_time
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate
 from tidepool.plans import ingest
@@ -112,7 +113,7 @@ def start_domain_traffic(stream: DataFrame, sink: str, checkpoint: str, delay: s
 
 def domain_traffic_result(spark: SparkSession, sink: str) -> DataFrame:
     docs = latest_by_key(read_batches(spark, sink), ["window_start", "domain"])
-    return docs.select(F.date_format("window_start", MINUTE_LABEL).alias("time"), "domain",
+    return docs.select(format_time(F.col("window_start"), MINUTE_LABEL).alias("time"), "domain",
                        F.col("traffics").cast("long").alias("traffics"))
 
 
