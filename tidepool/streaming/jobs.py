@@ -183,13 +183,16 @@ def running_page_views_result(spark: SparkSession, sink: str) -> DataFrame:
     return latest_by_key(read_batches(spark, sink), ["site_id"]).select("site_id", F.col("pv").cast("long"))
 
 
-def start_visit_counters(stream: DataFrame, sink: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+def start_visit_counters(stream: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
+                         on_batch=None) -> StreamingQuery:
     """Visits per hour, per site and hour, and visitor sets per hour.
 
     Each micro-batch's increments and new (hour, user) pairs are written to
     that batch's folder in one ``foreachBatch`` call; the checkpoint records
     the topic positions only after the call returns, and a rerun of the batch
     overwrites its folder, so counters and positions advance together.
+    ``on_batch(batch_id)`` runs after each batch is stored (for metrics or
+    alerting).
     """
     msgs, _ = split_markers(stream)
     visits = ingest.parse_site_visits(msgs).accepted()
@@ -204,6 +207,8 @@ def start_visit_counters(stream: DataFrame, sink: str, checkpoint: str, trigger:
             F.lit("visitors").alias("metric"), "hour", F.lit(None).cast("string").alias("site_id"), "user_id",
             F.lit(0).cast("long").alias("value"))
         write_batch(hours.unionByName(sites).unionByName(pairs), sink, batch_id)
+        if on_batch is not None:
+            on_batch(batch_id)
 
     w = visits.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
     if trigger:
