@@ -178,7 +178,7 @@ def time_dimensions(events: DataFrame) -> DataFrame:
 
 def elapsed_time(messages: DataFrame) -> DataFrame:
     parsed = parse_user_behavior(messages)
-    typed = parsed.frame.filter(F.col("outcome") == "accepted").select("msg_partition", "msg_offset", "msg_time", "ts")
+    typed = parsed.accepted_with("msg_time").select("msg_partition", "msg_offset", "msg_time", "ts")
     out = add_elapsed_time(typed, "msg_time", "ts")
     return out.select("msg_partition", "msg_offset", "before", "after", "lag_s")
 

@@ -65,9 +65,15 @@ def mirror_calls(stored: DataFrame, buckets: int = 6) -> DataFrame:
     return both.select(*STORE_COLUMNS).dropDuplicates(["row_key"])
 
 
-def write_store(rows: DataFrame, path: str) -> None:
-    """Write the store partitioned by month and salt, sorted by row key."""
-    (rows.repartition("month", "salt").sortWithinPartitions("row_key")
+def write_store(rows: DataFrame, path: str, files: int | None = None) -> None:
+    """Write the store partitioned by month and salt, sorted by row key.
+
+    Range partitioning on ``(month, salt, row_key)`` (boundaries from a
+    sample) gives each task one contiguous key range, so a hot subscriber's
+    partition is split over several sorted files instead of one task.
+    """
+    n = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (rows.repartitionByRange(n, "month", "salt", "row_key").sortWithinPartitions("month", "salt", "row_key")
      .write.mode("overwrite").partitionBy("month", "salt").parquet(path))
 
 

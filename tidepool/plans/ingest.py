@@ -48,15 +48,26 @@ class Parsed:
     columns: list[str]
     reject_columns: list[str]
 
+    def _only(self, outcome: str, columns: list[str]) -> DataFrame:
+        """Rows of one outcome, projected to ``columns``.
+
+        Written as a generator (``inline`` of a one-element array, empty for
+        other outcomes) rather than a filter: Spark cannot push a filter
+        through a generator, so each message is parsed exactly once instead
+        of once in a pushed-down filter and again in the projection.
+        """
+        packed = F.when(F.col("outcome") == outcome, F.array(F.struct(*[F.col(c) for c in columns])))
+        return self.frame.select(F.inline(packed))
+
     def accepted(self) -> DataFrame:
-        return self.frame.filter(F.col("outcome") == ACCEPTED).select(*self.columns)
+        return self._only(ACCEPTED, self.columns)
 
     def accepted_with(self, *extra: str) -> DataFrame:
         """Accepted rows with extra message columns such as ``msg_time``."""
-        return self.frame.filter(F.col("outcome") == ACCEPTED).select(*self.columns, *extra)
+        return self._only(ACCEPTED, [*self.columns, *extra])
 
     def rejected(self) -> DataFrame:
-        return self.frame.filter(F.col("outcome") == REJECTED).select(*self.reject_columns)
+        return self._only(REJECTED, self.reject_columns)
 
     def outcomes(self) -> DataFrame:
         """One row per message: id and outcome (for the quality report)."""
