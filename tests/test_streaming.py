@@ -99,3 +99,27 @@ def test_visit_counters_survive_crash_and_restart(spark, small):
     want.update({("site_hour", r.hour, r.site_id): r.visits for r in visits.visits_by_site_hour(v).collect()})
     want.update({("visitors", r.hour, None): r.visitors for r in visits.visitors_by_hour(v).collect()})
     assert got == want
+
+
+def test_order_totals_stream_dashboard(spark, small):
+    from tidepool.streaming.replay import replay
+
+    root = work_dir(spark, "dashboard_stream")
+    sink, dash, ckpt = f"{root}/sink", f"{root}/dash", f"{root}/ckpt"
+    rows = read_messages(spark, small, "order_cdc")
+    replay(spark, rows, f"{root}/replay",
+           lambda s: J.start_trailing_order_totals(s, sink, ckpt, dashboard=dash))
+    got = [tuple(r) for r in J.trailing_totals_dashboard(spark, dash).collect()]
+    want = [tuple(r) for r in orders.latest_totals_snapshot(orders.trailing_order_totals_job(spark, small)).collect()]
+    assert got == want
+
+
+def test_documents_upsert_is_idempotent(spark, small):
+    from tidepool.sinks.tables import read_current
+
+    root = work_dir(spark, "docs_twice")
+    docs = cdn.traffic_documents(cdn.domain_traffic(cdn._lines(spark, small)))
+    cdn.write_traffic_documents(spark, docs, root)
+    first = _rows(read_current(spark, root), ["doc_id", "body"])
+    cdn.write_traffic_documents(spark, docs, root)
+    assert _rows(read_current(spark, root), ["doc_id", "body"]) == first

@@ -19,6 +19,7 @@ from tidepool.functions.times import normalize_times
 from tidepool.operators.filters import all_of, any_of, compare
 from tidepool.plans.ingest import CALLS_SQL, parse_calls
 from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import read_current, upsert_table
 from tidepool.sources.topics import read_messages
 
 STORE_COLUMNS = ["row_key", "month", "salt", "call1", "call2", "date_time", "date_time_ts", "duration", "flag"]
@@ -149,17 +150,29 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
 def _store(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the store (caller rows and mirrors) under the checkpoint root
     and read it back, so queries over it can prune partitions."""
-    path = work_dir(spark, "call_store")
-    write_store(mirror_calls(stored_calls(_calls(spark, data_dir))), path)
-    return read_store(spark, path)
+    root = work_dir(spark, "call_store")
+    store_calls(spark, mirror_calls(stored_calls(_calls(spark, data_dir))), root)
+    return read_current(spark, root, STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
 def salt_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return salt_calls(_calls(spark, data_dir)).select("msg_partition", "msg_offset", "salt", "row_key")
 
 
+def store_calls(spark: SparkSession, rows: DataFrame, root: str) -> str:
+    """Upsert call rows into the versioned store by ``row_key``: a replayed
+    call lands on its own row. Partitioned by month and salt, range
+    partitioned and sorted by row key."""
+    return upsert_table(spark, rows, root, ["row_key"], partition_by=["month", "salt"], sort_by=["row_key"])
+
+
 def write_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_calls(_calls(spark, data_dir))
+    """Store the calls in a fresh store (twice, as a replay would) and read it."""
+    root = work_dir(spark, "calls")
+    rows = stored_calls(_calls(spark, data_dir))
+    store_calls(spark, rows, root)
+    store_calls(spark, rows, root)
+    return read_current(spark, root, STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
 def mirror_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:

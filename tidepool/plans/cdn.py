@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from tidepool.functions.times import format_time
 from tidepool.operators.windows import tumbling_aggregate
 from tidepool.plans.ingest import CDN_LOG_SQL, parse_cdn_log
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import read_current, upsert_table
 from tidepool.sources.topics import read_messages
 
 MINUTE_LABEL = "yyyy-MM-dd HH:mm"
@@ -45,8 +46,17 @@ def domain_traffic_10s_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return domain_traffic(_lines(spark, data_dir), "10 seconds", SECOND_LABEL)
 
 
+def write_traffic_documents(spark: SparkSession, docs: DataFrame, root: str) -> str:
+    """Upsert documents by ``doc_id`` into the document table at ``root``."""
+    return upsert_table(spark, docs, root, ["doc_id"])
+
+
 def traffic_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return traffic_documents(domain_traffic(_lines(spark, data_dir)))
+    """Upsert the per-minute documents into a fresh document table and read
+    the table back."""
+    root = work_dir(spark, "traffic_documents")
+    write_traffic_documents(spark, traffic_documents(domain_traffic(_lines(spark, data_dir))), root)
+    return read_current(spark, root)
 
 
 # ---------------------------------------------------------------- reference SQL

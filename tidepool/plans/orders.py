@@ -13,7 +13,8 @@ from tidepool.functions.times import format_time
 from tidepool.operators.keyed import update_rows
 from tidepool.operators.windows import sliding_aggregate, tumbling_aggregate
 from tidepool.plans.ingest import ORDER_CHANGES_SQL, ORDERS_SQL, parse_order_changes, parse_orders
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import read_current, upsert_table
 from tidepool.sources.topics import read_messages
 
 MONEY = "decimal(18,2)"
@@ -126,7 +127,11 @@ def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hourly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hourly_orders(_orders(spark, data_dir))
+    """Upsert the hourly rows into a fresh hourly table keyed by ``time``
+    and read it back."""
+    root = work_dir(spark, "hourly_orders")
+    upsert_table(spark, hourly_orders(_orders(spark, data_dir)), root, ["time"])
+    return read_current(spark, root)
 
 
 def trailing_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,7 +139,10 @@ def trailing_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_totals_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return latest_totals_snapshot(trailing_order_totals(_changes(spark, data_dir)))
+    """Upsert dashboard row 0 of a fresh dashboard table and read it back."""
+    root = work_dir(spark, "dashboard")
+    upsert_table(spark, latest_totals_snapshot(trailing_order_totals(_changes(spark, data_dir))), root, ["id"])
+    return read_current(spark, root)
 
 
 def publish_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,7 +150,12 @@ def publish_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def relay_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return relay_totals(publish_totals(trailing_order_totals(_changes(spark, data_dir))))[0]
+    """Publish the totals as messages, relay them into dashboard row 0 of a
+    fresh table and read it back."""
+    root = work_dir(spark, "relay_dashboard")
+    row, _ = relay_totals(publish_totals(trailing_order_totals(_changes(spark, data_dir))))
+    upsert_table(spark, row, root, ["id"])
+    return read_current(spark, root)
 
 
 def distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:

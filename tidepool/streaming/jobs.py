@@ -152,13 +152,37 @@ def marketing_by_channel_result(spark: SparkSession, sink: str, size: str = "1 h
     return w.select("window_start", "window_end", "channel", "behavior", "cnt")
 
 
-def start_trailing_order_totals(stream: DataFrame, sink: str, checkpoint: str, slide: str = "5 seconds") -> StreamingQuery:
+def start_trailing_order_totals(stream: DataFrame, sink: str, checkpoint: str, slide: str = "5 seconds",
+                                size: str = "1 day", dashboard: str | None = None) -> StreamingQuery:
     """Pane totals (orders and exact revenue) of inserted orders from change
-    capture; no order is dropped for lateness."""
+    capture; no order is dropped for lateness. With ``dashboard``, each batch
+    also upserts dashboard row 0 with the newest window it has seen (the
+    window ending ``size`` after the latest pane, which holds that pane only)."""
+    slide_us, k = duration_us(slide), duration_us(size) // duration_us(slide)
     msgs, _ = split_markers(stream)
-    rows = ingest.parse_order_changes(msgs).accepted_with("price_exact").withColumn("is_marker", F.lit(False))
-    return start_pane_counts(rows, [], slide, sink, checkpoint,
-                             {"cnt": F.count(F.lit(1)), "total": F.sum("price_exact")})
+    rows = ingest.parse_order_changes(msgs).accepted_with("price_exact")
+    panes = rows.groupBy(pane_index("ts", slide_us).alias("pane")).agg(
+        F.count(F.lit(1)).alias("cnt"), F.sum("price_exact").alias("total"))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, sink, batch_id)
+        if dashboard is not None:
+            newest = batch.agg(F.max_by(F.struct("pane", "cnt", "total"), F.col("pane")).alias("n")) \
+                .filter(F.col("n").isNotNull())
+            write_batch(newest.select(
+                F.lit(0).alias("id"), F.col("n.pane").alias("pane"),
+                F.timestamp_micros((F.col("n.pane") + F.lit(k)) * F.lit(slide_us)).alias("window_end"),
+                F.col("n.cnt").alias("cnt"), F.col("n.total").cast("decimal(18,2)").alias("total")),
+                dashboard, batch_id)
+
+    return _start(panes, sink, checkpoint, handler=handle)
+
+
+def trailing_totals_dashboard(spark: SparkSession, dashboard: str) -> DataFrame:
+    """Dashboard row 0: the newest window, from the latest batch touching it."""
+    b = read_batches(spark, dashboard)
+    newest = b.agg(F.max_by(F.struct("window_end", "cnt", "total"), F.struct("pane", "batch_id")).alias("r"))
+    return newest.select(F.lit(0).alias("id"), "r.window_end", "r.cnt", "r.total")
 
 
 def trailing_order_totals_result(spark: SparkSession, sink: str, size: str = "1 day",
