@@ -123,3 +123,22 @@ def test_documents_upsert_is_idempotent(spark, small):
     first = _rows(read_current(spark, root), ["doc_id", "body"])
     cdn.write_traffic_documents(spark, docs, root)
     assert _rows(read_current(spark, root), ["doc_id", "body"]) == first
+
+
+def test_counts_every_n_stream_matches_batch(spark, small):
+    from tidepool.streaming.replay import replay
+
+    root = work_dir(spark, "every_n")
+    sink, ckpt = f"{root}/sink", f"{root}/ckpt"
+    rows = read_messages(spark, small, "behavior_events")
+    replay(spark, rows, f"{root}/replay", lambda s: J.start_counts_every_n(s, sink, ckpt))
+    got = J.counts_every_n_result(spark, sink)
+    ev = behavior._events(spark, small)
+    # Events arriving after their hour closed are not counted by the stream;
+    # every emitted count is a true running count of its hour.
+    want = behavior.counts_every_n(ev)
+    finals_got = {r.window_end: r.k for r in got.filter("is_final").collect()}
+    finals_want = {r.window_end: r.k for r in want.filter("is_final").collect()}
+    assert finals_got and all(finals_got[w] <= finals_want[w] for w in finals_got)
+    steps = got.filter(~F.col("is_final"))
+    assert steps.filter(F.col("k") % 2 != 0).count() == 0

@@ -482,6 +482,50 @@ def consecutive_login_failures_result(spark: SparkSession, sink: str) -> DataFra
                     F.timestamp_micros("second_fail").alias("second_fail"))
 
 
+# ---------------------------------------------------------------- every n-th event
+
+EVERY_N_OUT = T.StructType([T.StructField("window_end", T.LongType()), T.StructField("k", T.LongType()),
+                            T.StructField("is_final", T.BooleanType())])
+EVERY_N_STATE = T.StructType([T.StructField("count", T.LongType())])
+
+
+def _every_n_fn(n: int):
+    def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        end_us = int(key[0])
+        seen = int(state.get[0]) if state.exists else 0
+        if state.hasTimedOut:
+            state.remove()
+            yield pd.DataFrame({"window_end": [end_us], "k": [seen], "is_final": [True]})
+            return
+        added = sum(len(p) for p in pdfs)
+        total = seen + added
+        ks = list(range((seen // n + 1) * n, total + 1, n))
+        state.update((total,))
+        state.setTimeoutTimestamp(max(end_us // 1000, int(state.getCurrentWatermarkMs()) + 1))
+        if ks:
+            yield pd.DataFrame({"window_end": [end_us] * len(ks), "k": ks, "is_final": [False] * len(ks)})
+    return fn
+
+
+def start_counts_every_n(stream: DataFrame, sink: str, checkpoint: str, n: int = 2, size: str = "1 hour",
+                         delay: str = "0 seconds") -> StreamingQuery:
+    """Each window's running event count at every ``n``-th event, and the
+    final count once the watermark passes the window end (event-time
+    timeout of the per-window counter)."""
+    size_us = duration_us(size)
+    events = _events(stream, lambda m: ingest.parse_user_behavior(m).accepted())
+    wm = events.withWatermark("ts", delay if duration_us(delay) else "0 seconds").filter(~F.col("is_marker"))
+    keyed = wm.select("ts", ((pane_index("ts", size_us) + 1) * F.lit(size_us)).alias("end_us"))
+    out = keyed.groupBy("end_us").applyInPandasWithState(
+        _every_n_fn(n), EVERY_N_OUT, EVERY_N_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    return _start(out, sink, checkpoint, mode="append")
+
+
+def counts_every_n_result(spark: SparkSession, sink: str) -> DataFrame:
+    b = read_batches(spark, sink)
+    return b.select(F.timestamp_micros("window_end").alias("window_end"), "k", "is_final")
+
+
 # ---------------------------------------------------------------- resuming a topic
 
 def start_topic_copy(stream: DataFrame, sink: str, checkpoint: str, starting_offsets: dict[int, int]) -> StreamingQuery:
