@@ -152,3 +152,11 @@ def test_window_plans_agree(spark):
         results.append(sorted(((-1 if r.key is None else r.key), r.window_end, r.n, r.s) for r in out.collect()))
     assert results[0] == results[1] == results[2]
     assert len(results[0]) > 0
+
+
+def test_as_of_dates(spark):
+    from tidepool.functions.times import add_as_of_dates
+
+    df = spark.createDataFrame([(1,)], "x INT")
+    r = add_as_of_dates(df, F.lit(dt.datetime(2024, 3, 1, 0, 30)), {"month": "yyyyMM"}).collect()[0]
+    assert (r.today, r.yesterday, r.month) == ("2024-03-01", "2024-02-29", "202403")

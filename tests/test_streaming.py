@@ -142,3 +142,15 @@ def test_counts_every_n_stream_matches_batch(spark, small):
     assert finals_got and all(finals_got[w] <= finals_want[w] for w in finals_got)
     steps = got.filter(~F.col("is_final"))
     assert steps.filter(F.col("k") % 2 != 0).count() == 0
+
+
+def test_arrival_time_counts_stream_equals_batch(spark, small):
+    from tidepool.plans import weblog
+    from tidepool.streaming.replay import replay
+
+    root = work_dir(spark, "arrival")
+    sink, ckpt = f"{root}/sink", f"{root}/ckpt"
+    replay(spark, read_messages(spark, small, "access_events"), f"{root}/replay",
+           lambda s: J.start_arrival_time_counts(s, sink, ckpt))
+    cols = ["url", "window_end", "cnt"]
+    assert _rows(J.arrival_time_counts_result(spark, sink), cols) == _rows(weblog.arrival_time_counts_job(spark, small), cols)

@@ -60,11 +60,23 @@ def five_minute_range(ts: Column) -> Column:
                            F.when(end_m == 60, F.lit(0)).otherwise(end_m))
 
 
-def add_time_dimensions(df: DataFrame, ts: str = "ts", midnight_offset_hours: int = 8) -> DataFrame:
+def add_as_of_dates(df: DataFrame, as_of: Column, patterns: dict[str, str] | None = None) -> DataFrame:
+    """Add ``today`` and ``yesterday`` (``yyyy-MM-dd``) of a reference time,
+    plus any extra ``{name: pattern}`` renderings of it."""
+    cols = [format_time(as_of, "yyyy-MM-dd").alias("today"),
+            format_time(F.date_sub(F.to_date(as_of), 1).cast("timestamp"), "yyyy-MM-dd").alias("yesterday")]
+    cols += [format_time(as_of, p).alias(n) for n, p in (patterns or {}).items()]
+    return df.select("*", *cols)
+
+
+def add_time_dimensions(df: DataFrame, ts: str = "ts", midnight_offset_hours: int = 8,
+                        patterns: dict[str, str] | None = None) -> DataFrame:
     """Add the reporting keys used across jobs, all rendered in UTC:
     ``date``, ``time``, ``date_key``, ``minute_key``, ``date_hour``,
-    ``range5`` and ``next_midnight`` (UTC+8 by default)."""
+    ``range5`` and ``next_midnight`` (UTC+8 by default), plus any extra
+    ``{name: pattern}`` renderings."""
     t = F.col(ts)
+    extra = [format_time(t, p).alias(n) for n, p in (patterns or {}).items()]
     return df.select(
         "*",
         format_time(t, "yyyy-MM-dd").alias("date"),
@@ -74,6 +86,7 @@ def add_time_dimensions(df: DataFrame, ts: str = "ts", midnight_offset_hours: in
         format_time(t, "yyyy-MM-dd_HH").alias("date_hour"),
         five_minute_range(t).alias("range5"),
         next_midnight(t, midnight_offset_hours).alias("next_midnight"),
+        *extra,
     )
 
 

@@ -18,6 +18,7 @@ roll the panes up into windows in the sink.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,20 @@ def domain_traffic_result(spark: SparkSession, sink: str) -> DataFrame:
                        F.col("traffics").cast("long").alias("traffics"))
 
 
+def start_arrival_time_counts(stream: DataFrame, sink: str, checkpoint: str, size: str = "1 minute") -> StreamingQuery:
+    """Per-URL counts windowed by arrival time (``msg_time``), as jobs that
+    never select event time do; arrival time only rises, so nothing is late."""
+    msgs, markers = split_markers(stream)
+    hits = ingest.parse_access_log(msgs).accepted_with("msg_time").drop("ts").withColumnRenamed("msg_time", "ts")
+    events = with_markers(hits, markers)
+    return start_windowed_counts(events, ["url"], size, size, "0 seconds", sink, checkpoint)
+
+
+def arrival_time_counts_result(spark: SparkSession, sink: str) -> DataFrame:
+    counts = latest_by_key(read_batches(spark, sink), ["window_end", "url"])
+    return counts.select("url", "window_end", "cnt")
+
+
 # ---------------------------------------------------------------- pane state, window roll-up
 
 def start_pane_counts(events: DataFrame, keys: list[str], slide: str, sink: str, checkpoint: str,
@@ -542,6 +557,19 @@ def topic_copy_result(spark: SparkSession, sink: str) -> DataFrame:
 
 # ---------------------------------------------------------------- table jobs
 
+@contextmanager
+def state_partitions(spark: SparkSession, n: int | None = None):
+    """Within the block, shuffles (and so the state store of a query started
+    in it) use one partition per core of the cluster; a query keeps the
+    state partitioning it was first started with."""
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n or spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+
+
 def _replay_job(spark: SparkSession, data_dir: str, table: str, name: str, starter, result,
                 batches: int = 8, markers: bool = True, order_col: str = "msg_time", **kw) -> DataFrame:
     from tidepool.session import ensure_utc, work_dir
@@ -552,8 +580,9 @@ def _replay_job(spark: SparkSession, data_dir: str, table: str, name: str, start
     root = work_dir(spark, name)
     rows = read_messages(spark, data_dir, table) if markers else read_table(spark, data_dir, table)
     sink, ckpt = f"{root}/sink", f"{root}/checkpoint"
-    replay(spark, rows, f"{root}/replay", lambda s: starter(s, sink, ckpt, **kw), batches,
-           order_col=order_col, markers=markers)
+    with state_partitions(spark):
+        replay(spark, rows, f"{root}/replay", lambda s: starter(s, sink, ckpt, **kw), batches,
+               order_col=order_col, markers=markers)
     return result(spark, sink)
 
 
@@ -609,7 +638,8 @@ def ad_clicks_by_province_stream_job(spark: SparkSession, data_dir: str) -> Data
     root = work_dir(spark, "ad_clicks_stream")
     sink, warn, ckpt = f"{root}/sink", f"{root}/warnings", f"{root}/checkpoint"
     rows = read_messages(spark, data_dir, "adclick_events")
-    replay(spark, rows, f"{root}/replay", lambda s: start_ad_clicks_by_province(s, sink, warn, ckpt))
+    with state_partitions(spark):
+        replay(spark, rows, f"{root}/replay", lambda s: start_ad_clicks_by_province(s, sink, warn, ckpt))
     return ad_clicks_by_province_result(spark, sink)
 
 
