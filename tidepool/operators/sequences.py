@@ -23,6 +23,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidepool.functions.parsing import floor_div
+
 
 def _cols(names: Sequence[str]) -> list[Column]:
     return [F.col(n) for n in names]
@@ -44,6 +46,40 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(r, cond, how).drop(*[f"_r_{k}" for k in keys])
 
 
+def _carried(summary: DataFrame, groups: Sequence[str], block: str, cols: dict[str, str], agg: str,
+             fan: int = 3600) -> DataFrame:
+    """For each (group, block), combine ``cols`` over all earlier blocks of
+    the group (exclusive prefix with ``agg``: "sum" or "max").
+
+    With groups, one window per group over its block summaries. Without
+    groups (a scan of a whole feed) blocks are gathered into superblocks of
+    ``fan`` blocks: earlier superblocks come from a scan over superblock
+    summaries, earlier blocks of the same superblock from a scan partitioned
+    by superblock, so no single task sees more than ``fan`` or
+    ``blocks / fan`` summary rows.
+    """
+    fn = F.sum if agg == "sum" else F.max
+
+    def comb(a, b):
+        if agg == "sum":
+            return F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0))
+        return F.greatest(a, b)
+
+    prior = (Window.unboundedPreceding, -1)
+    if groups:
+        w = Window.partitionBy(*groups).orderBy(block).rowsBetween(*prior)
+        return summary.select(*groups, block, *[fn(src).over(w).alias(dst) for src, dst in cols.items()])
+    sup = floor_div(F.col(block), fan)
+    s = summary.withColumn("_sup", sup)
+    w_in = Window.partitionBy("_sup").orderBy(block).rowsBetween(*prior)
+    inner = s.select(block, "_sup", *[fn(src).over(w_in).alias(f"_in_{dst}") for src, dst in cols.items()])
+    sups = s.groupBy("_sup").agg(*[fn(src).alias(f"_s_{src}") for src in cols])
+    w_out = Window.orderBy("_sup").rowsBetween(*prior)
+    outer = sups.select("_sup", *[fn(f"_s_{src}").over(w_out).alias(f"_out_{dst}") for src, dst in cols.items()])
+    both = inner.join(outer, "_sup", "inner")
+    return both.select(block, *[comb(F.col(f"_in_{dst}"), F.col(f"_out_{dst}")).alias(dst) for dst in cols.values()])
+
+
 def block_running_sum(df: DataFrame, groups: Sequence[str], block: str, order: Sequence[str],
                       values: dict[str, Column], inclusive: bool = True) -> DataFrame:
     """Add running sums of ``values`` per group in ``order``.
@@ -57,11 +93,10 @@ def block_running_sum(df: DataFrame, groups: Sequence[str], block: str, order: S
     w_in = Window.partitionBy(*groups, block).orderBy(*_cols(order)).rowsBetween(*frame)
     local = base.select("*", *[F.coalesce(F.sum(f"_v_{n}").over(w_in), F.lit(0)).alias(f"_l_{n}") for n in names])
     totals = base.groupBy(*groups, block).agg(*[F.sum(f"_v_{n}").alias(f"_t_{n}") for n in names])
-    w_blk = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*groups, block, *[F.coalesce(F.sum(f"_t_{n}").over(w_blk), F.lit(0)).alias(f"_c_{n}")
-                                              for n in names])
+    carried = _carried(totals, list(groups), block, {f"_t_{n}": f"_c_{n}" for n in names}, "sum")
     out = join_on(local, carried, [*groups, block])
-    out = out.select(*df.columns, *[(F.col(f"_l_{n}") + F.col(f"_c_{n}")).alias(n) for n in names])
+    out = out.select(*df.columns, *[(F.col(f"_l_{n}") + F.coalesce(F.col(f"_c_{n}"), F.lit(0))).alias(n)
+                                    for n in names])
     return out
 
 
@@ -82,8 +117,7 @@ def block_running_max(df: DataFrame, block: str, order: Sequence[str], value: st
     w_in = Window.partitionBy(*groups, block).orderBy(*_cols(order)).rowsBetween(*frame)
     local = df.select("*", F.max(value).over(w_in).alias("_lmax"))
     totals = df.groupBy(*groups, block).agg(F.max(value).alias("_tmax"))
-    w_blk = Window.partitionBy(*groups).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    carried = totals.select(*groups, block, F.max("_tmax").over(w_blk).alias("_cmax"))
+    carried = _carried(totals, list(groups), block, {"_tmax": "_cmax"}, "max")
     out = join_on(local, carried, [*groups, block])
     return out.select(*df.columns, F.greatest("_lmax", "_cmax").alias(name))
 
@@ -137,7 +171,5 @@ def block_first_flags(df: DataFrame, groups: Sequence[str], order: Sequence[str]
 
 def time_block(ts: str | Column, seconds: int) -> Column:
     """Block id: the ``seconds``-long bucket of a timestamp since the epoch."""
-    from tidepool.functions.parsing import floor_div
-
     c = F.col(ts) if isinstance(ts, str) else ts
     return floor_div(F.unix_micros(c), seconds * 1_000_000)

@@ -23,10 +23,11 @@ ARRIVAL_ORDER = ("msg_time", "msg_partition", "msg_offset")
 
 def with_watermark(df: DataFrame, ts: str = "ts", delay: str = "0 seconds", name: str = "watermark",
                    order: Sequence[str] = ARRIVAL_ORDER, arrival: str = "msg_time",
-                   block_seconds: int = 60) -> DataFrame:
+                   block_seconds: int = 1) -> DataFrame:
     """Add each row's watermark in micros since the epoch: the greatest
     ``ts`` among rows earlier in ``order`` minus ``delay``; null for the
-    first row."""
+    first row. Arrival blocks of ``block_seconds`` bound the rows any one
+    task sorts; the carried maxima are gathered per hour of blocks."""
     delay_us = duration_us(delay)
     base = df.withColumn("_ts_us", F.unix_micros(F.col(ts))).withColumn("_ablk", time_block(arrival, block_seconds))
     out = block_running_max(base, "_ablk", list(order), "_ts_us", "_wm_raw")
