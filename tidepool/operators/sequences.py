@@ -10,6 +10,9 @@ bucket — and work in two levels:
 1. inside each ``(group, block)``: an ordinary window function;
 2. across blocks: a per-block summary (one row per block, made by partial
    aggregation) scanned per group, then joined back as a carried-in value.
+   The summary is aggregated straight from the input, map-side, so only one
+   row per block and task is shuffled for it; the small carried side is
+   broadcast by adaptive execution when it fits.
 
 Blocks must respect the order: every row of block ``b`` sorts before every
 row of block ``b + 1``. The summary scan has one row per block, so its size is
