@@ -166,3 +166,18 @@ def test_counts_after_threshold(spark, small):
     got = sorted((r.user_id, r.msg_partition, r.msg_offset, r["count"], r.early)
                  for r in behavior.counts_after_threshold(ev).collect())
     assert got == _threshold_sim(rows)
+
+
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_rejects_by_reason_adds_up(spark, request, which):
+    data = request.getfixturevalue(which)
+    feeds = {name: read_messages(spark, data, name) for name in ingest.REJECTS}
+    by_reason = {}
+    for r in ingest.ingest_rejects_by_reason(feeds).collect():
+        by_reason[r.feed] = by_reason.get(r.feed, 0) + r.rejects
+    for name, fn in ingest.REJECTS.items():
+        assert by_reason.get(name, 0) == fn(feeds[name]).count()
+    report = {r.feed: r.rejected for r in ingest.ingest_quality_report(feeds).collect()}
+    for name in ingest.REJECTS:
+        if name != "order_cdc":
+            assert by_reason.get(name, 0) == report[name]

@@ -45,6 +45,17 @@ def hot_items(events: DataFrame, n: int = 3, size: str = "60 minutes", slide: st
     return ranked.select("window_end", "item_id", "cnt", F.col("rnk").cast("int").alias("rnk"))
 
 
+def hot_categories(events: DataFrame, n: int = 3, size: str = "60 minutes", slide: str = "5 minutes",
+                   method: str = "auto") -> DataFrame:
+    """Top ``n`` categories per sliding window by views, ties by category id:
+    ``window_end, category_id, cnt, rnk`` (category is fixed per item, so
+    this is the category-level view of the hot-items ranking)."""
+    counts = sliding_aggregate(views(events), "ts", ["category_id"], size, slide,
+                               {"cnt": F.lit(1).cast("long")}, method=method)
+    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("category_id").asc()], n)
+    return ranked.select("window_end", "category_id", "cnt", F.col("rnk").cast("int").alias("rnk"))
+
+
 def hot_items_report(ranked: DataFrame) -> DataFrame:
     """One text block per window of a hot-items ranking."""
     line = F.format_string("No%d: item=%d views=%d", F.col("rnk"), F.col("item_id"), F.col("cnt"))
@@ -201,6 +212,10 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items(_events(spark, data_dir))
 
 
+def hot_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return hot_categories(_events(spark, data_dir))
+
+
 def item_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return item_views(_events(spark, data_dir))
 
@@ -277,6 +292,14 @@ SELECT window_end,
 FROM ({HOT_ITEMS_SQL}) GROUP BY window_end
 """
 
+HOT_CATEGORIES_SQL = f"""
+SELECT window_end, category_id, cnt, CAST(rnk AS INTEGER) AS rnk FROM (
+  SELECT *, row_number() OVER (PARTITION BY window_end ORDER BY cnt DESC, category_id) AS rnk FROM (
+    SELECT category_id, make_timestamp((es // 300 + i) * 300 * 1000000) AS window_end, count(*) AS cnt
+    FROM {_VIEWS}, range(1, 13) r(i) GROUP BY 1, 2))
+WHERE rnk <= 3
+"""
+
 HOURLY_PAGE_VIEWS_SQL = f"""
 SELECT make_timestamp((es // 3600) * 3600 * 1000000) AS window_start,
        make_timestamp((es // 3600 + 1) * 3600 * 1000000) AS window_end, count(*) AS pv
@@ -342,6 +365,7 @@ BEHAVIOR_SQL = {
     "item_views": ITEM_VIEWS_SQL,
     "hot_items": HOT_ITEMS_SQL,
     "hot_items_report": HOT_ITEMS_REPORT_SQL,
+    "hot_categories": HOT_CATEGORIES_SQL,
     "hourly_page_views": HOURLY_PAGE_VIEWS_SQL,
     "unique_visitors": UNIQUE_VISITORS_SQL,
     "unique_visitors_bitmap": UNIQUE_VISITORS_BITMAP_SQL,

@@ -478,6 +478,30 @@ def ingest_quality_report(feeds: dict[str, DataFrame]) -> DataFrame:
     )
 
 
+REJECTS = {
+    "behavior_events": lambda m: parse_user_behavior(m).rejected(),
+    "access_events": lambda m: parse_access_log(m).rejected(),
+    "login_events": lambda m: parse_logins(m).rejected(),
+    "adclick_events": lambda m: parse_ad_clicks(m).rejected(),
+    "cdn_events": lambda m: parse_cdn_log(m, "E").rejected(),
+    "order_events": lambda m: parse_orders(m).rejected(),
+    "order_cdc": lambda m: parse_order_changes(m).rejected(),
+    "visit_events": lambda m: parse_site_visits(m).rejected(),
+    "call_events": lambda m: parse_calls(m).rejected(),
+}
+
+
+def ingest_rejects_by_reason(feeds: dict[str, DataFrame]) -> DataFrame:
+    """Quarantined records per feed and reason: which kind of dirt each
+    topic carries (``feed, reason, rejects``). A change message with several
+    bad rows counts once per bad row."""
+    parts = [REJECTS[name](msgs).select(F.lit(name).alias("feed"), "reason") for name, msgs in feeds.items()]
+    union = parts[0]
+    for p in parts[1:]:
+        union = union.unionByName(p)
+    return union.groupBy("feed", "reason").agg(F.count(F.lit(1)).alias("rejects"))
+
+
 # ---------------------------------------------------------------- writing
 
 def write_parsed(parsed: Parsed, out_dir: str, mode: str = "overwrite") -> None:
@@ -541,6 +565,11 @@ def ingest_json_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir, "order_cdc", ingest_json_events)
 
 
+def ingest_rejects_by_reason_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    ensure_utc(spark)
+    return ingest_rejects_by_reason({name: read_messages(spark, data_dir, name) for name in REJECTS})
+
+
 def ingest_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     ensure_utc(spark)
     return ingest_quality_report({name: read_messages(spark, data_dir, name) for name in FEEDS})
