@@ -4,7 +4,7 @@ subscriber queries that read only the month and salt partitions they need.
 The store is a Parquet table partitioned by ``month`` (``yyyyMM``) and
 ``salt`` and sorted by ``row_key`` within files. A row key fixes every other
 field, so a replayed call maps to the same row and storing it again
-overwrites rather than duplicates.
+replaces that row (in a new store version) rather than duplicating it.
 """
 
 from __future__ import annotations
@@ -75,7 +75,7 @@ def write_store(rows: DataFrame, path: str, files: int | None = None) -> None:
     """
     n = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (rows.repartitionByRange(n, "month", "salt", "row_key").sortWithinPartitions("month", "salt", "row_key")
-     .write.mode("overwrite").partitionBy("month", "salt").parquet(path))
+     .write.mode("errorifexists").partitionBy("month", "salt").parquet(path))
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:

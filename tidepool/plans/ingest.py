@@ -504,8 +504,9 @@ def ingest_rejects_by_reason(feeds: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- writing
 
-def write_parsed(parsed: Parsed, out_dir: str, mode: str = "overwrite") -> None:
-    """Store typed rows and rejects in one pass, partitioned by outcome.
+def write_parsed(parsed: Parsed, out_dir: str, mode: str = "errorifexists") -> None:
+    """Store typed rows and rejects in one pass, partitioned by outcome, in a
+    new folder (or appended to an existing one with ``mode="append"``).
 
     ``<out_dir>/outcome=accepted`` is the typed table and
     ``<out_dir>/outcome=rejected`` the quarantine; the raw text is kept only

@@ -85,10 +85,11 @@ def ad_clicks_by_province(clicks: DataFrame, cap: int = 100, size: str = "1 hour
 
 
 def write_ad_statistics(clicks: DataFrame, out_dir: str, cap: int = 100) -> None:
-    """Write the province counts and the warnings side table."""
+    """Write the province counts and the warnings side table into a new
+    folder (it must not exist yet)."""
     counts, warnings = ad_clicks_by_province(clicks, cap)
-    counts.write.mode("overwrite").parquet(f"{out_dir}/province_counts")
-    warnings.write.mode("overwrite").parquet(f"{out_dir}/blacklist_warnings")
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/province_counts")
+    warnings.write.mode("errorifexists").parquet(f"{out_dir}/blacklist_warnings")
 
 
 # ---------------------------------------------------------------- table jobs

@@ -3,7 +3,6 @@ work folders under the cluster's checkpoint directory."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -65,8 +64,6 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh, unique folder below the checkpoint root for one job run."""
-    path = f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path:
-        os.makedirs(path, exist_ok=True)
-    return path
+    """A fresh, unique path below the checkpoint root for one job run (the
+    writers create it)."""
+    return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

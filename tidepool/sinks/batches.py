@@ -1,16 +1,18 @@
 """Idempotent micro-batch sinks.
 
-A streaming query's ``foreachBatch`` writes each batch's rows to
-``<root>/batch_id=<n>``, overwriting that folder. If a batch is replayed after
-a failure (the checkpoint had not committed it), the rerun overwrites the same
-folder, so each batch lands exactly once. Rows carry *absolute* values (the
-running total for a key, not an increment), so a reader takes, per key, the
-row of the highest batch — an upsert by key without rewriting earlier files.
-Increments (``mode="delta"``) are summed instead.
+A streaming query's ``foreachBatch`` writes each attempt at a batch to its own
+folder ``<root>/batch_id=<n>/attempt=<id>``. A batch replayed after a failure
+(its output written, its offsets not yet committed) reads the same input and
+computes the same rows, so readers take exactly one committed attempt per
+batch: each batch lands exactly once and nothing is ever deleted. Rows carry
+*absolute* values (the running total for a key, not an increment), so a
+reader takes, per key, the row of the highest batch — an upsert by key
+without rewriting earlier files. Increments are summed instead.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,22 +22,38 @@ BATCH = "batch_id"
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
-    """Store one micro-batch's rows (overwrites a replayed batch)."""
-    df.write.mode("overwrite").parquet(f"{root}/{BATCH}={int(batch_id)}")
+    """Store one attempt at a micro-batch's rows."""
+    df.write.mode("errorifexists").parquet(f"{root}/{BATCH}={int(batch_id)}/attempt={uuid.uuid4().hex}")
 
 
-def _exists(spark: SparkSession, root: str) -> bool:
+def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:
+    """One committed attempt folder per batch id (a listing of folder names)."""
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(root)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path)
+    if not fs.exists(path):
+        return {}
+    chosen = {}
+    for b in fs.listStatus(path):
+        name = b.getPath().getName()
+        if not name.startswith(f"{BATCH}="):
+            continue
+        attempts = sorted(a.getPath().toString() for a in fs.listStatus(b.getPath())
+                          if a.getPath().getName().startswith("attempt=")
+                          and fs.exists(jvm.org.apache.hadoop.fs.Path(a.getPath(), "_SUCCESS")))
+        if attempts:
+            chosen[int(name.split("=", 1)[1])] = attempts[0]
+    return chosen
 
 
 def read_batches(spark: SparkSession, root: str, schema=None) -> DataFrame | None:
-    """All stored batches with their ``batch_id`` (None when nothing was written)."""
-    if not _exists(spark, root):
+    """All stored batches, one attempt each, with their ``batch_id`` (None
+    when nothing was written)."""
+    chosen = committed_attempts(spark, root)
+    if not chosen:
         return None
-    return spark.read.parquet(root)
+    return spark.read.parquet(*chosen.values()).withColumn(
+        BATCH, F.regexp_extract(F.input_file_name(), f"{BATCH}=([0-9]+)", 1).cast("int"))
 
 
 def latest_by_key(batches: DataFrame, keys: Sequence[str]) -> DataFrame:
