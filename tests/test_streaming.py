@@ -154,3 +154,18 @@ def test_arrival_time_counts_stream_equals_batch(spark, small):
            lambda s: J.start_arrival_time_counts(s, sink, ckpt))
     cols = ["url", "window_end", "cnt"]
     assert _rows(J.arrival_time_counts_result(spark, sink), cols) == _rows(weblog.arrival_time_counts_job(spark, small), cols)
+
+
+def test_streams_on_rocksdb_state(spark, small):
+    from tidepool.session import cluster_settings
+
+    key = "spark.sql.streaming.stateStore.providerClass"
+    old = spark.conf.get(key)
+    spark.conf.set(key, cluster_settings(4)[key])
+    try:
+        s = {r.site_id: r.pv for r in J.running_page_views_stream_job(spark, small).collect()}
+    finally:
+        spark.conf.set(key, old)
+    b = {r.site_id: r.visits for r in visits.visits_by_site_hour(visits._visits(spark, small))
+         .groupBy("site_id").agg(F.sum("visits").alias("visits")).collect()}
+    assert s == b

@@ -34,6 +34,29 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
     return spark
 
 
+def cluster_settings(total_cores: int, partition_mb: int = 256) -> dict[str, str]:
+    """Settings for large clusters: shuffles sized to about three tasks per
+    core and ``partition_mb`` per partition (AQE coalesces below that and
+    splits skewed joins above it), input splits of the same size, and the
+    RocksDB state store with changelog checkpointing, so streaming state lives
+    on local disk instead of the JVM heap and each commit uploads only the
+    changes."""
+    size = f"{partition_mb}m"
+    return {
+        "spark.sql.session.timeZone": UTC,
+        "spark.sql.shuffle.partitions": str(max(total_cores * 3, 8)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": size,
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.files.maxPartitionBytes": size,
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.execution.arrow.pyspark.enabled": "true",
+    }
+
+
 def ensure_utc(spark: SparkSession) -> None:
     """All feeds carry UTC times; text times are parsed and rendered in UTC."""
     if spark.conf.get("spark.sql.session.timeZone", None) != UTC:
