@@ -120,14 +120,16 @@ def duration_compare(store: DataFrame, op: str = ">=", value: int = 600) -> Data
     return store.filter(compare(parse_long(F.col("duration")), op, value))
 
 
-def combined_filter(store: DataFrame) -> DataFrame:
-    """Calls from February through March that involve the hot callee or last
-    at least 20 minutes."""
+def combined_filter(store: DataFrame, start: dt.datetime, stop: dt.datetime, callee: str,
+                    min_duration: int) -> DataFrame:
+    """Calls in ``[start, stop)`` that involve ``callee`` or last at least
+    ``min_duration`` seconds: ``all_of(time range, any_of(callee, duration))``.
+    An unreadable duration makes its condition false."""
     t = F.col("date_time_ts")
     cond = all_of(
-        compare(t, ">=", _millis(dt.datetime(2024, 2, 1))),
-        compare(t, "<", _millis(dt.datetime(2024, 4, 1))),
-        any_of(compare(F.col("call2"), "=", "10199000001"), compare(parse_long(F.col("duration")), ">=", 1200)),
+        compare(t, ">=", _millis(start)),
+        compare(t, "<", _millis(stop)),
+        any_of(compare(F.col("call2"), "=", callee), compare(parse_long(F.col("duration")), ">=", min_duration)),
     )
     return store.filter(cond)
 
@@ -192,7 +194,8 @@ def filter_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_combined_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return combined_filter(stored_calls(_calls(spark, data_dir)))
+    return combined_filter(stored_calls(_calls(spark, data_dir)), dt.datetime(2024, 2, 1), dt.datetime(2024, 4, 1),
+                           "10199000001", 1200)
 
 
 def normalize_times_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -121,7 +121,8 @@ def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_orders(read_messages(spark, data_dir, "order_events")).accepted()
 
 
-def _changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inserted order rows of the change-capture topic, with exact prices."""
     ensure_utc(spark)
     return parse_order_changes(read_messages(spark, data_dir, "order_cdc")).accepted_with("price_exact")
 
@@ -135,35 +136,35 @@ def hourly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trailing_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trailing_order_totals(_changes(spark, data_dir))
+    return trailing_order_totals(order_change_rows(spark, data_dir))
 
 
 def latest_totals_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert dashboard row 0 of a fresh dashboard table and read it back."""
     root = work_dir(spark, "dashboard")
-    upsert_table(spark, latest_totals_snapshot(trailing_order_totals(_changes(spark, data_dir))), root, ["id"])
+    upsert_table(spark, latest_totals_snapshot(trailing_order_totals(order_change_rows(spark, data_dir))), root, ["id"])
     return read_current(spark, root)
 
 
 def publish_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_totals(trailing_order_totals(_changes(spark, data_dir)))
+    return publish_totals(trailing_order_totals(order_change_rows(spark, data_dir)))
 
 
 def relay_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the totals as messages, relay them into dashboard row 0 of a
     fresh table and read it back."""
     root = work_dir(spark, "relay_dashboard")
-    row, _ = relay_totals(publish_totals(trailing_order_totals(_changes(spark, data_dir))))
+    row, _ = relay_totals(publish_totals(trailing_order_totals(order_change_rows(spark, data_dir))))
     upsert_table(spark, row, root, ["id"])
     return read_current(spark, root)
 
 
 def distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_buyers(_changes(spark, data_dir))
+    return distinct_buyers(order_change_rows(spark, data_dir))
 
 
 def distinct_buyers_cumulative_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_buyers_cumulative(_changes(spark, data_dir))
+    return distinct_buyers_cumulative(order_change_rows(spark, data_dir))
 
 
 def clean_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
