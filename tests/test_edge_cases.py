@@ -73,9 +73,10 @@ def test_login_failures_examples(spark):
                          (2, 3, "fail", 100), (2, 4, "fail", 102),
                          (3, 5, "fail", 200), (3, 6, "success", 201), (3, 7, "fail", 202),
                          (4, 8, "FAIL", 300), (4, 9, "fail", 300)])
-    bursts = sorted((r.user_id, (r.first_fail - T0).seconds, (r.last_fail - T0).seconds, r.failures)
-                    for r in logins.login_failure_bursts(df).collect())
-    assert bursts == [(1, 0, 2, 3), (2, 100, 102, 2)]
+    for limit in (4096, 0):
+        bursts = sorted((r.user_id, (r.first_fail - T0).seconds, (r.last_fail - T0).seconds, r.failures)
+                        for r in logins.login_failure_bursts(df, fold_limit=limit).collect())
+        assert bursts == [(1, 0, 2, 3), (2, 100, 102, 2)]
     pairs = sorted((r.user_id, r.first_offset) for r in logins.consecutive_login_failures(df).collect())
     assert pairs == [(1, 0), (1, 1)]
 
