@@ -169,3 +169,28 @@ def test_streams_on_rocksdb_state(spark, small):
     b = {r.site_id: r.visits for r in visits.visits_by_site_hour(visits._visits(spark, small))
          .groupBy("site_id").agg(F.sum("visits").alias("visits")).collect()}
     assert s == b
+
+
+def test_ad_click_stream_within_lateness_bounds(spark, small):
+    from tidepool.operators.sequences import block_row_number, time_block
+    from tidepool.operators.watermark import with_watermark
+    from tidepool.plans import ingest
+    from tidepool.sources.topics import ARRIVAL_ORDER
+
+    got = {(r.window_end, r.province): r.cnt for r in J.ad_clicks_by_province_stream_job(spark, small).collect()}
+    clicks = ingest.parse_ad_clicks(read_messages(spark, small, "adclick_events")).accepted_with("msg_time")
+    marked = with_watermark(clicks, "ts", "1 millisecond").withColumn("day", F.to_date("ts"))
+    numbered = block_row_number(marked.withColumn("_blk", time_block("msg_time", 3600)),
+                                ["user_id", "ad_id", "day"], "_blk", list(ARRIVAL_ORDER), "n")
+    passing = numbered.filter(F.col("n") <= 100)
+    p = F.floor(F.unix_micros("ts") / 5_000_000).cast("long")
+    ends = passing.select("province", "watermark", F.explode(F.sequence(p + 1, p + 720)).alias("e"))
+    ends = ends.withColumn("open", F.col("watermark").isNull() | (F.col("e") * 5_000_000 > F.col("watermark")))
+    bounds = ends.groupBy("e", "province").agg(F.count(F.when(F.col("open"), 1)).alias("lo"),
+                                               F.count(F.lit(1)).alias("hi"))
+    rows = bounds.select(F.timestamp_micros(F.col("e") * 5_000_000).alias("w"), "province", "lo", "hi").collect()
+    hi_keys = set()
+    for r in rows:
+        hi_keys.add((r.w, r.province))
+        assert r.lo <= got.get((r.w, r.province), 0) <= r.hi
+    assert set(got) <= hi_keys

@@ -119,6 +119,20 @@ def sliding_aggregate(df: DataFrame, ts: str | Column, keys: Sequence[str], size
         F.struct((F.col("_p") + k + 1).alias("_e"), *[(-F.col(n)).alias(n) for n in tracked]),
     ))
     deltas = panes.select(*keys, change.alias("_d")).select(*keys, "_d.*")
+    return windows_from_changes(deltas, keys, size_us, slide_us, names, block_slides)
+
+
+def windows_from_changes(deltas: DataFrame, keys: Sequence[str], size: str | int, slide: str | int,
+                         measures: Sequence[str], block_slides: int | None = None) -> DataFrame:
+    """Windows from change points: rows ``(keys, _e, _n, measures)`` say that
+    from window end index ``_e`` on (``window_end = _e * slide``) the row
+    count changes by ``_n`` and each measure by its value. The running sums
+    give every window's totals; each span between change points with a
+    positive count is expanded into its window ends."""
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    k = size_us // slide_us
+    names = list(measures)
+    tracked = ["_n", *names]
     points = deltas.groupBy(*keys, "_e").agg(*[F.sum(n).alias(n) for n in tracked])
     changed = F.col("_n") != 0
     for n in names:

@@ -27,9 +27,10 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from tidepool.functions.parsing import floor_div
 from tidepool.functions.times import format_time
 from tidepool.operators.ranking import top_n
-from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate
+from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate, windows_from_changes
 from tidepool.plans import ingest
 from tidepool.plans.cdn import MINUTE_LABEL
 from tidepool.sinks.batches import latest_by_key, read_batches, summed_by_key, write_batch
@@ -290,30 +291,51 @@ def _cap_counter(cap: int):
         state.update((int(seen + len(rows)),))
         day_end_ms = int((pd.Timestamp(key[2]) + pd.Timedelta(days=1)).value // 1_000_000)
         state.setTimeoutTimestamp(max(day_end_ms, int(state.getCurrentWatermarkMs()) + 1))
-        keep = rows[rows["click_no"] <= cap + 1]
-        yield keep[out_cols]
+        yield rows[out_cols]
     return fn
 
 
 def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str, checkpoint: str,
-                                cap: int = 100, slide: str = "5 seconds", expiry: str = "1 day") -> StreamingQuery:
+                                cap: int = 100, size: str = "1 hour", slide: str = "5 seconds",
+                                expiry: str = "1 day", delay: str = "1 millisecond") -> StreamingQuery:
     """The daily cap in arrival order as per-(user, ad, day) counters in
     checkpointed state, expired by event-time timeout when the day is over;
-    passing clicks are added to province panes and warnings go to a side
-    table, both idempotently per batch."""
-    slide_us = duration_us(slide)
+    warnings go to a side table.
+
+    Passing clicks are counted per province in sliding windows, except in
+    windows whose end the watermark (greatest event time of the earlier
+    micro-batches minus ``delay``) had already reached. Each batch stores its
+    greatest event time, and its clicks as change points over their open
+    windows only (from the first open window end to the last), so a click
+    costs two rows however many windows it spans; batches are stored by
+    batch id, so a replayed batch sees the same watermark and rows.
+    """
+    size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
+    k = size_us // slide_us
     msgs, markers = split_markers(stream)
     clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time")
     events = with_markers(clicks, markers).withColumn("day", F.to_date("ts"))
     wm = events.withWatermark("ts", expiry).filter(~F.col("is_marker"))
     numbered = wm.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _cap_counter(cap), CAP_OUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    seen = f"{sink}/_max_event_time"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        earlier = read_batches(spark, seen)
+        mark = None
+        if earlier is not None:
+            mark = earlier.filter(F.col("batch_id") < batch_id).agg(F.max("t")).collect()[0][0]
+        write_batch(batch.agg(F.max(F.unix_micros("ts")).alias("t")).filter(F.col("t").isNotNull()), seen, batch_id)
         passing = batch.filter(F.col("click_no") <= cap)
-        panes = passing.groupBy(pane_index("ts", slide_us).alias("pane"), "province").agg(
-            F.count(F.lit(1)).alias("cnt"))
-        write_batch(panes, sink, batch_id)
+        p = pane_index("ts", slide_us)
+        first_open = p + 1 if mark is None else F.greatest(
+            p + 1, floor_div(F.lit(mark - delay_us), slide_us) + 1)
+        last = p + k + 1
+        change = F.explode(F.array(F.struct(first_open.alias("_e"), F.lit(1).cast("long").alias("_n")),
+                                   F.struct(last.alias("_e"), F.lit(-1).cast("long").alias("_n"))))
+        points = passing.filter(first_open < last).select("province", change.alias("c")).select("province", "c.*")
+        write_batch(points.groupBy("province", "_e").agg(F.sum("_n").alias("_n")), f"{sink}/changes", batch_id)
         warn = batch.filter(F.col("click_no") == cap + 1).select(
             "user_id", "ad_id", F.to_date("ts").alias("day"), F.col("ts").alias("warned_at"),
             F.lit(f"Click over {cap} times today.").alias("msg"))
@@ -325,8 +347,8 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
 
 def ad_clicks_by_province_result(spark: SparkSession, sink: str, size: str = "1 hour",
                                  slide: str = "5 seconds") -> DataFrame:
-    panes = summed_by_key(read_batches(spark, sink), ["pane", "province"], ["cnt"])
-    w = panes_to_windows(panes, ["province"], size, slide, ["cnt"])
+    changes = read_batches(spark, f"{sink}/changes").drop("batch_id")
+    w = windows_from_changes(changes.withColumn("cnt", F.col("_n")), ["province"], size, slide, ["cnt"])
     return w.select("window_end", "province", F.col("cnt").cast("long").alias("cnt"))
 
 
