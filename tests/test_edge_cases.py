@@ -161,3 +161,22 @@ def test_as_of_dates(spark):
     df = spark.createDataFrame([(1,)], "x INT")
     r = add_as_of_dates(df, F.lit(dt.datetime(2024, 3, 1, 0, 30)), {"month": "yyyyMM"}).collect()[0]
     assert (r.today, r.yesterday, r.month) == ("2024-03-01", "2024-02-29", "202403")
+
+
+def test_quality_report_adds_up(spark, odd):
+    from tidepool.sources.topics import read_messages
+
+    feeds = {name: read_messages(spark, odd, name) for name in ingest.FEEDS}
+    for r in ingest.ingest_quality_report(feeds).collect():
+        assert r.accepted + r.rejected + r.filtered == r.messages == feeds[r.feed].count()
+
+
+def test_kafka_source_options():
+    from tidepool.sources.topics import kafka_options
+
+    opts = kafka_options("broker:9092", "behavior", {1: 877, 0: 1200}, 200_000)
+    assert opts["subscribe"] == "behavior"
+    assert opts["startingOffsets"] == '{"behavior": {"0": 1200, "1": 877}}' or \
+        opts["startingOffsets"] == '{"behavior": {"1": 877, "0": 1200}}'
+    assert opts["maxOffsetsPerTrigger"] == "200000"
+    assert kafka_options("b", "t")["startingOffsets"] == "latest"
