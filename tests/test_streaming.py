@@ -194,3 +194,15 @@ def test_ad_click_stream_within_lateness_bounds(spark, small):
         hi_keys.add((r.w, r.province))
         assert r.lo <= got.get((r.w, r.province), 0) <= r.hi
     assert set(got) <= hi_keys
+
+
+def test_hot_url_rankings_follow_final_counts(spark, small):
+    from tidepool.plans import weblog
+
+    ranks = J.hot_urls_stream_job(spark, small)
+    assert ranks.filter((F.col("rnk") < 1) | (F.col("rnk") > 5)).count() == 0
+    batch = {(r.window_end, r.url): r.cnt for r in weblog.url_hits_job(spark, small).collect()}
+    for r in ranks.collect():
+        assert r.cnt <= batch[(r.window_end, r.url)]
+    per_window = ranks.groupBy("window_end").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("rnk").alias("d"))
+    assert per_window.filter(F.col("n") != F.col("d")).count() == 0

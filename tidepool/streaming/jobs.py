@@ -91,18 +91,35 @@ def hot_items_result(spark: SparkSession, sink: str, n: int = 3) -> DataFrame:
 
 
 def start_hot_urls(stream: DataFrame, sink: str, checkpoint: str, size: str = "10 minutes",
-                   slide: str = "5 seconds", delay: str = "1 second", lateness: str = "60 seconds") -> StreamingQuery:
+                   slide: str = "5 seconds", delay: str = "1 second", lateness: str = "60 seconds",
+                   n: int = 5) -> StreamingQuery:
     """URL hit counts per sliding window, revised by hits up to ``lateness``
-    late (the watermark delay is ``delay + lateness``)."""
+    late (the watermark delay is ``delay + lateness``). After each batch the
+    changed counts are stored, and the windows the batch touched are
+    re-ranked from the newest counts and their rankings upserted."""
     events = _events(stream, lambda m: ingest.parse_access_log(m).accepted())
     total = f"{(duration_us(delay) + duration_us(lateness)) // 1000} milliseconds"
-    return start_windowed_counts(events, ["url"], size, slide, total, sink, checkpoint)
+    wm = events.withWatermark("ts", total).filter(~F.col("is_marker"))
+    agg = wm.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
+    counts = agg.select(F.col("w.end").alias("window_end"), "url", "cnt")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(batch, f"{sink}/counts", batch_id)
+        touched = batch.select("window_end").distinct()
+        stored = read_batches(spark, f"{sink}/counts")
+        current = latest_by_key(stored.join(touched, "window_end", "left_semi"), ["window_end", "url"])
+        ranked = top_n(current, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+        write_batch(ranked.select("window_end", F.col("rnk").cast("int").alias("rnk"), "url", "cnt"),
+                    f"{sink}/rankings", batch_id)
+
+    return _start(counts, sink, checkpoint, handler=handle)
 
 
 def hot_urls_result(spark: SparkSession, sink: str, n: int = 5) -> DataFrame:
-    counts = latest_by_key(read_batches(spark, sink), ["window_end", "url"])
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
-    return ranked.select("window_end", "url", "cnt", F.col("rnk").cast("int").alias("rnk"))
+    """The last ranking upserted for every window (key ``window_end, rnk``)."""
+    latest = latest_by_key(read_batches(spark, f"{sink}/rankings"), ["window_end", "rnk"])
+    return latest.select("window_end", "url", "cnt", "rnk")
 
 
 def start_domain_traffic(stream: DataFrame, sink: str, checkpoint: str, delay: str = "10 seconds") -> StreamingQuery:
