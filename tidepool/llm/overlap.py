@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.components import components
-from tidepool.llm.text import blocks, mix, shingles, span_hash
+from tidepool.llm.text import blocks, free_name, mix, shingles, span_hash
 from tidepool.session import work_dir
 
 #: Linked when at least this share, in per cent, of the union of two sets is shared.
@@ -288,13 +288,9 @@ def set_links(sets: DataFrame) -> DataFrame:
     return _searched(small).unionByName(at_pivot).unionByName(others)
 
 
-def overlap_groups(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id`` of each row.
-
-    ``component_id`` is the smallest doc_id that links reach, its own included. A text with
-    fewer than five words is one shingle; one without words (or null) has none and no links.
-    A null doc_id never names a component that has another.
-    """
+def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The counted rows of ``docs``, and for each set that may have a partner its smallest
+    doc_id and its component: ``size``, ``low``, ``high``, ``component``, ``least_id``."""
     spark = docs.sparkSession
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), "doc_id", "text")
     path = work_dir(spark, "set-counts")
@@ -308,13 +304,40 @@ def overlap_groups(docs: DataFrame) -> DataFrame:
      .mapInArrow(_sets, "node long, hashes array<long>").write.parquet(path))
     sets = spark.read.parquet(path).dropDuplicates(["node"])
     joined = components(set_links(sets), "a", "b")
-    named = classes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    least = named.groupBy("component").agg(F.min("least_id").alias("component_id"))
-    groups = named.join(least, "component").select("size", "low", "high", "component_id")
+    return counted, classes.join(joined, "node", "left").withColumn("component", F.coalesce("component", "node")).drop("node")
+
+
+def overlap_groups(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id`` of each row.
+
+    ``component_id`` is the smallest doc_id that links reach, its own included. A text with
+    fewer than five words is one shingle; one without words (or null) has none and no links.
+    A null doc_id never names a component that has another.
+    """
+    counted, classes = _classes(docs)
+    least = classes.groupBy("component").agg(F.min("least_id").alias("component_id"))
+    groups = classes.join(least, "component").select("size", "low", "high", "component_id")
     each = counted.join(groups, ["size", "low", "high"], "left")
     return each.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.coalesce("component_id", "doc_id").alias("component_id"),
                        F.explode(F.sequence(F.lit(1), F.col("rows").cast("int"))).alias("copy")).drop("copy")
 
 
+def drop_near_copies(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row of each group of linked texts, that with the smallest doc_id.
+
+    Columns stay as they are. Texts without words are linked with nothing and stay.
+    """
+    counted, classes = _classes(docs)
+    rows = counted.join(classes, ["size", "low", "high"])
+    stays = rows.groupBy("component").agg(F.min_by("row_key", F.struct(F.col("doc_id").isNull(), "doc_id", "row_key")).alias("stays"))
+    key, gone = free_name(docs, "row_key"), rows.join(stays, "component").filter("row_key != stays")
+    kept = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(gone.select(F.col("row_key").alias(key)).hint("shuffle_hash"), key, "left_anti")
+    # rows that are the same twice share a key; all but one of them go
+    twice = counted.filter("rows > 1 and size > 0").select(F.col("row_key").alias(key), F.lit(True).alias(again := free_name(docs, "again")))
+    marked = kept.join(twice, key, "left")
+    once = marked.filter(F.col(again).isNull())
+    return once.unionByName(marked.filter(F.col(again)).dropDuplicates([key])).select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def overlap_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return overlap_groups(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -311,5 +311,26 @@ def repeat_report(docs: DataFrame) -> DataFrame:
         _report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
+def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    return pa.array([t if not s else kept_text(t.encode(), merged(s)) for t, s in zip(texts.to_pylist(), spans.to_pylist())], pa.string())
+
+
+def drop_repeats(docs: DataFrame) -> DataFrame:
+    """``docs`` without repeated passages; a row with nothing but white space left goes.
+
+    Characters are removed whole. ``n_chars``, where there is such a column, follows the new
+    text; all other columns, and texts without repeats (null too), stay as they are.
+    """
+    key, spans = free_name(docs, "row_key"), free_name(docs, "spans")
+    found = _keyed(docs, key).join(repeated_spans(docs, key).withColumnRenamed("spans", spans).hint("shuffle_hash"), key, "left")
+    cut = F.arrow_udf(_without, "string").asNondeterministic()
+    kept = found.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut("text", spans)))
+    kept = kept.filter(F.col(spans).isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
+        kept = kept.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(length))
+    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+
+
 def repeat_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeat_report(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -7,14 +7,18 @@ have a part beginning with other white space are encoded whole.
 
 from __future__ import annotations
 
+import json
 import os
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_PARTS = 300_000
+CACHE_PARTS = 500_000
 END = b"\0\0\0\0"
+#: The printable character that byte-level vocabularies write for each byte.
+_PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
+_BYTE_CHARS = {b: chr(b) for b in _PRINTABLE} | {b: chr(256 + i) for i, b in enumerate(sorted({*range(256)} - {*_PRINTABLE}))}
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,35 +30,53 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class Encoder:
-    """Texts to ids as little-endian 32-bit bytes. Special tokens' strings are plain text."""
+class Encoder(dict):
+    """Texts to ids as little-endian 32-bit bytes; also the ids of the parts seen so far.
+    Special tokens' strings are plain text."""
 
     def __init__(self, content: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
         self.tokenizer.encode_special_tokens = True
-        self.parts: dict[str, bytes | None] = {}
+        self.model = self.tokenizer.model
+        settings = json.loads(content)
+        self.lower = "Lowercase" in json.dumps(settings["normalizer"])
+        self.space = _BYTE_CHARS[32] if settings["pre_tokenizer"]["type"] == "ByteLevel" else ""
+        self.tails: dict[str, bytes] = {"": b""}
 
-    def _encoded(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, "<u4").tobytes() for e in found]
+    def _library(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _part(self, part: str, space: str) -> bytes:
+        """Ids of a part. A word of Latin letters goes to the merge model directly, which
+        takes a tenth of the time of a call for a whole text."""
+        word = part.rstrip(".,;:!?")
+        if not word.isalpha() or not word.isascii() and max(word) > "\u00ff":
+            return self._library(" " + part if space else part)
+        tail = part[len(word):]
+        if tail not in self.tails:
+            self.tails[tail] = self._library(tail)
+        if self.lower:
+            word = word.lower()
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(space + word)])
+        return ids + self.tails[tail] if tail else ids
+
+    def __missing__(self, part: str) -> bytes:
+        if not part or part[0].isspace():
+            raise ValueError("white space that isn't one space between words")
+        if len(self) > CACHE_PARTS:
+            self.clear()
+        self[part] = ids = self._part(part, self.space)
+        return ids
 
     def encode(self, text: str) -> bytes:
         head, *rest = text.split(" ")
-        known = self.parts
         try:
-            found = [known[p] for p in rest]
-        except KeyError:
-            if len(known) > CACHE_PARTS:
-                known.clear()
-            new = [p for p in set(rest) if p not in known]
-            regular = [p for p in new if p and not p[0].isspace()]
-            known.update(dict.fromkeys(new))
-            known.update(zip(regular, self._encoded([" " + p for p in regular])))
-            found = [known[p] for p in rest]
-        if None in found:
-            return self._encoded([text])[0]
-        return b"".join([*self._encoded([head]), *found])
+            return b"".join([self._part(head, ""), *[self[p] for p in rest]])
+        except ValueError:
+            return self._library(text)
 
 
 @lru_cache(maxsize=2)
