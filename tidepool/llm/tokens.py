@@ -30,9 +30,34 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class Encoder(dict):
-    """Texts to ids as little-endian 32-bit bytes; also the ids of the parts seen so far.
-    Special tokens' strings are plain text."""
+class PartEncoder(dict):
+    """Texts to ids as little-endian 32-bit bytes; also the ids of the parts seen so far."""
+
+    def _part(self, part: str, leading: bool) -> bytes:
+        """Ids of a part without white space at its start, after a space or not."""
+        raise NotImplementedError
+
+    def _whole(self, text: str) -> bytes:
+        raise NotImplementedError
+
+    def __missing__(self, part: str) -> bytes:
+        if not part or part[0].isspace():
+            raise ValueError("white space that isn't one space between words")
+        if len(self) > CACHE_PARTS:
+            self.clear()
+        self[part] = ids = self._part(part, True)
+        return ids
+
+    def encode(self, text: str) -> bytes:
+        head, *rest = text.split(" ")
+        try:
+            return b"".join([self._part(head, False), *[self[p] for p in rest]])
+        except ValueError:
+            return self._whole(text)
+
+
+class Encoder(PartEncoder):
+    """Ids by the ``tokenizers`` library. Special tokens' strings are plain text."""
 
     def __init__(self, content: str):
         super().__init__()
@@ -44,40 +69,25 @@ class Encoder(dict):
         self.space = _BYTE_CHARS[32] if settings["pre_tokenizer"]["type"] == "ByteLevel" else ""
         self.tails: dict[str, bytes] = {"": b""}
 
-    def _library(self, text: str) -> bytes:
+    def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    def _part(self, part: str, space: str) -> bytes:
-        """Ids of a part. A word of Latin letters goes to the merge model directly, which
-        takes a tenth of the time of a call for a whole text."""
+    def _part(self, part: str, leading: bool) -> bytes:
+        """A word of Latin letters goes to the merge model directly, which takes a fraction
+        of the time of a call for a text."""
         word = part.rstrip(".,;:!?")
         if not word.isalpha() or not word.isascii() and max(word) > "\u00ff":
-            return self._library(" " + part if space else part)
+            return self._whole(" " + part if leading and self.space else part)
         tail = part[len(word):]
         if tail not in self.tails:
-            self.tails[tail] = self._library(tail)
+            self.tails[tail] = self._whole(tail)
         if self.lower:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(space + word)])
+        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(self.space + word if leading else word)])
         return ids + self.tails[tail] if tail else ids
 
-    def __missing__(self, part: str) -> bytes:
-        if not part or part[0].isspace():
-            raise ValueError("white space that isn't one space between words")
-        if len(self) > CACHE_PARTS:
-            self.clear()
-        self[part] = ids = self._part(part, self.space)
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        head, *rest = text.split(" ")
-        try:
-            return b"".join([self._part(head, ""), *[self[p] for p in rest]])
-        except ValueError:
-            return self._library(text)
-
 
 @lru_cache(maxsize=2)
 def encoder(content: str) -> Encoder:
