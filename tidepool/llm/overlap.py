@@ -17,6 +17,7 @@ least ``SIMILARITY``. The join is exact and compares few pairs:
 
 from __future__ import annotations
 
+import hashlib
 import heapq
 from bisect import bisect_left
 from collections import defaultdict
@@ -26,6 +27,7 @@ from math import log2
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,8 +44,10 @@ BLOCK_SETS = 2048
 
 _NOBODY = np.uint32(0xFFFFFFFF)
 _OWNER = np.dtype([("row_key", "<i8"), ("size", "<i4"), ("low", "<i8"), ("high", "<i8"), ("doc_id", "<i8"), ("known", "<i4")])
-_REQUEST = "part int, owners binary, hashes binary, owner binary"
-_COUNT = "row_key long, size int, low long, high long, doc_id long, is_row int, unshared int"
+_ALONE = np.dtype([("owner", "<u4"), ("count", "<u4")])
+_REQUEST = "part int, batch long, owners binary, hashes binary, owner binary"
+_ANSWER = "batch long, owners binary, alone binary"
+_COUNT = "row_key long, size int, low long, high long, doc_id long, unshared int"
 
 
 def shingle_sets(column: pa.Array) -> Iterator[np.ndarray]:
@@ -65,6 +69,7 @@ def _requests(parts: int):
     bound = np.uint64(int(COUNTED * 2**64))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        task, number = TaskContext.get().partitionId(), 0
         for batch in batches:
             owners = np.zeros(len(batch), _OWNER)
             owners["row_key"] = batch.column(0).to_numpy(zero_copy_only=False)
@@ -91,52 +96,53 @@ def _requests(parts: int):
             order = np.argsort(part, kind="stable")
             hashes, owner = hashes[order], owner[order]
             at = np.searchsorted(part[order], np.arange(parts + 1))
-            rows = []
-            for p in range(parts):
-                mine = owner[at[p]:at[p + 1]]
-                if p == 0:  # every text is named here, with or without shingles
-                    named, local = owners, mine
-                elif len(mine):
-                    who, local = np.unique(mine[mine != _NOBODY], return_inverse=True)
-                    named, whose = owners[who].copy(), np.full(len(mine), _NOBODY)
-                    named["known"] = -1
-                    whose[mine != _NOBODY] = local
-                    local = whose
-                else:
-                    continue
-                rows.append((p, named.tobytes(), hashes[at[p]:at[p + 1]].tobytes(), local.astype(np.uint32).tobytes()))
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                                  names=["part", "owners", "hashes", "owner"])
+            number += 1
+            name = hashlib.blake2b(owners.tobytes() + b"%d,%d" % (task, number), digest_size=8).digest()
+            rows = [(p, int.from_bytes(name, "little", signed=True), None if p else owners.tobytes(),
+                     hashes[at[p]:at[p + 1]].tobytes(), owner[at[p]:at[p + 1]].tobytes())
+                    for p in range(parts) if p == 0 or at[p] < at[p + 1]]
+            types = (pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary())
+            yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=["part", "batch", "owners", "hashes", "owner"])
 
     return run
 
 
 def _unshared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For each text named in a part: how many of its shingles there stand nowhere else."""
-    owners, hashes, whose, base = [], [], [], 0
-    for batch in batches:
-        for named, asked, owner in zip(*(batch.column(i) for i in (1, 2, 3))):
-            owners.append(np.frombuffer(named.as_py(), _OWNER))
-            hashes.append(np.frombuffer(asked.as_py(), np.uint64))
-            own = np.frombuffer(owner.as_py(), np.uint32)
-            whose.append(np.where(own == _NOBODY, -1, own.astype(np.int64) + base))
-            base += len(owners[-1])
-    if not base:
+    """For each request, which of its texts have shingles that stand nowhere else, and how many."""
+    rows = [r for batch in batches for r in zip(*(batch.column(i).to_pylist() for i in (1, 2, 3, 4)))]
+    if not rows:
         return
-    owner, asked, who = np.concatenate(owners), np.concatenate(hashes), np.concatenate(whose)
+    asked = np.concatenate([np.frombuffer(r[2], np.uint64) for r in rows])
     order = np.argsort(asked)
-    asked, who = asked[order], who[order]
-    same = asked[1:] == asked[:-1]
+    same = asked[order][1:] == asked[order][:-1]
     alone = np.ones(len(asked), bool)
-    alone[1:] &= ~same
-    alone[:-1] &= ~same
-    count = np.bincount(who[alone & (who >= 0)], minlength=base).astype(np.int32)
-    for lo in range(0, base, 100_000):
-        part, n = owner[lo:lo + 100_000], count[lo:lo + 100_000]
-        yield pa.record_batch([
-            pa.array(part["row_key"].copy()), pa.array(part["size"].copy()), pa.array(part["low"].copy()), pa.array(part["high"].copy()),
-            pa.array(part["doc_id"].copy(), mask=part["known"] < 1), pa.array((part["known"] >= 0).astype(np.int32)), pa.array(n)],
-            names=["row_key", "size", "low", "high", "doc_id", "is_row", "unshared"])
+    alone[order[1:][same]] = alone[order[:-1][same]] = False
+    at = 0
+    for batch, owners, hashes, owner in rows:
+        whose = np.frombuffer(owner, np.uint32)
+        mine = whose[alone[at:at + len(whose)] & (whose != _NOBODY)]
+        at += len(whose)
+        count = np.bincount(mine)
+        found = np.empty(np.count_nonzero(count), _ALONE)
+        found["owner"], found["count"] = np.flatnonzero(count), count[count > 0]
+        if owners is not None or len(found):
+            yield pa.record_batch([pa.array([v], t) for v, t in zip((batch, owners, found.tobytes()), (pa.int64(), pa.binary(), pa.binary()))],
+                                  names=["batch", "owners", "alone"])
+
+
+def _summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row for each text of a batch of requests; the rows arrive ordered by batch."""
+    answers = (r for batch in batches for r in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, group in groupby(answers, key=lambda r: r[0]):
+        own = list(group)
+        owners = np.frombuffer(next(r[1] for r in own if r[1] is not None), _OWNER)
+        count = np.zeros(len(owners), np.int32)
+        for r in own:
+            found = np.frombuffer(r[2], _ALONE)
+            count[found["owner"]] += found["count"].astype(np.int32)
+        yield pa.record_batch([*(pa.array(owners[c].copy()) for c in ("row_key", "size", "low", "high")),
+                               pa.array(owners["doc_id"].copy(), mask=owners["known"] == 0), pa.array(count)],
+                              names=["row_key", "size", "low", "high", "doc_id", "unshared"])
 
 
 def counted_sets(rows: DataFrame) -> DataFrame:
@@ -144,9 +150,10 @@ def counted_sets(rows: DataFrame) -> DataFrame:
     equal rows, and how many of the counted shingles stand in no other row."""
     parts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     asked = rows.select("row_key", F.col("doc_id").cast("long"), "text").mapInArrow(_requests(parts), _REQUEST)
-    return (asked.repartitionById(parts, "part").mapInArrow(_unshared, _COUNT).groupBy("row_key")
+    answers = asked.repartitionById(parts, "part").mapInArrow(_unshared, _ANSWER)
+    return (answers.repartition("batch").sortWithinPartitions("batch").mapInArrow(_summed, _COUNT).groupBy("row_key")
             .agg(F.max("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("low").alias("low"),
-                 F.first("high").alias("high"), F.sum("is_row").alias("rows"), F.sum("unshared").alias("unshared")))
+                 F.first("high").alias("high"), F.count("*").alias("rows"), F.sum("unshared").alias("unshared")))
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
