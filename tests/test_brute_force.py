@@ -38,14 +38,14 @@ def _burst_sim(events, within_us=2_000_000, min_failures=2):
     return sorted(out)
 
 
-@pytest.mark.parametrize("which,fold_limit", [("small", 4096), ("odd", 4096), ("small", 0), ("odd", 3)])
-def test_login_failure_bursts(spark, request, which, fold_limit):
+@pytest.mark.parametrize("which", ["small", "odd"])
+def test_login_failure_bursts(spark, request, which):
     data = request.getfixturevalue(which)
     lg = ingest.parse_logins(read_messages(spark, data, "login_events")).accepted()
     rows = lg.select("user_id", F.unix_micros("ts"), "msg_partition", "msg_offset",
                      (F.col("event_type") == "fail")).collect()
     expected = _burst_sim([tuple(r) for r in rows])
-    got = sorted((r.user_id, r.a, r.b, r.failures) for r in logins.login_failure_bursts(lg, fold_limit=fold_limit).select(
+    got = sorted((r.user_id, r.a, r.b, r.failures) for r in logins.login_failure_bursts(lg).select(
         "user_id", F.unix_micros("first_fail").alias("a"), F.unix_micros("last_fail").alias("b"), "failures").collect())
     assert got == expected
 
@@ -193,8 +193,7 @@ def test_long_attack_run_matches_simulation(spark):
     df = spark.createDataFrame(rows, "user_id BIGINT, msg_partition INT, msg_offset BIGINT, event_type STRING, ts TIMESTAMP")
     sim = _burst_sim([(u, int((t - dt.datetime(1970, 1, 1)).total_seconds() * 1e6), p, o, e == "fail")
                       for u, p, o, e, t in rows])
-    for limit in (4096, 50):
-        got = sorted((r.user_id, r.a, r.b, r.failures) for r in logins.login_failure_bursts(df, fold_limit=limit).select(
-            "user_id", F.unix_micros("first_fail").alias("a"), F.unix_micros("last_fail").alias("b"), "failures").collect())
-        assert got == sim
+    got = sorted((r.user_id, r.a, r.b, r.failures) for r in logins.login_failure_bursts(df).select(
+        "user_id", F.unix_micros("first_fail").alias("a"), F.unix_micros("last_fail").alias("b"), "failures").collect())
+    assert got == sim
     assert len(sim) == 200

@@ -73,10 +73,9 @@ def test_login_failures_examples(spark):
                          (2, 3, "fail", 100), (2, 4, "fail", 102),
                          (3, 5, "fail", 200), (3, 6, "success", 201), (3, 7, "fail", 202),
                          (4, 8, "FAIL", 300), (4, 9, "fail", 300)])
-    for limit in (4096, 0):
-        bursts = sorted((r.user_id, (r.first_fail - T0).seconds, (r.last_fail - T0).seconds, r.failures)
-                        for r in logins.login_failure_bursts(df, fold_limit=limit).collect())
-        assert bursts == [(1, 0, 2, 3), (2, 100, 102, 2)]
+    bursts = sorted((r.user_id, (r.first_fail - T0).seconds, (r.last_fail - T0).seconds, r.failures)
+                    for r in logins.login_failure_bursts(df).collect())
+    assert bursts == [(1, 0, 2, 3), (2, 100, 102, 2)]
     pairs = sorted((r.user_id, r.first_offset) for r in logins.consecutive_login_failures(df).collect())
     assert pairs == [(1, 0), (1, 1)]
 
@@ -180,3 +179,28 @@ def test_kafka_source_options():
         opts["startingOffsets"] == '{"behavior": {"1": 877, "0": 1200}}'
     assert opts["maxOffsetsPerTrigger"] == "200000"
     assert kafka_options("b", "t")["startingOffsets"] == "latest"
+
+
+def test_extreme_times_never_stop_a_job(spark):
+    from tidepool.plans import behavior
+
+    values = [f"1,2,3,pv,{t}" for t in (-2**63, 2**63 - 1, 9223372036854, -9223372036854, 1709546400)]
+    views = ingest.parse_user_behavior(_msgs(spark, values)).accepted()
+    assert [r.msg_offset for r in views.filter("year(ts) = 2024").collect()] == [4]
+    assert behavior.hot_items(views).count() > 0
+
+
+def test_line_breaks_are_not_part_of_numbers(spark):
+    from tidepool.functions.parsing import parse_decimal_double, parse_long
+
+    rows = spark.createDataFrame([("900\r",), ("900\n",), ("900",)], "v STRING")
+    got = rows.select(parse_long("v").alias("a"), parse_decimal_double("v").alias("b")).collect()
+    assert [tuple(r) for r in got] == [(None, None), (None, None), (900, 900.0)]
+
+
+def test_missing_offsets_start_at_the_earliest_message():
+    from tidepool.sources.topics import kafka_options
+
+    opts = kafka_options("b:9092", "t", {1: 877}, partitions=3)
+    assert opts["startingOffsets"] == '{"t": {"0": -2, "1": 877, "2": -2}}'
+    assert "failOnDataLoss" not in opts

@@ -206,3 +206,21 @@ def test_hot_url_rankings_follow_final_counts(spark, small):
         assert r.cnt <= batch[(r.window_end, r.url)]
     per_window = ranks.groupBy("window_end").agg(F.count(F.lit(1)).alias("n"), F.countDistinct("rnk").alias("d"))
     assert per_window.filter(F.col("n") != F.col("d")).count() == 0
+
+
+def test_failures_at_the_end_of_a_topic_are_found(spark):
+    # made-up logins: the last two messages are failures one second apart
+    import datetime as dt
+
+    from tidepool.streaming.replay import replay
+
+    t0 = dt.datetime(2024, 3, 4)
+    rows = [(0, i, t0 + dt.timedelta(seconds=i), f"7,10.0.0.1,{kind},{1709510400 + i}")
+            for i, kind in enumerate(["success", "success", "fail", "fail"])]
+    msgs = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING")
+    for start, result, columns in (
+            (J.start_login_failure_bursts, J.login_failure_bursts_result, ["user_id", "failures"]),
+            (J.start_consecutive_login_failures, J.consecutive_login_failures_result, ["user_id", "first_offset"])):
+        root = work_dir(spark, "last-logins")
+        replay(spark, msgs, f"{root}/replay", lambda s: start(s, f"{root}/sink", f"{root}/checkpoint"), batches=2)
+        assert [tuple(r) for r in result(spark, f"{root}/sink").select(*columns).collect()] == [(7, 2)]

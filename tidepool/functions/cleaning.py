@@ -15,7 +15,7 @@ def is_empty(c: Column) -> Column:
 
 def trim_one_comma(c: Column) -> Column:
     """Remove one leading and one trailing comma, if present."""
-    return F.regexp_replace(F.regexp_replace(c, "^,", ""), ",$", "")
+    return F.regexp_replace(F.regexp_replace(c, "^,", ""), r",\z", "")
 
 
 def zero_pad(c: Column, width: int) -> Column:

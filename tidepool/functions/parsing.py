@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 # return, form feed and vertical tab.
 WHITE_SPACE = " \t\n\r\f\u000b"
 
-INTEGER_PATTERN = r"^-?[0-9]+$"
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
-# Largest epoch second that Spark's microsecond timestamps can hold.
-MAX_EPOCH_SECONDS = 9223372036854
-MAX_EPOCH_MILLIS = 9223372036854775
+# Largest epoch second that Spark's microsecond timestamps can hold, less a year,
+# so that the ends of all windows around a parsed time can be held too.
+MAX_EPOCH_SECONDS = 9223372036854 - 366 * 86400
+MAX_EPOCH_MILLIS = MAX_EPOCH_SECONDS * 1000
 
 
 def col_(c: Column | str) -> Column:
@@ -69,11 +70,11 @@ def parse_decimal(c: Column | str, precision: int = 38, scale: int = 10) -> Colu
 
 def epoch_seconds_to_ts(c: Column) -> Column:
     """Epoch seconds to a timestamp; null when outside the representable range."""
-    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
+    return F.when(c.between(-MAX_EPOCH_SECONDS, MAX_EPOCH_SECONDS), F.timestamp_seconds(c))
 
 
 def epoch_millis_to_ts(c: Column) -> Column:
-    return F.when(F.abs(c) <= F.lit(MAX_EPOCH_MILLIS), F.timestamp_millis(c))
+    return F.when(c.between(-MAX_EPOCH_MILLIS, MAX_EPOCH_MILLIS), F.timestamp_millis(c))
 
 
 def _layout_regex(layout: str) -> str:
@@ -91,7 +92,7 @@ def _layout_regex(layout: str) -> str:
         else:
             out.append("\\" + ch if not ch.isalnum() else ch)
             i += 1
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + r"\z"
 
 
 def parse_timestamp(c: Column | str, layout: str) -> Column:

@@ -277,7 +277,7 @@ VISIT_COLUMNS = ["msg_partition", "msg_offset", "hour", "user_id", "site_id"]
 def parse_site_visits(messages: DataFrame) -> Parsed:
     """``hour,user_id,site_id`` kept as untrimmed text. Trailing commas are
     removed first, so ``3,7,`` is a short line; extra fields are ignored."""
-    d = _delimited(messages, ",", 3, trim=False, text=F.regexp_replace("value", ",+$", ""))
+    d = _delimited(messages, ",", 3, trim=False, text=F.regexp_replace("value", r",+\z", ""))
     d = d.select("*", F.col("_f0").alias("hour"), F.col("_f1").alias("user_id"), F.col("_f2").alias("site_id"))
     reason = _first_reason(
         (F.col("value").isNull(), "null value"),
@@ -348,8 +348,7 @@ def _envelope(messages: DataFrame) -> DataFrame:
 
 
 def _element_ok(e: Column) -> Column:
-    return (e.isNotNull()
-            & e["price"].rlike(r"^-?[0-9]+(\.[0-9]+)?$")
+    return (parse_decimal_double(e["price"]).isNotNull()
             & parse_timestamp(e["timestamp"], CHANGE_TIME_LAYOUT).isNotNull())
 
 
@@ -366,7 +365,7 @@ def parse_order_changes(messages: DataFrame, database: str = "test", op: str = "
         "*",
         F.col("_e.uid").alias("uid"), F.col("_e.pid").alias("pid"), F.col("_e.position").alias("position"),
         parse_decimal_double(F.col("_e.price")).alias("price"),
-        parse_decimal(F.col("_e.price"), 18, 2).alias("price_exact"),
+        parse_decimal(F.col("_e.price"), 28, 10).alias("price_exact"),
         parse_timestamp(F.col("_e.timestamp"), CHANGE_TIME_LAYOUT).alias("ts"))
     elem_reason = _first_reason(
         (F.col("_e").isNull(), "null element"),
@@ -377,7 +376,7 @@ def parse_order_changes(messages: DataFrame, database: str = "test", op: str = "
                   .select(*messages.columns, F.lit(None).cast("int").alias("row_index"),
                           *[F.lit(None).cast(t).alias(n) for n, t in
                             (("uid", "string"), ("pid", "string"), ("position", "string"),
-                             ("price", "double"), ("ts", "timestamp"), ("price_exact", "decimal(18,2)"))],
+                             ("price", "double"), ("ts", "timestamp"), ("price_exact", "decimal(28,10)"))],
                           F.when(F.col("value").isNull(), F.lit("null value"))
                           .otherwise(F.lit("not JSON")).alias("reason")))
     elems = rows.select(*messages.columns, "row_index", "uid", "pid", "position", "price", "ts",

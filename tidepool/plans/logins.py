@@ -7,14 +7,13 @@ event whose type is exactly ``fail``. Events of a user are ordered by
 
 from __future__ import annotations
 
-import math
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from tidepool.functions.parsing import floor_div
-from tidepool.operators.sequences import block_previous, block_row_number, block_running_sum, time_block
+from tidepool.operators.sequences import block_previous, block_running_sum, time_block
 from tidepool.operators.windows import duration_us
 from tidepool.plans.ingest import LOGINS_SQL, parse_logins
 from tidepool.session import ensure_utc
@@ -44,39 +43,6 @@ def consecutive_login_failures(logins: DataFrame, within: str = "2 seconds", blo
                         F.col("prev_ts").alias("first_fail"), F.col("ts").alias("second_fail"))
 
 
-_BURST = T.StructType([T.StructField("t0", T.LongType()), T.StructField("last", T.LongType()),
-                       T.StructField("n", T.LongType())])
-
-
-def _fold_run(events: Column, w_us: int, min_failures: int) -> Column:
-    """Fold one run's sorted events into its bursts (see ``login_failure_bursts``)."""
-    init = F.struct(F.lit(False).alias("open"), F.lit(0).cast("long").alias("t0"),
-                    F.lit(0).cast("long").alias("last"), F.lit(0).cast("long").alias("n"),
-                    F.array().cast(T.ArrayType(_BURST)).alias("out"))
-
-    def step(s: Column, e: Column) -> Column:
-        expired = s["open"] & (e["t"] > s["t0"] + F.lit(w_us))
-        emit = expired & (s["n"] >= min_failures)
-        out = F.when(emit, F.array_append(s["out"], F.struct(s["t0"].alias("t0"), s["last"].alias("last"),
-                                                             s["n"].alias("n")))).otherwise(s["out"])
-        still_open = s["open"] & ~expired
-        fail = e["fail"]
-        return F.struct(
-            fail.alias("open"),
-            F.when(fail & ~still_open, e["t"]).otherwise(s["t0"]).alias("t0"),
-            F.when(fail, e["t"]).otherwise(s["last"]).alias("last"),
-            F.when(fail & still_open, s["n"] + 1).when(fail, F.lit(1).cast("long")).otherwise(s["n"]).alias("n"),
-            out.alias("out"),
-        )
-
-    def finish(s: Column) -> Column:
-        return F.when(s["open"] & (s["n"] >= min_failures),
-                      F.array_append(s["out"], F.struct(s["t0"].alias("t0"), s["last"].alias("last"),
-                                                        s["n"].alias("n")))).otherwise(s["out"])
-
-    return F.aggregate(events, init, step, finish)
-
-
 def _runs(logins: DataFrame, w_us: int, block_seconds: int) -> DataFrame:
     """Each event with its run id: a run is consecutive failures at most
     ``within`` apart, ending at the first non-failure."""
@@ -90,72 +56,35 @@ def _runs(logins: DataFrame, w_us: int, block_seconds: int) -> DataFrame:
     return block_running_sum(flagged, ["user_id"], "_blk", ORDER, {"_run": F.col("_new")})
 
 
-def _bursts_by_fold(runs: DataFrame, w_us: int, min_failures: int) -> DataFrame:
-    item = F.struct(F.unix_micros("ts").alias("t"), F.col("msg_partition").alias("p"),
-                    F.col("msg_offset").alias("o"), F.col("fail").alias("fail"))
-    grouped = runs.groupBy("user_id", "_run").agg(F.array_sort(F.collect_list(item)).alias("_ev"))
-    bursts = grouped.select("user_id", F.explode(_fold_run(F.col("_ev"), w_us, min_failures)).alias("b"))
-    return bursts.select("user_id", F.col("b.t0").alias("t0"), F.col("b.last").alias("last"),
-                         F.col("b.n").alias("failures"))
+def _fold_runs(within_us: int, min_failures: int):
+    """The bursts of runs whose events arrive in order, with one open burst as all its state."""
+    names = ["user_id", "t0", "last", "failures"]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        now, start, last, count = None, 0, 0, 0  # count 0: no burst is open
+        users, out = pa.null(), []
+        for batch in batches:
+            users = batch.schema.field(0).type
+            for user, number, t, fail in zip(*(c.to_pylist() for c in batch.columns)):
+                if count and ((user, number) != now or t > start + within_us):
+                    out.append((now[0], start, last, count))
+                    count = 0
+                now = user, number
+                start, last, count = (start if count else t, t, count + 1) if fail else (0, 0, 0)
+            yield table(out, users)
+            out = []
+        if count:
+            yield table([(now[0], start, last, count)], users)
 
-def _bursts_by_doubling(runs: DataFrame, w_us: int, min_failures: int, block_seconds: int) -> DataFrame:
-    """Exact bursts of arbitrarily long runs without gathering a run.
+    def table(bursts: list[tuple], users: pa.DataType) -> pa.RecordBatch:
+        columns = list(zip(*(b for b in bursts if b[3] >= min_failures))) or [()] * 4
+        return pa.record_batch([pa.array(c, t) for c, t in zip(columns, (users, pa.int64(), pa.int64(), pa.int64()))], names=names)
 
-    Within a run the bursts tile its failures greedily: the next burst starts
-    at the first failure later than ``start + within``. With failures
-    numbered 1..L in order, that is ``next(i) = 1 + #failures at or before
-    t_i + within`` — a running count over failures merged with one probe per
-    failure. The burst starts are the orbit of 1 under ``next``, collected by
-    pointer doubling: after round k the set holds every start reached in
-    fewer than 2^k steps, and ``next`` is squared. Only the run's last burst
-    can be cancelled, by the run's closing non-failure.
-    """
-    from tidepool.session import checkpoint_root
-
-    spark = runs.sparkSession
-    checkpoint_root(spark)
-    keys = ["user_id", "_run"]
-    fails = runs.filter(F.col("fail"))
-    pos = block_row_number(fails, keys, "_blk", ORDER, "pos").select(
-        *keys, "pos", F.unix_micros("ts").alias("t"))
-    length = pos.groupBy(*keys).agg(F.max("pos").alias("L"))
-    cancel = runs.filter(~F.col("fail")).select(*keys, F.unix_micros("ts").alias("t_c"))
-
-    probe_t = F.col("t") + F.lit(w_us)
-    merged = pos.select(*keys, "t", F.lit(0).alias("kind"), "pos").unionByName(
-        pos.select(*keys, probe_t.alias("t"), F.lit(1).alias("kind"), "pos"))
-    merged = merged.withColumn("_blk", floor_div(F.col("t"), block_seconds * 1_000_000))
-    counted = block_running_sum(merged, keys, "_blk", ["t", "kind", "pos"],
-                                {"_c": F.when(F.col("kind") == 0, 1).otherwise(0).cast("long")})
-    nxt = counted.filter(F.col("kind") == 1).select(*keys, "pos", (F.col("_c") + 1).alias("nxt")).checkpoint()
-
-    longest = length.agg(F.max("L")).collect()[0][0] or 0
-    jump = nxt
-    reach = length.select(*keys, F.lit(1).cast("long").alias("pos")).checkpoint()
-    for _ in range(max(int(math.ceil(math.log2(max(longest, 1)))) + 1, 1)):
-        stepped = reach.join(jump, [*keys, "pos"]).select(*keys, F.col("nxt").alias("pos"))
-        stepped = stepped.join(length, keys).filter(F.col("pos") <= F.col("L")).select(*keys, "pos")
-        reach = reach.unionByName(stepped).distinct().checkpoint()
-        again = jump.select(*keys, F.col("pos").alias("_mid"), F.col("nxt").alias("_far"))
-        again = again.withColumnRenamed("user_id", "_u").withColumnRenamed("_run", "_r")
-        cond = (F.col("user_id") == F.col("_u")) & (F.col("_run") == F.col("_r")) & (F.col("nxt") == F.col("_mid"))
-        jump = (jump.join(again, cond, "left")
-                .select(*keys, "pos", F.coalesce(F.col("_far"), F.col("nxt")).alias("nxt"))).checkpoint()
-
-    tiles = reach.join(nxt, [*keys, "pos"]).join(length, keys)
-    tiles = tiles.select(*keys, F.col("pos").alias("s"), F.least(F.col("nxt"), F.col("L") + 1).alias("e"),
-                         (F.col("nxt") > F.col("L")).alias("is_last"))
-    first = pos.select(*keys, F.col("pos").alias("s"), F.col("t").alias("t0"))
-    last = pos.select(*keys, (F.col("pos") + 1).alias("e"), F.col("t").alias("last"))
-    tiles = tiles.join(first, [*keys, "s"]).join(last, [*keys, "e"]).join(cancel, keys, "left")
-    cancelled = F.col("is_last") & F.col("t_c").isNotNull() & (F.col("t_c") <= F.col("t0") + F.lit(w_us))
-    kept = tiles.filter(~cancelled & (F.col("e") - F.col("s") >= min_failures))
-    return kept.select("user_id", "t0", "last", (F.col("e") - F.col("s")).alias("failures"))
+    return run
 
 
 def login_failure_bursts(logins: DataFrame, min_failures: int = 2, within: str = "2 seconds",
-                         block_seconds: int = 3600, fold_limit: int = 4096) -> DataFrame:
+                         block_seconds: int = 3600) -> DataFrame:
     """Bursts of failures: a failure at ``t0`` opens a burst when none is
     open, the burst takes every failure up to ``t0 + within`` inclusive, any
     other event of the user in that span cancels it, and a burst that ends
@@ -166,31 +95,18 @@ def login_failure_bursts(logins: DataFrame, min_failures: int = 2, within: str =
     ``within`` closes any open burst, so a user's events split into
     independent *runs*: consecutive failures at most ``within`` apart, ending
     at the first non-failure. Runs are found with a block-split previous-row
-    scan and a running sum. Runs of up to ``fold_limit`` events are folded
-    JVM-side with ``aggregate``; longer runs (an unbroken attack) go through
-    the exact distributed path of ``_bursts_by_doubling``.
+    scan and a running sum, dealt out one by one, and read in order with only
+    the open burst in memory, however long an attack lasts.
     """
     w_us = duration_us(within)
-    runs = _runs(logins, w_us, block_seconds)
-    sizes = runs.groupBy("user_id", "_run").agg(
-        F.count(F.lit(1)).alias("_size"), F.max(F.col("fail").cast("int")).alias("_any"))
-    sized = runs.join(sizes.filter(F.col("_any") == 1), ["user_id", "_run"])
-    long_runs = sized.filter(F.col("_size") > fold_limit)
-    if long_runs.limit(1).count() == 0:
-        return _finish_bursts(_bursts_by_fold(sized, w_us, min_failures))
-    from tidepool.session import checkpoint_root
-
-    checkpoint_root(logins.sparkSession)
-    sized = sized.checkpoint()
-    out = _bursts_by_fold(sized.filter(F.col("_size") <= fold_limit), w_us, min_failures)
-    out = out.unionByName(_bursts_by_doubling(sized.filter(F.col("_size") > fold_limit), w_us, min_failures,
-                                              block_seconds))
-    return _finish_bursts(out)
-
-
-def _finish_bursts(out: DataFrame) -> DataFrame:
+    # a run of one non-failure has no burst
+    runs = _runs(logins, w_us, block_seconds).filter(F.col("fail") | (F.col("_new") == 0))
+    ordered = runs.repartition("user_id", "_run").sortWithinPartitions("user_id", "_run", *ORDER)
+    kind = logins.schema["user_id"].dataType.simpleString()
+    out = ordered.select("user_id", "_run", F.unix_micros("ts").alias("t"), "fail").mapInArrow(
+        _fold_runs(w_us, min_failures), f"user_id {kind}, t0 long, last long, failures long")
     return out.select("user_id", F.timestamp_micros("t0").alias("first_fail"),
-                      F.timestamp_micros("last").alias("last_fail"), F.col("failures").cast("long").alias("failures"))
+                      F.timestamp_micros("last").alias("last_fail"), "failures")
 
 
 # ---------------------------------------------------------------- table jobs

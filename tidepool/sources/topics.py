@@ -40,25 +40,26 @@ def read_messages(spark: SparkSession, data_dir: str, topic: str) -> DataFrame:
 
 
 def kafka_options(servers: str, topic: str, starting_offsets: dict[int, int] | str = "latest",
-                  max_offsets_per_trigger: int | None = None) -> dict[str, str]:
-    """Options for Spark's Kafka source.
+                  max_offsets_per_trigger: int | None = None, partitions: int = 0) -> dict[str, str]:
+    """Options for Spark's Kafka source. It stops if messages it should read are lost.
 
     ``starting_offsets`` is ``"latest"``, ``"earliest"`` or a map from
     partition to the first offset to read (inclusive), as a restarted consumer
-    resumes from its stored positions. Partitions missing from the map start
-    from their earliest message.
+    resumes from its stored positions. The source wants an offset for every
+    partition: those below ``partitions``, the number the topic has, that are
+    missing from the map start from their earliest message.
     """
     import json
 
     opts = {"kafka.bootstrap.servers": servers, "subscribe": topic}
     if isinstance(starting_offsets, dict):
-        per_part = {str(p): int(o) for p, o in starting_offsets.items()}
+        earliest = -2
+        per_part = {str(p): earliest for p in range(partitions)} | {str(p): int(o) for p, o in starting_offsets.items()}
         opts["startingOffsets"] = json.dumps({topic: per_part})
     else:
         opts["startingOffsets"] = starting_offsets
     if max_offsets_per_trigger is not None:
         opts["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
-    opts["failOnDataLoss"] = "false"
     return opts
 
 
@@ -74,9 +75,9 @@ def from_kafka(raw: DataFrame) -> DataFrame:
 
 def read_topic(spark: SparkSession, servers: str, topic: str,
                starting_offsets: dict[int, int] | str = "latest",
-               max_offsets_per_trigger: int | None = None, streaming: bool = True) -> DataFrame:
+               max_offsets_per_trigger: int | None = None, streaming: bool = True, partitions: int = 0) -> DataFrame:
     """Read a Kafka topic as messages (needs the Kafka connector on the classpath)."""
-    opts = kafka_options(servers, topic, starting_offsets, max_offsets_per_trigger)
+    opts = kafka_options(servers, topic, starting_offsets, max_offsets_per_trigger, partitions)
     if streaming:
         raw = spark.readStream.format("kafka").options(**opts).load()
     else:

@@ -21,7 +21,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -62,13 +62,19 @@ def _events(stream: DataFrame, parser) -> DataFrame:
 
 # ---------------------------------------------------------------- windowed counts with lateness
 
+def _counted() -> Column:
+    """Events that aren't end-of-input markers. Naming ``ts``, which is never null, keeps the
+    filter above the watermark, so that markers move it."""
+    return ~F.col("is_marker") | F.col("ts").isNull()
+
+
 def start_windowed_counts(events: DataFrame, keys: list[str], size: str, slide: str, delay: str,
                           sink: str, checkpoint: str, measures: dict | None = None) -> StreamingQuery:
     """Counts (or sums) per key and window under a watermark of
     ``max event time - delay``; rows for windows the watermark has reached
     are dropped; changed windows are upserted after every batch."""
     measures = measures or {"cnt": F.count(F.lit(1))}
-    wm = events.withWatermark("ts", delay).filter(~F.col("is_marker"))
+    wm = events.withWatermark("ts", delay).filter(_counted())
     agg = wm.groupBy(F.window("ts", size, slide).alias("w"), *keys).agg(
         *[m.alias(n) for n, m in measures.items()])
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, *measures)
@@ -98,8 +104,9 @@ def start_hot_urls(stream: DataFrame, sink: str, checkpoint: str, size: str = "1
     changed counts are stored, and the windows the batch touched are
     re-ranked from the newest counts and their rankings upserted."""
     events = _events(stream, lambda m: ingest.parse_access_log(m).accepted())
-    total = f"{(duration_us(delay) + duration_us(lateness)) // 1000} milliseconds"
-    wm = events.withWatermark("ts", total).filter(~F.col("is_marker"))
+    # a hit that arrives when the watermark is exactly at the limit still counts
+    total = f"{(duration_us(delay) + duration_us(lateness)) // 1000 + 1} milliseconds"
+    wm = events.withWatermark("ts", total).filter(_counted())
     agg = wm.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
     counts = agg.select(F.col("w.end").alias("window_end"), "url", "cnt")
 
@@ -332,7 +339,7 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
     msgs, markers = split_markers(stream)
     clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time")
     events = with_markers(clicks, markers).withColumn("day", F.to_date("ts"))
-    wm = events.withWatermark("ts", expiry).filter(~F.col("is_marker"))
+    wm = events.withWatermark("ts", expiry).filter(_counted())
     numbered = wm.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _cap_counter(cap), CAP_OUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     seen = f"{sink}/_max_event_time"
@@ -498,7 +505,7 @@ def _pair_fn(within_us: int):
 def _login_events(stream: DataFrame, delay: str) -> DataFrame:
     msgs, markers = split_markers(stream)
     logins = ingest.parse_logins(msgs).accepted()
-    events = with_markers(logins, markers).withWatermark("ts", delay).filter(~F.col("is_marker"))
+    events = with_markers(logins, markers).withWatermark("ts", delay).filter(_counted())
     return events.select("user_id", "ts", F.unix_micros("ts").alias("t"), F.col("msg_partition").cast("long"),
                          "msg_offset", (F.col("event_type") == "fail").alias("fail"))
 
@@ -568,7 +575,7 @@ def start_counts_every_n(stream: DataFrame, sink: str, checkpoint: str, n: int =
     timeout of the per-window counter)."""
     size_us = duration_us(size)
     events = _events(stream, lambda m: ingest.parse_user_behavior(m).accepted())
-    wm = events.withWatermark("ts", delay if duration_us(delay) else "0 seconds").filter(~F.col("is_marker"))
+    wm = events.withWatermark("ts", delay if duration_us(delay) else "0 seconds").filter(_counted())
     keyed = wm.select("ts", ((pane_index("ts", size_us) + 1) * F.lit(size_us)).alias("end_us"))
     out = keyed.groupBy("end_us").applyInPandasWithState(
         _every_n_fn(n), EVERY_N_OUT, EVERY_N_STATE, "append", GroupStateTimeout.EventTimeTimeout)
