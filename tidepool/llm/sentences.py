@@ -1,7 +1,8 @@
 """Repeated runs of sentences, removed everywhere but where they stand first.
 
 Every run of ``RUN`` neighbouring sentences is hashed and met with all equal runs of the
-corpus. The first place is that with the smallest doc_id. Sentences that any other place of
+corpus; white space within a sentence counts, between sentences it does not.
+The first place is that with the smallest doc_id. Sentences that any other place of
 a repeated run covers are removed, so a longer repeated passage goes as a whole.
 """
 
