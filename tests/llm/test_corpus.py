@@ -162,15 +162,16 @@ def test_merges_round_trip():
 
     coder = merges.BytePairs(merges.rank_file("byte_bpe_50k.tiktoken"))
     library = tiktoken.Encoding("own", pat_str=merges.PATTERN, mergeable_ranks=coder.ranks, special_tokens={})
-    for text in [t or "" for _, t in TEXTS] + ["a  b \n c", "don't", "ΑΣ 日本語 x²", "ab" * 20_000, "aaaaaaaa"]:
-        ids = np.frombuffer(coder.encode(text), "<u4").tolist()
+    texts = [t or "" for _, t in TEXTS] + ["a  b \n c", "don't", "ΑΣ 日本語 x²", "ab" * 20_000, "aaaaaaaa", "", "aaaaaaaaaaaaaaa\n\n\nbab"]
+    for text, own in zip(texts, coder.encode(texts)):
+        ids = np.frombuffer(own, "<u4").tolist()
         assert ids == library.encode_ordinary(text) and coder.decode(ids) == text.encode()
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_parts_encode_as_the_whole_text(name):
     coder = Encoder(tokenizer_file(name))
-    for text in [t or "" for _, t in TEXTS] + [" a  b \n c ", "don't <|endoftext|>", "ΑΣ İstanbul 日本語 x² ª"]:
+    for text in [t or "" for _, t in TEXTS] + [" a  b \n c ", "don't <|endoftext|>", "one.\nTwo\nthree*** four\n\nfive six\n", "a\t\nb \nc\n d", "dogs' x_y z_\n's", "ΑΣ İstanbul 日本語 x² ª"]:
         assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
 
 

@@ -3,7 +3,8 @@
 Merges are taken in order of rank. Every rank has a bucket of positions in a linked list of
 tokens, and a two-level bitmap of filled buckets gives the next rank by two find-first-set
 steps. Positions whose tokens have changed since are stale and skipped. Each merge costs the
-same however long the text is, so a pre-token of many megabytes takes time in proportion.
+same however long the text is, so a pre-token of many megabytes takes time in proportion, and
+all pre-tokens that a group of texts brings up for the first time go through one queue.
 """
 
 from __future__ import annotations
@@ -19,10 +20,12 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm.tokens import PartEncoder
+from tidepool.llm.tokens import CACHE_PARTS
 
 #: How byte-level vocabularies split a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: Characters whose pre-tokens are merged together.
+GROUP_CHARS = 1 << 18
 _WORD = 256
 
 
@@ -46,6 +49,11 @@ class RankQueue:
         self.words[word] = self.words.get(word, 0) | 1 << bit
         self.filled |= 1 << word
 
+    def fill(self, rank: int, positions: list[int]) -> None:
+        """Give a rank that has no bucket yet its positions."""
+        self.add(rank, positions[0])
+        self.buckets[rank] = positions
+
     def take(self) -> tuple[int, list[int]]:
         """The lowest rank with its positions. Merging them adds higher ranks only, since a
         token's parts always have lower ranks than the token."""
@@ -59,45 +67,11 @@ class RankQueue:
         return rank, sorted(self.buckets.pop(rank))
 
 
-def merge_ranks(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The ids of one pre-token."""
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after = list(range(1, size + 1))  # where each token ends and the next one starts; 0: merged away
-    before = list(range(-1, size - 1))
-    queue = RankQueue()
-    for i in range(size - 1):
-        rank = ranks.get(piece[i:i + 2])
-        if rank is not None:
-            queue.add(rank, i)
-    while queue.filled:
-        rank, positions = queue.take()
-        for i in positions:
-            middle = after[i]
-            if not middle or middle >= size or ranks.get(piece[i:after[middle]]) != rank:
-                continue  # stale
-            end = after[i] = after[middle]
-            after[middle] = 0
-            if end < size:
-                before[end] = i
-                new = ranks.get(piece[i:after[end]])
-                if new is not None:
-                    queue.add(new, i)
-            left = before[i]
-            if left >= 0:
-                new = ranks.get(piece[left:end])
-                if new is not None:
-                    queue.add(new, left)
-    ids, i = [], 0
-    while i < size:
-        ids.append(ranks[piece[i:after[i]]])
-        i = after[i]
-    return ids
-
-
-class BytePairs(PartEncoder):
-    """Encoder and decoder for a rank file: lines of a base64 token and its rank."""
+class BytePairs(dict):
+    """Encoder and decoder for a rank file: lines of a base64 token and its rank.
+
+    As a dictionary it holds the ids (little-endian, 32 bits) of the pre-tokens seen so far.
+    """
 
     def __init__(self, content: bytes):
         super().__init__()
@@ -107,13 +81,67 @@ class BytePairs(PartEncoder):
             self.tokens[rank] = token
         self.names = [str(i) for i in range(len(self.tokens))]
         self.split = regex.compile(PATTERN).findall
-
-    def _whole(self, text: str) -> bytes:
-        ids = [i for piece in self.split(text) for i in merge_ranks(piece.encode(), self.ranks)]
-        return np.array(ids, "<u4").tobytes()
-
-    def _part(self, part: str, leading: bool) -> bytes:
-        return self._whole(" " + part if leading else part)
+        self.pairs = np.full(1 << 16, -1, np.int64)  # the rank of each two bytes
+        for token, rank in self.ranks.items():
+            if len(token) == 2:
+                self.pairs[token[0] << 8 | token[1]] = rank
+
+    def merge(self, pieces: list[bytes]) -> list[bytes]:
+        """The ids of each pre-token. All share one list of tokens and one queue; between them
+        stands the byte 255, which UTF-8 never uses and no merge includes."""
+        data = b"\xff".join(pieces)
+        size, ranks, queue = len(data), self.ranks, RankQueue()
+        codes = np.frombuffer(data, np.uint8).astype(np.int64)
+        first = self.pairs[codes[:-1] << 8 | codes[1:]]
+        places = np.flatnonzero(first >= 0)
+        places = places[np.argsort(first[places], kind="stable")]
+        cuts = np.flatnonzero(np.diff(first[places], prepend=-1)).tolist()
+        for lo, hi in zip(cuts, [*cuts[1:], len(places)]):
+            queue.fill(int(first[places[lo]]), places[lo:hi].tolist())
+        pair = [*first.tolist(), -1]  # the rank of the token starting here joined to the next one
+        after = list(range(1, size + 1))  # where each token ends and the next one starts
+        before = list(range(-1, size - 1))
+        while queue.filled:
+            rank, positions = queue.take()
+            for i in positions:
+                if pair[i] != rank:
+                    continue  # stale
+                middle = after[i]
+                end = after[i] = after[middle]
+                pair[i] = pair[middle] = -1
+                if end < size:
+                    before[end] = i
+                    new = ranks.get(data[i:after[end]])
+                    if new is not None:
+                        pair[i] = new
+                        queue.add(new, i)
+                left = before[i]
+                if left >= 0:
+                    new = ranks.get(data[left:end])
+                    if new is None:
+                        pair[left] = -1
+                    else:
+                        pair[left] = new
+                        queue.add(new, left)
+        merged, start = [], 0
+        for piece in pieces:
+            stop, ids = start + len(piece), []
+            while start < stop:
+                ids.append(ranks[data[start:after[start]]])
+                start = after[start]
+            merged.append(np.array(ids, "<u4").tobytes())
+            start += 1
+        return merged
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text; pre-tokens not seen before are merged together."""
+        if len(self) > CACHE_PARTS:
+            self.clear()
+        split = [self.split(text) for text in texts]
+        unseen = list(set().union(*split) - self.keys())
+        if unseen:
+            self.update(zip(unseen, self.merge([piece.encode() for piece in unseen])))
+        return [b"".join(map(self.__getitem__, pieces)) for pieces in split]
 
     def decode(self, ids: list[int]) -> bytes:
         return b"".join(map(self.tokens.__getitem__, ids))
@@ -121,10 +149,23 @@ class BytePairs(PartEncoder):
 
 @lru_cache(maxsize=2)
 def byte_pairs(content: bytes) -> BytePairs:
-    """The coder of a rank file, kept with its parts while the Python worker lives."""
+    """The coder of a rank file, kept with its pre-tokens while the Python worker lives."""
     return BytePairs(content)
 
 
+def _groups(column: pa.Array) -> Iterator[list[str]]:
+    """A batch's texts in groups of about ``GROUP_CHARS`` characters (or one longer text)."""
+    group, size = [], 0
+    for text in column:
+        text = text.as_py() or ""
+        if group and size + len(text) > GROUP_CHARS:
+            yield group
+            group, size = [], 0
+        group.append(text)
+        size += len(text)
+    yield group
+
+
 def rank_file(name: str, folder: str | None = None) -> bytes:
     """A rank file's content; the folder defaults to ``TOKENIZER_DIR``."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:
@@ -136,7 +177,7 @@ def encoded(docs: DataFrame, ranks: bytes) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = byte_pairs(ranks).encode
         for batch in batches:
-            ids = [np.frombuffer(encode(t.as_py() or ""), "<i4") for t in batch.column(1)]
+            ids = [np.frombuffer(own, "<i4") for group in _groups(batch.column(1)) for own in encode(group)]
             offsets = np.concatenate([[0], np.cumsum([len(i) for i in ids])]).astype(np.int32)
             yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(offsets, np.concatenate([*ids, np.zeros(0, np.int32)]))],
                                   names=["doc_id", "ids"])
@@ -151,8 +192,8 @@ def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
         coder = byte_pairs(ranks)
         for batch in batches:
             count, ids_sha, decoded_sha = [], [], []
-            for text in batch.column(1):
-                ids = np.frombuffer(coder.encode(text.as_py() or ""), "<u4").tolist()
+            for own in (own for group in _groups(batch.column(1)) for own in coder.encode(group)):
+                ids = np.frombuffer(own, "<u4").tolist()
                 count.append(len(ids))
                 ids_sha.append(hashlib.sha256(" ".join(map(coder.names.__getitem__, ids)).encode()).hexdigest())
                 decoded_sha.append(hashlib.sha256(coder.decode(ids)).hexdigest())

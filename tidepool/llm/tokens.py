@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import lru_cache
 
 import numpy as np
@@ -30,15 +31,23 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
         return f.read()
 
 
-class PartEncoder(dict):
-    """Texts to ids as little-endian 32-bit bytes; also the ids of the parts seen so far."""
+class Encoder(dict):
+    """Texts to ids as little-endian 32-bit bytes, by the ``tokenizers`` library.
 
-    def _part(self, part: str, leading: bool) -> bytes:
-        """Ids of a part without white space at its start, after a space or not."""
-        raise NotImplementedError
+    As a dictionary it holds the ids of the parts seen so far that follow a space; ``starts``
+    holds those of words at the start of a text or line. Special tokens' strings are plain text.
+    """
 
-    def _whole(self, text: str) -> bytes:
-        raise NotImplementedError
+    def __init__(self, content: str):
+        super().__init__()
+        self.tokenizer = Tokenizer.from_str(content)
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        settings = json.loads(content)
+        self.lower = "Lowercase" in json.dumps(settings["normalizer"])
+        self.space = _BYTE_CHARS[32] if settings["pre_tokenizer"]["type"] == "ByteLevel" else ""
+        self.starts: dict[str, bytes] = {}
+        self.tails = {"": b"", "\n": self._whole("\n")}
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace():
@@ -51,31 +60,31 @@ class PartEncoder(dict):
     def encode(self, text: str) -> bytes:
         head, *rest = text.split(" ")
         try:
-            return b"".join([self._part(head, False), *[self[p] for p in rest]])
+            return b"".join([self._start(head), *[self[p] for p in rest]])
         except ValueError:
             return self._whole(text)
 
-
-class Encoder(PartEncoder):
-    """Ids by the ``tokenizers`` library. Special tokens' strings are plain text."""
-
-    def __init__(self, content: str):
-        super().__init__()
-        self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        settings = json.loads(content)
-        self.lower = "Lowercase" in json.dumps(settings["normalizer"])
-        self.space = _BYTE_CHARS[32] if settings["pre_tokenizer"]["type"] == "ByteLevel" else ""
-        self.tails: dict[str, bytes] = {"": b""}
-
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _start(self, part: str) -> bytes:
+        if part not in self.starts:
+            if len(self.starts) > CACHE_PARTS:
+                self.starts.clear()
+            self.starts[part] = self._part(part, False)
+        return self.starts[part]
+
     def _part(self, part: str, leading: bool) -> bytes:
-        """A word of Latin letters goes to the merge model directly, which takes a fraction
-        of the time of a call for a text."""
-        word = part.rstrip(".,;:!?")
+        """Ids of a part without white space at its start, after a space or not.
+
+        A single line feed between words stands alone. A word of Latin letters goes to the
+        merge model directly, which takes a fraction of the time of a call for a text.
+        """
+        if "\n" in part:
+            first, *lines = part.split("\n")
+            if part.split() == [first, *lines]:
+                return b"".join([self[first] if leading else self._start(first), *[self.tails["\n"] + self._start(line) for line in lines]])
+        word = part.rstrip(string.punctuation)
         if not word.isalpha() or not word.isascii() and max(word) > "\u00ff":
             return self._whole(" " + part if leading and self.space else part)
         tail = part[len(word):]
