@@ -4,12 +4,13 @@ plain-Python simulations of their rules over the landed tables."""
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 import pytest
 from pyspark.sql import functions as F
 
 from tidepool.operators import keyed as K
-from tidepool.plans import behavior, ingest, logins, weblog
+from tidepool.plans import behavior, ingest, logins, orders, weblog
 from tidepool.sources.topics import read_messages, read_table
 
 
@@ -197,3 +198,53 @@ def test_long_attack_run_matches_simulation(spark):
         "user_id", F.unix_micros("first_fail").alias("a"), F.unix_micros("last_fail").alias("b"), "failures").collect())
     assert got == sim
     assert len(sim) == 200
+
+
+def _replica_sim(messages):
+    """The replica's rows by applying every change in order."""
+    changes = []
+    for m in messages:
+        try:
+            e = json.loads(m.value)
+            place = (int(e["es"]), int(e["id"]), m.msg_partition, m.msg_offset)
+        except (TypeError, ValueError, KeyError):
+            continue
+        if e.get("database") == "test" and e.get("type") in ("INSERT", "UPDATE", "DELETE"):
+            changes.append((place, e))
+    table = {}
+    for _, e in sorted(changes, key=lambda c: c[0]):
+        for i, row in enumerate(e.get("data") or []):
+            if not row or row.get("uid") is None or row.get("pid") is None:
+                continue
+            old = (e.get("old") or [])[i:i + 1]
+            old = (old and old[0]) or {}
+            if e["type"] == "UPDATE":
+                table.pop((e["table"], old.get("uid") or row["uid"], old.get("pid") or row["pid"]), None)
+            table.pop((e["table"], row["uid"], row["pid"]), None)
+            if e["type"] != "DELETE":
+                table[e["table"], row["uid"], row["pid"]] = (row.get("position"), row.get("price"), row.get("timestamp"))
+    return {(*k, *v) for k, v in table.items()}
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_orders_replica(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    got = [tuple(r) for r in orders.orders_replica_job(spark, data_dir).collect()]
+    expected = _replica_sim(read_messages(spark, data_dir, "order_cdc").collect())
+    assert len(got) == len(set(got)) and set(got) == expected and got
+
+
+def test_orders_replica_moves_and_rejects(spark):
+    """Made-up change messages: a row changes its key, another is deleted and set again."""
+    def message(offset, es, op, data, old=None):
+        value = json.dumps({"database": "test", "table": "t", "type": op, "es": es, "id": 1, "data": data, "old": old})
+        return 0, offset, dt.datetime(2024, 1, 1), value
+
+    rows = [message(3, 30, "UPDATE", [{"uid": "1", "pid": "b", "price": "n/a"}], [{"pid": "a"}]),
+            message(0, 10, "INSERT", [{"uid": "1", "pid": "a", "price": "5"}, {"uid": "2", "pid": "a", "price": ""}, {"uid": "3"}, None]),
+            message(1, 20, "DELETE", [{"uid": "2", "pid": "a"}]), message(2, 15, "UPDATE", [{"uid": "2", "pid": "a", "price": "7"}]),
+            message(4, None, "INSERT", [{"uid": "9", "pid": "z"}]), (0, 5, dt.datetime(2024, 1, 1), "{"), (0, 6, dt.datetime(2024, 1, 1), None)]
+    parsed = ingest.parse_row_changes(spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING"))
+    assert [tuple(r) for r in orders.orders_replica(parsed.accepted()).collect()] == [("t", "1", "b", None, "n/a", None)]
+    assert sorted((r.msg_offset, r.reason) for r in parsed.rejected().collect()) == [
+        (0, "no uid or pid"), (0, "no uid or pid"), (4, "no es or id"), (5, "not JSON"), (6, "not JSON")]

@@ -7,16 +7,17 @@ is a row whose trimmed behaviour is exactly ``pv``. Windows are aligned to
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidepool.functions.hashing import bitmap_position
+from tidepool.functions.parsing import floor_div
 from tidepool.functions.times import add_elapsed_time, add_time_dimensions
 from tidepool.operators.ranking import leaderboard_report, top_n
 from tidepool.operators.sequences import block_first_flags, block_running_sum, time_block
 from tidepool.operators.windows import duration_us, sliding_aggregate, tumbling_aggregate
+from tidepool.plans.ingest import LOGINS_SQL, parse_logins, parse_user_behavior
 from tidepool.plans.ingest import USER_BEHAVIOR_SQL as _EV
-from tidepool.plans.ingest import parse_user_behavior
 from tidepool.session import ensure_utc
 from tidepool.sources.topics import read_messages
 
@@ -183,6 +184,59 @@ def counts_after_threshold(events: DataFrame, key: str = "user_id", n: int = 2,
     return out
 
 
+def user_sessions(events: DataFrame, gap: str = "30 minutes") -> DataFrame:
+    """Each user's visits, separated by ``gap`` or more without an event:
+    ``user_id, session_start, session_end, events``.
+
+    Events in one ``gap``-long bucket of the clock are always less than
+    ``gap`` apart, so each bucket is summed up first and only the summaries
+    are put in order: a busy user costs one row per bucket, not per event.
+    """
+    gap_us = duration_us(gap)
+    buckets = events.groupBy("user_id", floor_div(F.unix_micros("ts"), gap_us).alias("bucket")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n"))
+    w = Window.partitionBy("user_id").orderBy("bucket")
+    # No earlier event, or one too far away for 64 bits, also opens a session.
+    idle = F.try_subtract(F.unix_micros("first"), F.unix_micros(F.lag("last").over(w)))
+    opened = buckets.withColumn("opens", F.coalesce(idle >= gap_us, F.lit(True)).cast("long"))
+    numbered = opened.withColumn("session", F.sum("opens").over(w))
+    return numbered.groupBy("user_id", "session").agg(
+        F.min("first").alias("session_start"), F.max("last").alias("session_end"),
+        F.sum("n").alias("events")).drop("session")
+
+
+def item_conversion(events: DataFrame) -> DataFrame:
+    """Per item: its viewers, and how many of them put it in the cart or
+    bought it at or after their first view. A user has such an event exactly
+    if their last one is not before the view, so three times per item and user
+    are enough."""
+    def when(kind: str):
+        return F.when(F.col("behavior") == kind, F.col("ts"))
+
+    users = events.filter(F.col("behavior").isin("pv", "cart", "buy")).groupBy("item_id", "user_id").agg(
+        F.min(when("pv")).alias("viewed"), F.max(when("cart")).alias("cart"), F.max(when("buy")).alias("buy"))
+    items = users.filter(F.col("viewed").isNotNull()).groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("viewers"), F.count_if(F.col("cart") >= F.col("viewed")).alias("carted"),
+        F.count_if(F.col("buy") >= F.col("viewed")).alias("buyers"))
+    return items.withColumn("conversion", F.col("buyers") / F.col("viewers"))
+
+
+def daily_user_metrics(events: DataFrame, logins: DataFrame) -> DataFrame:
+    """Per UTC day: users with any event (``active_users``), those without an
+    event on an earlier day (``new_users``) and users with a successful login
+    (``members``). Days without either have no row."""
+    micros = F.unix_micros("ts")
+    day = F.timestamp_micros(F.try_subtract(micros, F.pmod(micros, F.lit(duration_us("1 day"))))).alias("day_start")
+    active = events.select("user_id", day).distinct()
+    first = F.min("day_start").over(Window.partitionBy("user_id"))
+    active = active.select("day_start", F.lit(1).alias("active"), (F.col("day_start") == first).cast("int").alias("new"),
+                           F.lit(0).alias("member"))
+    members = logins.filter(F.col("event_type") == "success").select("user_id", day).distinct().select(
+        "day_start", F.lit(0).alias("active"), F.lit(0).alias("new"), F.lit(1).alias("member"))
+    return active.unionByName(members).groupBy("day_start").agg(
+        F.sum("active").alias("active_users"), F.sum("new").alias("new_users"), F.sum("member").alias("members"))
+
+
 def time_dimensions(events: DataFrame) -> DataFrame:
     return add_time_dimensions(events.select("msg_partition", "msg_offset", "ts"), "ts")
 
@@ -196,8 +250,6 @@ def elapsed_time(messages: DataFrame) -> DataFrame:
 
 def _window_end(ts, size: str):
     size_us = duration_us(size)
-    from tidepool.functions.parsing import floor_div
-
     return F.timestamp_micros((floor_div(F.unix_micros(ts), size_us) + 1) * F.lit(size_us))
 
 
@@ -212,6 +264,19 @@ def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_items(_events(spark, data_dir))
 
 
+def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return user_sessions(_events(spark, data_dir))
+
+
+def item_conversion_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_conversion(_events(spark, data_dir))
+
+
+def daily_user_metrics_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    events = _events(spark, data_dir)
+    return daily_user_metrics(events, parse_logins(read_messages(spark, data_dir, "login_events")).accepted())
+
+
 def hot_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return hot_categories(_events(spark, data_dir))
 
@@ -361,7 +426,35 @@ SELECT msg_partition, msg_offset, epoch_us(msg_time) < epoch_us(ts) AS before, e
 FROM ({_EV})
 """
 
+USER_SESSIONS_SQL = f"""
+SELECT user_id, min(ts) AS session_start, max(ts) AS session_end, count(*) AS events FROM (
+  SELECT *, sum(opens) OVER (PARTITION BY user_id ORDER BY ts, msg_partition, msg_offset) AS session FROM (
+    SELECT *, CASE WHEN epoch_us(ts) - lag(epoch_us(ts)) OVER (PARTITION BY user_id ORDER BY ts, msg_partition, msg_offset)
+                        < 1800000000 THEN 0 ELSE 1 END AS opens FROM ({_EV})))
+GROUP BY user_id, session
+"""
+
+ITEM_CONVERSION_SQL = f"""
+WITH e AS ({_EV}), v AS (SELECT item_id, user_id, min(ts) AS t FROM e WHERE behavior = 'pv' GROUP BY ALL),
+a AS (SELECT DISTINCT e.item_id, e.user_id, e.behavior FROM e JOIN v ON e.item_id = v.item_id AND e.user_id = v.user_id AND e.ts >= v.t)
+SELECT item_id, count(DISTINCT user_id) AS viewers, count(*) FILTER (behavior = 'cart') AS carted,
+       count(*) FILTER (behavior = 'buy') AS buyers, count(*) FILTER (behavior = 'buy') / count(DISTINCT user_id) AS conversion
+FROM a GROUP BY item_id
+"""
+
+DAILY_USER_METRICS_SQL = f"""
+WITH e AS (SELECT DISTINCT CAST(date_trunc('day', ts) AS TIMESTAMP) AS d, user_id FROM ({_EV})),
+f AS (SELECT user_id, min(d) AS d FROM e GROUP BY user_id),
+l AS (SELECT DISTINCT CAST(date_trunc('day', ts) AS TIMESTAMP) AS d, user_id FROM ({LOGINS_SQL}) WHERE event_type = 'success')
+SELECT d AS day_start, (SELECT count(*) FROM e WHERE e.d = days.d) AS active_users,
+       (SELECT count(*) FROM f WHERE f.d = days.d) AS new_users, (SELECT count(*) FROM l WHERE l.d = days.d) AS members
+FROM (SELECT d FROM e UNION SELECT d FROM l) AS days
+"""
+
 BEHAVIOR_SQL = {
+    "user_sessions": USER_SESSIONS_SQL,
+    "item_conversion": ITEM_CONVERSION_SQL,
+    "daily_user_metrics": DAILY_USER_METRICS_SQL,
     "item_views": ITEM_VIEWS_SQL,
     "hot_items": HOT_ITEMS_SQL,
     "hot_items_report": HOT_ITEMS_REPORT_SQL,

@@ -134,6 +134,16 @@ def combined_filter(store: DataFrame, start: dt.datetime, stop: dt.datetime, cal
     return store.filter(cond)
 
 
+def call_duration_by_subscriber(store: DataFrame) -> DataFrame:
+    """Calls made and received per number and month: ``phone, month, calls,
+    total_duration, mean_duration``. Rows whose duration isn't plain digits
+    are left out."""
+    seconds = F.when(F.col("duration").rlike(r"\A[0-9]+\z"), F.col("duration").try_cast("long"))
+    rows = store.select(F.col("call1").alias("phone"), "month", seconds.alias("seconds")).filter(F.col("seconds").isNotNull())
+    total = rows.groupBy("phone", "month").agg(F.count(F.lit(1)).alias("calls"), F.try_sum("seconds").alias("total_duration"))
+    return total.withColumn("mean_duration", F.col("total_duration") / F.col("calls"))
+
+
 def call_times(messages: DataFrame) -> DataFrame:
     """Every call message with at least three fields: its trimmed time text
     normalised by the accepted layouts."""
@@ -189,6 +199,10 @@ def subscriber_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return subscriber_calls(_store(spark, data_dir), "10199000001", dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1))
 
 
+def call_duration_by_subscriber_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return call_duration_by_subscriber(_store(spark, data_dir))
+
+
 def filter_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return duration_compare(stored_calls(_calls(spark, data_dir)), ">=", 600)
 
@@ -244,6 +258,13 @@ SELECT * FROM ({MIRROR_CALLS_SQL}) WHERE call1 = '10199000001'
   AND date_time_ts >= epoch_ms(TIMESTAMP '2024-03-01 00:00:00') AND date_time_ts < epoch_ms(TIMESTAMP '2024-05-01 00:00:00')
 """
 
+CALL_DURATION_BY_SUBSCRIBER_SQL = f"""
+SELECT call1 AS phone, month, count(*) AS calls, CAST(sum(TRY_CAST(duration AS BIGINT)) AS BIGINT) AS total_duration,
+       sum(TRY_CAST(duration AS BIGINT)) / count(*) AS mean_duration
+FROM ({MIRROR_CALLS_SQL}) WHERE regexp_full_match(duration, '[0-9]+') AND TRY_CAST(duration AS BIGINT) IS NOT NULL
+GROUP BY call1, month
+"""
+
 FILTER_COMPARE_SQL = f"""
 SELECT * FROM ({WRITE_CALLS_SQL})
 WHERE regexp_full_match(duration, '-?[0-9]+') AND TRY_CAST(duration AS BIGINT) >= 600
@@ -273,6 +294,8 @@ CALLS_SQL_BY_QUERY = {
     "mirror_calls": MIRROR_CALLS_SQL,
     "calls_between": CALLS_BETWEEN_SQL,
     "subscriber_calls": SUBSCRIBER_CALLS_SQL,
+    "call_duration_by_subscriber": CALL_DURATION_BY_SUBSCRIBER_SQL,
+    "call_store_stream": MIRROR_CALLS_SQL,
     "filter_compare": FILTER_COMPARE_SQL,
     "filter_combined": FILTER_COMBINED_SQL,
     "normalize_times": NORMALIZE_TIMES_SQL,

@@ -336,6 +336,8 @@ CHANGE_ENVELOPE = T.StructType([
     T.StructField("type", T.StringType()),
 ])
 CHANGE_COLUMNS = ["msg_partition", "msg_offset", "row_index", "uid", "pid", "position", "price", "ts"]
+ROW_CHANGE_COLUMNS = ["msg_partition", "msg_offset", "row_index", "es", "change_id", "op", "table_name", "uid", "pid",
+                      "position", "price", "order_time", "old_uid", "old_pid"]
 CHANGE_TIME_LAYOUT = "yyyy-MM-dd HH:mm:ss"
 
 
@@ -386,6 +388,34 @@ def parse_order_changes(messages: DataFrame, database: str = "test", op: str = "
     return Parsed(frame, CHANGE_COLUMNS, ["msg_partition", "msg_offset", "row_index", "msg_time", "value", "reason"])
 
 
+def parse_row_changes(messages: DataFrame, database: str = "test") -> Parsed:
+    """Every row that an INSERT, UPDATE or DELETE of ``database`` changed, as
+    text, with its place in the order of changes and the key it had before.
+
+    Messages that aren't JSON or lack an integral ``es`` or ``id``, and rows
+    without ``uid`` or ``pid``, are rejected.
+    """
+    env = _envelope(messages).select(
+        *messages.columns, "_valid", "_env", parse_long(F.col("_env.es")).alias("es"), parse_long(F.col("_env.id")).alias("change_id"))
+    op = F.col("_env.type")
+    readable = F.coalesce(F.col("_valid"), F.lit(False))
+    wanted = (F.col("_env.database") == database) & op.isin("INSERT", "UPDATE", "DELETE")
+    placed = F.col("es").isNotNull() & F.col("change_id").isNotNull()
+    message_reason = F.when(~readable, F.lit("not JSON")).when(~placed, F.lit("no es or id"))
+    rows = F.when(message_reason.isNull(), F.col("_env.data")).otherwise(F.array(F.lit(None).cast(ORDER_ROW)))
+    old = F.from_json("_env.old", T.ArrayType(ORDER_ROW))
+    found = env.filter(~readable | wanted).select(
+        *messages.columns, "es", "change_id", op.alias("op"), F.col("_env.table").alias("table_name"), old.alias("_old"),
+        message_reason.alias("_reason"), F.posexplode(rows).alias("row_index", "_e"))
+    former = F.when(F.col("op") == "UPDATE", F.get("_old", F.col("row_index")))
+    typed = found.select(
+        *messages.columns, "es", "change_id", "op", "table_name", "row_index", "_reason", "_e.uid", "_e.pid", "_e.position",
+        "_e.price", F.col("_e.timestamp").alias("order_time"), F.coalesce(former["uid"], F.col("_e.uid")).alias("old_uid"),
+        F.coalesce(former["pid"], F.col("_e.pid")).alias("old_pid"))
+    reason = F.coalesce("_reason", F.when(F.col("uid").isNull() | F.col("pid").isNull(), F.lit("no uid or pid")))
+    return _finish(typed, reason, ROW_CHANGE_COLUMNS, extra_reject=["row_index"])
+
+
 def order_change_outcomes(messages: DataFrame, database: str = "test", op: str = "INSERT") -> DataFrame:
     """One outcome per change message without exploding it: accepted if any
     element is good, rejected if unparsable or only bad elements, else

@@ -12,12 +12,42 @@ from tidepool.functions.parsing import parse_decimal, parse_long
 from tidepool.functions.times import format_time
 from tidepool.operators.keyed import update_rows
 from tidepool.operators.windows import sliding_aggregate, tumbling_aggregate
-from tidepool.plans.ingest import ORDER_CHANGES_SQL, ORDERS_SQL, parse_order_changes, parse_orders
+from tidepool.plans.ingest import ORDER_CHANGES_SQL, ORDERS_SQL, parse_order_changes, parse_orders, parse_row_changes, write_parsed
 from tidepool.session import ensure_utc, work_dir
 from tidepool.sinks.tables import read_current, upsert_table
 from tidepool.sources.topics import read_messages
 
 MONEY = "decimal(18,2)"
+REPLICA_KEY = ["table_name", "uid", "pid"]
+
+
+def orders_replica(changes: DataFrame) -> DataFrame:
+    """The rows left after all changes of ``ingest.parse_row_changes``, in the
+    order of the captured database: the last change of each key decides.
+
+    An UPDATE that moves a row to another key also removes the former one.
+    The last change is found by aggregation, so no key's history is sorted.
+    """
+    row = F.struct("position", "price", "order_time")
+    nothing = F.lit(None).cast("struct<position:string,price:string,order_time:string>")
+    moved = (F.col("old_uid") != F.col("uid")) | (F.col("old_pid") != F.col("pid"))
+    written = F.struct(F.lit(1).alias("step"), "uid", "pid", F.when(F.col("op") != "DELETE", row).otherwise(nothing).alias("row"))
+    removed = F.struct(F.lit(0).alias("step"), F.col("old_uid").alias("uid"), F.col("old_pid").alias("pid"), nothing.alias("row"))
+    steps = changes.select("es", "change_id", "msg_partition", "msg_offset", "row_index", "table_name",
+                           F.inline(F.when(moved, F.array(removed, written)).otherwise(F.array(written))))
+    order = F.struct("es", "change_id", "msg_partition", "msg_offset", "row_index", "step")
+    # max_by ignores null values only in its ordering, so a deletion stays a null row.
+    last = steps.groupBy(*REPLICA_KEY).agg(F.max_by("row", order).alias("row"))
+    return last.filter(F.col("row").isNotNull()).select(*REPLICA_KEY, "row.*")
+
+
+def orders_replica_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the typed changes with their rejects, then the replica."""
+    ensure_utc(spark)
+    root = work_dir(spark, "orders_replica")
+    write_parsed(parse_row_changes(read_messages(spark, data_dir, "order_cdc")), f"{root}/changes")
+    orders_replica(spark.read.parquet(f"{root}/changes").filter(F.col("outcome") == "accepted")).write.parquet(f"{root}/table")
+    return spark.read.parquet(f"{root}/table")
 
 
 def hourly_orders(orders: DataFrame) -> DataFrame:

@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 BATCH = "batch_id"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Store one attempt at a micro-batch's rows."""
-    df.write.mode("errorifexists").parquet(f"{root}/{BATCH}={int(batch_id)}/attempt={uuid.uuid4().hex}")
+    df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root}/{BATCH}={int(batch_id)}/attempt={uuid.uuid4().hex}")
 
 
 def committed_attempts(spark: SparkSession, root: str) -> dict[int, str]:

@@ -32,8 +32,9 @@ from tidepool.functions.times import format_time
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate, windows_from_changes
 from tidepool.plans import ingest
+from tidepool.plans.calls import STORE_COLUMNS, STORE_SCHEMA, mirror_calls, stored_calls
 from tidepool.plans.cdn import MINUTE_LABEL
-from tidepool.sinks.batches import latest_by_key, read_batches, summed_by_key, write_batch
+from tidepool.sinks.batches import committed_attempts, latest_by_key, read_batches, summed_by_key, write_batch
 from tidepool.streaming.replay import split_markers, with_markers
 
 ORDER = ["ts", "msg_partition", "msg_offset"]
@@ -280,6 +281,32 @@ def start_visit_counters(stream: DataFrame, sink: str, checkpoint: str, trigger:
     return w.start()
 
 
+def start_call_store(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
+    """Add every call to the call store under its caller and its callee.
+
+    A row key fixes the whole row, so a call read again adds nothing new to
+    :func:`call_store_result`. Rejected messages go to ``<sink>/rejects``.
+    """
+    msgs, _ = split_markers(stream)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        parsed = ingest.parse_calls(batch)
+        rows = mirror_calls(stored_calls(parsed.accepted()))
+        write_batch(rows.sortWithinPartitions("month", "salt", "row_key"), f"{sink}/calls", batch_id, ["month", "salt"])
+        write_batch(parsed.rejected(), f"{sink}/rejects", batch_id)
+
+    return _start(msgs, sink, checkpoint, "append", handler=handle)
+
+
+def call_store_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The store's rows, one per row key; filters on month and salt reach its folders."""
+    parts = committed_attempts(spark, f"{sink}/calls")
+    if not parts:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    rows = spark.read.schema(STORE_SCHEMA).option("basePath", f"{sink}/calls").parquet(*parts.values())
+    return rows.select(*STORE_COLUMNS).dropDuplicates(["month", "salt", "row_key"])
+
+
 def visit_counters_result(spark: SparkSession, sink: str) -> DataFrame:
     b = read_batches(spark, sink)
     counts = summed_by_key(b.filter(F.col("metric") != "visitors"), ["metric", "hour", "site_id"], ["value"])
@@ -665,6 +692,10 @@ def visit_counters_exactly_once_job(spark: SparkSession, data_dir: str) -> DataF
                        visit_counters_result)
 
 
+def call_store_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _replay_job(spark, data_dir, "call_events", "call_store_stream", start_call_store, call_store_result)
+
+
 def login_failure_bursts_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_job(spark, data_dir, "login_events", "bursts_stream", start_login_failure_bursts,
                        login_failure_bursts_result)
