@@ -47,6 +47,7 @@ class Encoder(dict):
         self.lower = "Lowercase" in json.dumps(settings["normalizer"])
         self.space = _BYTE_CHARS[32] if settings["pre_tokenizer"]["type"] == "ByteLevel" else ""
         self.starts: dict[str, bytes] = {}
+        self.ids = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.tails = {"": b"", "\n": self._whole("\n")}
 
     def __missing__(self, part: str) -> bytes:
@@ -87,15 +88,16 @@ class Encoder(dict):
         word = part.rstrip(string.punctuation)
         if not word.isalpha() or not word.isascii() and max(word) > "\u00ff":
             return self._whole(" " + part if leading and self.space else part)
-        tail = part[len(word):]
-        if tail not in self.tails:
-            self.tails[tail] = self._whole(tail)
+        if len(word) < len(part):
+            tail = part[len(word):]
+            if tail not in self.tails:
+                self.tails[tail] = self._whole(tail)
+            return (self[word] if leading else self._start(word)) + self.tails[tail]
         if self.lower:
             word = word.lower()
         if not word.isascii():
             word = word.encode().decode("latin-1").translate(_BYTE_CHARS)
-        ids = b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(self.space + word if leading else word)])
-        return ids + self.tails[tail] if tail else ids
+        return b"".join([self.ids[t.id] for t in self.model.tokenize(self.space + word if leading else word)])
 
 
 @lru_cache(maxsize=2)
