@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tidepool.operators.keyed import apply_change_log
 from tidepool.plans import behavior, calls, marketing, orders, tables, visits, weblog
 
 
@@ -28,7 +29,7 @@ def test_subscriber_query_prunes_month_and_salt(spark, small):
 
 
 def test_top_k_uses_group_limit(spark, small):
-    df = behavior.hot_items_job(spark, small)
+    df = behavior.hot_items(behavior._events(spark, small))
     df.collect()
     assert "WindowGroupLimit" in _plan(df)
 
@@ -38,11 +39,20 @@ def test_projection_reaches_scan(spark, small):
     assert "ReadSchema: struct<key:bigint>" in plan
 
 
-@pytest.mark.parametrize("job", [behavior.hot_items_job, behavior.running_unique_visitors_job,
-                                 weblog.url_hits_job, weblog.revised_counts_job, marketing.ad_clicks_by_province_job,
-                                 orders.trailing_order_totals_job, visits.running_page_views_job,
-                                 tables.apply_change_log_job])
-def test_batch_jobs_stay_in_the_jvm(spark, small, job):
-    plan = _plan(job(spark, small))
+PLANS = {
+    "hot_items": lambda s, d: behavior.hot_items(behavior._events(s, d)),
+    "running_unique_visitors": behavior.running_unique_visitors_job,
+    "url_hits": weblog.url_hits_job,
+    "revised_counts": weblog.revised_counts_job,
+    "ad_clicks_by_province": lambda s, d: marketing.ad_clicks_by_province(marketing._clicks(s, d))[0],
+    "trailing_order_totals": lambda s, d: orders.trailing_order_totals(orders.order_change_rows(s, d)),
+    "running_page_views": visits.running_page_views_job,
+    "apply_change_log": lambda s, d: apply_change_log(*tables._kv(s, d))[0],
+}
+
+
+@pytest.mark.parametrize("name", PLANS)
+def test_batch_jobs_stay_in_the_jvm(spark, small, name):
+    plan = _plan(PLANS[name](spark, small))
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas"):
         assert python_node not in plan

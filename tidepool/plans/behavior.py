@@ -16,9 +16,10 @@ from tidepool.functions.times import add_elapsed_time, add_time_dimensions
 from tidepool.operators.ranking import leaderboard_report, top_n
 from tidepool.operators.sequences import block_first_flags, block_running_sum, time_block
 from tidepool.operators.windows import duration_us, sliding_aggregate, tumbling_aggregate
-from tidepool.plans.ingest import LOGINS_SQL, parse_logins, parse_user_behavior
+from tidepool.plans.ingest import LOGINS_SQL, parse_logins, parse_user_behavior, store_topic
 from tidepool.plans.ingest import USER_BEHAVIOR_SQL as _EV
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import write_table
 from tidepool.sources.topics import read_messages
 
 ORDER = ["ts", "msg_partition", "msg_offset"]
@@ -116,14 +117,14 @@ def uv_bitmap_vs_exact(events: DataFrame, size: str = "1 hour", bits: int = 2 **
     return both.select("window_end", "uv", "uv_bitmap", (F.col("uv") - F.col("uv_bitmap")).alias("lost"))
 
 
-def running_unique_visitors(events: DataFrame, size: str = "1 hour", block_seconds: int = 60) -> DataFrame:
+def running_unique_visitors(events: DataFrame, size: str = "1 hour", block_seconds: int = 1) -> DataFrame:
     """For every view, its window's distinct-viewer count so far in
     ``(ts, msg_partition, msg_offset)`` order.
 
     A view is *new* when it is its user's first in the window (found by a
     min aggregation per window and user); the count so far is the running sum
-    of new-view flags, computed per minute block with carried-in totals so a
-    busy window is spread over many tasks.
+    of new-view flags, computed per second with carried-in totals so a busy
+    window is spread over many tasks.
     """
     v = views(events).select("msg_partition", "msg_offset", "ts", "user_id",
                              _window_end(F.col("ts"), size).alias("window_end"))
@@ -134,20 +135,26 @@ def running_unique_visitors(events: DataFrame, size: str = "1 hour", block_secon
     return run.select("msg_partition", "msg_offset", "window_end", "uv_so_far")
 
 
-def counts_every_n(events: DataFrame, n: int = 2, size: str = "1 hour") -> DataFrame:
+def counts_every_n(events: DataFrame, n: int = 2, size: str = "1 hour", stretch: int = 1_000_000) -> DataFrame:
     """Each window's running event count at every ``n``-th event, plus the
     final count when the window closes: ``window_end, k, is_final``.
 
     The emitted values depend only on the window's total, so one aggregation
-    per window suffices; the emissions are generated from it.
+    per window suffices; the emissions are generated from it, ``stretch`` at a
+    time and dealt over the tasks, so a busy window never fills one array.
     """
     end = _window_end(F.col("ts"), size)
     totals = events.groupBy(end.alias("window_end")).agg(F.count(F.lit(1)).alias("total"))
-    ks = F.when(F.col("total") >= n, F.sequence(F.lit(n).cast("long"), F.col("total"), F.lit(n).cast("long"))) \
-        .otherwise(F.array().cast("array<bigint>"))
-    steps = totals.select("window_end", F.explode(ks).alias("k"), F.lit(False).alias("is_final"))
+    steps = totals.withColumn("steps", floor_div(F.col("total"), n)).filter(F.col("steps") > 0)
+    starts = steps.select("window_end", "steps", F.explode(F.sequence(
+        F.lit(1).cast("long"), F.col("steps"), F.lit(stretch).cast("long"))).alias("lo"))
+    parts = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = starts.repartition(parts, "window_end", "lo")
+    step = F.explode(F.sequence(F.col("lo"), F.least(F.col("lo") + (stretch - 1), F.col("steps"))))
+    every = dealt.select("window_end", step.alias("step")).select(
+        "window_end", (F.col("step") * n).alias("k"), F.lit(False).alias("is_final"))
     final = totals.select("window_end", F.col("total").alias("k"), F.lit(True).alias("is_final"))
-    return steps.unionByName(final)
+    return every.unionByName(final)
 
 
 def counts_after_threshold(events: DataFrame, key: str = "user_id", n: int = 2, size: str = "1 day",
@@ -260,8 +267,12 @@ def _events(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_user_behavior(read_messages(spark, data_dir, "behavior_events")).accepted()
 
 
-def hot_items_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hot_items(_events(spark, data_dir))
+def hot_items_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the typed events with their rejects, then the ranking
+    (``<root>/ranking``), and read it back."""
+    root = root or work_dir(spark, "hot_items")
+    events = store_topic(spark, data_dir, "behavior_events", parse_user_behavior, root)
+    return write_table(hot_items(events), f"{root}/ranking")
 
 
 def user_sessions_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from tidepool.functions.parsing import field, parse_long, split_fields, trim_ws
 from tidepool.functions.times import normalize_times
 from tidepool.operators.filters import all_of, any_of, compare
-from tidepool.plans.ingest import CALLS_SQL, parse_calls
+from tidepool.plans.ingest import CALLS_SQL, parse_calls, store_topic
 from tidepool.session import ensure_utc, work_dir
-from tidepool.sinks.tables import read_current, upsert_table
+from tidepool.sinks.tables import committed_versions, read_current, upsert_table
 from tidepool.sources.topics import read_messages
 
 STORE_COLUMNS = ["row_key", "month", "salt", "call1", "call2", "date_time", "date_time_ts", "duration", "flag"]
@@ -66,23 +66,6 @@ def mirror_calls(stored: DataFrame, buckets: int = 6) -> DataFrame:
     return both.select(*STORE_COLUMNS).dropDuplicates(["row_key"])
 
 
-def write_store(rows: DataFrame, path: str, files: int | None = None) -> None:
-    """Write the store partitioned by month and salt, sorted by row key.
-
-    Range partitioning on ``(month, salt, row_key)`` (boundaries from a
-    sample) gives each task one contiguous key range, so a hot subscriber's
-    partition is split over several sorted files instead of one task.
-    """
-    n = files or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (rows.repartitionByRange(n, "month", "salt", "row_key").sortWithinPartitions("month", "salt", "row_key")
-     .write.mode("errorifexists").partitionBy("month", "salt").parquet(path))
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The store with its declared schema, so ``month`` and ``salt`` stay text."""
-    return spark.read.schema(STORE_SCHEMA).parquet(path).select(*STORE_COLUMNS)
-
-
 def months_between(start: dt.datetime, stop: dt.datetime) -> list[str]:
     """``yyyyMM`` of every month touching ``[start, stop)``."""
     out, y, m = [], start.year, start.month
@@ -159,12 +142,15 @@ def _calls(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_calls(read_messages(spark, data_dir, "call_events")).accepted()
 
 
-def _store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the store (caller rows and mirrors) under the checkpoint root
-    and read it back, so queries over it can prune partitions."""
-    root = work_dir(spark, "call_store")
-    store_calls(spark, mirror_calls(stored_calls(_calls(spark, data_dir))), root)
-    return read_current(spark, root, STORE_SCHEMA).select(*STORE_COLUMNS)
+def call_store(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """The store at ``root``, so queries over it can prune partitions. If there
+    is none yet, the call topic's typed rows, rejects, caller rows and mirrors
+    are stored first. Without ``root`` a new store is built."""
+    root = root or work_dir(spark, "call_store")
+    if not committed_versions(spark, f"{root}/store"):
+        calls = store_topic(spark, data_dir, "call_events", parse_calls, root)
+        store_calls(spark, mirror_calls(stored_calls(calls)), f"{root}/store")
+    return read_current(spark, f"{root}/store", STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
 def salt_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,29 +164,30 @@ def store_calls(spark: SparkSession, rows: DataFrame, root: str) -> str:
     return upsert_table(spark, rows, root, ["row_key"], partition_by=["month", "salt"], sort_by=["row_key"])
 
 
-def write_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the calls in a fresh store (twice, as a replay would) and read it."""
-    root = work_dir(spark, "calls")
-    rows = stored_calls(_calls(spark, data_dir))
-    store_calls(spark, rows, root)
-    store_calls(spark, rows, root)
-    return read_current(spark, root, STORE_SCHEMA).select(*STORE_COLUMNS)
+def write_calls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the typed calls with their rejects, then the call rows in a fresh
+    store (twice, as a replay would), and read it."""
+    root = root or work_dir(spark, "calls")
+    rows = stored_calls(store_topic(spark, data_dir, "call_events", parse_calls, root))
+    store_calls(spark, rows, f"{root}/store")
+    store_calls(spark, rows, f"{root}/store")
+    return read_current(spark, f"{root}/store", STORE_SCHEMA).select(*STORE_COLUMNS)
 
 
-def mirror_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return mirror_calls(stored_calls(_calls(spark, data_dir)))
+def mirror_calls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return call_store(spark, data_dir, root)
 
 
-def calls_between_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return calls_between(_store(spark, data_dir), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1))
+def calls_between_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return calls_between(call_store(spark, data_dir, root), dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1))
 
 
-def subscriber_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return subscriber_calls(_store(spark, data_dir), "10199000001", dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1))
+def subscriber_calls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return subscriber_calls(call_store(spark, data_dir, root), "10199000001", dt.datetime(2024, 3, 1), dt.datetime(2024, 5, 1))
 
 
-def call_duration_by_subscriber_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return call_duration_by_subscriber(_store(spark, data_dir))
+def call_duration_by_subscriber_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return call_duration_by_subscriber(call_store(spark, data_dir, root))
 
 
 def filter_compare_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidepool.functions.times import format_time
 from tidepool.operators.windows import tumbling_aggregate
-from tidepool.plans.ingest import CDN_LOG_SQL, parse_cdn_log
+from tidepool.plans.ingest import CDN_LOG_SQL, parse_cdn_log, store_topic
 from tidepool.session import ensure_utc, work_dir
-from tidepool.sinks.tables import read_current, upsert_table
+from tidepool.sinks.tables import read_current, upsert_table, write_table
 from tidepool.sources.topics import read_messages
 
 MINUTE_LABEL = "yyyy-MM-dd HH:mm"
@@ -38,8 +38,14 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_cdn_log(read_messages(spark, data_dir, "cdn_events"), "E").accepted()
 
 
-def domain_traffic_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return domain_traffic(_lines(spark, data_dir))
+def domain_traffic_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the typed lines with their rejects, the traffic (``<root>/traffic``)
+    and its documents (``<root>/documents``); return the traffic."""
+    root = root or work_dir(spark, "domain_traffic")
+    lines = store_topic(spark, data_dir, "cdn_events", parse_cdn_log, root)
+    traffic = write_table(domain_traffic(lines), f"{root}/traffic")
+    write_traffic_documents(spark, traffic_documents(traffic), f"{root}/documents")
+    return traffic
 
 
 def domain_traffic_10s_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ resent message (same value at a later offset) is its own message.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -32,7 +33,8 @@ from tidepool.functions.parsing import (
     split_fields,
     trim_ws,
 )
-from tidepool.session import ensure_utc
+from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import write_table
 from tidepool.sources.topics import read_messages
 
 ACCEPTED, REJECTED, FILTERED = "accepted", "rejected", "filtered"
@@ -533,66 +535,76 @@ def ingest_rejects_by_reason(feeds: dict[str, DataFrame]) -> DataFrame:
 
 # ---------------------------------------------------------------- writing
 
-def write_parsed(parsed: Parsed, out_dir: str, mode: str = "errorifexists") -> None:
+def write_parsed(parsed: Parsed, out_dir: str, mode: str = "errorifexists", extra: Sequence[str] = ()) -> DataFrame:
     """Store typed rows and rejects in one pass, partitioned by outcome, in a
     new folder (or appended to an existing one with ``mode="append"``).
 
     ``<out_dir>/outcome=accepted`` is the typed table and
     ``<out_dir>/outcome=rejected`` the quarantine; the raw text is kept only
-    for rejects.
+    for rejects. ``extra`` names further columns of the parse to keep.
+    Returns the typed table, read from the folder.
     """
-    cols = list(dict.fromkeys(parsed.columns + parsed.reject_columns))
-    frame = parsed.frame.filter(F.col("outcome") != FILTERED).select(
-        *[F.when(F.col("outcome") == REJECTED, F.col(c)).alias(c) if c in ("value",) else F.col(c)
-          for c in cols], "outcome")
-    frame.write.mode(mode).partitionBy("outcome").parquet(out_dir)
+    cols = list(dict.fromkeys([*parsed.columns, *extra, *parsed.reject_columns]))
+    row = F.struct(*[F.when(F.col("outcome") == REJECTED, F.col(c)).alias(c) if c == "value" else F.col(c)
+                     for c in cols], "outcome")
+    # A generator, as in Parsed: a filter would parse every message again.
+    rows = parsed.frame.select(F.inline(F.when(F.col("outcome") != FILTERED, F.array(row))))
+    rows.write.mode(mode).partitionBy("outcome").parquet(out_dir)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(out_dir)
+    return stored.filter(F.col("outcome") == ACCEPTED).select(*parsed.columns, *extra)
+
+
+def store_topic(spark: SparkSession, data_dir: str, topic: str, parse: Callable[[DataFrame], Parsed],
+                root: str | None = None, extra: Sequence[str] = ()) -> DataFrame:
+    """Parse a landed topic, store its typed rows and rejects in the new folder
+    ``<root>/<topic>`` and return the typed table. Without ``root`` the folder
+    lies below the checkpoint directory."""
+    ensure_utc(spark)
+    root = root or work_dir(spark, "ingest")
+    return write_parsed(parse(read_messages(spark, data_dir, topic)), f"{root}/{topic}", extra=extra)
 
 
 # ---------------------------------------------------------------- table jobs
 
-def _job(spark: SparkSession, data_dir: str, topic: str, fn) -> DataFrame:
-    ensure_utc(spark)
-    return fn(read_messages(spark, data_dir, topic))
-
+def ingest_user_behavior_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "behavior_events", parse_user_behavior, root)
 
-def ingest_user_behavior_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "behavior_events", ingest_user_behavior)
 
+def ingest_access_log_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "access_events", parse_access_log, root)
 
-def ingest_access_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "access_events", ingest_access_log)
 
+def ingest_logins_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "login_events", parse_logins, root)
 
-def ingest_logins_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "login_events", ingest_logins)
 
+def ingest_ad_clicks_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "adclick_events", parse_ad_clicks, root)
 
-def ingest_ad_clicks_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "adclick_events", ingest_ad_clicks)
 
+def ingest_cdn_log_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "cdn_events", parse_cdn_log, root)
 
-def ingest_cdn_log_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "cdn_events", ingest_cdn_log)
 
+def ingest_orders_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "order_events", parse_orders, root)
 
-def ingest_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "order_events", ingest_orders)
 
+def ingest_site_visits_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "visit_events", parse_site_visits, root)
 
-def ingest_site_visits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "visit_events", ingest_site_visits)
 
+def ingest_calls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "call_events", parse_calls, root)
 
-def ingest_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "call_events", ingest_calls)
 
-
-def ingest_order_changes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "order_cdc", ingest_order_changes)
+def ingest_order_changes_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    return store_topic(spark, data_dir, "order_cdc", parse_order_changes, root)
 
 
 def ingest_json_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _job(spark, data_dir, "order_cdc", ingest_json_events)
+    ensure_utc(spark)
+    return ingest_json_events(read_messages(spark, data_dir, "order_cdc"))
 
 
 def ingest_rejects_by_reason_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -600,9 +612,11 @@ def ingest_rejects_by_reason_job(spark: SparkSession, data_dir: str) -> DataFram
     return ingest_rejects_by_reason({name: read_messages(spark, data_dir, name) for name in REJECTS})
 
 
-def ingest_quality_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_quality_report_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write the report to ``<root>/quality`` and read it back."""
     ensure_utc(spark)
-    return ingest_quality_report({name: read_messages(spark, data_dir, name) for name in FEEDS})
+    report = ingest_quality_report({name: read_messages(spark, data_dir, name) for name in FEEDS})
+    return write_table(report, f"{root or work_dir(spark, 'report')}/quality")
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from tidepool.operators.sequences import block_row_number, time_block
 from tidepool.operators.windows import sliding_aggregate
-from tidepool.plans.ingest import AD_CLICKS_SQL, parse_ad_clicks
-from tidepool.session import ensure_utc
+from tidepool.plans.ingest import AD_CLICKS_SQL, parse_ad_clicks, store_topic
+from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import write_table
 from tidepool.sources.topics import read_messages, read_table
 
 CLICK_ORDER = ["ts", "msg_partition", "msg_offset"]
@@ -84,12 +85,12 @@ def ad_clicks_by_province(clicks: DataFrame, cap: int = 100, size: str = "1 hour
     return counts.select("window_end", "province", "cnt"), warnings
 
 
-def write_ad_statistics(clicks: DataFrame, out_dir: str, cap: int = 100) -> None:
-    """Write the province counts and the warnings side table into a new
-    folder (it must not exist yet)."""
+def write_ad_statistics(clicks: DataFrame, out_dir: str, cap: int = 100) -> DataFrame:
+    """Write the warnings side table and the province counts into new folders
+    below ``out_dir``; return the counts."""
     counts, warnings = ad_clicks_by_province(clicks, cap)
-    counts.write.mode("errorifexists").parquet(f"{out_dir}/province_counts")
-    warnings.write.mode("errorifexists").parquet(f"{out_dir}/blacklist_warnings")
+    write_table(warnings, f"{out_dir}/blacklist_warnings")
+    return write_table(counts, f"{out_dir}/province_counts")
 
 
 # ---------------------------------------------------------------- table jobs
@@ -120,8 +121,10 @@ def blacklist_warnings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return blacklist_warnings(_clicks(spark, data_dir))
 
 
-def ad_clicks_by_province_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ad_clicks_by_province(_clicks(spark, data_dir))[0]
+def ad_clicks_by_province_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the typed clicks with their rejects, the warnings and the counts."""
+    root = root or work_dir(spark, "ad_clicks")
+    return write_ad_statistics(store_topic(spark, data_dir, "adclick_events", parse_ad_clicks, root), root)
 
 
 # ---------------------------------------------------------------- reference SQL

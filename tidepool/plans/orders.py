@@ -12,9 +12,9 @@ from tidepool.functions.parsing import parse_decimal, parse_long
 from tidepool.functions.times import format_time
 from tidepool.operators.keyed import update_rows
 from tidepool.operators.windows import sliding_aggregate, tumbling_aggregate
-from tidepool.plans.ingest import ORDER_CHANGES_SQL, ORDERS_SQL, parse_order_changes, parse_orders, parse_row_changes, write_parsed
+from tidepool.plans.ingest import ORDER_CHANGES_SQL, ORDERS_SQL, parse_order_changes, parse_row_changes, parse_orders, store_topic
 from tidepool.session import ensure_utc, work_dir
-from tidepool.sinks.tables import read_current, upsert_table
+from tidepool.sinks.tables import read_current, upsert_table, write_table
 from tidepool.sources.topics import read_messages
 
 MONEY = "decimal(18,2)"
@@ -43,11 +43,8 @@ def orders_replica(changes: DataFrame) -> DataFrame:
 
 def orders_replica_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the typed changes with their rejects, then the replica."""
-    ensure_utc(spark)
     root = work_dir(spark, "orders_replica")
-    write_parsed(parse_row_changes(read_messages(spark, data_dir, "order_cdc")), f"{root}/changes")
-    orders_replica(spark.read.parquet(f"{root}/changes").filter(F.col("outcome") == "accepted")).write.parquet(f"{root}/table")
-    return spark.read.parquet(f"{root}/table")
+    return write_table(orders_replica(store_topic(spark, data_dir, "order_cdc", parse_row_changes, root)), f"{root}/table")
 
 
 def hourly_orders(orders: DataFrame) -> DataFrame:
@@ -146,27 +143,23 @@ def distinct_buyers_snapshot(dashboard: DataFrame, cumulative: DataFrame) -> Dat
 
 # ---------------------------------------------------------------- table jobs
 
-def _orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    ensure_utc(spark)
-    return parse_orders(read_messages(spark, data_dir, "order_events")).accepted()
-
-
 def order_change_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Inserted order rows of the change-capture topic, with exact prices."""
     ensure_utc(spark)
     return parse_order_changes(read_messages(spark, data_dir, "order_cdc")).accepted_with("price_exact")
 
 
-def hourly_orders_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Upsert the hourly rows into a fresh hourly table keyed by ``time``
-    and read it back."""
-    root = work_dir(spark, "hourly_orders")
-    upsert_table(spark, hourly_orders(_orders(spark, data_dir)), root, ["time"])
-    return read_current(spark, root)
+def hourly_orders_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the typed orders with their rejects, upsert the hourly rows into
+    the table ``<root>/hours`` keyed by ``time`` and read it back."""
+    root = root or work_dir(spark, "hourly_orders")
+    upsert_table(spark, hourly_orders(store_topic(spark, data_dir, "order_events", parse_orders, root)), f"{root}/hours", ["time"])
+    return read_current(spark, f"{root}/hours")
 
 
-def trailing_order_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return trailing_order_totals(order_change_rows(spark, data_dir))
+def trailing_order_totals_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Totals over the stored order rows; unreadable changes are quarantined."""
+    return trailing_order_totals(store_topic(spark, data_dir, "order_cdc", parse_order_changes, root, ["price_exact"]))
 
 
 def latest_totals_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -176,17 +169,26 @@ def latest_totals_snapshot_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_current(spark, root)
 
 
-def publish_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return publish_totals(trailing_order_totals(order_change_rows(spark, data_dir)))
+def publish_totals_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Write one message per window to the landed topic ``<root>/order_totals``
+    and read the topic. ``sinks.topics.publish_topic`` sends them to Kafka."""
+    messages = publish_totals(trailing_order_totals(order_change_rows(spark, data_dir)))
+    return write_table(messages, f"{root or work_dir(spark, 'totals')}/order_totals")
 
 
-def relay_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the totals as messages, relay them into dashboard row 0 of a
-    fresh table and read it back."""
-    root = work_dir(spark, "relay_dashboard")
-    row, _ = relay_totals(publish_totals(trailing_order_totals(order_change_rows(spark, data_dir))))
-    upsert_table(spark, row, root, ["id"])
-    return read_current(spark, root)
+def relay_totals_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the totals, then relay the stored messages."""
+    root = root or work_dir(spark, "relay")
+    return load_totals(publish_totals_job(spark, data_dir, root), root)
+
+
+def load_totals(messages: DataFrame, root: str) -> DataFrame:
+    """Upsert dashboard row 0 (``<root>/dashboard``) from total messages, write
+    unreadable ones to ``<root>/unreadable`` and read the dashboard."""
+    row, unreadable = relay_totals(messages)
+    write_table(unreadable, f"{root}/unreadable")
+    upsert_table(messages.sparkSession, row, f"{root}/dashboard", ["id"])
+    return read_current(messages.sparkSession, f"{root}/dashboard")
 
 
 def distinct_buyers_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,9 +31,9 @@ def visitors_by_hour(visits: DataFrame) -> DataFrame:
     return pairs.groupBy("hour").agg(F.count(F.lit(1)).alias("visitors"))
 
 
-def running_page_views(visits: DataFrame, block_seconds: int = 3600) -> DataFrame:
+def running_page_views(visits: DataFrame, block_seconds: int = 1) -> DataFrame:
     """For every visit, its site's visit count so far in arrival order
-    (1, 2, 3 ...). Counted in hourly arrival blocks with carried-in totals,
+    (1, 2, 3 ...). Counted per second of arrival with carried-in totals,
     so a hot site is spread over many tasks."""
     v = visits.withColumn("_blk", time_block("msg_time", block_seconds))
     numbered = block_row_number(v, ["site_id"], "_blk", list(ARRIVAL_ORDER), "pv_so_far")

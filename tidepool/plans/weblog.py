@@ -16,8 +16,9 @@ from tidepool.operators.ranking import leaderboard_report, top_n
 from tidepool.operators.watermark import with_watermark
 from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate, tumbling_aggregate
 from tidepool.plans.ingest import ACCESS_LOG_SQL as _HITS
-from tidepool.plans.ingest import parse_access_log
-from tidepool.session import ensure_utc
+from tidepool.plans.ingest import parse_access_log, store_topic
+from tidepool.session import ensure_utc, work_dir
+from tidepool.sinks.tables import write_table
 from tidepool.sources.topics import read_messages
 
 
@@ -109,8 +110,12 @@ def url_hits_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return url_hits(_hits(spark, data_dir))
 
 
-def hot_urls_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return hot_urls(_hits(spark, data_dir))
+def hot_urls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store the typed hits with their rejects, then the ranking
+    (``<root>/ranking``), and read it back."""
+    root = root or work_dir(spark, "hot_urls")
+    hits = store_topic(spark, data_dir, "access_events", parse_access_log, root)
+    return write_table(hot_urls(hits), f"{root}/ranking")
 
 
 def hot_urls_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

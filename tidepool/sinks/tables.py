@@ -19,6 +19,12 @@ from pyspark.sql import functions as F
 from tidepool.operators.sequences import join_on
 
 
+def write_table(table: DataFrame, path: str) -> DataFrame:
+    """Write ``table`` to a new folder and read it back, empty tables too."""
+    table.write.mode("errorifexists").parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
