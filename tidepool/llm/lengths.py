@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from tidepool.llm.tokens import encoder, tokenizer_file
+from tidepool.session import work_dir
+from tidepool.sinks.tables import write_table
 
 #: Lengths summed together; the sums over ranges are then few, whatever the longest text.
 RANGE = 4096
@@ -52,4 +54,6 @@ def context_limits(histogram: DataFrame) -> DataFrame:
 
 
 def context_limits_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return context_limits(length_histogram(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file("byte_bpe_50k.json")))
+    """The limits of ``documents``. The histogram is stored first: it is read several times, the texts once."""
+    histogram = length_histogram(spark.read.parquet(f"{data_dir}/documents.parquet"), tokenizer_file("byte_bpe_50k.json"))
+    return context_limits(write_table(histogram, work_dir(spark, "lengths")))
