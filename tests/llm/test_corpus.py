@@ -115,6 +115,39 @@ def test_overlap_matches_brute_force(docs):
     assert sorted(r.doc_id for r in kept.collect() if r.doc_id is not None) == [1, 4, 5, 6, 7, 8, 9, 10, 11]
 
 
+def test_large_families_are_compared_in_bounded_blocks(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    page, other = list(range(800)), list(range(2000, 2180))
+
+    def own(n: int) -> list[int]:
+        return rng.integers(10_000, 1 << 60, n).tolist()
+
+    pages = [page + own(200) for _ in range(150)]  # one template, too much text of their own
+    pairs = [p + own(20) for p in (page + own(200) for _ in range(20)) for _ in range(2)]
+    near = [page + other + own(k) for k in range(30)]
+    between = [page + other[:90] + own(145) for _ in range(10)]
+    sizes, searched = [], overlap._searched
+
+    def counted(rows):
+        sizes.extend(r["count"] for r in rows.groupBy("family", "block").count().collect())
+        return searched(rows)
+
+    monkeypatch.setattr(overlap, "BLOCK_SETS", 16)
+    monkeypatch.setattr(overlap, "_searched", counted)
+    for sets in (pages, pages + pairs + near + between):
+        sizes.clear()
+        links = overlap.set_links(spark.createDataFrame(list(enumerate(sets)), "node BIGINT, hashes ARRAY<BIGINT>")).collect()
+        label, expected = list(range(len(sets))), list(range(len(sets)))
+        as_sets = [set(s) for s in sets]
+        similar = [(a, b) for a, s in enumerate(as_sets) for b, t in enumerate(as_sets[:a]) if 100 * len(s & t) >= 75 * len(s | t)]
+        for found, pairs_of in ((label, [(r.a, r.b) for r in links]), (expected, similar)):
+            for _ in sets:
+                for a, b in pairs_of:
+                    found[a] = found[b] = min(found[a], found[b])
+        assert label == expected and max(sizes, default=0) <= 4 * 16
+    assert len(set(expected)) < len(sets) - 40
+
+
 def test_divide_skip_finds_all_members():
     rng = np.random.default_rng(5)
     lists = [sorted(rng.choice(200, n, replace=False).tolist()) for n in (3, 10, 40, 80, 150, 190, 5, 60)]

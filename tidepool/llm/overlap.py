@@ -13,6 +13,8 @@ least ``SIMILARITY``. The join is exact and compares few pairs:
    reach the required overlap are compared exactly. The set with the fewest rare shingles is
    searched first; what it links needs no search among itself, so a large group of near
    copies costs one search for each member that differs from it, not one for each pair.
+4. Sets with many shingles that no other set has are never linked with one another, only
+   with others (see :func:`families`), so they are not compared among themselves.
 """
 
 from __future__ import annotations
@@ -191,16 +193,18 @@ def divide_skip(lists: list[list[int]], need: int, weight: float = 0.01) -> Iter
                 yield member, count
 
 
-def linked_pairs(sets: list[np.ndarray], queries: list[int], first: int | None) -> Iterator[tuple[int, int]]:
+def linked_pairs(sets: list[np.ndarray], queries: list[int], first: int | None, indexed: list[int] | None = None) -> Iterator[tuple[int, int]]:
     """Links that connect what similar sets connect: from each query to the sets it matches.
 
+    Matches are looked for among ``indexed``, which holds no query, or else among all sets.
     ``first`` is searched first. Queries that it links are skipped, since all sets linked to
     it are already together, and so are pairs that earlier links joined.
     """
     index: dict[int, list[int]] = defaultdict(list)
-    for i, own in enumerate(sets):
-        for h in own.tolist():
+    for i in range(len(sets)) if indexed is None else indexed:
+        for h in sets[i].tolist():
             index[h].append(i)
+    itself = indexed is None
     joined = list(range(len(sets)))
 
     def root(i: int) -> int:
@@ -215,7 +219,7 @@ def linked_pairs(sets: list[np.ndarray], queries: list[int], first: int | None)
             continue
         size = len(sets[q])
         need = size - missing_limit(size)
-        lists = [one for h in sets[q].tolist() if len(one := index[h]) > 1]
+        lists = [one for h in sets[q].tolist() if len(one := index.get(h, [])) > itself]
         for other, shared in divide_skip(lists, need):
             if other != q and 100 * shared >= SIMILARITY * (size + len(sets[other]) - shared):
                 if q == first:
@@ -239,7 +243,8 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         members = list(group)
         pivot = next((i for i, m in enumerate(members) if m[3] == "pivot"), None)
         asks = [i for i, m in enumerate(members) if m[3] != "indexed"]
-        pairs = [(members[a][2], members[b][2]) for a, b in linked_pairs([m[4] for m in members], asks, pivot)]
+        indexed = [i for i, m in enumerate(members) if m[3] == "indexed"] or None
+        pairs = [(members[a][2], members[b][2]) for a, b in linked_pairs([m[4] for m in members], asks, pivot, indexed)]
         if pairs:
             a, b = zip(*pairs)
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
@@ -251,23 +256,45 @@ def _searched(rows: DataFrame) -> DataFrame:
 
 
 def families(sets: DataFrame) -> DataFrame:
-    """``node``, ``family`` and ``rare`` (shingles in no other set) of sets that may have a
-    partner: those sharing one of their rarest shingles."""
+    """``node``, ``family``, ``rare`` (shingles in no other set) and ``light`` of sets that may
+    have a partner: those sharing one of their rarest shingles.
+
+    What linked sets share is at least ``SIMILARITY / (100 + SIMILARITY)`` of their summed
+    sizes. Without its rare shingles, a set that is not ``light`` has less than that part of
+    twice its own size, so the smaller of two such sets can't share enough with the larger.
+    """
     each = sets.select("node", F.explode("hashes").alias("hash"))
     often = each.groupBy("hash").agg(F.count("*").alias("df")).filter("df > 1")
     shared = each.join(often, "hash").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("df", "hash"))).alias("shared"))
     sized = shared.join(sets.select("node", F.size("hashes").alias("size")), "node")
     rare = F.col("size") - F.size("shared")
     prefix = F.floor(F.col("size") * (100 - SIMILARITY) / 100).cast("int") + 1 - rare
-    near = sized.select("node", rare.alias("rare"), F.slice("shared", 1, F.greatest(prefix, F.lit(0))).alias("prefix"))
+    light = rare * (100 + SIMILARITY) <= F.col("size") * (100 - SIMILARITY)
+    near = sized.select("node", rare.alias("rare"), light.alias("light"), F.slice("shared", 1, F.greatest(prefix, F.lit(0))).alias("prefix"))
     path = work_dir(sets.sparkSession, "prefixes")
-    near.select("node", "rare", F.explode("prefix.hash").alias("hash")).write.parquet(path)
+    near.select("node", "rare", "light", F.explode("prefix.hash").alias("hash")).write.parquet(path)
     lists = sets.sparkSession.read.parquet(path)
     hub = lists.groupBy("hash").agg(F.min("node").alias("hub"))
     found = components(lists.join(hub, "hash").filter("node != hub").select("node", "hub").distinct(), "node", "hub")
     whole = found.select("node", F.col("component").alias("family")).unionByName(
         found.select(F.col("component").alias("node"), F.col("component").alias("family")).distinct())
-    return whole.join(lists.select("node", "rare").distinct(), "node")
+    return whole.join(lists.select("node", "rare", "light").distinct(), "node")
+
+
+def _cells(asks: DataFrame, indexed: DataFrame) -> DataFrame:
+    """Asking and indexed sets of each ``family`` and ``kind``, dealt out so that every pair
+    meets in one block, which has about ``BLOCK_SETS`` of either."""
+    def parts(rows: DataFrame, name: str) -> DataFrame:
+        return rows.groupBy("family", "kind").agg(F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias(name))
+
+    grid = F.broadcast(parts(asks, "rows").join(parts(indexed, "columns"), ["family", "kind"]))
+
+    def dealt(rows: DataFrame, role: str, own: str, other: str) -> DataFrame:
+        place = {own: F.pmod(F.hash("node"), F.col(own)), other: F.explode(F.sequence(F.lit(0), F.col(other) - 1))}
+        placed = rows.drop("block").join(grid, ["family", "kind"]).withColumn(own, place[own]).withColumn(other, place[other])
+        return placed.select("family", F.array("kind", "rows", "columns").alias("block"), "node", F.lit(role).alias("role"), "hashes")
+
+    return dealt(asks, "asks", "rows", "columns").unionByName(dealt(indexed, "indexed", "columns", "rows"))
 
 
 def set_links(sets: DataFrame) -> DataFrame:
@@ -276,23 +303,26 @@ def set_links(sets: DataFrame) -> DataFrame:
     spark = sets.sparkSession
     path = work_dir(spark, "families")
     found = families(sets)
-    family = found.groupBy("family").agg(F.count("*").alias("members"), F.min_by("node", F.struct("rare", "node")).alias("pivot"))
+    family = (found.groupBy("family").agg(F.count("*").alias("members"), F.min_by("node", F.struct("rare", "node")).alias("pivot"),
+                                          F.bool_or("light").alias("linkable")).filter("linkable").drop("linkable"))
     block = F.pmod(F.hash("node"), F.ceil(F.col("members") / BLOCK_SETS).cast("int"))
     found.join(family, "family").join(sets, "node").withColumn("block", block).write.parquet(path)
     members = spark.read.parquet(path)
     small = members.filter(F.col("members") <= BLOCK_SETS).withColumn("role", F.when(F.col("node") == F.col("pivot"), "pivot").otherwise("asks"))
-    # the pivot of a large family is searched in all of its blocks, then what it doesn't link
+    # the pivot of a large family is searched in all of its blocks
     large = members.filter(F.col("members") > BLOCK_SETS)
     everywhere = F.explode(F.sequence(F.lit(0), F.ceil(F.col("members") / BLOCK_SETS).cast("int") - 1))
-    indexed = large.withColumn("role", F.lit("indexed"))
-
-    def asked(rows: DataFrame, role: str) -> DataFrame:
-        return indexed.unionByName(rows.withColumn("block", everywhere).withColumn("role", F.lit(role)))
-
-    at_pivot = _searched(asked(large.filter("node = pivot"), "pivot"))
-    near = at_pivot.select(F.col("b").alias("node"))
-    others = _searched(asked(large.filter("node != pivot").join(near, "node", "left_anti"), "asks"))
-    return _searched(small).unionByName(at_pivot).unionByName(others)
+    pivots = large.filter("node = pivot").withColumn("block", everywhere).withColumn("role", F.lit("pivot"))
+    path = work_dir(spark, "pivot-links")
+    _searched(large.filter("node != pivot").withColumn("role", F.lit("indexed")).unionByName(pivots)).write.parquet(path)
+    at_pivot = spark.read.parquet(path)
+    # then what it doesn't link: light sets (kind 1) ask all others, the rest (kind 0) only
+    # light sets that don't ask themselves
+    near = at_pivot.select(F.col("b").alias("node"), F.lit(True).alias("near"))
+    rest = large.filter("node != pivot").join(near, "node", "left").withColumn("near", F.col("near").isNotNull())
+    asks = rest.filter("not near").withColumn("kind", F.col("light").cast("int"))
+    indexed = rest.withColumn("kind", F.explode(F.when(F.col("near") & F.col("light"), F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1)))))
+    return _searched(small).unionByName(at_pivot).unionByName(_searched(_cells(asks, indexed)))
 
 
 def _classes(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
