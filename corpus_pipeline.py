@@ -34,7 +34,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the passages that stand in several places; none is left empty."""
+    """Documents with each repeated passage only where it stands first; none is left empty."""
     return drop_repeats(docs)
 
 

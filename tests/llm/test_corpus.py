@@ -82,9 +82,28 @@ def test_repeats_match_brute_force(docs):
         kept = bytes(c for c, g in zip(b, gone) if not g)
         expected.append((i, len(b), int(gone.sum()), int((np.diff(gone, prepend=0) == 1).sum()), _sha(kept)))
     assert _rows(repeats.repeat_report(docs)) == sorted(expected, key=str)
-    left = repeats.drop_repeats(docs)
-    assert left.columns == docs.columns and left.filter("doc_id = 10").count() == 0
-    assert left.filter("doc_id = 7").first().text.startswith(_prose(2, 40))
+
+
+def test_repeated_passages_stay_where_they_stand_first(spark, docs):
+    a, b, c = _prose(21, 60), _prose(22, 60), _prose(23, 60)
+    # the parts of 20 stand in others, of which 22 comes before 23
+    more = [(20, f"{a} {b}"), (21, f"{a} own {c}"), (22, f"{c} {b}"), (23, f"new {c} {b} end"), (24, f"{a} {a} {a}")]
+    table = docs.unionByName(spark.createDataFrame([(i, t, "en", None, 7, "kept", 5) for i, t in more], SCHEMA))
+    first, expected = {}, []
+    for i, t in sorted({r for r in TEXTS + more}, key=lambda r: (r[0] is None, r[0])):
+        body = (t or "").encode()
+        gone = np.zeros(len(body), bool)
+        for p in range(len(body) - repeats.LENGTH + 1):
+            where, at = first.setdefault(body[p:p + repeats.LENGTH], (i, p))
+            if (where, at) != (i, p):
+                gone[max(p, at + repeats.LENGTH) if where == i else p:p + repeats.LENGTH] = True
+        kept = bytes(x for x, g in zip(body, gone) if not g).decode()
+        if kept.strip() or not gone.any():
+            expected.append((i, t if t is None else kept))
+    left = repeats.drop_repeats(table)
+    assert left.columns == docs.columns
+    assert _rows(left.select("doc_id", "text")) == sorted(expected, key=str)
+    assert dict(expected)[20] == f"{a} {b}" and dict(expected)[10] == "x" * repeats.LENGTH
 
 
 def test_all_occurrences_of_a_repeat_are_in_one_group():

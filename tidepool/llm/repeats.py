@@ -254,6 +254,42 @@ def repeated_spans(docs: DataFrame, key: str) -> DataFrame:
     return places.groupBy(F.col("row_key").alias(key)).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
 
 
+def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every place of every repeat."""
+    for batch in batches:
+        out = []
+        for key, start, more, groups in zip(*(c.to_pylist() for c in batch.columns)):
+            places = np.array([(key, start)], _PLACE)
+            if more:
+                places = np.concatenate([places, np.frombuffer(more, _PLACE)])
+            for g in groups:
+                low = places["start"] + g["at"]
+                out.append((np.full(len(places), g["repeat_id"]), places["row_key"], low, low + g["length"]))
+        if out:
+            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["repeat_id", "row_key", "low", "high"])
+
+
+def later_spans(docs: DataFrame, key: str) -> DataFrame:
+    """``key`` and ``spans``, the bytes of each row that repeat an earlier place, unmerged.
+
+    The first place of a repeat is that with the smallest doc_id (null comes last), then
+    offset. Where a repeat overlaps its own first place, ``LENGTH`` bytes stay there.
+    """
+    spark = docs.sparkSession
+    path = work_dir(spark, "occurrences")
+    ids = _keyed(docs, key).select(F.col(key).alias("row_key"), "doc_id").dropDuplicates(["row_key"])
+    found = _found_regions(docs, key).mapInArrow(_occurrences, "repeat_id long, row_key long, low long, high long")
+    found.join(ids, "row_key").write.parquet(path)
+    places = spark.read.parquet(path)
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "low")
+    first = places.groupBy("repeat_id").agg(F.min(order).alias("first"))
+    same = F.col("row_key") == F.col("first.row_key")
+    later = places.join(first, "repeat_id").filter(~same | (F.col("low") != F.col("first.low")))
+    low = F.when(same, F.greatest("low", F.col("first.low") + LENGTH)).otherwise(F.col("low"))
+    return (later.select(F.col("row_key").alias(key), low.alias("low"), "high").filter("low < high")
+            .groupBy(key).agg(F.collect_set(F.struct("low", "high")).alias("spans")))
+
+
 def merged(spans: list[dict] | None) -> list[list[int]]:
     """Overlapping and touching spans joined, in order."""
     out: list[list[int]] = []
@@ -316,20 +352,26 @@ def _without(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def drop_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` without repeated passages; a row with nothing but white space left goes.
+    """``docs`` with each repeated passage only where it stands first; a row with nothing but
+    white space left goes, and so do all but one of long rows that are the same twice.
 
     Characters are removed whole. ``n_chars``, where there is such a column, follows the new
     text; all other columns, and texts without repeats (null too), stay as they are.
     """
     key, spans = free_name(docs, "row_key"), free_name(docs, "spans")
-    found = _keyed(docs, key).join(repeated_spans(docs, key).withColumnRenamed("spans", spans).hint("shuffle_hash"), key, "left")
+    found = _keyed(docs, key).join(later_spans(docs, key).withColumnRenamed("spans", spans).hint("shuffle_hash"), key, "left")
     cut = F.arrow_udf(_without, "string").asNondeterministic()
     kept = found.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut("text", spans)))
     kept = kept.filter(F.col(spans).isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))
     if "n_chars" in docs.columns:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
         kept = kept.withColumn("n_chars", F.when(F.col(spans).isNull(), F.col("n_chars")).otherwise(length))
-    return kept.select(*(F.col(f"`{c}`") for c in docs.columns))
+    # rows that are the same twice share a key, and so the places that count as first
+    again = free_name(docs, "again")
+    twice = _keyed(docs, key).filter(F.octet_length("text") >= LENGTH).groupBy(key).agg(F.count("*").alias(again)).filter(F.col(again) > 1)
+    marked = kept.join(twice, key, "left")
+    once = marked.filter(F.col(again).isNull()).unionByName(marked.filter(F.col(again).isNotNull()).dropDuplicates([key]))
+    return once.select(*(F.col(f"`{c}`") for c in docs.columns))
 
 
 def repeat_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
