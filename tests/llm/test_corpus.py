@@ -237,6 +237,20 @@ def test_sentences_stay_where_they_stand_first(docs):
     assert got[2] == 0  # other white space within its sentences
 
 
+def test_repeats_within_long_sentences_go(spark):
+    def words(seed: int, n: int) -> str:
+        return _prose(seed, n).replace(".", "")
+
+    shared, mixed = words(31, 50), f"{words(32, 17)}. {words(33, 20)}. {words(34, 13)}"
+    texts = [words(35, 12), words(35, 12), f"{words(36, 30)} {shared} {words(37, 9)}", f"{words(38, 7)} {shared} {words(39, 30)}",
+             f"{words(40, 8)} {mixed} {words(41, 9)}", f"{words(42, 21)} {mixed} {words(43, 5)}", shared[:150], words(44, 300)]
+    table = spark.createDataFrame([(i, t, "en", None, 7, "kept", 5) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r for r in sentences.sentence_report(table).collect()}
+    assert [got[i].n_removed > 0 for i in range(len(texts))] == [False, True, False, True, False, True, False, False]
+    assert got[1].kept_sha256 == _sha("")
+    assert sentences.without_runs(texts[3], [sentences._SPANS_FROM + 7]) == (" ".join(texts[3].split()[:7] + texts[3].split()[47:]), 1, 1)
+
+
 def test_packing_is_whole_and_tight(docs):
     content = tokenizer_file("word_bpe_49k.json")
     packed = packing.pack(packing.token_pieces(docs, content, 64, with_ids=True), 64)

@@ -4,6 +4,10 @@ Every run of ``RUN`` neighbouring sentences is hashed and met with all equal run
 corpus; white space within a sentence counts, between sentences it does not.
 The first place is that with the smallest doc_id. Sentences that any other place of
 a repeated run covers are removed, so a longer repeated passage goes as a whole.
+
+A text with fewer sentences is one run. Where ``PASSAGE`` words in a row hold no full run, as
+in long sentences, ``SPAN`` of them are hashed as well, chosen by their content alone: texts
+that share such a passage share a span. Of a repeated span, only its own words are removed.
 """
 
 from __future__ import annotations
@@ -22,6 +26,12 @@ from tidepool.llm.text import Block, blocks, free_name, shingles, span_hash
 RUN = 2
 #: Shorter runs, such as two headings, repeat by chance.
 MIN_BYTES = 40
+#: Any shared passage of this many words is found, and no part of a sentence below SPAN words.
+PASSAGE = 50
+SPAN = 40
+
+#: Places from here on are those of spans, counted in words; below, of runs, in sentences.
+_SPANS_FROM = 1 << 30
 
 _PLACE = np.dtype([("row_key", "<i8"), ("at", "<i4")])
 _RUNS = "run long, doc_id long, row_key long, at int, more binary"
@@ -41,6 +51,32 @@ def sentences(block: Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return starts[opens], ends[closes], np.searchsorted(closes, first)
 
 
+def spans(block: Block, running: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Hash, text and first word (within its text) of the spans of a block.
+
+    Each passage without a full run gives the span in it that has the smallest hash.
+    """
+    opens, closes, _ = sentences(block)
+    starts, ends, first = block.words()
+    text = np.repeat(np.arange(len(block)), np.diff(first))
+    passage = np.flatnonzero(first[text + 1] - np.arange(len(starts)) >= PASSAGE)
+    if not len(passage):
+        return np.zeros(0, np.uint64), passage, passage
+    # a run counts if the passage also shows where it begins and that it ends
+    last = np.searchsorted(ends, closes)
+    long = np.flatnonzero(closes[RUN:] - opens[1:len(opens) - RUN + 1] >= MIN_BYTES)
+    until = np.append(last[RUN:][long], len(starts) + PASSAGE)
+    passage = passage[until[np.searchsorted(last[:-RUN][long], passage)] > passage + PASSAGE - 2]
+    hashes = span_hash(running, starts[:len(starts) - SPAN + 1], ends[SPAN - 1:])
+    least, chosen = hashes[passage], passage.copy()
+    for k in range(1, PASSAGE - SPAN + 1):
+        other = hashes[passage + k]
+        chosen[other < least] = passage[other < least] + k
+        least = np.minimum(least, other)
+    chosen = np.unique(chosen)
+    return hashes[chosen], text[chosen], chosen - first[text[chosen]]
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of a batch: one row for equal ones, at the first place, with the others packed."""
     for batch in batches:
@@ -49,13 +85,15 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = []
         for block in blocks(batch.column(2)):
             starts, ends, first = sentences(block)
-            hashes, at = shingles(span_hash(block.running(), starts, ends), first, RUN)
+            running = block.running()
+            hashes, at = shingles(span_hash(running, starts, ends), first, RUN)
             text = np.repeat(np.arange(len(block)), np.diff(at))
             place = np.arange(len(hashes)) - at[text]
             begin = first[text] + place
-            full = begin + RUN <= first[text + 1]
-            full[full] &= ends[begin[full] + RUN - 1] - starts[begin[full]] >= MIN_BYTES
+            full = ends[np.minimum(begin + RUN, first[text + 1]) - 1] - starts[begin] >= MIN_BYTES
             found.append((hashes[full], ids[block.lo + text[full]], keys[block.lo + text[full]], place[full]))
+            hashes, text, word = spans(block, running)
+            found.append((hashes, ids[block.lo + text], keys[block.lo + text], word + _SPANS_FROM))
         if not found:
             continue
         run, doc, key, at = (np.concatenate(c) for c in zip(*found))
@@ -93,7 +131,7 @@ def _places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def later_runs(docs: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``runs``, the first sentences of each row's runs that stand elsewhere first."""
+    """``key`` and ``runs``, the places of each row's runs and spans that stand elsewhere first."""
     rows = docs.select(F.xxhash64("doc_id", "text").alias("row_key"), F.col("doc_id").cast("long").alias("doc_id"), "text")
     order = Window.partitionBy("run").orderBy("doc_id", "row_key", "at")
     runs = rows.mapInArrow(_runs, _RUNS).withColumn("is_first", F.row_number().over(order) == 1)
@@ -103,15 +141,22 @@ def later_runs(docs: DataFrame, key: str) -> DataFrame:
 
 
 def without_runs(text: str, runs: list[int]) -> tuple[str, int, int]:
-    """The text without the sentences of these runs, its sentences, and those removed."""
+    """The text without these runs and spans, its sentences, and those that lose words."""
     body = text.encode()
-    starts, ends, _ = sentences(Block(0, np.frombuffer(body, np.uint8), np.array([0, len(body)])))
-    gone = sorted({r + k for r in runs for k in range(RUN)})
+    block = Block(0, np.frombuffer(body, np.uint8), np.array([0, len(body)]))
+    starts, ends, _ = sentences(block)
+    gone = {r + k for r in runs if r < _SPANS_FROM for k in range(RUN) if r + k < len(starts)}
     upto = [*starts[1:].tolist(), len(body)]
+    cuts = [(starts[s], upto[s]) for s in gone]
+    if any(r >= _SPANS_FROM for r in runs):
+        words = [*block.words()[0].tolist(), len(body)]
+        for low, high in ((words[r - _SPANS_FROM], words[r - _SPANS_FROM + SPAN]) for r in runs if r >= _SPANS_FROM):
+            cuts.append((low, high))
+            gone.update(range(np.searchsorted(ends, low, side="right"), np.searchsorted(starts, high)))
     parts, at = [], 0
-    for s in gone:
-        parts.append(body[at:starts[s]])
-        at = upto[s]
+    for low, high in sorted(cuts):
+        parts.append(body[at:low])
+        at = max(at, high)
     return b"".join([*parts, body[at:]]).decode(), len(starts), len(gone)
 
 
@@ -125,8 +170,8 @@ def _report(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def sentence_report(docs: DataFrame) -> DataFrame:
-    """What each row loses: ``doc_id``, ``n_sentences``, ``n_removed`` and ``kept_sha256`` of
-    the text that stays. A null text is empty. A null doc_id comes after all others. Rows
+    """What each row loses: ``doc_id``, ``n_sentences``, ``n_removed`` (sentences removed in
+    whole or in part) and ``kept_sha256`` of the text that stays. A null text is empty. A null doc_id comes after all others. Rows
     that are the same twice are one document, and both keep what stands there first."""
     key = free_name(docs, "row_key")
     found = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(later_runs(docs, key).hint("shuffle_hash"), key, "left")
