@@ -30,7 +30,7 @@ WITHIN = 80
 UNKNOWN = "und"
 
 #: Suffixes in one task, about; each takes some hundred bytes there.
-TASK_SUFFIXES = 2_000_000
+TASK_SUFFIXES = 1_000_000
 _BLOCK = 1 << 22
 #: Ends every word of a suffix. No word holds it, so suffixes with the same first words are
 #: neighbours in byte order.
