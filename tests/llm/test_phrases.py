@@ -43,8 +43,8 @@ def test_collocations_match_a_plain_count(spark, monkeypatch):
             for lang in ("en", "en", "fr", None, "und", "", "en") for _ in range(4)]
     rows += [("en", None), ("en", ""), (None, " \t\n.,"), ("de", "one phrase only"), ("en", "york\nnew york\x0bnew\ttheory")] + [("en", "in the same words")] * 40
     table = spark.createDataFrame([(i, t, lang, "kept", 1, "kept") for i, (lang, t) in enumerate(rows)], SCHEMA)
-    for task_suffixes in (20, 1 << 20):  # phrases over the ends of tasks, and without
-        monkeypatch.setattr(phrases, "TASK_SUFFIXES", task_suffixes)
+    for task_bytes in (500, 1 << 20):  # phrases over the ends of tasks, and without
+        monkeypatch.setattr(phrases, "TASK_BYTES", task_bytes)
         got = sorted(tuple(r) for r in phrases.collocations(table, least=4, top=25).collect())
         assert got == _expected(rows, 4, 25)
     assert phrases.collocations(table.limit(0)).count() == 0

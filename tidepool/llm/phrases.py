@@ -29,8 +29,8 @@ TOP = 2000
 WITHIN = 80
 UNKNOWN = "und"
 
-#: Suffixes in one task, about; each takes some hundred bytes there.
-TASK_SUFFIXES = 1_000_000
+#: Text whose suffixes one task sorts, about; it takes some twenty times as much memory there.
+TASK_BYTES = 8 << 20
 _BLOCK = 1 << 22
 #: Ends every word of a suffix. No word holds it, so suffixes with the same first words are
 #: neighbours in byte order.
@@ -159,12 +159,10 @@ def phrase_counts(docs: DataFrame, least: int = LEAST) -> DataFrame:
 
     The empty phrase stands for all words of its language.
     """
-    spark = docs.sparkSession
-    path = work_dir(spark, "suffixes")
-    (docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
-     .mapInArrow(_suffixes, "lang string, suffix string, n long").write.parquet(path))
-    suffixes = spark.read.schema("lang string, suffix string, n long").parquet(path)
-    tasks = max(suffixes.count() // TASK_SUFFIXES + 1, spark.sparkContext.defaultParallelism)
+    texts = docs.select(F.coalesce("lang", F.lit(UNKNOWN)).alias("lang"), F.coalesce("text", F.lit("")).alias("text"))
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    tasks = max(size // TASK_BYTES + 1, docs.sparkSession.sparkContext.defaultParallelism)
+    suffixes = texts.mapInArrow(_suffixes, "lang string, suffix string, n long")
     parts = suffixes.repartitionByRange(tasks, "lang", "suffix").mapInArrow(_counted(least), "lang string, phrase string, words long, f long")
     return parts.groupBy("lang", "phrase", "words").agg(F.sum("f").alias("f")).filter((F.col("f") >= least) | (F.col("words") == 0))
 
