@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import hashlib
 import re
+import zlib
 from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tidepool.llm import exact, lengths, line_refs, merges, overlap, packing, quality, repeats, sentences, token_files
 from tidepool.llm.tokens import Encoder, tokenizer_file
+from tokenizers import Tokenizer
 
 SCHEMA = "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT, row_key STRING, counts INT"
 WORDS = "alder birch cedar dogwood elm fir ginkgo hazel ivy juniper kauri larch maple nutmeg oak pine".split()
@@ -209,6 +212,15 @@ def test_cuckoo_filters_grow_and_forget():
     assert all(k in chain for k in keys[3000:]) and sum(k in chain for k in keys[:3000]) < 30
 
 
+def test_keys_with_equal_fingerprints_are_forgotten_one_by_one(spark):
+    keys = spark.createDataFrame([(b"sameside%08d" % i,) for i in range(3000)], "key BINARY")  # no filter tells them apart
+    twins = keys.groupBy(line_refs._shard()).agg(F.min("key").alias("a"), F.max("key").alias("b")).filter("a < b").first()
+    one, two = (spark.createDataFrame([(bytes(k), doc)], "key BINARY, doc_id BIGINT") for k, doc in ((twins.a, 1), (twins.b, 2)))
+    state = line_refs.add_documents(line_refs.add_documents(line_refs.empty_state(spark), one), two)
+    state = line_refs.remove_documents(state, spark.createDataFrame([(2,)], "doc_id BIGINT"))
+    assert _rows(line_refs.add_documents(state, one).refs) == _rows(one)
+
+
 def test_merges_round_trip():
     import tiktoken
 
@@ -222,9 +234,9 @@ def test_merges_round_trip():
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_parts_encode_as_the_whole_text(name):
-    coder = Encoder(tokenizer_file(name))
-    for text in [t or "" for _, t in TEXTS] + [" a  b \n c ", "don't <|endoftext|>", "one.\nTwo\nthree*** four\n\nfive six\n", "a\t\nb \nc\n d", "dogs' x_y z_\n's", "ΑΣ İstanbul 日本語 x² ª"]:
-        assert np.frombuffer(coder.encode(text), "<u4").tolist() == coder.tokenizer.encode(text, add_special_tokens=False).ids
+    coder, library = Encoder(tokenizer_file(name)), Tokenizer.from_str(tokenizer_file(name))
+    for text in [t or "" for _, t in TEXTS] + [" a  b \n c ", "don't <|endoftext|>", "end <|endoftext|> of", "<|EndOfText|><|startoftext|>x", "a <| b", "one.\nTwo\nthree*** four\n\nfive six\n", "a\t\nb \nc\n d", "dogs' x_y z_\n's", "ΑΣ İstanbul 日本語 x² ª"]:
+        assert np.frombuffer(coder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
 
 
 def test_later_sentence_runs_go():
@@ -267,20 +279,20 @@ def test_packing_is_whole_and_tight(docs):
 
 def test_token_files_give_back_every_document(docs):
     content = tokenizer_file("byte_bpe_50k.json")
-    coder, start, expected = Encoder(content), 0, []
+    library, start, expected = Tokenizer.from_str(content), 0, []
     got = sorted(token_files.token_file_report(docs, content).collect(), key=lambda r: r.start)
     assert [r.doc_id for r in got] == sorted((i for i, _ in TEXTS), key=lambda i: (i is not None, i))
     for _, t in sorted(TEXTS, key=lambda r: (r[0] is not None, r[0])):
-        expected.append((start, n := len(coder.encode(t or "")) // 4 + 1))
-        start += n
-    assert [(r.start, r.n_tokens) for r in got] == expected
+        ids = np.array([*library.encode(t or "", add_special_tokens=False).ids, 0], "<u4")
+        expected.append((start, len(ids), zlib.crc32(ids.tobytes())))
+        start += len(ids)
+    assert [(r.start, r.n_tokens, r.ids_crc32) for r in got] == expected
 
 
 def test_elias_fano_select():
     rng = np.random.default_rng(3)
     for bounds in (np.array([0]), np.array([0, 5]), np.concatenate([[0], np.cumsum(rng.integers(0, 900, 500))])):
         low, lows, highs, marks = token_files.elias_fano(bounds)
-        assert token_files.all_bounds(len(bounds), low, lows, highs).tolist() == bounds.tolist()
         assert [token_files.select(i, low, lows, highs, marks) for i in range(len(bounds))] == bounds.tolist()
 
 
@@ -292,6 +304,18 @@ def test_context_limits(spark):
         assert r.docs_over == sum(n > r.context_limit for n in sizes) and r.lost_tokens == sum(sizes) - r.truncated_tokens
 
 
+def test_other_columns_may_have_any_name(spark, docs):
+    names = ("spans", "wanted", "gone", "runs", "first", "kept", "text_sha256", "key", "line", "limits", "block", "component")
+    wide = docs.withColumns({name: F.lit("kept") for name in names})
+    for report in (repeats.repeat_report, sentences.sentence_report, exact.exact_groups, overlap.overlap_groups, quality.quality_report):
+        assert _rows(report(wide)) == _rows(report(docs))
+    lines = line_refs.keyed_lines(wide)
+    state = line_refs.add_documents(line_refs.empty_state(spark), lines)
+    assert _rows(line_refs.line_report(wide, lines, state)) == _rows(line_refs.line_report(docs, line_refs.keyed_lines(docs), state))
+    for step in (quality.keep_usual, exact.drop_exact_copies, overlap.drop_near_copies, repeats.drop_repeats):
+        assert _rows(step(wide).select(docs.columns)) == _rows(step(docs)) and step(wide).columns == wide.columns
+
+
 def test_empty_tables_give_empty_results(spark, none):
     content = tokenizer_file("byte_bpe_50k.json")
     lines = line_refs.keyed_lines(none)

@@ -135,9 +135,10 @@ def _shard(key: str = "key") -> Column:
     return F.pmod(F.hash(key), F.lit(SHARDS)).alias("shard")
 
 
-def _filtered(keys: DataFrame, filters: DataFrame, forget: bool) -> DataFrame:
+def _filtered(keys: DataFrame, filters: DataFrame, forget: bool = False, surely_new: bool = False) -> DataFrame:
     """Insert the distinct ``keys`` into their shards' filters, or delete them. Returns rows
-    of two kinds: the new ``filters`` of a shard, or a ``key`` that may have been there."""
+    of two kinds: the new ``filters`` of a shard, or a ``key`` that may have been there. Such a
+    key is not inserted unless it is ``surely_new``."""
     names = ["shard", "key", "filters"]
     types = (pa.int32(), pa.binary(), pa.list_(pa.binary()))
 
@@ -153,7 +154,7 @@ def _filtered(keys: DataFrame, filters: DataFrame, forget: bool) -> DataFrame:
                     continue
                 if forget:
                     chain.delete(key)
-                elif key in chain:
+                elif not surely_new and key in chain:
                     out.append((shard, key, None))
                 else:
                     chain.insert(key)
@@ -179,8 +180,13 @@ def add_documents(state: LineState, lines: DataFrame) -> LineState:
     seen = result.filter(F.col("key").isNotNull()).select("key")
     # only keys that a filter knows can have references already
     known = state.refs.join(seen, "key", "left_semi").select(F.col("key").alias("k"), F.col("doc_id").alias("d"))
+    # a key like another one needs an entry of its own, or forgetting it would take the other's
+    alike = seen.join(known.select(F.col("k").alias("key")), "key", "left_anti")
+    filters = result.filter(F.col("key").isNull()).select("shard", "filters")
+    if alike.limit(1).count():
+        filters = _filtered(alike, filters, surely_new=True).select("shard", "filters")
     fresh = refs.join(known, (F.col("key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("d")), "left_anti")
-    return LineState(state.refs.unionByName(fresh), result.filter(F.col("key").isNull()).select("shard", "filters"))
+    return LineState(state.refs.unionByName(fresh), filters)
 
 
 def remove_documents(state: LineState, doc_ids: DataFrame) -> LineState:
@@ -219,7 +225,7 @@ def line_report(docs: DataFrame, lines: DataFrame, state: LineState) -> DataFram
     found = lines.join(repeated_lines(state), "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     gone = found.groupBy(F.col("row_key").alias(key)).agg(F.collect_set("at").alias("gone"))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.withColumn(key, F.xxhash64("doc_id", "text")).join(gone.hint("shuffle_hash"), key, "left").select("doc_id", "text", "gone")
+    return (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias(key)).join(gone.hint("shuffle_hash"), key, "left").select("doc_id", "text", "gone")
             .mapInArrow(_kept, f"doc_id {kind}, n_lines long, n_dropped long, kept_sha256 string"))
 
 

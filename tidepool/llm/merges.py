@@ -20,8 +20,8 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from tidepool.llm.tokens import CACHE_PARTS
-
+#: Pre-tokens whose ids a task keeps.
+CACHE_PARTS = 500_000
 #: How byte-level vocabularies split a text into pre-tokens.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters whose pre-tokens are merged together.

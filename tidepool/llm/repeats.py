@@ -34,11 +34,15 @@ from tidepool.session import work_dir
 LENGTH = 200
 GRAM = 64
 CHUNK_BYTES = 2 << 20
+#: Stands for a doc_id that is null.
+LAST = (1 << 63) - 1
 
-_REGION = "anchor long, content long, size int, row_key long, start long, more binary"
-_BYTES = "anchor long, content long, body binary"
-_FOUND = "anchor long, content long, groups array<struct<repeat_id: long, at: int, length: int>>"
-_PLACE = np.dtype([("row_key", "<i8"), ("start", "<i8")])
+_REGION = "anchor long, content long, size int, doc long, row_key long, start long, more binary"
+_FIRST = "struct<doc: long, row_key: long, start: long>"
+_BYTES = f"anchor long, content long, body binary, first {_FIRST}"
+_FOUND = "anchor long, content long, groups array<struct<at: int, length: int, row_key: long, low: long>>"
+#: In the order in which places count: by doc_id, then within the row.
+_PLACE = np.dtype([("doc", "<i8"), ("row_key", "<i8"), ("start", "<i8")])
 
 
 def regions(block: Block, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
@@ -71,48 +75,52 @@ def regions(block: Block, length: int = LENGTH, gram: int = GRAM) -> tuple[np.nd
 def _regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The regions of a batch, equal ones in one row."""
     for batch in batches:
-        keys = batch.column(0).to_numpy(zero_copy_only=False)
+        keys, docs = (batch.column(k).to_numpy(zero_copy_only=False) for k in (0, 2))
         found = []
         for block in blocks(batch.column(1)):
             anchor, content, start, end = regions(block)
             text = np.searchsorted(block.offsets, start, side="right") - 1
-            found.append((anchor, content, end - start, keys[block.lo + text], start - block.offsets[text]))
+            found.append((anchor, content, end - start, docs[block.lo + text], keys[block.lo + text], start - block.offsets[text]))
         if not found:
             continue
-        anchor, content, size, key, start = (np.concatenate(c) for c in zip(*found))
+        anchor, content, size, doc, key, start = (np.concatenate(c) for c in zip(*found))
         if not len(anchor):
             continue
         order = np.argsort(mix(anchor ^ (content << np.uint64(1))))
-        anchor, content, size, key, start = (c[order] for c in (anchor, content, size, key, start))
+        anchor, content, size, doc, key, start = (c[order] for c in (anchor, content, size, doc, key, start))
         first = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (content[1:] != content[:-1])]))
         count = np.diff(np.append(first, len(anchor)))
         more: list[bytes | None] = [None] * len(first)
         for i in np.flatnonzero(count > 1):
-            a, b = first[i] + 1, first[i] + count[i]
+            a, b = first[i], first[i] + count[i]
             place = np.empty(b - a, _PLACE)
-            place["row_key"], place["start"] = key[a:b], start[a:b]
-            more[i] = place.tobytes()
+            place["doc"], place["row_key"], place["start"] = doc[a:b], key[a:b], start[a:b]
+            place.sort()
+            doc[a], key[a], start[a] = place[0]
+            more[i] = place[1:].tobytes()
         yield pa.record_batch([
             pa.array(anchor[first].view(np.int64)), pa.array(content[first].view(np.int64)),
-            pa.array(size[first].astype(np.int32)), pa.array(key[first]), pa.array(start[first]),
-            pa.array(more, pa.binary())], names=["anchor", "content", "size", "row_key", "start", "more"])
+            pa.array(size[first].astype(np.int32)), pa.array(doc[first]), pa.array(key[first]), pa.array(start[first]),
+            pa.array(more, pa.binary())], names=["anchor", "content", "size", "doc", "row_key", "start", "more"])
 
 
 def shared_regions(rows: DataFrame) -> DataFrame:
-    """Regions of (row_key, text) whose anchor stands at two places or more.
+    """Regions of (row_key, text, doc) whose anchor stands at two places or more.
 
     ``copied``: the whole region stands elsewhere too. ``mixed``: its anchor also has other
-    regions. ``leads``: one row of those with this content, to fetch its bytes by.
+    regions. ``first``: the first place of all with this content. ``leads``: one row of those
+    with this content, to fetch its bytes by.
     """
     by = Window.partitionBy("anchor").orderBy("content")
     whole = by.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     same = F.coalesce(F.lag("content").over(by) == F.col("content"), F.lit(False))
     again = F.coalesce(F.lead("content").over(by) == F.col("content"), F.lit(False))
     return (rows.mapInArrow(_regions, _REGION)
+            .withColumn("first", F.min(F.struct("doc", "row_key", "start")).over(Window.partitionBy("anchor", "content")))
             .withColumns({"rows": F.count("*").over(whole), "low": F.first("content").over(whole),
                           "high": F.last("content").over(whole), "same": same, "again": again})
             .filter((F.col("rows") > 1) | F.col("more").isNotNull())
-            .select("anchor", "content", "size", "row_key", "start", "more", (F.col("low") != F.col("high")).alias("mixed"),
+            .select("anchor", "content", "size", "row_key", "start", "more", "first", (F.col("low") != F.col("high")).alias("mixed"),
                     (F.col("same") | F.col("again") | F.col("more").isNotNull()).alias("copied"), (~F.col("same")).alias("leads")))
 
 
@@ -122,11 +130,12 @@ def _cut_regions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for text, wanted in zip(batch.column(0), batch.column(1)):
             body = text.as_py().encode()
             for r in wanted.as_py():
-                out.append((r["anchor"], r["content"], body[r["start"]:r["start"] + r["size"]]))
+                out.append((r["anchor"], r["content"], body[r["start"]:r["start"] + r["size"]], r["first"]))
         if out:
-            anchor, content, piece = zip(*out)
-            yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(piece, pa.binary())],
-                                  names=["anchor", "content", "body"])
+            anchor, content, piece, first = zip(*out)
+            kind = pa.struct([(name, pa.int64()) for name in _PLACE.names])
+            yield pa.record_batch([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(piece, pa.binary()), pa.array(first, kind)],
+                                  names=["anchor", "content", "body", "first"])
 
 
 def prefix_intervals(suffixes: list[bytes], before: list[int], length: int = LENGTH) -> Iterator[tuple[int, int, int]]:
@@ -182,14 +191,21 @@ def region_repeats(bodies: list[bytes], length: int = LENGTH) -> list[list[tuple
 
 
 def _repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeats of the regions of whole anchors; the rows arrive ordered by anchor."""
-    held: list[tuple[int, int, bytes]] = []
+    """Repeats of the regions of whole anchors, each with its first place of all; the rows
+    arrive ordered by anchor."""
+    held: list[tuple[int, int, bytes, dict]] = []
     size = 0
 
     def solved() -> pa.RecordBatch:
-        anchor, content, bodies = zip(*held)
-        groups = [[{"repeat_id": i, "at": s, "length": n} for i, s, n in g] for g in region_repeats(list(bodies))]
-        kind = pa.list_(pa.struct([("repeat_id", pa.int64()), ("at", pa.int32()), ("length", pa.int32())]))
+        anchor, content, bodies, places = zip(*held)
+        found = region_repeats(list(bodies))
+        first: dict[int, tuple[int, int, int]] = {}
+        for own, place in zip(found, places):
+            for name, at, _ in own:
+                here = (place["doc"], place["row_key"], place["start"] + at)
+                first[name] = min(first.get(name, here), here)
+        groups = [[{"at": at, "length": n, "row_key": first[name][1], "low": first[name][2]} for name, at, n in own] for own in found]
+        kind = pa.list_(pa.struct([("at", pa.int32()), ("length", pa.int32()), ("row_key", pa.int64()), ("low", pa.int64())]))
         return pa.record_batch([pa.array(anchor, pa.int64()), pa.array(content, pa.int64()), pa.array(groups, kind)],
                                names=["anchor", "content", "groups"])
 
@@ -212,88 +228,31 @@ def _found_regions(docs: DataFrame, key: str) -> DataFrame:
     """Shared regions with the repeats in them, ``groups``; a copied region is also a repeat."""
     spark = docs.sparkSession
     path = work_dir(spark, "regions")
-    shared_regions(_keyed(docs, key).select(F.col(key).alias("row_key"), "text")).write.parquet(path)
+    texts = _keyed(docs, key).select(F.col(key).alias("row_key"), "text", F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST)).alias("doc"))
+    shared_regions(texts).write.parquet(path)
     shared = spark.read.parquet(path)
-    wanted = (shared.filter("mixed and leads").groupBy(F.col("row_key").alias(key))
-              .agg(F.collect_list(F.struct("anchor", "content", "start", "size")).alias("wanted")))
-    bodies = (_keyed(docs, key).join(wanted.hint("shuffle_hash"), key).select("text", "wanted").mapInArrow(_cut_regions, _BYTES)
-              .repartition("anchor", ).sortWithinPartitions("anchor"))
+    wanted = (shared.filter("mixed and leads").groupBy("row_key")
+              .agg(F.collect_list(F.struct("anchor", "content", "start", "size", "first")).alias("wanted")))
+    bodies = (texts.join(wanted.hint("shuffle_hash"), "row_key").select("text", "wanted").mapInArrow(_cut_regions, _BYTES)
+              .repartition("anchor").sortWithinPartitions("anchor"))
     repeats = bodies.mapInArrow(_repeats, _FOUND).filter(F.size("groups") > 0)
-    whole = F.when(F.col("copied"), F.array(F.struct(F.xxhash64("anchor", "content").alias("repeat_id"), F.lit(0).alias("at"),
-                                                     F.col("size").alias("length"))))
+    whole = F.when(F.col("copied"), F.array(F.struct(F.lit(0).alias("at"), F.col("size").alias("length"),
+                                                     F.col("first.row_key").alias("row_key"), F.col("first.start").alias("low"))))
     groups = F.concat(F.coalesce(whole, F.array()), F.coalesce("groups", F.array()))
     return (shared.join(repeats, ["anchor", "content"], "left").withColumn("groups", groups)
             .filter(F.size("groups") > 0).select("row_key", "start", "more", "groups"))
 
 
-def _spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The bytes that repeats cover, for every place where a region stands."""
-    for batch in batches:
-        keys, starts, ends = [], [], []
-        for key, start, more, groups in zip(*(c.to_pylist() for c in batch.columns)):
-            places = np.array([(key, start)], _PLACE)
-            if more:
-                places = np.concatenate([places, np.frombuffer(more, _PLACE)])
-            covered: list[list[int]] = []
-            for low, high in sorted((g["at"], g["at"] + g["length"]) for g in groups):
-                if covered and low <= covered[-1][1]:
-                    covered[-1][1] = max(covered[-1][1], high)
-                else:
-                    covered.append([low, high])
-            for low, high in covered:
-                keys.append(places["row_key"])
-                starts.append(places["start"] + low)
-                ends.append(places["start"] + high)
-        if keys:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in (keys, starts, ends)], names=["row_key", "low", "high"])
-
-
-def repeated_spans(docs: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``spans``, the repeated bytes [low, high) of each row, unmerged."""
-    places = _found_regions(docs, key).mapInArrow(_spans, "row_key long, low long, high long")
-    return places.groupBy(F.col("row_key").alias(key)).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
-
-
-def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Every place of every repeat."""
-    for batch in batches:
-        out = []
-        for key, start, more, groups in zip(*(c.to_pylist() for c in batch.columns)):
-            places = np.array([(key, start)], _PLACE)
-            if more:
-                places = np.concatenate([places, np.frombuffer(more, _PLACE)])
-            for g in groups:
-                low = places["start"] + g["at"]
-                out.append((np.full(len(places), g["repeat_id"]), places["row_key"], low, low + g["length"]))
-        if out:
-            yield pa.record_batch([pa.array(np.concatenate(c)) for c in zip(*out)], names=["repeat_id", "row_key", "low", "high"])
-
-
-def later_spans(docs: DataFrame, key: str) -> DataFrame:
-    """``key`` and ``spans``, the bytes of each row that repeat an earlier place, unmerged.
-
-    The first place of a repeat is that with the smallest doc_id (null comes last), then
-    offset. Where a repeat overlaps its own first place, ``LENGTH`` bytes stay there.
-    """
-    spark = docs.sparkSession
-    path = work_dir(spark, "occurrences")
-    ids = _keyed(docs, key).select(F.col(key).alias("row_key"), "doc_id").dropDuplicates(["row_key"])
-    found = _found_regions(docs, key).mapInArrow(_occurrences, "repeat_id long, row_key long, low long, high long")
-    found.join(ids, "row_key").write.parquet(path)
-    places = spark.read.parquet(path)
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key", "low")
-    first = places.groupBy("repeat_id").agg(F.min(order).alias("first"))
-    same = F.col("row_key") == F.col("first.row_key")
-    later = places.join(first, "repeat_id").filter(~same | (F.col("low") != F.col("first.low")))
-    low = F.when(same, F.greatest("low", F.col("first.low") + LENGTH)).otherwise(F.col("low"))
-    return (later.select(F.col("row_key").alias(key), low.alias("low"), "high").filter("low < high")
-            .groupBy(key).agg(F.collect_set(F.struct("low", "high")).alias("spans")))
+def _places(key: int, start: int, more: bytes | None) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and offsets of all places of a region."""
+    rest = np.frombuffer(more or b"", _PLACE)
+    return np.append(rest["row_key"], key), np.append(rest["start"], start)
 
 
-def merged(spans: list[dict] | None) -> list[list[int]]:
+def _joined(spans: list[tuple[int, int]]) -> list[list[int]]:
     """Overlapping and touching spans joined, in order."""
     out: list[list[int]] = []
-    for low, high in sorted((s["low"], s["high"]) for s in spans or ()):
+    for low, high in sorted(spans):
         if out and low <= out[-1][1]:
             out[-1][1] = max(out[-1][1], high)
         else:
@@ -301,6 +260,55 @@ def merged(spans: list[dict] | None) -> list[list[int]]:
     return out
 
 
+def _spans(later: bool):
+    """The bytes that repeats cover, for every place where a region stands; with ``later``,
+    only where the repeat has an earlier place."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, starts, ends = [], [], []
+            for key, start, more, groups in zip(*(c.to_pylist() for c in batch.columns)):
+                rows, at = _places(key, start, more)
+                if later:  # within its first place's own row, a repeat may overlap or be that place
+                    near = np.isin(rows, [g["row_key"] for g in groups])
+                    for row, place in zip(rows[near].tolist(), at[near].tolist()):
+                        own = []
+                        for g in groups:
+                            low, high = place + g["at"], place + g["at"] + g["length"]
+                            if row == g["row_key"]:
+                                low = high if low == g["low"] else max(low, g["low"] + LENGTH)
+                            if low < high:
+                                own.append((low, high))
+                        for low, high in _joined(own):
+                            keys.append([row])
+                            starts.append([low])
+                            ends.append([high])
+                    rows, at = rows[~near], at[~near]
+                for low, high in _joined([(g["at"], g["at"] + g["length"]) for g in groups]) if len(rows) else ():
+                    keys.append(rows)
+                    starts.append(at + low)
+                    ends.append(at + high)
+            if keys:
+                yield pa.record_batch([pa.array(np.concatenate(c)) for c in (keys, starts, ends)], names=["row_key", "low", "high"])
+
+    return run
+
+
+def repeated_spans(docs: DataFrame, key: str, later: bool = False) -> DataFrame:
+    """``key`` and ``spans``, the repeated bytes [low, high) of each row, unmerged.
+
+    With ``later``, only those that repeat an earlier place. The first place of a repeat is
+    that with the smallest doc_id (null comes last), then offset. Where a repeat overlaps its
+    own first place, ``LENGTH`` bytes stay there.
+    """
+    places = _found_regions(docs, key).mapInArrow(_spans(later), "row_key long, low long, high long")
+    return places.groupBy(F.col("row_key").alias(key)).agg(F.collect_set(F.struct("low", "high")).alias("spans"))
+
+
+def merged(spans: list[dict] | None) -> list[list[int]]:
+    return _joined([(s["low"], s["high"]) for s in spans or ()])
+
+
 def kept_bytes(body: bytes, spans: list[list[int]]) -> bytes:
     parts, at = [], 0
     for low, high in spans:
@@ -341,7 +349,7 @@ def repeat_report(docs: DataFrame) -> DataFrame:
     repeats of each other.
     """
     key = free_name(docs, "row_key")
-    found = _keyed(docs, key).join(repeated_spans(docs, key).hint("shuffle_hash"), key, "left")
+    found = _keyed(docs, key).select(key, "doc_id", "text").join(repeated_spans(docs, key).hint("shuffle_hash"), key, "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return found.select("doc_id", "text", "spans").mapInArrow(
         _report, f"doc_id {kind}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
@@ -359,7 +367,7 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
     text; all other columns, and texts without repeats (null too), stay as they are.
     """
     key, spans = free_name(docs, "row_key"), free_name(docs, "spans")
-    found = _keyed(docs, key).join(later_spans(docs, key).withColumnRenamed("spans", spans).hint("shuffle_hash"), key, "left")
+    found = _keyed(docs, key).join(repeated_spans(docs, key, later=True).withColumnRenamed("spans", spans).hint("shuffle_hash"), key, "left")
     cut = F.arrow_udf(_without, "string").asNondeterministic()
     kept = found.withColumn("text", F.when(F.col(spans).isNull(), F.col("text")).otherwise(cut("text", spans)))
     kept = kept.filter(F.col(spans).isNull() | F.col("text").rlike(r"[^ \t\n\x0B\f\r]"))

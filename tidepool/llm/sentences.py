@@ -174,7 +174,7 @@ def sentence_report(docs: DataFrame) -> DataFrame:
     whole or in part) and ``kept_sha256`` of the text that stays. A null text is empty. A null doc_id comes after all others. Rows
     that are the same twice are one document, and both keep what stands there first."""
     key = free_name(docs, "row_key")
-    found = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(later_runs(docs, key).hint("shuffle_hash"), key, "left")
+    found = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias(key)).join(later_runs(docs, key).hint("shuffle_hash"), key, "left")
     kind = docs.schema["doc_id"].dataType.simpleString()
     return found.select("doc_id", "text", "runs").mapInArrow(_report, f"doc_id {kind}, n_sentences long, n_removed long, kept_sha256 string")
 

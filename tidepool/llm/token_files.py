@@ -3,7 +3,8 @@
 A table of token files is a folder of Parquet files whose rows are shards of at most
 ``SHARD_IDS`` ids (or one longer document), ascending by doc_id:
 
-``shard``: order of the shard; ``doc_ids``; ``ids``: all ids end to end, little-endian, in
+``shard``: order of the shard (its file's number and its own within the file); ``earlier``:
+ids in the file before it; ``doc_ids``; ``ids``: all ids end to end, little-endian, in
 16 bits where the vocabulary allows it; ``id_bytes``; ``n_ids``; and the boundaries between
 documents. A boundary b is split into ``low_bits`` low bits, packed in ``lows``, and the
 rest, written in ``highs`` as a bit at position rest + number. That takes about two bits more
@@ -21,12 +22,13 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from tidepool.llm.tokens import END, encoder, tokenizer_file
 from tidepool.session import work_dir
 
-SHARD_IDS = 2 << 20
+SHARD_IDS = 1 << 18
+#: Small row groups, since a task reads and writes whole ones.
+GROUP_BYTES = 16 << 20
 _MARK = 64
 _BOUNDS = "low_bits int, lows binary, highs binary, marks binary"
 
@@ -43,13 +45,6 @@ def elias_fano(bounds: np.ndarray) -> tuple[int, bytes, bytes, bytes]:
             np.packbits(highs, bitorder="little").tobytes(), at[::_MARK].astype("<u4").tobytes())
 
 
-def all_bounds(count: int, low: int, lows: bytes, highs: bytes) -> np.ndarray:
-    """All numbers of an Elias-Fano sequence."""
-    at = np.flatnonzero(np.unpackbits(np.frombuffer(highs, np.uint8), bitorder="little"))[:count]
-    bits = np.unpackbits(np.frombuffer(lows, np.uint8), bitorder="little")[:count * low].reshape(count, low)
-    return ((at - np.arange(count)) << low) + (bits.astype(np.int64) << np.arange(low)).sum(axis=1)
-
-
 def select(i: int, low: int, lows: bytes, highs: bytes, marks: bytes) -> int:
     """The number at place ``i``, from its mark on; reads a few bytes."""
     at = int(np.frombuffer(marks, "<u4")[i // _MARK])
@@ -68,19 +63,19 @@ def select(i: int, low: int, lows: bytes, highs: bytes, marks: bytes) -> int:
 
 
 def _shards(content: str, id_bytes: int):
-    types = [pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
-    names = ["shard", "doc_ids", "ids", "id_bytes", "n_ids", "low_bits", "lows", "highs", "marks"]
+    types = [pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.binary(), pa.int32(), pa.int64(), pa.int32(), pa.binary(), pa.binary(), pa.binary()]
+    names = ["shard", "earlier", "doc_ids", "ids", "id_bytes", "n_ids", "low_bits", "lows", "highs", "marks"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(content).encode
         number = TaskContext.get().partitionId() << 32
         docs: list[int | None] = []
         parts: list[np.ndarray] = []
-        size = 0
+        size = earlier = 0
 
         def shard() -> pa.RecordBatch:
             bounds = np.concatenate([[0], np.cumsum([len(p) for p in parts])]).astype(np.int64)
-            row = (number, docs, np.concatenate(parts).tobytes(), id_bytes, size, *elias_fano(bounds))
+            row = (number, earlier, docs, np.concatenate(parts).tobytes(), id_bytes, size, *elias_fano(bounds))
             return pa.record_batch([pa.array([v], t) for v, t in zip(row, types)], names=names)
 
         for batch in batches:
@@ -88,7 +83,7 @@ def _shards(content: str, id_bytes: int):
                 ids = np.frombuffer(encode(text.as_py() or "") + END, "<u4")
                 if docs and size + len(ids) > SHARD_IDS:
                     yield shard()
-                    number, docs, parts, size = number + 1, [], [], 0
+                    number, earlier, docs, parts, size = number + 1, earlier + size, [], [], 0
                 docs.append(doc)
                 parts.append(ids.astype(f"<u{id_bytes}"))
                 size += len(ids)
@@ -105,33 +100,44 @@ def write_token_files(docs: DataFrame, content: str, path: str) -> None:
     """
     id_bytes = 2 if encoder(content).tokenizer.get_vocab_size() <= 1 << 16 else 4
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(_shards(content, id_bytes), f"shard long, doc_ids array<long>, ids binary, id_bytes int, n_ids long, {_BOUNDS}").write.parquet(path)
+    ordered.mapInArrow(_shards(content, id_bytes), f"shard long, earlier long, doc_ids array<long>, ids binary, id_bytes int, n_ids long, {_BOUNDS}"
+                       ).write.option("parquet.block.size", GROUP_BYTES).parquet(path)
 
 
-def _documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for r in batch.to_pylist():
-            bounds = all_bounds(len(r["doc_ids"]) + 1, r["low_bits"], r["lows"], r["highs"])
-            ids = np.frombuffer(r["ids"], f"<u{r['id_bytes']}").astype("<u4")
-            own = [ids[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:])]
-            for lo in range(0, len(own), 10_000):
-                part = own[lo:lo + 10_000]
-                yield pa.record_batch([pa.array(r["doc_ids"][lo:lo + 10_000], pa.int64()), pa.array(bounds[lo:lo + len(part)] + r["before"]),
-                                       pa.array(np.diff(bounds)[lo:lo + len(part)]), pa.array(part, pa.binary())],
-                                      names=["doc_id", "start", "n_tokens", "ids"])
+def _documents(before: dict[int, int], digest: bool):
+    names = ["doc_id", "start", "n_tokens", "ids_crc32" if digest else "ids"]
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                r = {name: batch.column(name)[i] for name in batch.schema.names}
+                docs = r["doc_ids"].values
+                packed = [r[c].as_py() for c in ("low_bits", "lows", "highs", "marks")]
+                bounds = np.array([select(k, *packed) for k in range(len(docs) + 1)])
+                ids = np.frombuffer(r["ids"].as_buffer(), f"<u{r['id_bytes'].as_py()}").astype("<u4", copy=False)
+                own = [ids[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+                last = pa.array([zlib.crc32(d) for d in own], pa.int64()) if digest else pa.array([d.tobytes() for d in own], pa.binary())
+                start = before[r["shard"].as_py() >> 32] + r["earlier"].as_py()
+                yield pa.record_batch([docs, pa.array(bounds[:-1] + start), pa.array(np.diff(bounds)), last], names=names)
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every document of the token files: ``doc_id``, ``start`` (ids before it in all
-    shards), ``n_tokens`` and ``ids`` (32-bit little-endian, the end id included)."""
+    return run
+
+
+def _read(spark: SparkSession, path: str, digest: bool) -> DataFrame:
     shards = spark.read.parquet(path)
-    earlier = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row for each two million ids
-    before = shards.select("shard", F.coalesce(F.sum("n_ids").over(earlier), F.lit(0)).cast("long").alias("before"))
-    return shards.join(before, "shard").drop("marks").mapInArrow(_documents, "doc_id long, start long, n_tokens long, ids binary")
+    files = shards.groupBy(F.shiftright("shard", 32).alias("file")).agg(F.sum("n_ids").alias("n")).collect()  # a number for each file
+    before, total = {}, 0
+    for r in sorted(files):
+        before[r.file] = total
+        total += r.n
+    last = "ids_crc32 long" if digest else "ids binary"
+    return shards.drop("n_ids").mapInArrow(_documents(before, digest), f"doc_id long, start long, n_tokens long, {last}")
 
 
-def _crc(ids: pa.Array) -> pa.Array:
-    return pa.array([zlib.crc32(i) for i in ids.to_pylist()], pa.int64())
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every document of the token files: ``doc_id``, ``start`` (ids before it in all
+    shards), ``n_tokens`` and ``ids`` (32-bit little-endian, the end id included)."""
+    return _read(spark, path, digest=False)
 
 
 def token_file_report(docs: DataFrame, content: str) -> DataFrame:
@@ -139,8 +145,7 @@ def token_file_report(docs: DataFrame, content: str) -> DataFrame:
     ``doc_id``, ``start``, ``n_tokens`` and ``ids_crc32``."""
     path = work_dir(docs.sparkSession, "token-files")
     write_token_files(docs, content, path)
-    crc = F.arrow_udf(_crc, "long")
-    return read_token_files(docs.sparkSession, path).select("doc_id", "start", "n_tokens", crc("ids").alias("ids_crc32"))
+    return _read(docs.sparkSession, path, digest=True)
 
 
 def token_file_report_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from functools import lru_cache
 import numpy as np
 from tokenizers import Tokenizer
 
-CACHE_PARTS = 500_000
+#: Characters of the parts kept; each part also takes some 200 bytes.
+CACHE_CHARACTERS = 2_000_000
 END = b"\0\0\0\0"
 #: The printable character that byte-level vocabularies write for each byte.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -35,30 +36,41 @@ class Encoder(dict):
     """Texts to ids as little-endian 32-bit bytes, by the ``tokenizers`` library.
 
     As a dictionary it holds the ids of the parts seen so far that follow a space; ``starts``
-    holds those of words at the start of a text or line. Special tokens' strings are plain text.
+    holds those of words at the start of a text or line. A text that may hold the string of a
+    special token is encoded whole, so that the library finds it.
     """
 
     def __init__(self, content: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
-        self.tokenizer.encode_special_tokens = True
+        self.special = {t.content[:2].lower() for t in self.tokenizer.get_added_tokens_decoder().values()}
         self.model = self.tokenizer.model
         settings = json.loads(content)
         self.lower = "Lowercase" in json.dumps(settings["normalizer"])
         self.space = _BYTE_CHARS[32] if settings["pre_tokenizer"]["type"] == "ByteLevel" else ""
         self.starts: dict[str, bytes] = {}
+        self.held = 0
         self.ids = [i.to_bytes(4, "little") for i in range(max(self.tokenizer.get_vocab().values()) + 1)]
         self.tails = {"": b"", "\n": self._whole("\n")}
 
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace():
             raise ValueError("white space that isn't one space between words")
-        if len(self) > CACHE_PARTS:
-            self.clear()
+        self._make_room(part)
         self[part] = ids = self._part(part, True)
         return ids
 
+    def _make_room(self, part: str) -> None:
+        self.held += len(part)
+        if self.held > CACHE_CHARACTERS:
+            self.clear()
+            self.starts.clear()
+            self.held = len(part)
+
     def encode(self, text: str) -> bytes:
+        small = text.lower()
+        if any(s in small for s in self.special):
+            return self._whole(text)
         head, *rest = text.split(" ")
         try:
             return b"".join([self._start(head), *[self[p] for p in rest]])
@@ -70,8 +82,7 @@ class Encoder(dict):
 
     def _start(self, part: str) -> bytes:
         if part not in self.starts:
-            if len(self.starts) > CACHE_PARTS:
-                self.starts.clear()
+            self._make_room(part)
             self.starts[part] = self._part(part, False)
         return self.starts[part]
 
