@@ -13,7 +13,7 @@ from tidepool.functions.attributes import extract_attributes, rewrite_attribute
 from tidepool.functions.times import add_time_dimensions
 from tidepool.operators import keyed as K
 from tidepool.operators.windows import sliding_aggregate
-from tidepool.plans import behavior, calls, cdn, ingest, logins, marketing
+from tidepool.plans import behavior, calls, cdn, ingest, logins, marketing, orders, weblog
 
 T0 = dt.datetime(2024, 3, 4, 10, 0, 0)
 
@@ -204,3 +204,32 @@ def test_missing_offsets_start_at_the_earliest_message():
     opts = kafka_options("b:9092", "t", {1: 877}, partitions=3)
     assert opts["startingOffsets"] == '{"t": {"0": -2, "1": 877, "2": -2}}'
     assert "failOnDataLoss" not in opts
+
+
+def test_line_breaks_are_values_too(spark):
+    row = spark.createDataFrame([("x=\n&q=1", "a=1&\n")], "packed STRING, tail STRING")
+    got = extract_attributes(row, F.col("packed"), "&", ["x", "q"]).first()
+    assert (got.x, got.q, got.attrs) == ("\n", "1", {"x": "\n", "q": "1"})
+    assert row.select(rewrite_attribute(F.col("tail"), "&", "a", "2")).first()[0] == "a=2|\n"
+
+
+def test_orders_without_a_buyer_keep_their_day(spark):
+    rows = spark.createDataFrame([("01", T0), ("1", T0), (None, T0), (None, T0 + dt.timedelta(days=1))], "uid STRING, ts TIMESTAMP")
+    assert sorted(r.buyers for r in orders.distinct_buyers(rows).collect()) == [0, 2]
+    assert sorted(r.buyers_to_date for r in orders.distinct_buyers_cumulative(rows).collect()) == [2, 2]
+
+
+def test_failures_at_both_ends_of_time(spark):
+    times = [-9223300000000, 9223300000000, 9223300000001]
+    events = ingest.ingest_logins(_msgs(spark, [f"7,10.0.0.1,fail,{t}" for t in times]))
+    assert [r.failures for r in logins.login_failure_bursts(events).select("failures").collect()] == [2]
+    assert [r.first_offset for r in logins.consecutive_login_failures(events).select("first_offset").collect()] == [1]
+
+
+def test_hits_at_the_lateness_limit_are_dropped(spark):
+    # the second hit moves the watermark to exactly a minute after the first window's end
+    t = dt.datetime(2024, 3, 4, 10, 0, 30)
+    hits = spark.createDataFrame([(0, 0, T0, t, "/a"), (0, 1, T0, t + dt.timedelta(seconds=91), "/b"), (0, 2, T0, t, "/a")],
+                                 "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, ts TIMESTAMP, url STRING")
+    got = weblog.revised_counts(hits, "1 minute", "1 minute").filter("url = '/a'").collect()
+    assert [(r.cnt, r.revisions) for r in got] == [(1, 0)]

@@ -92,10 +92,10 @@ def test_unreadable_totals_are_reported(spark):
 def test_lookups_share_one_store(spark, small):
     root = work_dir(spark, "calls")
     whole = _rows(calls.mirror_calls_job(spark, small, root))
-    versions = calls.committed_versions(spark, f"{root}/store")
+    versions = calls.committed_attempts(spark, f"{root}/store")
     assert set(_rows(calls.calls_between_job(spark, small, root))) <= set(whole)
     calls.subscriber_calls_job(spark, small, root).collect()
-    assert calls.committed_versions(spark, f"{root}/store") == versions
+    assert calls.committed_attempts(spark, f"{root}/store") == versions
 
 
 def test_emissions_do_not_depend_on_the_stretch(spark):

@@ -3,14 +3,18 @@ crash between a batch's write and its commit loses and doubles nothing."""
 
 from __future__ import annotations
 
-import pytest
+import datetime as dt
+
 from pyspark.sql import functions as F
 
-from tidepool.plans import behavior, cdn, logins, marketing, orders, visits
+from tidepool.operators.windows import duration_us
+from tidepool.plans import behavior, calls, cdn, ingest, logins, marketing, orders, visits
 from tidepool.session import work_dir
+from tidepool.sinks.batches import read_batches
 from tidepool.sources.topics import read_messages
 from tidepool.streaming import jobs as J
-from tidepool.streaming.replay import Replay
+from tidepool.streaming import live
+from tidepool.streaming.replay import Replay, replay
 
 
 def _rows(df, cols):
@@ -38,19 +42,141 @@ def test_page_view_counters_stream(spark, small):
     assert s == b
 
 
-@pytest.mark.parametrize("stream_job,batch_job,keys", [
-    (J.hot_items_stream_job, behavior.item_views_job, ["window_end", "item_id"]),
-    (J.domain_traffic_stream_job, cdn.domain_traffic_job, ["time", "domain"]),
-])
-def test_lateness_only_lowers(spark, small, stream_job, batch_job, keys):
-    s = stream_job(spark, small)
-    b = batch_job(spark, small)
-    measure = [c for c in s.columns if c in ("cnt", "traffics")][0]
-    if "rnk" in s.columns:
-        s = s.select(*keys, measure)
-    joined = s.alias("s").join(b.alias("b"), keys, "left")
-    bad = joined.filter(F.col(f"b.{measure}").isNull() | (F.col(f"s.{measure}") > F.col(f"b.{measure}")))
-    assert bad.count() == 0
+def _on_time(spark, small, table, parse, delay, size, slide, keys, measure):
+    """Sums over the events that no earlier message makes late, per window end and key."""
+    from tidepool.operators.watermark import with_watermark
+
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    events = with_watermark(parse(read_messages(spark, small, table)).accepted_with("msg_time"), "ts", delay)
+    pane = F.floor(F.unix_micros("ts") / slide_us).cast("long")
+    ends = events.select("*", F.explode(F.sequence(pane + 1, pane + size_us // slide_us)).alias("e"))
+    open_ = ends.filter(F.col("watermark").isNull() | (F.col("watermark") < F.col("e") * slide_us))
+    return open_.groupBy(F.timestamp_micros(F.col("e") * slide_us).alias("window_end"), *keys).agg(measure.alias("low"))
+
+
+def test_hot_items_are_final_and_within_their_limits(spark, small):
+    got = J.hot_items_stream_job(spark, small)
+    assert got.groupBy("window_end", "rnk").count().filter("count > 1").count() == 0
+
+    def views(messages):
+        return ingest.parse_user_behavior(messages.filter(F.col("value").rlike(r",\s*pv\s*,")))
+
+    low = {(r.window_end, r.item_id): r.low for r in _on_time(
+        spark, small, "behavior_events", views, "1 millisecond", "60 minutes", "5 minutes", ["item_id"], F.count("*")).collect()}
+    high = {(r.window_end, r.item_id): r.cnt for r in behavior.item_views_job(spark, small).collect()}
+    windows = {}
+    for r in got.collect():
+        assert low.get((r.window_end, r.item_id), 0) <= r.cnt <= high[r.window_end, r.item_id]
+        windows.setdefault(r.window_end, []).append((r.rnk, r.cnt))
+    assert windows and {w for w, _ in low} <= set(windows)
+    for own in windows.values():
+        assert [c for _, c in sorted(own)] == sorted((c for _, c in own), reverse=True)
+
+
+def test_each_minute_of_traffic_is_written_once(spark, small):
+    root = work_dir(spark, "traffic")
+    rows = read_messages(spark, small, "cdn_events")
+    replay(spark, rows, f"{root}/replay", lambda s: J.start_domain_traffic(s, f"{root}/sink", f"{root}/checkpoint"))
+    written = read_batches(spark, f"{root}/sink")
+    assert written.count() == written.select("doc_id").distinct().count() > 0
+    got = {(r.time, r.domain): r.traffics for r in J.domain_traffic_result(spark, f"{root}/sink").collect()}
+    high = {(r.time, r.domain): r.traffics for r in cdn.domain_traffic_job(spark, small).collect()}
+    assert all(t <= high[k] for k, t in got.items())
+    low = _on_time(spark, small, "cdn_events", lambda m: ingest.parse_cdn_log(m, "E"), "10 seconds", "1 minute", "1 minute", ["domain"], F.sum("traffic"))
+    for r in low.select(F.date_format(F.col("window_end") - F.expr("INTERVAL 1 MINUTE"), "yyyy-MM-dd HH:mm").alias("time"), "domain", "low").collect():
+        assert r.low <= got[r.time, r.domain]
+
+
+def _restarted(spark, messages, name, start):
+    """Replay ``messages`` with a stop and a new start halfway."""
+    root = work_dir(spark, name)
+    source = Replay(spark, messages, f"{root}/replay", batches=4)
+    n = source.stage()
+    for part in (range(n // 2), range(n // 2, n)):
+        q = start(source.stream(), f"{root}/sink", f"{root}/checkpoint")
+        for i in part:
+            source.feed(i, [q])
+        q.stop()
+    return f"{root}/sink"
+
+
+def test_live_visitors_survive_a_restart(spark, small):
+    messages = read_messages(spark, small, "behavior_events")
+    sink = _restarted(spark, messages, "visitors", live.start_unique_visitors)
+    assert _rows(live.unique_visitors_result(spark, sink), ["window_end", "uv"]) == _rows(behavior.unique_visitors_job(spark, small), ["window_end", "uv"])
+    rejects = read_batches(spark, f"{sink}/rejects")
+    assert rejects.count() == ingest.parse_user_behavior(messages).rejected().count() > 0
+
+
+def test_live_buyers_update_the_dashboard(spark, small):
+    messages = read_messages(spark, small, "order_cdc")
+    for ids, expected in (([0], True), ([7], False)):
+        dashboard = spark.createDataFrame([(i, 0) for i in ids], "id INT, count BIGINT")
+        sink = _restarted(spark, messages, "buyers", lambda *a, board=dashboard: live.start_distinct_buyers(*a, board))
+        buyers = orders.order_change_rows(spark, small).select("uid").distinct().count()
+        assert _rows(live.buyers_dashboard(spark, sink), ["id", "count"]) == [(ids[0], buyers if expected else 0)]
+    assert _rows(live.distinct_buyers_result(spark, sink), ["window_end", "buyers"]) == _rows(orders.distinct_buyers_job(spark, small), ["window_end", "buyers"])
+
+
+def test_lookups_read_the_streamed_call_store(spark, small):
+    root = work_dir(spark, "streamed_calls")
+    messages = read_messages(spark, small, "call_events")
+    for again in ("first", "second"):  # the topic read twice from its start
+        replay(spark, messages, f"{root}/{again}", lambda s, c=again: J.start_call_store(s, root, f"{root}/checkpoint-{c}"), batches=3)
+    assert _rows(J.call_store_result(spark, root), ["row_key"]) == _rows(calls.mirror_calls_job(spark, small), ["row_key"])
+    for job in (calls.calls_between_job, calls.subscriber_calls_job):
+        found = job(spark, small, root)
+        assert _rows(found, ["row_key"]) == _rows(job(spark, small), ["row_key"])
+        partitions = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1]
+        assert "month" in partitions.split("PushedFilters")[0]
+
+
+def test_counts_after_threshold_equal_the_batch_on_ordered_input(spark):
+    # made-up events of three users, in order, around the first midnight in UTC+8
+    times = [1709510400 + s for s in (0, 5, 57_599, 57_600, 57_700, 80_000, 86_399, 86_400, 90_000, 150_000)]
+    rows = [(0, i, dt.datetime.fromtimestamp(t, dt.UTC).replace(tzinfo=None), f"{user},1,1,pv,{t}")
+            for i, (t, user) in enumerate((t, u) for t in times for u in (1, 2, 3) if (t + u) % 3)]
+    msgs = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING")
+    for n in (1, 2, 4):
+        root = work_dir(spark, "threshold")
+        replay(spark, msgs, f"{root}/replay", lambda s, n=n: live.start_counts_after_threshold(s, f"{root}/sink", f"{root}/checkpoint", n=n), batches=4)
+        want = behavior.counts_after_threshold(ingest.ingest_user_behavior(msgs), n=n)
+        assert _rows(live.counts_after_threshold_result(spark, f"{root}/sink"), want.columns) == _rows(want, want.columns)
+
+
+def test_log_files_are_read_once(spark, tmp_path):
+    line = "10.0.0.{} - - 04/03/2024:10:00:00 +0000 GET /a"  # made-up requests
+    folder, root = tmp_path / "logs", work_dir(spark, "logs")
+    folder.mkdir()
+    (folder / "one.log").write_bytes((line.format(1) + "\r\n" + line.format(2) + "\r\n" + line.format(1)).encode())
+    assert sorted(r.ip for r in live.import_access_logs(spark, str(folder), root).collect()) == ["10.0.0.1", "10.0.0.1", "10.0.0.2"]
+    (folder / "two.log").write_text("not a request\n" + line.format(3) + "\n")
+    assert live.import_access_logs(spark, str(folder), root).count() == 4
+    rejects = read_batches(spark, f"{root}/rejects").collect()
+    assert [(r.value, r.file.rsplit("/", 1)[1], r.reason) for r in rejects if r.value] == [("not a request", "two.log", "too few fields")]
+
+
+def test_late_clicks_reach_the_cap(spark):
+    # made-up clicks: one far ahead, then three of one user that are days late
+    t = 1709510400
+    rows = [(0, i, dt.datetime(2024, 3, 8, 0, i), f"{user},7,north,city,{ts}") for i, (user, ts) in enumerate([(1, t + 9 * 86_400), (2, t), (2, t + 1), (2, t + 2)])]
+    msgs = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING")
+    root = work_dir(spark, "late_clicks")
+    replay(spark, msgs, f"{root}/replay", lambda s: J.start_ad_clicks_by_province(s, f"{root}/sink", f"{root}/warnings", f"{root}/checkpoint", cap=2), batches=4)
+    assert [r.user_id for r in read_batches(spark, f"{root}/warnings").collect()] == [2]
+
+
+def test_idle_users_leave_the_state(spark, small):
+    root, left = work_dir(spark, "idle"), []
+    source = Replay(spark, read_messages(spark, small, "login_events"), f"{root}/replay", batches=3)
+    n = source.stage()
+    q = J.start_consecutive_login_failures(source.stream(), f"{root}/sink", f"{root}/checkpoint")
+    for i in range(n):
+        source.feed(i, [q])
+    source.finish([q])
+    left.append(q.lastProgress["stateOperators"][0]["numRowsTotal"])
+    q.stop()
+    assert left == [0]
 
 
 def test_login_streams_match_batch_without_late_events(spark, small):
@@ -69,8 +195,8 @@ def test_visit_counters_survive_crash_and_restart(spark, small):
     root = work_dir(spark, "restart")
     sink, ckpt = f"{root}/sink", f"{root}/checkpoint"
     rows = read_messages(spark, small, "visit_events")
-    replay = Replay(spark, rows, f"{root}/replay", batches=6)
-    n = replay.stage()
+    source = Replay(spark, rows, f"{root}/replay", batches=6)
+    n = source.stage()
     crashed = {"done": False}
 
     def crash_once(batch_id):
@@ -78,19 +204,19 @@ def test_visit_counters_survive_crash_and_restart(spark, small):
             crashed["done"] = True
             raise RuntimeError("simulated crash after the write, before the commit")
 
-    q = J.start_visit_counters(replay.stream(), sink, ckpt, on_batch=crash_once)
+    q = J.start_visit_counters(source.stream(), sink, ckpt, "0 seconds", on_batch=crash_once)
     failed = False
     for i in range(n):
         try:
-            replay.feed(i, [q])
+            source.feed(i, [q])
         except Exception:
             failed = True
             break
     q.stop()
     assert failed and crashed["done"]
-    q = J.start_visit_counters(replay.stream(), sink, ckpt)
+    q = J.start_visit_counters(source.stream(), sink, ckpt, "0 seconds")
     for j in range(i + 1, n):
-        replay.feed(j, [q])
+        source.feed(j, [q])
     q.processAllAvailable()
     q.stop()
     got = {(r.metric, r.hour, r.site_id): r.value for r in J.visit_counters_result(spark, sink).collect()}
@@ -102,8 +228,6 @@ def test_visit_counters_survive_crash_and_restart(spark, small):
 
 
 def test_order_totals_stream_dashboard(spark, small):
-    from tidepool.streaming.replay import replay
-
     root = work_dir(spark, "dashboard_stream")
     sink, dash, ckpt = f"{root}/sink", f"{root}/dash", f"{root}/ckpt"
     rows = read_messages(spark, small, "order_cdc")
@@ -126,8 +250,6 @@ def test_documents_upsert_is_idempotent(spark, small):
 
 
 def test_counts_every_n_stream_matches_batch(spark, small):
-    from tidepool.streaming.replay import replay
-
     root = work_dir(spark, "every_n")
     sink, ckpt = f"{root}/sink", f"{root}/ckpt"
     rows = read_messages(spark, small, "behavior_events")
@@ -146,8 +268,6 @@ def test_counts_every_n_stream_matches_batch(spark, small):
 
 def test_arrival_time_counts_stream_equals_batch(spark, small):
     from tidepool.plans import weblog
-    from tidepool.streaming.replay import replay
-
     root = work_dir(spark, "arrival")
     sink, ckpt = f"{root}/sink", f"{root}/ckpt"
     replay(spark, read_messages(spark, small, "access_events"), f"{root}/replay",
@@ -210,10 +330,6 @@ def test_hot_url_rankings_follow_final_counts(spark, small):
 
 def test_failures_at_the_end_of_a_topic_are_found(spark):
     # made-up logins: the last two messages are failures one second apart
-    import datetime as dt
-
-    from tidepool.streaming.replay import replay
-
     t0 = dt.datetime(2024, 3, 4)
     rows = [(0, i, t0 + dt.timedelta(seconds=i), f"7,10.0.0.1,{kind},{1709510400 + i}")
             for i, kind in enumerate(["success", "success", "fail", "fail"])]

@@ -25,7 +25,7 @@ def _pairs(packed: Column, delimiter: str) -> Column:
     """Array of ``[key, value]`` for pieces that split on ``=`` into exactly
     two parts once trailing empty parts are dropped."""
     pieces = F.split(packed, re.escape(delimiter), -1)
-    parts = F.transform(pieces, lambda p: F.split(F.regexp_replace(p, "=+$", ""), "=", -1))
+    parts = F.transform(pieces, lambda p: F.split(F.regexp_replace(p, r"=+\z", ""), "=", -1))
     return F.filter(parts, lambda a: F.size(a) == 2)
 
 
@@ -58,7 +58,7 @@ def rewrite_attribute(packed: Column, delimiter: str, field: str, value: str) ->
     are split on ``delimiter`` with trailing empty pieces dropped and joined
     with ``|``."""
     d = re.escape(delimiter)
-    pieces = F.split(F.regexp_replace(packed, f"({d})+$", ""), d, -1)
+    pieces = F.split(F.regexp_replace(packed, rf"({d})+\z", ""), d, -1)
     keys = F.transform(pieces, lambda p: F.substring_index(p, "=", 1))
     idx = F.array_position(keys, F.lit(field))
     out = F.transform(pieces, lambda p, i: F.when(i + 1 == idx, F.lit(f"{field}={value}")).otherwise(p))

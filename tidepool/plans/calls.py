@@ -19,7 +19,7 @@ from tidepool.functions.times import normalize_times
 from tidepool.operators.filters import all_of, any_of, compare
 from tidepool.plans.ingest import CALLS_SQL, parse_calls, store_topic
 from tidepool.session import ensure_utc, work_dir
-from tidepool.sinks.tables import committed_versions, read_current, upsert_table
+from tidepool.sinks.batches import committed_attempts, write_batch
 from tidepool.sources.topics import read_messages
 
 STORE_COLUMNS = ["row_key", "month", "salt", "call1", "call2", "date_time", "date_time_ts", "duration", "flag"]
@@ -147,21 +147,36 @@ def call_store(spark: SparkSession, data_dir: str, root: str | None = None) -> D
     is none yet, the call topic's typed rows, rejects, caller rows and mirrors
     are stored first. Without ``root`` a new store is built."""
     root = root or work_dir(spark, "call_store")
-    if not committed_versions(spark, f"{root}/store"):
+    if not committed_attempts(spark, f"{root}/store"):
         calls = store_topic(spark, data_dir, "call_events", parse_calls, root)
         store_calls(spark, mirror_calls(stored_calls(calls)), f"{root}/store")
-    return read_current(spark, f"{root}/store", STORE_SCHEMA).select(*STORE_COLUMNS)
+    return read_store(spark, f"{root}/store")
 
 
 def salt_calls_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return salt_calls(_calls(spark, data_dir)).select("msg_partition", "msg_offset", "salt", "row_key")
 
 
-def store_calls(spark: SparkSession, rows: DataFrame, root: str) -> str:
-    """Upsert call rows into the versioned store by ``row_key``: a replayed
-    call lands on its own row. Partitioned by month and salt, range
-    partitioned and sorted by row key."""
-    return upsert_table(spark, rows, root, ["row_key"], partition_by=["month", "salt"], sort_by=["row_key"])
+def store_calls(spark: SparkSession, rows: DataFrame, root: str, batch_id: int | None = None) -> None:
+    """Add call rows to the store, partitioned by month and salt and sorted by row key.
+
+    No stored file is read or rewritten. A row key fixes its whole row, so :func:`read_store`
+    shows a call that was added again once. Micro-batches of a stream give their ``batch_id``.
+    """
+    if batch_id is None:
+        batch_id = min([0, *committed_attempts(spark, root)]) - 1  # below those of any stream
+    order = ["month", "salt", "row_key"]
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    write_batch(rows.repartitionByRange(parts, *order).sortWithinPartitions(*order), root, batch_id, ["month", "salt"])
+
+
+def read_store(spark: SparkSession, root: str) -> DataFrame:
+    """The store's rows, one per row key; filters on month and salt reach its folders."""
+    parts = committed_attempts(spark, root)
+    if not parts:
+        return spark.createDataFrame([], STORE_SCHEMA)
+    rows = spark.read.schema(STORE_SCHEMA).option("basePath", root).parquet(*parts.values())
+    return rows.select(*STORE_COLUMNS).dropDuplicates(["month", "salt", "row_key"])
 
 
 def write_calls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
@@ -171,7 +186,7 @@ def write_calls_job(spark: SparkSession, data_dir: str, root: str | None = None)
     rows = stored_calls(store_topic(spark, data_dir, "call_events", parse_calls, root))
     store_calls(spark, rows, f"{root}/store")
     store_calls(spark, rows, f"{root}/store")
-    return read_current(spark, f"{root}/store", STORE_SCHEMA).select(*STORE_COLUMNS)
+    return read_store(spark, f"{root}/store")
 
 
 def mirror_calls_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

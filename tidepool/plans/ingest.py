@@ -71,6 +71,9 @@ class Parsed:
     def rejected(self) -> DataFrame:
         return self._only(REJECTED, self.reject_columns)
 
+    def rejected_with(self, *extra: str) -> DataFrame:
+        return self._only(REJECTED, [*self.reject_columns, *extra])
+
     def outcomes(self) -> DataFrame:
         """One row per message: id and outcome (for the quality report)."""
         return self.frame.select(*ID, "outcome")

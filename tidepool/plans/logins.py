@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.operators.sequences import block_previous, block_running_sum, time_block
@@ -23,6 +23,11 @@ ORDER = ["ts", "msg_partition", "msg_offset"]
 FAIL = "fail"
 
 
+def _since_previous() -> Column:
+    """Microseconds since the user's last event; null where they don't fit a long."""
+    return F.try_subtract(F.unix_micros("ts"), F.unix_micros("prev_ts"))
+
+
 def consecutive_login_failures(logins: DataFrame, within: str = "2 seconds", block_seconds: int = 3600) -> DataFrame:
     """Every adjacent pair of a user's events where both are failures less
     than ``within`` apart (pairs overlap: three failures give two rows).
@@ -37,7 +42,7 @@ def consecutive_login_failures(logins: DataFrame, within: str = "2 seconds", blo
     prev = block_previous(e, ["user_id"], "_blk", ORDER, ["ts", "msg_partition", "msg_offset", "event_type"])
     pairs = prev.filter(
         (F.col("event_type") == FAIL) & (F.col("prev_event_type") == FAIL)
-        & (F.unix_micros("ts") - F.unix_micros("prev_ts") < F.lit(w_us)))
+        & (_since_previous() < F.lit(w_us)))
     return pairs.select("user_id", F.col("prev_msg_partition").alias("first_partition"),
                         F.col("prev_msg_offset").alias("first_offset"),
                         F.col("prev_ts").alias("first_fail"), F.col("ts").alias("second_fail"))
@@ -51,7 +56,7 @@ def _runs(logins: DataFrame, w_us: int, block_seconds: int) -> DataFrame:
                       time_block("ts", block_seconds).alias("_blk"))
     prev = block_previous(e, ["user_id"], "_blk", ORDER, ["ts", "fail"])
     starts = (F.col("prev_ts").isNull() | ~F.col("prev_fail")
-              | (F.unix_micros("ts") - F.unix_micros("prev_ts") > F.lit(w_us)))
+              | F.coalesce(_since_previous() > F.lit(w_us), F.lit(True)))
     flagged = prev.withColumn("_new", starts.cast("long"))
     return block_running_sum(flagged, ["user_id"], "_blk", ORDER, {"_run": F.col("_new")})
 

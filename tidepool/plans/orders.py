@@ -108,9 +108,10 @@ def relay_totals(messages: DataFrame, order: str = "window_end") -> tuple[DataFr
 
 
 def distinct_buyers(rows: DataFrame) -> DataFrame:
-    """Distinct ``uid`` text per UTC day: ``window_end`` (next midnight), ``buyers``."""
+    """Distinct ``uid`` text per UTC day: ``window_end`` (next midnight), ``buyers``. Orders
+    without a uid add no buyer, but their day has a row."""
     pairs = rows.select(F.to_date("ts").alias("day"), "uid").distinct()
-    per_day = pairs.groupBy("day").agg(F.count(F.lit(1)).alias("buyers"))
+    per_day = pairs.groupBy("day").agg(F.count("uid").alias("buyers"))
     return per_day.select(F.to_timestamp(F.date_add("day", 1)).alias("window_end"), "buyers")
 
 
@@ -122,7 +123,7 @@ def distinct_buyers_cumulative(rows: DataFrame) -> DataFrame:
     buyer); new buyers per day are summed cumulatively over the calendar,
     which has one row per day.
     """
-    firsts = rows.groupBy("uid").agg(F.min(F.to_date("ts")).alias("day"))
+    firsts = rows.filter(F.col("uid").isNotNull()).groupBy("uid").agg(F.min(F.to_date("ts")).alias("day"))
     new = firsts.groupBy("day").agg(F.count(F.lit(1)).alias("new"))
     span = rows.agg(F.min(F.to_date("ts")).alias("lo"), F.max(F.to_date("ts")).alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))

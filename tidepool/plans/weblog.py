@@ -60,7 +60,7 @@ def revised_counts(hits: DataFrame, size: str = "10 minutes", slide: str = "1 mi
                    lateness: str = "60 seconds") -> DataFrame:
     """Sliding counts when windows accept late hits for a grace period.
 
-    A hit counts in a window unless the watermark at its arrival has passed
+    A hit counts in a window unless the watermark at its arrival has reached
     the window end plus ``lateness``; a counted hit is a *revision* when the
     watermark had already reached the window end (the window had fired).
     ``url, window_end, cnt, revisions``.
@@ -72,7 +72,7 @@ def revised_counts(hits: DataFrame, size: str = "10 minutes", slide: str = "1 mi
     ends = wm.select("url", "watermark", F.explode(F.sequence(p + 1, p + k)).alias("_e"))
     end_us = F.col("_e") * F.lit(slide_us)
     w = F.col("watermark")
-    counted = w.isNull() | (w <= end_us + F.lit(late_us))
+    counted = w.isNull() | (w < end_us + F.lit(late_us))
     revision = counted & w.isNotNull() & (w >= end_us)
     agg = ends.groupBy("url", "_e").agg(
         F.count(F.when(counted, 1)).alias("cnt"), F.count(F.when(revision, 1)).alias("revisions"))
@@ -186,7 +186,7 @@ REVISED_COUNTS_SQL = f"""
 SELECT url, make_timestamp(e) AS window_end, count(*) FILTER (WHERE counted) AS cnt,
        count(*) FILTER (WHERE counted AND wm IS NOT NULL AND wm >= e) AS revisions
 FROM (SELECT url, (tu // 60000000 + i) * 60000000 AS e, wm_raw - 1000000 AS wm,
-             (wm_raw IS NULL OR wm_raw - 1000000 <= (tu // 60000000 + i) * 60000000 + 60000000) AS counted
+             (wm_raw IS NULL OR wm_raw - 1000000 < (tu // 60000000 + i) * 60000000 + 60000000) AS counted
       FROM {_WM}, range(1, 11) r(i))
 GROUP BY 1, 2 HAVING count(*) FILTER (WHERE counted) > 0
 """

@@ -32,9 +32,9 @@ from tidepool.functions.times import format_time
 from tidepool.operators.ranking import top_n
 from tidepool.operators.windows import duration_us, pane_index, sliding_aggregate, windows_from_changes
 from tidepool.plans import ingest
-from tidepool.plans.calls import STORE_COLUMNS, STORE_SCHEMA, mirror_calls, stored_calls
-from tidepool.plans.cdn import MINUTE_LABEL
-from tidepool.sinks.batches import committed_attempts, latest_by_key, read_batches, summed_by_key, write_batch
+from tidepool.plans.calls import mirror_calls, read_store, store_calls, stored_calls
+from tidepool.plans.cdn import MINUTE_LABEL, traffic_documents
+from tidepool.sinks.batches import add_to_totals, committed_attempts, latest_by_key, read_batches, read_totals, write_batch
 from tidepool.streaming.replay import split_markers, with_markers
 
 ORDER = ["ts", "msg_partition", "msg_offset"]
@@ -70,31 +70,39 @@ def _counted() -> Column:
 
 
 def start_windowed_counts(events: DataFrame, keys: list[str], size: str, slide: str, delay: str,
-                          sink: str, checkpoint: str, measures: dict | None = None) -> StreamingQuery:
+                          sink: str, checkpoint: str, measures: dict | None = None, final=None) -> StreamingQuery:
     """Counts (or sums) per key and window under a watermark of
     ``max event time - delay``; rows for windows the watermark has reached
-    are dropped; changed windows are upserted after every batch."""
+    are dropped. Changed windows are upserted after every batch; with
+    ``final``, each window goes to that handler once, when it has closed."""
     measures = measures or {"cnt": F.count(F.lit(1))}
     wm = events.withWatermark("ts", delay).filter(_counted())
     agg = wm.groupBy(F.window("ts", size, slide).alias("w"), *keys).agg(
         *[m.alias(n) for n, m in measures.items()])
     out = agg.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), *keys, *measures)
-    return _start(out, sink, checkpoint)
+    return _start(out, sink, checkpoint, "append" if final else "update", handler=final)
 
 
 def start_hot_items(stream: DataFrame, sink: str, checkpoint: str, size: str = "60 minutes",
-                    slide: str = "5 minutes") -> StreamingQuery:
-    """Item view counts per sliding window; watermark 1 ms behind the
-    greatest event time, so views for closed windows are dropped."""
+                    slide: str = "5 minutes", n: int = 3) -> StreamingQuery:
+    """The ``n`` most-viewed items of each sliding window, appended once the
+    window is final. The watermark is 1 ms behind the greatest event time;
+    views for windows that it has reached are dropped.
+
+    A window's counts leave the state in one micro-batch, so that batch ranks
+    them and nothing is read back."""
     events = _events(stream, lambda m: ingest.parse_user_behavior(m).accepted())
     views = events.filter(F.col("is_marker") | (F.col("behavior") == "pv"))
-    return start_windowed_counts(views, ["item_id"], size, slide, "1 millisecond", sink, checkpoint)
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        ranked = top_n(batch, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
+        write_batch(ranked.select("window_end", "item_id", "cnt", F.col("rnk").cast("int").alias("rnk")), sink, batch_id)
+
+    return start_windowed_counts(views, ["item_id"], size, slide, "1 millisecond", sink, checkpoint, final=rank)
 
 
-def hot_items_result(spark: SparkSession, sink: str, n: int = 3) -> DataFrame:
-    counts = latest_by_key(read_batches(spark, sink), ["window_end", "item_id"])
-    ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("item_id").asc()], n)
-    return ranked.select("window_end", "item_id", "cnt", F.col("rnk").cast("int").alias("rnk"))
+def hot_items_result(spark: SparkSession, sink: str) -> DataFrame:
+    return read_batches(spark, sink).select("window_end", "item_id", "cnt", "rnk")
 
 
 def start_hot_urls(stream: DataFrame, sink: str, checkpoint: str, size: str = "10 minutes",
@@ -131,17 +139,29 @@ def hot_urls_result(spark: SparkSession, sink: str, n: int = 5) -> DataFrame:
 
 
 def start_domain_traffic(stream: DataFrame, sink: str, checkpoint: str, delay: str = "10 seconds") -> StreamingQuery:
-    """Per-minute traffic per domain with a ten-second out-of-order
-    allowance; written as documents keyed by ``time + domain``."""
+    """Per-minute traffic per domain with a ten-second out-of-order allowance.
+
+    Each minute is written once, after it has closed, as documents with the
+    id ``time + domain``. A batch that runs again writes the same documents."""
     events = _events(stream, lambda m: ingest.parse_cdn_log(m, "E").accepted())
+
+    def documents(batch: DataFrame, batch_id: int) -> None:
+        traffic = batch.select(format_time(F.col("window_start"), MINUTE_LABEL).alias("time"), "domain", "traffics")
+        write_batch(traffic_documents(traffic), sink, batch_id)
+
     return start_windowed_counts(events, ["domain"], "1 minute", "1 minute", delay, sink, checkpoint,
-                                 {"traffics": F.sum("traffic")})
+                                 {"traffics": F.sum("traffic")}, final=documents)
+
+
+def domain_documents(spark: SparkSession, sink: str) -> DataFrame:
+    """The document table: ``doc_id`` and ``body``, one row for each id."""
+    return latest_by_key(read_batches(spark, sink), ["doc_id"])
 
 
 def domain_traffic_result(spark: SparkSession, sink: str) -> DataFrame:
-    docs = latest_by_key(read_batches(spark, sink), ["window_start", "domain"])
-    return docs.select(format_time(F.col("window_start"), MINUTE_LABEL).alias("time"), "domain",
-                       F.col("traffics").cast("long").alias("traffics"))
+    body = F.from_json("body", "time STRING, domain STRING, traffics STRING")
+    return domain_documents(spark, sink).select(body.alias("b")).select(
+        "b.time", "b.domain", F.col("b.traffics").cast("long").alias("traffics"))
 
 
 def start_arrival_time_counts(stream: DataFrame, sink: str, checkpoint: str, size: str = "1 minute") -> StreamingQuery:
@@ -248,72 +268,69 @@ def running_page_views_result(spark: SparkSession, sink: str) -> DataFrame:
     return latest_by_key(read_batches(spark, sink), ["site_id"]).select("site_id", F.col("pv").cast("long"))
 
 
-def start_visit_counters(stream: DataFrame, sink: str, checkpoint: str, trigger: str | None = None,
+#: The three counter tables: their keys and what they count.
+VISIT_COUNTERS = {"hour": (["hour"], "visits"), "site_hour": (["hour", "site_id"], "visits"), "visitors": (["hour"], "visitors")}
+
+
+def start_visit_counters(stream: DataFrame, sink: str, checkpoint: str, trigger: str = "10 seconds",
                          on_batch=None) -> StreamingQuery:
-    """Visits per hour, per site and hour, and visitor sets per hour.
-
-    Each micro-batch's increments and new (hour, user) pairs are written to
-    that batch's folder in one ``foreachBatch`` call; the checkpoint records
-    the topic positions only after the call returns, and a rerun of the batch
-    overwrites its folder, so counters and positions advance together.
-    ``on_batch(batch_id)`` runs after each batch is stored (for metrics or
-    alerting).
+    """Three tables of running totals, ``<sink>/<metric>``: visits per hour, visits per site
+    and hour, and visitors per hour.
+
+    A visitor counts when the checkpointed state first sees the user in that hour. The totals
+    of a micro-batch are those of the batch before plus its own, and the topic position is
+    recorded after all three tables, so a batch that runs again changes nothing.
+    ``on_batch(batch_id)`` runs after each batch is stored (for metrics or alerting).
     """
     msgs, _ = split_markers(stream)
     visits = ingest.parse_site_visits(msgs).accepted()
+    new_visitors = visits.select("hour", "user_id").dropDuplicates()
+    one, none = F.lit(1).cast("long"), F.lit(0).cast("long")
+    rows = visits.select("hour", "site_id", one.alias("visits"), none.alias("visitors")).unionByName(
+        new_visitors.select("hour", F.lit(None).cast("string").alias("site_id"), none.alias("visits"), one.alias("visitors")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        hours = batch.groupBy("hour").agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("hour").alias("metric"), "hour", F.lit(None).cast("string").alias("site_id"),
-            F.lit(None).cast("string").alias("user_id"), "value")
-        sites = batch.groupBy("site_id", "hour").agg(F.count(F.lit(1)).alias("value")).select(
-            F.lit("site_hour").alias("metric"), "hour", "site_id", F.lit(None).cast("string").alias("user_id"), "value")
-        pairs = batch.select("hour", "user_id").distinct().select(
-            F.lit("visitors").alias("metric"), "hour", F.lit(None).cast("string").alias("site_id"), "user_id",
-            F.lit(0).cast("long").alias("value"))
-        write_batch(hours.unionByName(sites).unionByName(pairs), sink, batch_id)
+        sums = batch.groupBy("hour", "site_id").agg(F.sum("visits").alias("visits"), F.sum("visitors").alias("visitors")).persist()
+        for metric, (keys, measure) in VISIT_COUNTERS.items():
+            add_to_totals(sums.filter(F.col(measure) > 0), f"{sink}/{metric}", batch_id, keys, [measure])
+        sums.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 
-    w = visits.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    if trigger:
-        w = w.trigger(processingTime=trigger)
-    return w.start()
+    w = rows.writeStream.outputMode("append").foreachBatch(handle).option("checkpointLocation", checkpoint)
+    return w.trigger(processingTime=trigger).start()
 
 
-def start_call_store(stream: DataFrame, sink: str, checkpoint: str) -> StreamingQuery:
-    """Add every call to the call store under its caller and its callee.
-
-    A row key fixes the whole row, so a call read again adds nothing new to
-    :func:`call_store_result`. Rejected messages go to ``<sink>/rejects``.
+def visit_counters_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The counters as of the last batch that all three tables have."""
+    upto = min(max(committed_attempts(spark, f"{sink}/{metric}"), default=-1) for metric in VISIT_COUNTERS)
+    rows = spark.createDataFrame([], "metric STRING, hour STRING, site_id STRING, value BIGINT")
+    for metric, (keys, measure) in VISIT_COUNTERS.items():
+        totals = read_totals(spark, f"{sink}/{metric}", upto)
+        if totals is not None:
+            site = "site_id" if "site_id" in keys else F.lit(None).cast("string").alias("site_id")
+            rows = rows.unionByName(totals.select(F.lit(metric).alias("metric"), "hour", site, F.col(measure).alias("value")))
+    return rows
+
+
+def start_call_store(stream: DataFrame, root: str, checkpoint: str) -> StreamingQuery:
+    """Add every call to the call store ``<root>/store`` under its caller and its callee.
+
+    The lookups of ``plans.calls`` read that store when given ``root``. A call that is read
+    again adds no row to it. Rejected messages go to ``<root>/rejects``.
     """
     msgs, _ = split_markers(stream)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = ingest.parse_calls(batch)
-        rows = mirror_calls(stored_calls(parsed.accepted()))
-        write_batch(rows.sortWithinPartitions("month", "salt", "row_key"), f"{sink}/calls", batch_id, ["month", "salt"])
-        write_batch(parsed.rejected(), f"{sink}/rejects", batch_id)
-
-    return _start(msgs, sink, checkpoint, "append", handler=handle)
+        store_calls(batch.sparkSession, mirror_calls(stored_calls(parsed.accepted())), f"{root}/store", batch_id)
+        write_batch(parsed.rejected(), f"{root}/rejects", batch_id)
 
+    return _start(msgs, root, checkpoint, "append", handler=handle)
 
-def call_store_result(spark: SparkSession, sink: str) -> DataFrame:
-    """The store's rows, one per row key; filters on month and salt reach its folders."""
-    parts = committed_attempts(spark, f"{sink}/calls")
-    if not parts:
-        return spark.createDataFrame([], STORE_SCHEMA)
-    rows = spark.read.schema(STORE_SCHEMA).option("basePath", f"{sink}/calls").parquet(*parts.values())
-    return rows.select(*STORE_COLUMNS).dropDuplicates(["month", "salt", "row_key"])
 
-
-def visit_counters_result(spark: SparkSession, sink: str) -> DataFrame:
-    b = read_batches(spark, sink)
-    counts = summed_by_key(b.filter(F.col("metric") != "visitors"), ["metric", "hour", "site_id"], ["value"])
-    visitors = (b.filter(F.col("metric") == "visitors").select("hour", "user_id").distinct()
-                .groupBy("hour").agg(F.count(F.lit(1)).alias("value"))
-                .select(F.lit("visitors").alias("metric"), "hour", F.lit(None).cast("string").alias("site_id"), "value"))
-    return counts.select("metric", "hour", "site_id", F.col("value").cast("long")).unionByName(visitors)
+def call_store_result(spark: SparkSession, root: str) -> DataFrame:
+    return read_store(spark, f"{root}/store")
 
 
 # ---------------------------------------------------------------- ad clicks: stateful cap
@@ -327,7 +344,7 @@ CAP_OUT = T.StructType([
 CAP_STATE = T.StructType([T.StructField("count", T.LongType())])
 
 
-def _cap_counter(cap: int):
+def _cap_counter(cap: int, expiry_ms: int):
     out_cols = [f.name for f in CAP_OUT.fields]
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -341,17 +358,17 @@ def _cap_counter(cap: int):
         rows = rows.assign(click_no=numbers.to_numpy())
         state.update((int(seen + len(rows)),))
         day_end_ms = int((pd.Timestamp(key[2]) + pd.Timedelta(days=1)).value // 1_000_000)
-        state.setTimeoutTimestamp(max(day_end_ms, int(state.getCurrentWatermarkMs()) + 1))
+        state.setTimeoutTimestamp(max(day_end_ms + expiry_ms, int(state.getCurrentWatermarkMs()) + 1))
         yield rows[out_cols]
     return fn
 
 
 def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str, checkpoint: str,
                                 cap: int = 100, size: str = "1 hour", slide: str = "5 seconds",
-                                expiry: str = "1 day", delay: str = "1 millisecond") -> StreamingQuery:
+                                expiry: str = "30 days", delay: str = "1 millisecond") -> StreamingQuery:
     """The daily cap in arrival order as per-(user, ad, day) counters in
-    checkpointed state, expired by event-time timeout when the day is over;
-    warnings go to a side table.
+    checkpointed state; warnings go to a side table. A click counts however
+    late it is: counters expire by arrival time, ``expiry`` after their day.
 
     Passing clicks are counted per province in sliding windows, except in
     windows whose end the watermark (greatest event time of the earlier
@@ -363,16 +380,15 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
     """
     size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
     k = size_us // slide_us
-    msgs, markers = split_markers(stream)
-    clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time")
-    events = with_markers(clicks, markers).withColumn("day", F.to_date("ts"))
-    wm = events.withWatermark("ts", expiry).filter(_counted())
-    numbered = wm.groupBy("user_id", "ad_id", "day").applyInPandasWithState(
-        _cap_counter(cap), CAP_OUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    msgs, _ = split_markers(stream)
+    clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time").withColumn("day", F.to_date("ts"))
+    numbered = clicks.withWatermark("msg_time", "1 day").groupBy("user_id", "ad_id", "day").applyInPandasWithState(
+        _cap_counter(cap, duration_us(expiry) // 1000), CAP_OUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     seen = f"{sink}/_max_event_time"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
+        batch.persist()  # written in three ways
         earlier = read_batches(spark, seen)
         mark = None
         if earlier is not None:
@@ -391,6 +407,7 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
             "user_id", "ad_id", F.to_date("ts").alias("day"), F.col("ts").alias("warned_at"),
             F.lit(f"Click over {cap} times today.").alias("msg"))
         write_batch(warn, warnings_sink, batch_id)
+        batch.unpersist()
 
     return numbered.writeStream.outputMode("append").foreachBatch(handle) \
         .option("checkpointLocation", checkpoint).start()
@@ -517,6 +534,11 @@ def _pair_fn(within_us: int):
             if prev is not None and f and prev[3] and t - prev[0] < within_us:
                 out.append((key[0], prev[1], prev[2], prev[0], t))
             prev = (t, p, o, f)
+        if pending.empty and (prev is None or prev[0] + within_us <= wm_us):
+            state.remove()  # no later event can pair with the last one
+            if out:
+                yield pd.DataFrame(out, columns=out_cols)
+            return
         has_prev = prev is not None
         pt, pp, po, pf = prev if has_prev else (0, 0, 0, False)
         state.update((pending["t"].tolist(), pending["msg_partition"].tolist(), pending["msg_offset"].tolist(),
@@ -677,9 +699,12 @@ def marketing_by_channel_stream_job(spark: SparkSession, data_dir: str) -> DataF
                        marketing_by_channel_result, markers=False, order_col="epoch_ms")
 
 
-def trailing_order_totals_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def trailing_order_totals_stream_job(spark: SparkSession, data_dir: str, dashboard: str | None = None) -> DataFrame:
+    """The totals; row 0 of the table at ``dashboard`` follows the newest window."""
+    from tidepool.session import work_dir
+
     return _replay_job(spark, data_dir, "order_cdc", "order_totals_stream", start_trailing_order_totals,
-                       trailing_order_totals_result)
+                       trailing_order_totals_result, dashboard=dashboard or work_dir(spark, "order_dashboard"))
 
 
 def running_page_views_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -689,7 +714,7 @@ def running_page_views_stream_job(spark: SparkSession, data_dir: str) -> DataFra
 
 def visit_counters_exactly_once_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_job(spark, data_dir, "visit_events", "visit_counters", start_visit_counters,
-                       visit_counters_result)
+                       visit_counters_result, trigger="0 seconds")  # the replay sets the pace
 
 
 def call_store_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -721,23 +746,24 @@ def ad_clicks_by_province_stream_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def resume_topic(spark: SparkSession, messages: DataFrame, starting_offsets: dict[int, int],
-                 max_records_per_batch: int, root: str, block_seconds: int = 3600) -> DataFrame:
+                 max_records_per_batch: int, root: str) -> DataFrame:
     """Read a landed topic as a consumer resuming from stored per-partition
     offsets would, with at most ``max_records_per_batch`` messages per
     micro-batch (the replay's equivalent of ``maxOffsetsPerTrigger``).
 
-    Messages are numbered in arrival order by a block-split running count,
-    so batches hold consecutive arrivals; the cap changes only batching.
+    As there, a batch takes an equal range of offsets from every partition, so
+    nothing is sorted, and messages before the start are never copied. A
+    partition's offsets are unique; the cap changes only batching.
     """
-    from tidepool.operators.sequences import block_row_number, time_block
-    from tidepool.sources.topics import ARRIVAL_ORDER
+    from tidepool.sources.topics import from_offsets
     from tidepool.streaming.replay import replay
 
-    numbered = block_row_number(messages.withColumn("_blk", time_block("msg_time", block_seconds)),
-                                [], "_blk", list(ARRIVAL_ORDER), "_n")
-    chunk = numbered.withColumn("chunk", F.floor((F.col("_n") - 1) / F.lit(max_records_per_batch)).cast("int")) \
-        .drop("_blk", "_n")
+    wanted = from_offsets(messages, starting_offsets)
+    firsts = {r["msg_partition"]: r["lo"] for r in wanted.groupBy("msg_partition").agg(F.min("msg_offset").alias("lo")).collect()}
+    share = max(max_records_per_batch // max(len(firsts), 1), 1)
+    first = F.element_at(F.create_map(*[F.lit(v) for pair in firsts.items() for v in pair]), F.col("msg_partition")) if firsts else F.lit(0)
+    chunk = wanted.withColumn("chunk", F.floor((F.col("msg_offset") - first) / F.lit(share)).cast("int"))
     sink, ckpt = f"{root}/sink", f"{root}/checkpoint"
-    replay(spark, messages, f"{root}/replay", lambda s: start_topic_copy(s, sink, ckpt, starting_offsets),
+    replay(spark, wanted, f"{root}/replay", lambda s: start_topic_copy(s, sink, ckpt, starting_offsets),
            chunk=chunk, markers=False)
     return topic_copy_result(spark, sink)
