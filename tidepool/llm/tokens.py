@@ -16,7 +16,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 #: Characters of the parts kept; each part also takes some 200 bytes.
-CACHE_CHARACTERS = 2_000_000
+CACHE_CHARACTERS = 4_000_000
 END = b"\0\0\0\0"
 #: The printable character that byte-level vocabularies write for each byte.
 _PRINTABLE = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -44,6 +44,7 @@ class Encoder(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(content)
         self.special = {t.content[:2].lower() for t in self.tokenizer.get_added_tokens_decoder().values()}
+        self.special_letters = any(c.isalpha() for s in self.special for c in s)
         self.model = self.tokenizer.model
         settings = json.loads(content)
         self.lower = "Lowercase" in json.dumps(settings["normalizer"])
@@ -56,21 +57,22 @@ class Encoder(dict):
     def __missing__(self, part: str) -> bytes:
         if not part or part[0].isspace():
             raise ValueError("white space that isn't one space between words")
-        self._make_room(part)
+        self.held += len(part)
+        if self.held > CACHE_CHARACTERS:
+            self._forget()
         self[part] = ids = self._part(part, True)
         return ids
 
-    def _make_room(self, part: str) -> None:
-        self.held += len(part)
-        if self.held > CACHE_CHARACTERS:
-            self.clear()
-            self.starts.clear()
-            self.held = len(part)
+    def _forget(self) -> None:
+        self.clear()
+        self.starts.clear()
+        self.held = 0
 
     def encode(self, text: str) -> bytes:
-        small = text.lower()
-        if any(s in small for s in self.special):
-            return self._whole(text)
+        small = text.lower() if self.special_letters else text
+        for s in self.special:
+            if s in small:
+                return self._whole(text)
         head, *rest = text.split(" ")
         try:
             return b"".join([self._start(head), *[self[p] for p in rest]])
@@ -82,7 +84,9 @@ class Encoder(dict):
 
     def _start(self, part: str) -> bytes:
         if part not in self.starts:
-            self._make_room(part)
+            self.held += len(part)
+            if self.held > CACHE_CHARACTERS:
+                self._forget()
             self.starts[part] = self._part(part, False)
         return self.starts[part]
 
