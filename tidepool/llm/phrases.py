@@ -97,7 +97,7 @@ def frequent_prefixes(keys: np.ndarray, weight: np.ndarray, least: int) -> list[
     found, parts = [], [(np.flatnonzero(columns[0] >= 0), 0)]
     while parts:
         rows, depth = parts.pop()
-        if not len(rows) or np.add.reduce(weight[rows]) < least:
+        if not len(rows) or len(rows) < least and np.add.reduce(weight[rows]) < least:
             continue
         key = columns[depth][rows]
         pivot = key[len(key) // 2]
