@@ -1,16 +1,17 @@
 """Exact deduplication with Patricia tries.
 
-Texts are dealt out by length and content hash. Each task inserts their full bytes into
-compressed radix tries whose terminal nodes keep the smallest identifier and the number
-of copies. A first round of tries runs where the texts are read, so a text with millions
-of copies reaches the second round once per task. When the tries of a task hold more than
-``SPILL_BYTES``, the largest subtrees are handed on as partial results and dropped;
-partial results of one text are merged at the end, so memory stays bounded.
+Texts are dealt out by length and content hash. Each task inserts their full bytes into one
+compressed radix trie, whose terminal nodes keep the smallest identifier and the number of
+copies. A first round of tries runs where the texts are read, so a text with millions of
+copies reaches the second round once per task. When a trie holds more than ``SPILL_BYTES``,
+its largest subtrees are handed on as partial results and cut off; partial results of one
+text are merged at the end, so memory stays bounded.
 """
 
 from __future__ import annotations
 
 import hashlib
+import heapq
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -18,9 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidepool.llm.text import free_name
+from tidepool.session import work_dir
 
-SPILL_BYTES = 32 << 20
-_ENTRY = "bytes long, content_hash long, body binary, first_id long, first_rows long, copies long"
+SPILL_BYTES = 64 << 20
+#: What a node takes beside its label.
+NODE_BYTES = 400
+_ENTRY = "body binary, first_id long, first_rows long, copies long"
 _OWNER = "text_sha256 string, keep_id long, keep_rows long, group_size long"
 _BATCH = 16 << 20
 
@@ -70,7 +74,7 @@ class Trie:
             child = node.children.get(text[at])
             if child is None:
                 node.children[text[at]] = Node(text[at:], owner)
-                self.size += len(text) - at + 200
+                self.size += len(text) - at + NODE_BYTES
                 return
             label = child.label
             if not text.startswith(label, at):
@@ -80,13 +84,13 @@ class Trie:
                 child.label = label[shared:]
                 fork.children[child.label[0]] = child
                 child = fork
-                self.size += 200
+                self.size += NODE_BYTES
             node, at = child, at + len(child.label)
         node.owner = merge_owner(node.owner, owner)
 
-    def terminals(self) -> Iterator[tuple[bytes, list]]:
-        """Every text with its terminal value."""
-        stack = [(self.root, b"")]
+    def terminals(self, top: Node | None = None, before: bytes = b"") -> Iterator[tuple[bytes, list]]:
+        """Every text below ``top`` (default: the root) with its terminal value."""
+        stack = [(top or self.root, before)]
         while stack:
             node, before = stack.pop()
             text = before + node.label
@@ -94,57 +98,72 @@ class Trie:
                 yield text, node.owner
             stack.extend((c, text) for c in node.children.values())
 
-
-def _grow(batches: Iterator[pa.RecordBatch], spill_bytes: int) -> Iterator[tuple[int, int, bytes, list]]:
-    """Insert all entries into one trie per length and hash; yield the terminals."""
-    tries: dict[tuple[int, int], Trie] = {}
-    held = 0
+    def spill(self, wanted: int) -> Iterator[tuple[bytes, list]]:
+        """Cut off the largest subtrees of at most ``wanted`` bytes until as many are free, and
+        yield what they held."""
+        nodes = [self.root]
+        for node in nodes:
+            nodes.extend(node.children.values())
+        sizes = {}
+        for node in reversed(nodes):
+            sizes[id(node)] = len(node.label) + NODE_BYTES + sum(sizes[id(c)] for c in node.children.values())
+        del nodes
+        heap, order, goal = [], 0, self.size - wanted
+        opened = [(self.root, b"")]
+        while self.size > goal:
+            for parent, text in opened:
+                for child in parent.children.values():
+                    order += 1
+                    heapq.heappush(heap, (-sizes[id(child)], order, child, parent, text))
+            if not heap:
+                return
+            size, _, node, parent, before = heapq.heappop(heap)
+            if -size > wanted and node.children:
+                opened = [(node, before + node.label)]
+                continue
+            opened = []
+            del parent.children[node.label[0]]
+            self.size += size
+            yield from self.terminals(node, before)
+
+
+def _grow(batches: Iterator[pa.RecordBatch], spill_bytes: int) -> Iterator[tuple[bytes, list]]:
+    """Insert all entries into the task's trie; yield its terminals, a text more than once if
+    its subtree was spilled in between."""
+    trie = Trie()
     for batch in batches:
-        for length, key, body, low, rows, copies in zip(*(c.to_pylist() for c in batch.columns)):
-            trie = tries.get((length, key))
-            if trie is None:
-                trie = tries[length, key] = Trie()
-                held += 400
-            held -= trie.size
-            trie.insert(body, [low, rows, copies])
-            held += trie.size
-            if held > spill_bytes:
-                for at in sorted(tries, key=lambda k: -tries[k].size):
-                    done = tries.pop(at)
-                    held -= done.size + 400
-                    for text, owner in done.terminals():
-                        yield *at, text, owner
-                    if held <= spill_bytes // 2:
-                        break
-    for at, trie in tries.items():
-        for text, owner in trie.terminals():
-            yield *at, text, owner
+        for body, *owner in zip(*(c.to_pylist() for c in batch.columns)):
+            trie.insert(body, owner)
+            if trie.size > spill_bytes:
+                yield from trie.spill(spill_bytes // 2)
+    yield from trie.terminals()
 
 
-def _combine(batches: Iterator[pa.RecordBatch], spill_bytes: int = SPILL_BYTES) -> Iterator[pa.RecordBatch]:
-    rows, size = [], 0
+def _packed(rows: Iterator[tuple], names: list[str], first: pa.DataType) -> Iterator[pa.RecordBatch]:
+    """Record batches of bounded size; the first column is text or bytes, the others are numbers."""
+    held, size = [], 0
 
-    def packed() -> pa.RecordBatch:
-        types = (pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64())
-        names = ("bytes", "content_hash", "body", "first_id", "first_rows", "copies")
-        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+    def batch() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(c, t) for c, t in zip(zip(*held), (first, pa.int64(), pa.int64(), pa.int64()))], names=names)
 
-    for length, key, text, owner in _grow(batches, spill_bytes):
-        rows.append((length, key, text, *owner))
-        size += length + 64
+    for row in rows:
+        held.append(row)
+        size += len(row[0]) + 64
         if size > _BATCH:
-            yield packed()
-            rows, size = [], 0
-    if rows:
-        yield packed()
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
+
+
+def _combine(batches: Iterator[pa.RecordBatch], spill_bytes: int = SPILL_BYTES) -> Iterator[pa.RecordBatch]:
+    rows = ((text, *owner) for text, owner in _grow(batches, spill_bytes))
+    return _packed(rows, ["body", "first_id", "first_rows", "copies"], pa.binary())
 
 
 def _owners(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = [(hashlib.sha256(text).hexdigest(), *owner) for _, _, text, owner in _grow(batches, SPILL_BYTES)]
-    if rows:
-        types = (pa.string(), pa.int64(), pa.int64(), pa.int64())
-        names = ("text_sha256", "keep_id", "keep_rows", "group_size")
-        yield pa.record_batch([pa.array(c, t) for c, t in zip(zip(*rows), types)], names=names)
+    rows = ((hashlib.sha256(text).hexdigest(), *owner) for text, owner in _grow(batches, SPILL_BYTES))
+    return _packed(rows, ["text_sha256", "keep_id", "keep_rows", "group_size"], pa.string())
 
 
 def normalised(text: Column) -> Column:
@@ -155,11 +174,10 @@ def normalised(text: Column) -> Column:
 def text_owners(docs: DataFrame) -> DataFrame:
     """One row per distinct normalised text: ``text_sha256``, ``keep_id`` (the smallest
     doc_id; null only if all are), ``keep_rows`` (rows with that id), ``group_size``."""
-    body = docs.select(F.col("doc_id").cast("long").alias("first_id"), normalised(F.col("text")).alias("body"))
-    entries = body.select(F.octet_length("body").cast("long").alias("bytes"), F.xxhash64("body").alias("content_hash"),
-                          F.col("body").cast("binary").alias("body"), "first_id",
-                          F.lit(1).cast("long").alias("first_rows"), F.lit(1).cast("long").alias("copies"))
-    distinct = entries.mapInArrow(_combine, _ENTRY).repartition("bytes", "content_hash")
+    one = F.lit(1).cast("long")
+    entries = docs.select(normalised(F.col("text")).cast("binary").alias("body"), F.col("doc_id").cast("long").alias("first_id"),
+                          one.alias("first_rows"), one.alias("copies"))
+    distinct = entries.mapInArrow(_combine, _ENTRY).repartition(F.octet_length("body"), F.xxhash64("body"))
     return distinct.mapInArrow(_owners, _OWNER).groupBy("text_sha256").agg(
         F.min("keep_id").alias("keep_id"), F.min_by("keep_rows", F.struct(F.col("keep_id").isNull(), "keep_id")).alias("keep_rows"),
         F.sum("group_size").alias("group_size"))
@@ -169,7 +187,9 @@ def exact_groups(docs: DataFrame) -> DataFrame:
     """Each row's group of equal texts: ``doc_id``, ``keep_id``, ``group_size``, ``kept``,
     ``text_sha256``. Of rows that share text and doc_id, one is marked as kept."""
     rows = docs.groupBy("doc_id", F.sha2(normalised(F.col("text")), 256).alias("text_sha256")).agg(F.count("*").alias("n"))
-    found = rows.join(text_owners(docs), "text_sha256")
+    path = work_dir(docs.sparkSession, "text-owners")
+    text_owners(docs).write.parquet(path)  # read from a table, so Spark can split the join of a text with many copies
+    found = rows.join(docs.sparkSession.read.parquet(path), "text_sha256")
     each = found.select("*", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("nth"))
     kept = F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("nth") == 1)
     return each.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
