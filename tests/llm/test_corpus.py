@@ -8,6 +8,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tidepool.llm import exact, lengths, line_refs, merges, overlap, packing, quality, repeats, sentences, token_files
@@ -70,6 +71,26 @@ def test_full_tries_hand_on_partial_results():
     assert {t: o for t, o in trie.terminals()} == {b"abc": [0, 1, 10], b"abd": [1, 1, 5], b"": [3, 1, 5], b"ab": [4, 1, 5]}
 
 
+def test_spilled_subtrees_lose_nothing():
+    rng = np.random.default_rng(5)
+    texts = [bytes(rng.integers(97, 100, rng.integers(0, 9))) * (1 + i % 3) for i in range(3000)]
+    batch = pa.record_batch([pa.array(texts, pa.binary()), pa.array(range(3000)), pa.array([1] * 3000), pa.array([1] * 3000)], names=["body", "a", "b", "c"])
+    found, parts = {}, 0
+    for text, owner in exact._grow(iter([batch]), 40 * exact.NODE_BYTES):
+        found[text] = exact.merge_owner(found.get(text), owner)
+        parts += 1
+    assert found == {t: [texts.index(t), 1, texts.count(t)] for t in set(texts)} and parts > len(found)
+
+
+def test_a_trie_cuts_its_largest_subtrees():
+    trie = exact.Trie()
+    for i, text in enumerate([b"x" * 9000 + b"1", b"x" * 9000 + b"2", b"small", b"smile"]):
+        trie.insert(text, [i, 1, 1])
+    before = trie.size
+    assert {t[:1] for t, _ in trie.spill(9002 + 3 * exact.NODE_BYTES)} == {b"x"} and before - trie.size > 9000
+    assert {t for t, _ in trie.terminals()} == {b"small", b"smile"}
+
+
 def test_repeats_match_brute_force(docs):
     count = defaultdict(int)
     bodies = [(i, (t or "").encode()) for i, t in TEXTS]
@@ -191,6 +212,25 @@ def test_quality_thresholds_follow_language_and_source(spark):
     assert kept.columns == table.columns and kept.count() == 600
 
 
+def test_line_report_matches_brute_force(spark, docs):
+    def key(line):
+        return "".join(c.lower() if "A" <= c <= "Z" else c for c in re.sub(r"^[ \t-\r]+|[ \t-\r]+$", "", line))
+
+    holders = defaultdict(set)
+    for i, t in TEXTS:
+        for line in (t or "").split("\n"):
+            holders[key(line)].add(i)
+    expected = []
+    for i, t in TEXTS:
+        lines = (t or "").split("\n")
+        kept = [x for x in lines if len(key(x)) < 10 or len(holders[key(x)]) < 2 or i == min(h for h in holders[key(x)] if h is not None)]
+        expected.append((i, len(lines), len(lines) - len(kept), _sha("\n".join(kept))))
+    lines = line_refs.keyed_lines(docs)
+    for loads in (1, 3):
+        state = line_refs.add_in_loads(line_refs.empty_state(spark), lines, loads)
+        assert _rows(line_refs.line_report(docs, lines, state)) == sorted(expected, key=str)
+
+
 def test_line_state_is_reversible(spark, docs):
     lines = line_refs.keyed_lines(docs)
     one = line_refs.add_documents(line_refs.empty_state(spark), lines.filter("doc_id <= 8"))

@@ -24,6 +24,8 @@ from tidepool.session import work_dir
 #: Keys with fewer characters are never removed.
 MIN_CHARS = 10
 SHARDS = 1024
+#: In how many loads a whole table is added.
+LOADS = 2
 #: Buckets of a new filter, of four fingerprints each.
 BUCKETS = 1 << 8
 
@@ -135,6 +137,12 @@ def _shard(key: str = "key") -> Column:
     return F.pmod(F.hash(key), F.lit(SHARDS)).alias("shard")
 
 
+def _stored(df: DataFrame, name: str) -> DataFrame:
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _filtered(keys: DataFrame, filters: DataFrame, forget: bool = False, surely_new: bool = False) -> DataFrame:
     """Insert the distinct ``keys`` into their shards' filters, or delete them. Returns rows
     of two kinds: the new ``filters`` of a shard, or a ``key`` that may have been there. Such a
@@ -168,9 +176,7 @@ def _filtered(keys: DataFrame, filters: DataFrame, forget: bool = False, surely_
         filters.select("shard", F.lit(None).cast("binary").alias("key"), "filters"))
     # a shard's filters come before its keys
     dealt = rows.repartition("shard").sortWithinPartitions("shard", F.col("key").isNotNull())
-    path = work_dir(keys.sparkSession, "line-filters")
-    dealt.mapInArrow(run, "shard int, key binary, filters array<binary>").write.parquet(path)
-    return keys.sparkSession.read.parquet(path)
+    return _stored(dealt.mapInArrow(run, "shard int, key binary, filters array<binary>"), "line-filters")
 
 
 def add_documents(state: LineState, lines: DataFrame) -> LineState:
@@ -186,7 +192,15 @@ def add_documents(state: LineState, lines: DataFrame) -> LineState:
     if alike.limit(1).count():
         filters = _filtered(alike, filters, surely_new=True).select("shard", "filters")
     fresh = refs.join(known, (F.col("key") == F.col("k")) & F.col("doc_id").eqNullSafe(F.col("d")), "left_anti")
-    return LineState(state.refs.unionByName(fresh), filters)
+    return LineState(state.refs.unionByName(_stored(fresh, "line-refs")), filters)
+
+
+def add_in_loads(state: LineState, lines: DataFrame, loads: int = LOADS) -> LineState:
+    """The state with the lines of a whole table, added in several loads of rows. From the second
+    on, the filters tell which keys need a look at the references of the loads before."""
+    for load in range(loads):
+        state = add_documents(state, lines.filter(F.pmod("row_key", F.lit(loads)) == load))
+    return state
 
 
 def remove_documents(state: LineState, doc_ids: DataFrame) -> LineState:
@@ -222,7 +236,8 @@ def line_report(docs: DataFrame, lines: DataFrame, state: LineState) -> DataFram
     ``kept_sha256`` of the other lines. A null or empty text is one empty line. A null doc_id
     counts as one document, which keeps a line only if all its holders are null."""
     key = free_name(docs, "row_key")
-    found = lines.join(repeated_lines(state), "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
+    # read from a table, so Spark can split the join of a line with many copies
+    found = lines.join(_stored(repeated_lines(state), "repeated-lines"), "key").filter(~F.col("doc_id").eqNullSafe(F.col("keeper")))
     gone = found.groupBy(F.col("row_key").alias(key)).agg(F.collect_set("at").alias("gone"))
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias(key)).join(gone.hint("shuffle_hash"), key, "left").select("doc_id", "text", "gone")
@@ -231,7 +246,5 @@ def line_report(docs: DataFrame, lines: DataFrame, state: LineState) -> DataFram
 
 def line_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{data_dir}/documents.parquet")
-    path = work_dir(spark, "lines")
-    keyed_lines(docs).write.parquet(path)
-    lines = spark.read.parquet(path)
-    return line_report(docs, lines, add_documents(empty_state(spark), lines))
+    lines = _stored(keyed_lines(docs), "lines")
+    return line_report(docs, lines, add_in_loads(empty_state(spark), lines))
