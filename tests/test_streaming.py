@@ -28,6 +28,21 @@ def test_marketing_stream_equals_batch(spark, small):
     assert _rows(s.fillna("<null>", ["channel"]), cols) == _rows(b.fillna("<null>", ["channel"]), cols)
 
 
+def test_window_tables_hold_the_changed_windows(spark):
+    # made-up totals of two batches; the second one runs twice
+    root = work_dir(spark, "windows")
+    hours = [dt.datetime(2024, 3, 4, h) for h in range(5)]
+    schema = "window_start TIMESTAMP, window_end TIMESTAMP, k STRING, cnt BIGINT"
+    first = spark.createDataFrame([(hours[0], hours[1], "a", 2), (hours[1], hours[2], None, 3)], schema)
+    second = spark.createDataFrame([(hours[1], hours[2], None, 4), (hours[2], hours[3], "a", 1)], schema)
+    J.upsert_windows(first, root, 0, ["k"], ["cnt"])
+    for _ in range(2):
+        changed = J.upsert_windows(second, root, 1, ["k"], ["cnt"])
+        assert _rows(changed, ["window_end", "cnt"]) == [(hours[2], 7), (hours[3], 1)]
+    assert J.upsert_windows(second.limit(0), root, 2, ["k"], ["cnt"]).count() == 0
+    assert _rows(J.latest_by_key(read_batches(spark, root), ["window_end", "k"]), ["cnt"]) == [(1,), (2,), (7,)]
+
+
 def test_order_totals_stream_equals_batch(spark, small):
     cols = ["window_end", "cnt", "total"]
     assert _rows(J.trailing_order_totals_stream_job(spark, small), cols) == \
@@ -297,7 +312,9 @@ def test_ad_click_stream_within_lateness_bounds(spark, small):
     from tidepool.plans import ingest
     from tidepool.sources.topics import ARRIVAL_ORDER
 
-    got = {(r.window_end, r.province): r.cnt for r in J.ad_clicks_by_province_stream_job(spark, small).collect()}
+    rows = J.ad_clicks_by_province_stream_job(spark, small).collect()
+    got = {(r.window_end, r.province): r.cnt for r in rows}
+    assert len(got) == len(rows) > 0  # each window is appended once
     clicks = ingest.parse_ad_clicks(read_messages(spark, small, "adclick_events")).accepted_with("msg_time")
     marked = with_watermark(clicks, "ts", "1 millisecond").withColumn("day", F.to_date("ts"))
     numbered = block_row_number(marked.withColumn("_blk", time_block("msg_time", 3600)),

@@ -11,8 +11,9 @@ reads a sink back as the job's table.
 Windowed counts run in *update* mode with an event-time watermark: late rows
 for windows the watermark has passed are dropped, and every touched window is
 upserted after each micro-batch. Sliding windows with hundreds or thousands
-of windows per row keep slide-long *panes* in state instead of windows and
-roll the panes up into windows in the sink.
+of windows per row are summed per micro-batch and added to a stored table of
+windows, so no row is copied into all its windows and none of them is held in
+state.
 """
 
 from __future__ import annotations
@@ -178,78 +179,75 @@ def arrival_time_counts_result(spark: SparkSession, sink: str) -> DataFrame:
     return counts.select("url", "window_end", "cnt")
 
 
-# ---------------------------------------------------------------- pane state, window roll-up
-
-def start_pane_counts(events: DataFrame, keys: list[str], slide: str, sink: str, checkpoint: str,
-                      measures: dict) -> StreamingQuery:
-    """Slide-long pane totals per key in state (no lateness dropping);
-    every changed pane is upserted after each batch."""
-    slide_us = duration_us(slide)
-    real = events.filter(~F.col("is_marker"))
-    agg = real.groupBy(pane_index("ts", slide_us).alias("pane"), *keys).agg(
-        *[m.alias(n) for n, m in measures.items()])
-    return _start(agg, sink, checkpoint)
-
-
-def panes_to_windows(panes: DataFrame, keys: list[str], size: str, slide: str, measures: list[str]) -> DataFrame:
-    """Roll pane totals up into sliding windows."""
-    slide_us = duration_us(slide)
-    as_rows = panes.withColumn("ts", F.timestamp_micros(F.col("pane") * F.lit(slide_us)))
-    return sliding_aggregate(as_rows, "ts", keys, size, slide, {m: F.col(m) for m in measures})
+# ---------------------------------------------------------------- stored tables of windows
+
+def upsert_windows(sums: DataFrame, sink: str, batch_id: int, keys: list[str], measures: list[str]) -> DataFrame:
+    """Add a micro-batch's sums per window and key to the table at ``sink``, and return the
+    changed rows with their new totals.
+
+    Totals build on the batches before, so a batch that runs again stores the same rows. Only
+    stored windows between the first and the last changed one are read."""
+    spark = sums.sparkSession
+    key = ["window_start", "window_end", *keys]
+    sums = sums.select(*key, *measures).persist()
+    first, last = sums.agg(F.min(F.unix_micros("window_end")), F.max(F.unix_micros("window_end"))).first()
+    stored = read_batches(spark, sink)
+    rows = sums.withColumn("changed", F.lit(True))
+    if stored is not None and first is not None:
+        near = stored.filter(F.col("window_end").between(F.timestamp_micros(F.lit(first)), F.timestamp_micros(F.lit(last))))
+        before = latest_by_key(near.filter(F.col("batch_id") < batch_id), key)
+        rows = rows.unionByName(before.withColumn("changed", F.lit(False)))
+    totals = rows.groupBy(*key).agg(*[F.sum(m).cast(sums.schema[m].dataType).alias(m) for m in measures], F.max("changed").alias("changed"))
+    write_batch(totals.filter("changed").drop("changed"), sink, batch_id)
+    sums.unpersist()
+    return spark.read.parquet(committed_attempts(spark, sink)[batch_id])
+
+
+def start_marketing_by_channel(stream: DataFrame, sink: str, checkpoint: str, size: str = "1 hour",
+                               slide: str = "10 seconds") -> StreamingQuery:
+    """Marketing actions per channel, behaviour and sliding window (typed rows, no lateness
+    dropping). The counts of changed windows are upserted after every batch."""
+    rows = stream.filter(F.col("behavior") != "UNINSTALL").select(F.timestamp_millis("epoch_ms").alias("ts"), "channel", "behavior")
+    keys = ["channel", "behavior"]
 
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        upsert_windows(sliding_aggregate(batch, "ts", keys, size, slide, {"cnt": F.lit(1)}), sink, batch_id, keys, ["cnt"])
 
-def start_marketing_by_channel(stream: DataFrame, sink: str, checkpoint: str, slide: str = "10 seconds") -> StreamingQuery:
-    """Marketing action panes per channel and behaviour (typed rows, no
-    lateness dropping)."""
-    rows = stream.filter(F.col("behavior") != "UNINSTALL").withColumn("ts", F.timestamp_millis("epoch_ms")) \
-        .withColumn("is_marker", F.lit(False))
-    return start_pane_counts(rows, ["channel", "behavior"], slide, sink, checkpoint, {"cnt": F.count(F.lit(1))})
+    return _start(rows, sink, checkpoint, "append", handler=handle)
 
 
-def marketing_by_channel_result(spark: SparkSession, sink: str, size: str = "1 hour",
-                                slide: str = "10 seconds") -> DataFrame:
-    panes = latest_by_key(read_batches(spark, sink), ["pane", "channel", "behavior"])
-    w = panes_to_windows(panes, ["channel", "behavior"], size, slide, ["cnt"])
-    return w.select("window_start", "window_end", "channel", "behavior", "cnt")
+def marketing_by_channel_result(spark: SparkSession, sink: str) -> DataFrame:
+    return latest_by_key(read_batches(spark, sink), ["window_start", "window_end", "channel", "behavior"])
 
 
 def start_trailing_order_totals(stream: DataFrame, sink: str, checkpoint: str, slide: str = "5 seconds",
                                 size: str = "1 day", dashboard: str | None = None) -> StreamingQuery:
-    """Pane totals (orders and exact revenue) of inserted orders from change
-    capture; no order is dropped for lateness. With ``dashboard``, each batch
-    also upserts dashboard row 0 with the newest window it has seen (the
-    window ending ``size`` after the latest pane, which holds that pane only)."""
-    slide_us, k = duration_us(slide), duration_us(size) // duration_us(slide)
+    """Orders and exact revenue of inserted orders from change capture, per sliding window; no
+    order is dropped for lateness. Changed windows are upserted after every batch. With
+    ``dashboard``, so is dashboard row 0, with the newest of them."""
     msgs, _ = split_markers(stream)
-    rows = ingest.parse_order_changes(msgs).accepted_with("price_exact")
-    panes = rows.groupBy(pane_index("ts", slide_us).alias("pane")).agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("price_exact").alias("total"))
+    rows = ingest.parse_order_changes(msgs).accepted_with("price_exact").select("ts", "price_exact")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, sink, batch_id)
+        sums = sliding_aggregate(batch, "ts", [], size, slide, {"cnt": F.lit(1), "total": F.col("price_exact")})
+        changed = upsert_windows(sums, sink, batch_id, [], ["cnt", "total"])
         if dashboard is not None:
-            newest = batch.agg(F.max_by(F.struct("pane", "cnt", "total"), F.col("pane")).alias("n")) \
-                .filter(F.col("n").isNotNull())
-            write_batch(newest.select(
-                F.lit(0).alias("id"), F.col("n.pane").alias("pane"),
-                F.timestamp_micros((F.col("n.pane") + F.lit(k)) * F.lit(slide_us)).alias("window_end"),
-                F.col("n.cnt").alias("cnt"), F.col("n.total").cast("decimal(18,2)").alias("total")),
-                dashboard, batch_id)
+            newest = changed.agg(F.max_by(F.struct("window_end", "cnt", "total"), "window_end").alias("n")).filter("n is not null")
+            write_batch(newest.select(F.lit(0).alias("id"), "n.window_end", "n.cnt", F.col("n.total").cast("decimal(18,2)").alias("total")),
+                        dashboard, batch_id)
 
-    return _start(panes, sink, checkpoint, handler=handle)
+    return _start(rows, sink, checkpoint, "append", handler=handle)
 
 
 def trailing_totals_dashboard(spark: SparkSession, dashboard: str) -> DataFrame:
     """Dashboard row 0: the newest window, from the latest batch touching it."""
     b = read_batches(spark, dashboard)
-    newest = b.agg(F.max_by(F.struct("window_end", "cnt", "total"), F.struct("pane", "batch_id")).alias("r"))
+    newest = b.agg(F.max_by(F.struct("window_end", "cnt", "total"), F.struct("window_end", "batch_id")).alias("r"))
     return newest.select(F.lit(0).alias("id"), "r.window_end", "r.cnt", "r.total")
 
 
-def trailing_order_totals_result(spark: SparkSession, sink: str, size: str = "1 day",
-                                 slide: str = "5 seconds") -> DataFrame:
-    panes = latest_by_key(read_batches(spark, sink), ["pane"])
-    w = panes_to_windows(panes, [], size, slide, ["cnt", "total"])
+def trailing_order_totals_result(spark: SparkSession, sink: str) -> DataFrame:
+    w = latest_by_key(read_batches(spark, sink), ["window_end"])
     return w.select("window_end", F.col("cnt").cast("long").alias("cnt"), F.col("total").cast("decimal(18,2)").alias("total"))
 
 
@@ -372,18 +370,19 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
 
     Passing clicks are counted per province in sliding windows, except in
     windows whose end the watermark (greatest event time of the earlier
-    micro-batches minus ``delay``) had already reached. Each batch stores its
-    greatest event time, and its clicks as change points over their open
-    windows only (from the first open window end to the last), so a click
-    costs two rows however many windows it spans; batches are stored by
-    batch id, so a replayed batch sees the same watermark and rows.
+    micro-batches minus ``delay``) had already reached. Counts of open windows
+    are upserted in ``<sink>/open``; when the watermark reaches a window's
+    end, its final counts are appended to ``<sink>/final``, once. A batch that
+    runs again sees the same watermark and writes the same rows.
     """
     size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
     k = size_us // slide_us
-    msgs, _ = split_markers(stream)
+    msgs, markers = split_markers(stream)
     clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time").withColumn("day", F.to_date("ts"))
     numbered = clicks.withWatermark("msg_time", "1 day").groupBy("user_id", "ad_id", "day").applyInPandasWithState(
         _cap_counter(cap, duration_us(expiry) // 1000), CAP_OUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
+    # a marker has only a time: it closes all windows and counts in none
+    ends = markers.select(*[F.col("msg_time").alias("ts") if f.name == "ts" else F.lit(None).cast(f.dataType).alias(f.name) for f in CAP_OUT.fields])
     seen = f"{sink}/_max_event_time"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -393,7 +392,8 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
         mark = None
         if earlier is not None:
             mark = earlier.filter(F.col("batch_id") < batch_id).agg(F.max("t")).collect()[0][0]
-        write_batch(batch.agg(F.max(F.unix_micros("ts")).alias("t")).filter(F.col("t").isNotNull()), seen, batch_id)
+        latest = batch.agg(F.max(F.unix_micros("ts"))).first()[0]
+        write_batch(spark.createDataFrame([(latest,)], "t LONG").filter("t is not null"), seen, batch_id)
         passing = batch.filter(F.col("click_no") <= cap)
         p = pane_index("ts", slide_us)
         first_open = p + 1 if mark is None else F.greatest(
@@ -402,22 +402,25 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
         change = F.explode(F.array(F.struct(first_open.alias("_e"), F.lit(1).cast("long").alias("_n")),
                                    F.struct(last.alias("_e"), F.lit(-1).cast("long").alias("_n"))))
         points = passing.filter(first_open < last).select("province", change.alias("c")).select("province", "c.*")
-        write_batch(points.groupBy("province", "_e").agg(F.sum("_n").alias("_n")), f"{sink}/changes", batch_id)
+        counts = windows_from_changes(points.withColumn("cnt", F.col("_n")), ["province"], size, slide, ["cnt"])
+        upsert_windows(counts, f"{sink}/open", batch_id, ["province"], ["cnt"])
+        closed = F.unix_micros("window_end") <= max((t for t in (mark, latest) if t is not None), default=0) - delay_us
+        if mark is not None:
+            closed &= F.unix_micros("window_end") > mark - delay_us
+        totals = latest_by_key(read_batches(spark, f"{sink}/open").filter(closed & (F.col("batch_id") <= batch_id)), ["window_end", "province"])
+        write_batch(totals.select("window_end", "province", "cnt"), f"{sink}/final", batch_id)
         warn = batch.filter(F.col("click_no") == cap + 1).select(
             "user_id", "ad_id", F.to_date("ts").alias("day"), F.col("ts").alias("warned_at"),
             F.lit(f"Click over {cap} times today.").alias("msg"))
         write_batch(warn, warnings_sink, batch_id)
         batch.unpersist()
 
-    return numbered.writeStream.outputMode("append").foreachBatch(handle) \
-        .option("checkpointLocation", checkpoint).start()
+    return _start(numbered.unionByName(ends), sink, checkpoint, "append", handler=handle)
 
 
-def ad_clicks_by_province_result(spark: SparkSession, sink: str, size: str = "1 hour",
-                                 slide: str = "5 seconds") -> DataFrame:
-    changes = read_batches(spark, f"{sink}/changes").drop("batch_id")
-    w = windows_from_changes(changes.withColumn("cnt", F.col("_n")), ["province"], size, slide, ["cnt"])
-    return w.select("window_end", "province", F.col("cnt").cast("long").alias("cnt"))
+def ad_clicks_by_province_result(spark: SparkSession, sink: str) -> DataFrame:
+    """The counts of all windows that are final."""
+    return read_batches(spark, f"{sink}/final").select("window_end", "province", "cnt")
 
 
 # ---------------------------------------------------------------- logins: ordered per-user state
