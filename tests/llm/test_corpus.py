@@ -280,7 +280,14 @@ def test_parts_encode_as_the_whole_text(name):
 
 
 def test_later_sentence_runs_go():
-    assert sentences.without_runs("One a. Two b! Three c\nFour d.", [1]) == ("One a. Four d.", 4, 2)
+    assert sentences.without_runs("One a. Two b! Three c\nFour d. Five e.", [1]) == ("One a. Five e.", 5, 3)
+
+
+def test_a_common_farewell_stays(spark):
+    end = "Thank you for reading this. See you next week."  # made-up closing lines
+    texts = [f"{_prose(61, 20)}. {end}", f"{_prose(62, 20)}. {end}", f"{_prose(63, 20)}. Bye. {end}", f"{_prose(64, 20)}. Bye. {end}"]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id BIGINT, text STRING")
+    assert {r.doc_id: r.n_removed for r in sentences.sentence_report(table).collect()} == {0: 0, 1: 0, 2: 0, 3: 3}
 
 
 def test_sentences_stay_where_they_stand_first(docs):

@@ -23,9 +23,8 @@ from pyspark.sql.window import Window
 
 from tidepool.llm.text import Block, blocks, free_name, shingles, span_hash
 
-RUN = 2
-#: Shorter runs, such as two headings, repeat by chance.
-MIN_BYTES = 40
+#: Two sentences, such as thanks and a farewell, also close texts that share nothing else.
+RUN = 3
 #: Any shared passage of this many words is found, and no part of a sentence below SPAN words.
 PASSAGE = 50
 SPAN = 40
@@ -56,7 +55,7 @@ def spans(block: Block, running: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
 
     Each passage without a full run gives the span in it that has the smallest hash.
     """
-    opens, closes, _ = sentences(block)
+    _, closes, _ = sentences(block)
     starts, ends, first = block.words()
     text = np.repeat(np.arange(len(block)), np.diff(first))
     passage = np.flatnonzero(first[text + 1] - np.arange(len(starts)) >= PASSAGE)
@@ -64,9 +63,8 @@ def spans(block: Block, running: np.ndarray) -> tuple[np.ndarray, np.ndarray, np
         return np.zeros(0, np.uint64), passage, passage
     # a run counts if the passage also shows where it begins and that it ends
     last = np.searchsorted(ends, closes)
-    long = np.flatnonzero(closes[RUN:] - opens[1:len(opens) - RUN + 1] >= MIN_BYTES)
-    until = np.append(last[RUN:][long], len(starts) + PASSAGE)
-    passage = passage[until[np.searchsorted(last[:-RUN][long], passage)] > passage + PASSAGE - 2]
+    until = np.append(last[RUN:], len(starts) + PASSAGE)
+    passage = passage[until[np.searchsorted(last[:-RUN], passage)] > passage + PASSAGE - 2]
     hashes = span_hash(running, starts[:len(starts) - SPAN + 1], ends[SPAN - 1:])
     least, chosen = hashes[passage], passage.copy()
     for k in range(1, PASSAGE - SPAN + 1):
@@ -89,9 +87,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             hashes, at = shingles(span_hash(running, starts, ends), first, RUN)
             text = np.repeat(np.arange(len(block)), np.diff(at))
             place = np.arange(len(hashes)) - at[text]
-            begin = first[text] + place
-            full = ends[np.minimum(begin + RUN, first[text + 1]) - 1] - starts[begin] >= MIN_BYTES
-            found.append((hashes[full], ids[block.lo + text[full]], keys[block.lo + text[full]], place[full]))
+            found.append((hashes, ids[block.lo + text], keys[block.lo + text], place))
             hashes, text, word = spans(block, running)
             found.append((hashes, ids[block.lo + text], keys[block.lo + text], word + _SPANS_FROM))
         if not found:
