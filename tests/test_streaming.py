@@ -314,7 +314,7 @@ def test_ad_click_stream_within_lateness_bounds(spark, small):
 
     rows = J.ad_clicks_by_province_stream_job(spark, small).collect()
     got = {(r.window_end, r.province): r.cnt for r in rows}
-    assert len(got) == len(rows) > 0  # each window is appended once
+    assert len(got) == len(rows) > 0  # one row for each window and province
     clicks = ingest.parse_ad_clicks(read_messages(spark, small, "adclick_events")).accepted_with("msg_time")
     marked = with_watermark(clicks, "ts", "1 millisecond").withColumn("day", F.to_date("ts"))
     numbered = block_row_number(marked.withColumn("_blk", time_block("msg_time", 3600)),
