@@ -159,6 +159,19 @@ def test_counts_after_threshold_equal_the_batch_on_ordered_input(spark):
         assert _rows(live.counts_after_threshold_result(spark, f"{root}/sink"), want.columns) == _rows(want, want.columns)
 
 
+def test_counts_after_threshold_outlast_a_wrong_clock(spark):
+    # made-up events of one user; the first one has milliseconds in place of seconds
+    t = 1709510400
+    times = [t * 1000, t, t + 3600, t + 7200, t + 10_800]
+    rows = [(0, i, dt.datetime.fromtimestamp(t + 3600 * i, dt.UTC).replace(tzinfo=None), f"1,1,1,pv,{ts}") for i, ts in enumerate(times)]
+    rows[1] = (0, 1, dt.datetime.fromtimestamp(t + 1, dt.UTC).replace(tzinfo=None), rows[1][3])
+    msgs = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING")
+    root = work_dir(spark, "wrong_clock")
+    replay(spark, msgs, f"{root}/replay", lambda s: live.start_counts_after_threshold(s, f"{root}/sink", f"{root}/checkpoint"), batches=4)
+    got = live.counts_after_threshold_result(spark, f"{root}/sink").filter(F.col("ts") < "2025-01-01")
+    assert _rows(got, ["msg_offset", "count"]) == [(2, 2), (3, 3), (4, 4)]
+
+
 def test_log_files_are_read_once(spark, tmp_path):
     line = "10.0.0.{} - - 04/03/2024:10:00:00 +0000 GET /a"  # made-up requests
     folder, root = tmp_path / "logs", work_dir(spark, "logs")

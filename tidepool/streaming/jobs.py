@@ -64,10 +64,10 @@ def _events(stream: DataFrame, parser) -> DataFrame:
 
 # ---------------------------------------------------------------- windowed counts with lateness
 
-def _counted() -> Column:
-    """Events that aren't end-of-input markers. Naming ``ts``, which is never null, keeps the
-    filter above the watermark, so that markers move it."""
-    return ~F.col("is_marker") | F.col("ts").isNull()
+def _counted(time: str = "ts") -> Column:
+    """Events that aren't end-of-input markers. Naming the watermark's column, which is never
+    null, keeps the filter above the watermark, so that markers move it."""
+    return ~F.col("is_marker") | F.col(time).isNull()
 
 
 def start_windowed_counts(events: DataFrame, keys: list[str], size: str, slide: str, delay: str,

@@ -103,7 +103,8 @@ def buyers_dashboard(spark: SparkSession, sink: str) -> DataFrame | None:
 
 # ---------------------------------------------------------------- counts from the n-th event on
 
-THRESHOLD_OUT = "user_id LONG, window_end TIMESTAMP, msg_partition INT, msg_offset LONG, ts TIMESTAMP, count LONG, early BOOLEAN"
+# times in microseconds, since pandas holds none after 2262
+THRESHOLD_OUT = "user_id LONG, window_end LONG, msg_partition INT, msg_offset LONG, ts LONG, count LONG, early BOOLEAN"
 
 
 def _after_threshold(n: int, boundary_offset_hours: int, size_us: int):
@@ -132,7 +133,7 @@ def _after_threshold(n: int, boundary_offset_hours: int, size_us: int):
                 early.append(False)
         state.update((int(seen), bool(cleared)))
         state.setTimeoutTimestamp(max(end // 1000, int(state.getCurrentWatermarkMs()) + 1))
-        out = rows.assign(user_id=user, window_end=pd.Timestamp(end, unit="us"), ts=pd.to_datetime(rows["t"], unit="us"), count=counts, early=early)
+        out = rows.assign(user_id=user, window_end=end, ts=rows["t"], count=counts, early=early)
         yield out.loc[out["count"] > 0, names]
 
     return fn
@@ -143,11 +144,15 @@ def start_counts_after_threshold(stream: DataFrame, sink: str, checkpoint: str,
     """Each user's running count per window at every event from the ``n``-th on, and the early
     emissions after the first midnight in UTC+8, as ``plans.behavior.counts_after_threshold``
     states them. Events count in order within a micro-batch; a user's state is cleared once
-    the watermark passes the window's end, and later events for it are dropped."""
+    the watermark passes the window's end, and events more than ``delay`` late are dropped.
+    An event dated after its arrival moves the watermark to its arrival time only, so one
+    wrong clock doesn't make all later events late."""
     size_us = duration_us(size)
-    events = _events(stream, lambda m: ingest.parse_user_behavior(m).accepted())
-    kept = events.withWatermark("ts", delay).filter(_counted())
-    keyed = kept.select("user_id", ((pane_index("ts", size_us) + 1) * F.lit(size_us)).alias("end"), "ts",
+    events = _events(stream, lambda m: ingest.parse_user_behavior(m).accepted_with("msg_time"))
+    epoch = F.timestamp_seconds(F.lit(0))
+    clock = F.when(F.col("ts") < epoch, epoch).otherwise(F.least("ts", "msg_time"))
+    kept = events.withColumn("clock", clock).withWatermark("clock", delay).filter(_counted("clock"))
+    keyed = kept.select("user_id", ((pane_index("ts", size_us) + 1) * F.lit(size_us)).alias("end"), "clock",
                         F.unix_micros("ts").alias("t"), "msg_partition", "msg_offset")
     out = keyed.groupBy("user_id", "end").applyInPandasWithState(
         _after_threshold(n, boundary_offset_hours, size_us), THRESHOLD_OUT, "seen LONG, cleared BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
@@ -155,7 +160,8 @@ def start_counts_after_threshold(stream: DataFrame, sink: str, checkpoint: str,
 
 
 def counts_after_threshold_result(spark: SparkSession, sink: str) -> DataFrame:
-    return read_batches(spark, sink).drop("batch_id")
+    times = {c: F.timestamp_micros(c) for c in ("window_end", "ts")}
+    return read_batches(spark, sink).drop("batch_id").withColumns(times)
 
 
 # ---------------------------------------------------------------- log files
