@@ -207,6 +207,26 @@ def test_idle_users_leave_the_state(spark, small):
     assert left == [0]
 
 
+def _state_rows(spark, start, user_lines):
+    """State rows that a stream keeps for one made-up message of each user."""
+    at = dt.datetime(2024, 3, 4)
+    rows = [(0, i, at, line) for i, line in enumerate(user_lines)]
+    msgs = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING")
+    root = work_dir(spark, "state_rows")
+    source = Replay(spark, msgs, f"{root}/replay", batches=1)
+    source.stage()
+    q = start(source.stream(), root)
+    source.feed(0, [q])
+    kept = max(p["stateOperators"][0]["numRowsTotal"] for p in q.recentProgress if p["stateOperators"])
+    q.stop()
+    return kept
+
+
+def test_users_share_the_state_of_login_bursts(spark):
+    lines = [f"{user},10.0.0.1,fail,1709510400" for user in range(2000)]
+    assert 0 < _state_rows(spark, lambda s, root: J.start_login_failure_bursts(s, f"{root}/sink", f"{root}/checkpoint"), lines) <= 256
+
+
 def test_login_streams_match_batch_without_late_events(spark, small):
     lg = logins._logins(spark, small)
     s = J.login_failure_bursts_stream_job(spark, small)

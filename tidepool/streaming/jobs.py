@@ -21,6 +21,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -331,6 +332,14 @@ def call_store_result(spark: SparkSession, root: str) -> DataFrame:
     return read_store(spark, f"{root}/store")
 
 
+# ---------------------------------------------------------------- state of many keys in one row
+
+def state_bucket(*keys: str, buckets: int = 256) -> Column:
+    """The state row that a key shares with others. A state function is called once for each
+    row, which costs far more than counting one user's few events in a micro-batch."""
+    return F.pmod(F.hash(*keys), F.lit(buckets)).alias("bucket")
+
+
 # ---------------------------------------------------------------- ad clicks: stateful cap
 
 CAP_OUT = T.StructType([
@@ -420,51 +429,28 @@ def ad_clicks_by_province_result(spark: SparkSession, sink: str, size: str = "1
 
 # ---------------------------------------------------------------- logins: ordered per-user state
 
-LOGIN_IN = ["user_id", "t", "msg_partition", "msg_offset", "fail"]
 BURST_OUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_fail", T.LongType()),
                           T.StructField("last_fail", T.LongType()), T.StructField("failures", T.LongType())])
-BURST_STATE = T.StructType([
-    T.StructField("buf_t", T.ArrayType(T.LongType())), T.StructField("buf_p", T.ArrayType(T.LongType())),
-    T.StructField("buf_o", T.ArrayType(T.LongType())), T.StructField("buf_f", T.ArrayType(T.BooleanType())),
-    T.StructField("open", T.BooleanType()), T.StructField("t0", T.LongType()),
-    T.StructField("last", T.LongType()), T.StructField("n", T.LongType()),
-])
+BURST_STATE = "buffer BINARY, bursts BINARY"
 PAIR_OUT = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("first_partition", T.IntegerType()),
                          T.StructField("first_offset", T.LongType()), T.StructField("first_fail", T.LongType()),
                          T.StructField("second_fail", T.LongType())])
-PAIR_STATE = T.StructType([
-    T.StructField("buf_t", T.ArrayType(T.LongType())), T.StructField("buf_p", T.ArrayType(T.LongType())),
-    T.StructField("buf_o", T.ArrayType(T.LongType())), T.StructField("buf_f", T.ArrayType(T.BooleanType())),
-    T.StructField("has_prev", T.BooleanType()), T.StructField("prev_t", T.LongType()),
-    T.StructField("prev_p", T.LongType()), T.StructField("prev_o", T.LongType()),
-    T.StructField("prev_f", T.BooleanType()),
-])
+PAIR_STATE = "buffer BINARY"
 
 
 def _buffer_merger():
     """A self-contained helper (pickled by value with the state functions,
     so executors need not import this package)."""
+    cols = ["user_id", "t", "msg_partition", "msg_offset", "fail"]
 
-    def merge(state: GroupState, pdfs: Iterator[pd.DataFrame], wm_us: int) -> tuple[pd.DataFrame, pd.DataFrame]:
-        """Merge new events into the buffer, drop those at or below the
-        watermark on arrival, and split into (ready <= watermark, pending)."""
-        cols = ["t", "msg_partition", "msg_offset", "fail"]
-        old = pd.DataFrame({c: pd.Series(dtype="int64" if c != "fail" else "bool") for c in cols})
-        if state.exists:
-            s = state.get
-            old = pd.DataFrame({"t": list(s[0] or []), "msg_partition": list(s[1] or []),
-                                "msg_offset": list(s[2] or []), "fail": list(s[3] or [])})
-        fresh = [p[cols] for p in pdfs]
-        if fresh:
-            new = pd.concat(fresh, ignore_index=True)
-            if wm_us > 0:
-                new = new[new["t"] > wm_us]
-            merged = pd.concat([old, new], ignore_index=True)
-        else:
-            merged = old
-        merged = merged.astype({"t": "int64", "msg_partition": "int64", "msg_offset": "int64", "fail": "bool"})
-        merged = merged.sort_values(["t", "msg_partition", "msg_offset"], kind="stable")
-        return merged[merged["t"] <= wm_us], merged[merged["t"] > wm_us]
+    def merge(buffer: bytes, pdfs: Iterator[pd.DataFrame], wm_us: int) -> np.ndarray:
+        """The buffer's events and the new ones (without those at or below the
+        watermark), one row each of ``cols``, in order for every user."""
+        new = [p[cols].to_numpy("int64") for p in pdfs]
+        if wm_us > 0:
+            new = [rows[rows[:, 1] > wm_us] for rows in new]
+        merged = np.concatenate([np.frombuffer(buffer, "int64").reshape(-1, len(cols)), *new])
+        return merged[np.lexsort(merged[:, 3::-1].T)]
 
     return merge
 
@@ -475,40 +461,34 @@ def _burst_fn(within_us: int, min_failures: int):
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm_us = max(int(state.getCurrentWatermarkMs()), 0) * 1000
-        ready, pending = _buffered(state, pdfs, wm_us)
-        if state.exists:
-            s = state.get
-            is_open, t0, last, n = bool(s[4]), int(s[5] or 0), int(s[6] or 0), int(s[7] or 0)
-        else:
-            is_open, t0, last, n = False, 0, 0, 0
+        buffer, bursts = state.get if state.exists else (b"", b"")
+        rows = _buffered(buffer, pdfs, wm_us)
+        ready = rows[:, 1] <= wm_us
+        pending = rows[~ready]
+        # each user's open burst: first failure, last failure, number
+        running = {u: burst for u, *burst in np.frombuffer(bursts, "int64").reshape(-1, 4).tolist()}
         out = []
-        for t, f in zip(ready["t"].tolist(), ready["fail"].tolist()):
-            if is_open and t > t0 + within_us:
-                if n >= min_failures:
-                    out.append((key[0], t0, last, n))
-                is_open = False
-            if f:
-                if is_open:
-                    n, last = n + 1, t
-                else:
-                    is_open, t0, last, n = True, t, t, 1
+        for user, t, _, _, failed in rows[ready].tolist():
+            burst = running.get(user)
+            if burst and t > burst[0] + within_us:
+                out.append((user, *running.pop(user)))
+                burst = None
+            if not failed:
+                running.pop(user, None)
+            elif burst:
+                burst[1:] = t, burst[2] + 1
             else:
-                is_open = False
-        if is_open and t0 + within_us <= wm_us:
-            if n >= min_failures:
-                out.append((key[0], t0, last, n))
-            is_open = False
-        if pending.empty and not is_open:
-            state.remove()
+                running[user] = [t, t, 1]
+        for user in [u for u, burst in running.items() if burst[0] + within_us <= wm_us]:
+            out.append((user, *running.pop(user)))
+        if len(pending) or running:
+            still = np.array([(u, *burst) for u, burst in running.items()], "int64")
+            state.update((pending.tobytes(), still.tobytes()))
+            wake = min([*pending[:, 1].tolist(), *(burst[0] + within_us for burst in running.values())])
+            state.setTimeoutTimestamp(max(wake // 1000 - 1, wm_us // 1000 + 1))
         else:
-            state.update((pending["t"].tolist(), pending["msg_partition"].tolist(), pending["msg_offset"].tolist(),
-                          pending["fail"].tolist(), is_open, t0, last, n))
-            wake = []
-            if not pending.empty:
-                wake.append(int(pending["t"].iloc[0]))
-            if is_open:
-                wake.append(t0 + within_us)
-            state.setTimeoutTimestamp(max(min(wake) // 1000 - 1, wm_us // 1000 + 1))
+            state.remove()
+        out = [burst for burst in out if burst[3] >= min_failures]
         if out:
             yield pd.DataFrame(out, columns=out_cols)
     return fn
@@ -520,32 +500,23 @@ def _pair_fn(within_us: int):
 
     def fn(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
         wm_us = max(int(state.getCurrentWatermarkMs()), 0) * 1000
-        ready, pending = _buffered(state, pdfs, wm_us)
-        if state.exists and state.get[4]:
-            s = state.get
-            prev = (int(s[5]), int(s[6]), int(s[7]), bool(s[8]))
-        else:
-            prev = None
-        out = []
-        for t, p, o, f in zip(ready["t"].tolist(), ready["msg_partition"].tolist(),
-                              ready["msg_offset"].tolist(), ready["fail"].tolist()):
-            if prev is not None and f and prev[3] and t - prev[0] < within_us:
-                out.append((key[0], prev[1], prev[2], prev[0], t))
-            prev = (t, p, o, f)
-        if pending.empty and (prev is None or prev[0] + within_us <= wm_us):
-            state.remove()  # no later event can pair with the last one
-            if out:
-                yield pd.DataFrame(out, columns=out_cols)
-            return
-        has_prev = prev is not None
-        pt, pp, po, pf = prev if has_prev else (0, 0, 0, False)
-        state.update((pending["t"].tolist(), pending["msg_partition"].tolist(), pending["msg_offset"].tolist(),
-                      pending["fail"].tolist(), has_prev, pt, pp, po, pf))
-        wake = int(pending["t"].iloc[0]) if not pending.empty else (pt + within_us if has_prev else None)
-        if wake is not None:
+        rows = _buffered(state.get[0] if state.exists else b"", pdfs, wm_us)
+        user, t, partition, offset, fail = rows.T
+        ready = t <= wm_us
+        follows = (user[1:] == user[:-1]) & ready[1:]  # the row before is the user's previous event
+        pair = np.flatnonzero(follows & (fail[1:] == 1) & (fail[:-1] == 1) & (t[1:] - t[:-1] < within_us))
+        # besides pending events, a user's last one stays while a later one can pair with it
+        last = ready & ~np.append(follows, [False] * (len(rows) > 0))
+        kept = ~ready | (last & (t + within_us > wm_us))
+        if kept.any():
+            state.update((rows[kept].tobytes(),))
+            wake = int(np.where(ready, t + within_us, t)[kept].min())
             state.setTimeoutTimestamp(max(wake // 1000 - 1, wm_us // 1000 + 1))
-        if out:
-            yield pd.DataFrame(out, columns=out_cols)
+        else:
+            state.remove()
+        if len(pair):
+            found = (user[pair], partition[pair], offset[pair], t[pair], t[pair + 1])
+            yield pd.DataFrame(dict(zip(out_cols, found)))
     return fn
 
 
@@ -553,8 +524,9 @@ def _login_events(stream: DataFrame, delay: str) -> DataFrame:
     msgs, markers = split_markers(stream)
     logins = ingest.parse_logins(msgs).accepted()
     events = with_markers(logins, markers).withWatermark("ts", delay).filter(_counted())
-    return events.select("user_id", "ts", F.unix_micros("ts").alias("t"), F.col("msg_partition").cast("long"),
-                         "msg_offset", (F.col("event_type") == "fail").alias("fail"))
+    failed = F.coalesce(F.col("event_type") == "fail", F.lit(False)).cast("long")
+    return events.select(state_bucket("user_id"), "user_id", "ts", F.unix_micros("ts").alias("t"),
+                         F.col("msg_partition").cast("long"), "msg_offset", failed.alias("fail"))
 
 
 def start_login_failure_bursts(stream: DataFrame, sink: str, checkpoint: str, min_failures: int = 2,
@@ -563,7 +535,7 @@ def start_login_failure_bursts(stream: DataFrame, sink: str, checkpoint: str, mi
     once the watermark passes them; a burst is emitted when the watermark
     passes its end. Events at or below the watermark on arrival are dropped."""
     events = _login_events(stream, delay)
-    out = events.groupBy("user_id").applyInPandasWithState(
+    out = events.groupBy("bucket").applyInPandasWithState(
         _burst_fn(duration_us(within), min_failures), BURST_OUT, BURST_STATE, "append",
         GroupStateTimeout.EventTimeTimeout)
     return _start(out, sink, checkpoint, mode="append")
@@ -578,7 +550,7 @@ def login_failure_bursts_result(spark: SparkSession, sink: str) -> DataFrame:
 def start_consecutive_login_failures(stream: DataFrame, sink: str, checkpoint: str, within: str = "2 seconds",
                                      delay: str = "5 seconds") -> StreamingQuery:
     events = _login_events(stream, delay)
-    out = events.groupBy("user_id").applyInPandasWithState(
+    out = events.groupBy("bucket").applyInPandasWithState(
         _pair_fn(duration_us(within)), PAIR_OUT, PAIR_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     return _start(out, sink, checkpoint, mode="append")
 
