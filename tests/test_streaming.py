@@ -227,6 +227,11 @@ def test_users_share_the_state_of_login_bursts(spark):
     assert 0 < _state_rows(spark, lambda s, root: J.start_login_failure_bursts(s, f"{root}/sink", f"{root}/checkpoint"), lines) <= 256
 
 
+def test_users_share_the_state_of_consecutive_failures(spark):
+    lines = [f"{user},10.0.0.1,fail,1709510400" for user in range(2000)]
+    assert 0 < _state_rows(spark, lambda s, root: J.start_consecutive_login_failures(s, f"{root}/sink", f"{root}/checkpoint"), lines) <= 256
+
+
 def test_login_streams_match_batch_without_late_events(spark, small):
     lg = logins._logins(spark, small)
     s = J.login_failure_bursts_stream_job(spark, small)
