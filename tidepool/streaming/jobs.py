@@ -85,6 +85,17 @@ def start_windowed_counts(events: DataFrame, keys: list[str], size: str, slide:
     return _start(out, sink, checkpoint, "append" if final else "update", handler=final)
 
 
+def greatest_before(batch: DataFrame, root: str, batch_id: int) -> int | None:
+    """The greatest event time (microseconds) of the earlier micro-batches. That of this one
+    is stored at ``root``, so a batch that runs again gets the same answer."""
+    earlier = read_batches(batch.sparkSession, root)
+    mark = None
+    if earlier is not None:
+        mark = earlier.filter(F.col("batch_id") < batch_id).agg(F.max("t")).collect()[0][0]
+    write_batch(batch.agg(F.max(F.unix_micros("ts")).alias("t")).filter(F.col("t").isNotNull()), root, batch_id)
+    return mark
+
+
 def start_hot_items(stream: DataFrame, sink: str, checkpoint: str, size: str = "60 minutes",
                     slide: str = "5 minutes", n: int = 3) -> StreamingQuery:
     """The ``n`` most-viewed items of each sliding window, appended once the
@@ -348,7 +359,7 @@ CAP_OUT = T.StructType([
     T.StructField("province", T.StringType()), T.StructField("city", T.StringType()),
     T.StructField("ts", T.TimestampType()), T.StructField("click_no", T.LongType()),
 ])
-CAP_STATE = T.StructType([T.StructField("count", T.LongType())])
+CAP_STATE = "counters BINARY"
 
 
 def _cap_counter(cap: int, expiry_ms: int):
@@ -358,13 +369,17 @@ def _cap_counter(cap: int, expiry_ms: int):
         if state.hasTimedOut:
             state.remove()
             return
-        seen = state.get[0] if state.exists else 0
+        keys = ["user_id", "ad_id"]
+        counters = np.frombuffer(state.get[0] if state.exists else b"", "int64").reshape(-1, 3)
+        seen = pd.DataFrame(counters, columns=[*keys, "seen"])
         rows = pd.concat(list(pdfs), ignore_index=True)
-        rows = rows.sort_values(["msg_time", "msg_partition", "msg_offset"], kind="stable")
-        numbers = seen + pd.RangeIndex(1, len(rows) + 1)
-        rows = rows.assign(click_no=numbers.to_numpy())
-        state.update((int(seen + len(rows)),))
-        day_end_ms = int((pd.Timestamp(key[2]) + pd.Timedelta(days=1)).value // 1_000_000)
+        rows = rows.sort_values(["msg_time", "msg_partition", "msg_offset"], kind="stable", ignore_index=True)
+        before = rows[keys].merge(seen, "left", keys)["seen"].fillna(0).astype("int64")
+        rows = rows.assign(click_no=before + rows.groupby(keys).cumcount() + 1)
+        new = rows.groupby(keys, as_index=False).agg(seen=("click_no", "max"))
+        total = pd.concat([seen, new]).groupby(keys, as_index=False)["seen"].max()
+        state.update((total.to_numpy("int64").tobytes(),))
+        day_end_ms = int((pd.Timestamp(key[0]) + pd.Timedelta(days=1)).value // 1_000_000)
         state.setTimeoutTimestamp(max(day_end_ms + expiry_ms, int(state.getCurrentWatermarkMs()) + 1))
         yield rows[out_cols]
     return fn
@@ -388,19 +403,14 @@ def start_ad_clicks_by_province(stream: DataFrame, sink: str, warnings_sink: str
     size_us, slide_us, delay_us = duration_us(size), duration_us(slide), duration_us(delay)
     k = size_us // slide_us
     msgs, _ = split_markers(stream)
-    clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time").withColumn("day", F.to_date("ts"))
-    numbered = clicks.withWatermark("msg_time", "1 day").groupBy("user_id", "ad_id", "day").applyInPandasWithState(
+    clicks = ingest.parse_ad_clicks(msgs).accepted_with("msg_time").select("*", F.to_date("ts").alias("day"), state_bucket("user_id", "ad_id"))
+    numbered = clicks.withWatermark("msg_time", "1 day").groupBy("day", "bucket").applyInPandasWithState(
         _cap_counter(cap, duration_us(expiry) // 1000), CAP_OUT, CAP_STATE, "append", GroupStateTimeout.EventTimeTimeout)
     seen = f"{sink}/_max_event_time"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.persist()  # written in three ways
-        earlier = read_batches(spark, seen)
-        mark = None
-        if earlier is not None:
-            mark = earlier.filter(F.col("batch_id") < batch_id).agg(F.max("t")).collect()[0][0]
-        write_batch(batch.agg(F.max(F.unix_micros("ts")).alias("t")).filter(F.col("t").isNotNull()), seen, batch_id)
+        mark = greatest_before(batch, seen, batch_id)
         passing = batch.filter(F.col("click_no") <= cap)
         p = pane_index("ts", slide_us)
         first_open = p + 1 if mark is None else F.greatest(
