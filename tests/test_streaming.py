@@ -237,6 +237,11 @@ def test_users_share_the_state_of_the_click_cap(spark):
     assert 0 < _state_rows(spark, lambda s, root: J.start_ad_clicks_by_province(s, f"{root}/sink", f"{root}/warnings", f"{root}/checkpoint"), lines) <= 256
 
 
+def test_users_share_the_state_of_threshold_counts(spark):
+    lines = [f"{user},1,1,pv,1709510400" for user in range(2000)]
+    assert 0 < _state_rows(spark, lambda s, root: live.start_counts_after_threshold(s, f"{root}/sink", f"{root}/checkpoint"), lines) <= 256
+
+
 def test_login_streams_match_batch_without_late_events(spark, small):
     lg = logins._logins(spark, small)
     s = J.login_failure_bursts_stream_job(spark, small)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,7 +21,7 @@ from tidepool.operators.keyed import update_rows
 from tidepool.operators.windows import duration_us, pane_index
 from tidepool.plans import ingest
 from tidepool.sinks.batches import add_to_totals, read_batches, read_totals, write_batch
-from tidepool.streaming.jobs import _counted, _events, _replay_job, _start
+from tidepool.streaming.jobs import _counted, _events, _replay_job, _start, state_bucket
 from tidepool.streaming.replay import split_markers
 
 
@@ -115,13 +116,15 @@ def _after_threshold(n: int, boundary_offset_hours: int, size_us: int):
         if state.hasTimedOut:
             state.remove()
             return
-        user, end = key[0], int(key[1])
+        end = int(key[1])
         shift = boundary_offset_hours * 3_600_000_000
         boundary = ((end - size_us + shift) // day + 1) * day - shift
-        seen, cleared = state.get if state.exists else (0, False)
+        counters = np.frombuffer(state.get[0] if state.exists else b"", "int64").reshape(-1, 3)
+        users = {user: (seen, cleared) for user, seen, cleared in counters.tolist()}
         rows = pd.concat(list(frames), ignore_index=True).sort_values(["t", "msg_partition", "msg_offset"], kind="stable")
         counts, early = [], []
-        for t in rows["t"].tolist():
+        for user, t in zip(rows["user_id"].tolist(), rows["t"].tolist()):
+            seen, cleared = users.get(user, (0, False))
             seen += 1
             late = t >= boundary or t == end - 1000
             if late and (cleared or seen < n):
@@ -131,9 +134,10 @@ def _after_threshold(n: int, boundary_offset_hours: int, size_us: int):
             else:
                 counts.append(seen if seen >= n else 0)
                 early.append(False)
-        state.update((int(seen), bool(cleared)))
+            users[user] = seen, cleared
+        state.update((np.array([(user, *own) for user, own in users.items()], "int64").tobytes(),))
         state.setTimeoutTimestamp(max(end // 1000, int(state.getCurrentWatermarkMs()) + 1))
-        out = rows.assign(user_id=user, window_end=end, ts=rows["t"], count=counts, early=early)
+        out = rows.assign(window_end=end, ts=rows["t"], count=counts, early=early)
         yield out.loc[out["count"] > 0, names]
 
     return fn
@@ -152,10 +156,10 @@ def start_counts_after_threshold(stream: DataFrame, sink: str, checkpoint: str,
     epoch = F.timestamp_seconds(F.lit(0))
     clock = F.when(F.col("ts") < epoch, epoch).otherwise(F.least("ts", "msg_time"))
     kept = events.withColumn("clock", clock).withWatermark("clock", delay).filter(_counted("clock"))
-    keyed = kept.select("user_id", ((pane_index("ts", size_us) + 1) * F.lit(size_us)).alias("end"), "clock",
+    keyed = kept.select(state_bucket("user_id"), "user_id", ((pane_index("ts", size_us) + 1) * F.lit(size_us)).alias("end"), "clock",
                         F.unix_micros("ts").alias("t"), "msg_partition", "msg_offset")
-    out = keyed.groupBy("user_id", "end").applyInPandasWithState(
-        _after_threshold(n, boundary_offset_hours, size_us), THRESHOLD_OUT, "seen LONG, cleared BOOLEAN", "append", GroupStateTimeout.EventTimeTimeout)
+    out = keyed.groupBy("bucket", "end").applyInPandasWithState(
+        _after_threshold(n, boundary_offset_hours, size_us), THRESHOLD_OUT, "users BINARY", "append", GroupStateTimeout.EventTimeTimeout)
     return _start(out, sink, checkpoint, "append")
 
 
