@@ -242,6 +242,19 @@ def test_users_share_the_state_of_threshold_counts(spark):
     assert 0 < _state_rows(spark, lambda s, root: live.start_counts_after_threshold(s, f"{root}/sink", f"{root}/checkpoint"), lines) <= 256
 
 
+def test_a_url_hit_is_stored_once_for_all_its_windows(spark):
+    # made-up hits: the second one is 30 seconds late, the last one too late for any window
+    t = dt.datetime(2024, 3, 4, 10)
+    times = [t, t - dt.timedelta(seconds=30), t - dt.timedelta(minutes=15)]
+    rows = [(0, i, t + dt.timedelta(hours=i), f"10.0.0.1 - - {at:%d/%m/%Y:%H:%M:%S} +0000 GET /a") for i, at in enumerate(times)]
+    msgs = spark.createDataFrame(rows, "msg_partition INT, msg_offset BIGINT, msg_time TIMESTAMP, value STRING")
+    root = work_dir(spark, "url_spans")
+    replay(spark, msgs, f"{root}/replay", lambda s: J.start_hot_urls(s, f"{root}/sink", f"{root}/checkpoint"), batches=3)
+    assert read_batches(spark, f"{root}/sink/spans").count() == 2
+    counts = {r.window_end: r.cnt for r in J.hot_urls_result(spark, f"{root}/sink").collect()}
+    assert len(counts) == 126 and sorted(counts.values()) == [1] * 12 + [2] * 114
+
+
 def test_login_streams_match_batch_without_late_events(spark, small):
     lg = logins._logins(spark, small)
     s = J.login_failure_bursts_stream_job(spark, small)

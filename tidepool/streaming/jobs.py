@@ -121,28 +121,43 @@ def hot_items_result(spark: SparkSession, sink: str) -> DataFrame:
 def start_hot_urls(stream: DataFrame, sink: str, checkpoint: str, size: str = "10 minutes",
                    slide: str = "5 seconds", delay: str = "1 second", lateness: str = "60 seconds",
                    n: int = 5) -> StreamingQuery:
-    """URL hit counts per sliding window, revised by hits up to ``lateness``
-    late (the watermark delay is ``delay + lateness``). After each batch the
-    changed counts are stored, and the windows the batch touched are
-    re-ranked from the newest counts and their rankings upserted."""
-    events = _events(stream, lambda m: ingest.parse_access_log(m).accepted())
-    # a hit that arrives when the watermark is exactly at the limit still counts
-    total = f"{(duration_us(delay) + duration_us(lateness)) // 1000 + 1} milliseconds"
-    wm = events.withWatermark("ts", total).filter(_counted())
-    agg = wm.groupBy(F.window("ts", size, slide).alias("w"), "url").agg(F.count(F.lit(1)).alias("cnt"))
-    counts = agg.select(F.col("w.end").alias("window_end"), "url", "cnt")
+    """The ``n`` most-hit URLs of every sliding window, revised by hits up to
+    ``lateness`` late.
+
+    A hit counts in a window unless the watermark (greatest event time of the
+    earlier micro-batches minus ``delay``) has passed the window's end by more
+    than ``lateness``. Each batch stores its hits as spans of window ends, so a
+    hit costs one row however many windows hold it. The windows between the
+    first and the last touched one are then ranked again, from all spans that
+    overlap them, and their rankings upserted."""
+    size_us, slide_us = duration_us(size), duration_us(slide)
+    limit_us = duration_us(delay) + duration_us(lateness)
+    msgs, _ = split_markers(stream)
+    hits = ingest.parse_access_log(msgs).accepted().select("url", "ts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch, f"{sink}/counts", batch_id)
-        touched = batch.select("window_end").distinct()
-        stored = read_batches(spark, f"{sink}/counts")
-        current = latest_by_key(stored.join(touched, "window_end", "left_semi"), ["window_end", "url"])
-        ranked = top_n(current, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
+        batch.persist()  # read twice
+        mark = greatest_before(batch, f"{sink}/_max_event_time", batch_id)
+        pane = pane_index("ts", slide_us)
+        # a hit that arrives when the watermark is exactly at the limit still counts
+        first = pane + 1 if mark is None else F.greatest(pane + 1, floor_div(F.lit(mark - limit_us - 1), slide_us) + 1)
+        spans = batch.select("url", first.alias("first"), (pane + size_us // slide_us).alias("last")).filter("first <= last")
+        write_batch(spans.groupBy("url", "first", "last").agg(F.count(F.lit(1)).alias("cnt")), f"{sink}/spans", batch_id)
+        batch.unpersist()
+        own = spark.read.parquet(committed_attempts(spark, f"{sink}/spans")[batch_id])
+        lo, hi = own.agg(F.coalesce(F.min("first"), F.lit(0)), F.coalesce(F.max("last"), F.lit(-1))).first()
+        near = read_batches(spark, f"{sink}/spans").filter((F.col("last") >= lo) & (F.col("first") <= hi))
+        change = F.explode(F.array(
+            F.struct(F.greatest("first", F.lit(lo)).alias("_e"), F.col("cnt").alias("_n")),
+            F.struct((F.least("last", F.lit(hi)) + 1).alias("_e"), (-F.col("cnt")).alias("_n"))))
+        points = near.select("url", change.alias("c")).select("url", "c.*", F.col("c._n").alias("cnt"))
+        counts = windows_from_changes(points, ["url"], size_us, slide_us, ["cnt"])
+        ranked = top_n(counts, ["window_end"], [F.col("cnt").desc(), F.col("url").asc()], n)
         write_batch(ranked.select("window_end", F.col("rnk").cast("int").alias("rnk"), "url", "cnt"),
                     f"{sink}/rankings", batch_id)
 
-    return _start(counts, sink, checkpoint, handler=handle)
+    return _start(hits, sink, checkpoint, "append", handler=handle)
 
 
 def hot_urls_result(spark: SparkSession, sink: str, n: int = 5) -> DataFrame:
