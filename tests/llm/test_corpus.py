@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import time
 import zlib
 from collections import defaultdict
 
@@ -199,6 +200,16 @@ def test_divide_skip_finds_all_members():
         assert set(overlap.divide_skip(lists, need)) == expected
 
 
+def test_large_families_are_searched_quickly():
+    rng = np.random.default_rng(3)
+    page = rng.integers(0, 1 << 60, 360)
+    sets = [np.concatenate([rng.choice(page, 320, replace=False), rng.integers(0, 1 << 60, 36)]) for _ in range(600)]
+    sets[7] = np.append(sets[500][:-5], 1)
+    started = time.process_time()
+    assert [set(pair) for pair in overlap.linked_pairs(sets, list(range(600)), 0)] == [{7, 500}]
+    assert time.process_time() - started < 15  # a minute if lists are merged number by number
+
+
 def test_quality_thresholds_follow_language_and_source(spark):
     rows = [(i, _prose(i, 80), "en", f"s{i % 2}", 0, "", 0) for i in range(600)]
     # made-up junk: symbols after every word

@@ -9,7 +9,7 @@ least ``SIMILARITY``. The join is exact and compares few pairs:
 2. Of the texts left, equal sets become one. Each keeps its rarest shingles as its prefix;
    linked sets always share a prefix shingle. Sets joined by such shingles form a family.
 3. A family's sets are indexed in blocks by inverted lists and searched with DivideSkip:
-   short lists are merged with a heap, long ones probed by binary search, and sets that
+   short lists are merged by counting, long ones probed by binary search, and sets that
    reach the required overlap are compared exactly. The set with the fewest rare shingles is
    searched first; what it links needs no search among itself, so a large group of near
    copies costs one search for each member that differs from it, not one for each pair.
@@ -20,9 +20,6 @@ least ``SIMILARITY``. The join is exact and compares few pairs:
 from __future__ import annotations
 
 import hashlib
-import heapq
-from bisect import bisect_left
-from collections import defaultdict
 from collections.abc import Iterator
 from itertools import groupby
 from math import log2
@@ -166,31 +163,26 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([batch.column(0), pa.ListArray.from_arrays(offsets, values)], names=["node", "hashes"])
 
 
-def divide_skip(lists: list[list[int]], need: int, weight: float = 0.01) -> Iterator[tuple[int, int]]:
-    """Members of at least ``need`` of the sorted lists, with the number of lists.
+def divide_skip(lists: list[np.ndarray], need: int, weight: float = 10) -> Iterator[tuple[int, int]]:
+    """Members (small numbers) of at least ``need`` of the sorted lists, with the number of lists.
 
     A member of ``need`` lists is in at least ``need`` minus the number of long lists of the
-    short ones, so only those are merged; the long lists are probed for what is left.
+    short ones, so only those are merged; the long lists are probed for what is left. Merging
+    is counting here, which is much cheaper than probing, so ``weight`` leaves few lists long.
     """
     if len(lists) < need:
         return
     lists = sorted(lists, key=len)
-    long = min(need - 1, int(need / (weight * log2(len(lists[-1]) + 1) + 1)))
-    short, rest = lists[:len(lists) - long], lists[len(lists) - long:]
-    for member, group in groupby(heapq.merge(*short)):
-        count = sum(1 for _ in group)
-        left = len(rest)
-        if count + left < need:
-            continue
-        for one in rest:
-            left -= 1
-            at = bisect_left(one, member)
-            count += at < len(one) and one[at] == member
-            if count + left < need:
-                break
-        else:
-            if count >= need:
-                yield member, count
+    left = min(need - 1, int(need / (weight * log2(len(lists[-1]) + 1) + 1)))
+    short, rest = lists[:len(lists) - left], lists[len(lists) - left:]
+    counts = np.bincount(np.concatenate(short))
+    members = np.flatnonzero(counts >= need - left)
+    counts = counts[members]
+    for one in rest:
+        left -= 1
+        counts = counts + np.searchsorted(one, members, "right") - np.searchsorted(one, members)
+        members, counts = members[counts >= need - left], counts[counts >= need - left]
+    yield from zip(members.tolist(), counts.tolist())
 
 
 def linked_pairs(sets: list[np.ndarray], queries: list[int], first: int | None, indexed: list[int] | None = None) -> Iterator[tuple[int, int]]:
@@ -200,10 +192,10 @@ def linked_pairs(sets: list[np.ndarray], queries: list[int], first: int | None,
     ``first`` is searched first. Queries that it links are skipped, since all sets linked to
     it are already together, and so are pairs that earlier links joined.
     """
-    index: dict[int, list[int]] = defaultdict(list)
-    for i in range(len(sets)) if indexed is None else indexed:
-        for h in sets[i].tolist():
-            index[h].append(i)
+    held = range(len(sets)) if indexed is None else indexed
+    hashes = np.concatenate([sets[i] for i in held])
+    order = np.argsort(hashes, kind="stable")
+    hashes, holders = hashes[order], np.repeat(held, [len(sets[i]) for i in held])[order]
     itself = indexed is None
     joined = list(range(len(sets)))
 
@@ -219,7 +211,8 @@ def linked_pairs(sets: list[np.ndarray], queries: list[int], first: int | None,
             continue
         size = len(sets[q])
         need = size - missing_limit(size)
-        lists = [one for h in sets[q].tolist() if len(one := index.get(h, [])) > itself]
+        bounds = (np.searchsorted(hashes, sets[q], side).tolist() for side in ("left", "right"))
+        lists = [holders[low:high] for low, high in zip(*bounds) if high - low > itself]
         for other, shared in divide_skip(lists, need):
             if other != q and 100 * shared >= SIMILARITY * (size + len(sets[other]) - shared):
                 if q == first:
