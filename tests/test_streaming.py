@@ -4,6 +4,7 @@ crash between a batch's write and its commit loses and doubles nothing."""
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from tidepool.operators.windows import duration_us
 from tidepool.plans import behavior, calls, cdn, ingest, logins, marketing, orders, visits
 from tidepool.session import work_dir
 from tidepool.sinks.batches import read_batches
-from tidepool.sources.topics import read_messages
+from tidepool.sources.topics import MESSAGE_SCHEMA, read_messages
 from tidepool.streaming import jobs as J
 from tidepool.streaming import live
 from tidepool.streaming.replay import Replay, replay
@@ -418,3 +419,19 @@ def test_failures_at_the_end_of_a_topic_are_found(spark):
         root = work_dir(spark, "last-logins")
         replay(spark, msgs, f"{root}/replay", lambda s: start(s, f"{root}/sink", f"{root}/checkpoint"), batches=2)
         assert [tuple(r) for r in result(spark, f"{root}/sink").select(*columns).collect()] == [(7, 2)]
+
+
+def test_resumed_topic_keeps_to_its_cap_and_order(spark, tmp_path):
+    sent = [(p, o, None, f"m{o}") for p in (0, 3, 4) for o in range(95 + p) for _ in range(2 if o > 80 else 1)]  # some sent twice
+    messages = spark.createDataFrame(sent, MESSAGE_SCHEMA)
+    got = J.resume_topic(spark, messages, {0: 5, 3: 50}, 10, str(tmp_path), consumers=2)
+    assert sorted(got.collect()) == sorted(m for m in sent if m[1] >= {0: 5, 3: 50}.get(m[0], 0))
+    for sink in ("0", "1"):
+        batches = read_batches(spark, f"{tmp_path}/sink/{sink}").groupBy("batch_id", "msg_partition").agg(
+            F.count("*").alias("n"), F.min("msg_offset").alias("low"), F.max("msg_offset").alias("high")).orderBy("batch_id").collect()
+        in_batch, high = defaultdict(int), defaultdict(int)
+        for b in batches:
+            in_batch[b.batch_id] += b.n
+            assert b.low >= high[b.msg_partition]
+            high[b.msg_partition] = b.high
+        assert max(in_batch.values()) <= 10
