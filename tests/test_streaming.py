@@ -233,6 +233,31 @@ def test_users_share_the_state_of_consecutive_failures(spark):
     assert 0 < _state_rows(spark, lambda s, root: J.start_consecutive_login_failures(s, f"{root}/sink", f"{root}/checkpoint"), lines) <= 256
 
 
+def test_login_pairs_are_found_in_few_state_calls(spark, small, monkeypatch):
+    """One micro-batch for each of the 8 parts of the topic and the 2 end markers, with up to 64 calls each."""
+    started, start = [], J.start_consecutive_login_failures
+
+    def keep(*args, **kwargs):
+        started.append(start(*args, **kwargs))
+        return started[-1]
+
+    monkeypatch.setattr(J, "start_consecutive_login_failures", keep)
+    J.consecutive_login_failures_stream_job(spark, small)
+    batches = {p["batchId"]: p["stateOperators"][0]["numRowsTotal"] for p in started[0].recentProgress if p["stateOperators"]}
+    assert sorted(batches) == list(range(10))
+    assert 0 < max(batches.values()) <= 64 and batches[9] == 0
+
+
+def test_login_pairs_across_micro_batches(spark, tmp_path):
+    # made-up failures of two users, two seconds or less apart, each message in another micro-batch
+    t = 1709510400
+    events = [(1, t), (2, t), (1, t + 1), (2, t + 2), (1, t + 2), (2, t + 3), (1, t + 60), (1, t + 61)]
+    rows = [(0, i, dt.datetime(2024, 3, 4, i), f"{user},10.0.0.1,fail,{at}") for i, (user, at) in enumerate(events)]
+    spark.createDataFrame(rows, MESSAGE_SCHEMA).write.parquet(f"{tmp_path}/login_events.parquet")
+    found = J.consecutive_login_failures_stream_job(spark, str(tmp_path))
+    assert _rows(found, ["user_id", "first_offset"]) == [(1, 0), (1, 2), (1, 6), (2, 3)]
+
+
 def test_users_share_the_state_of_the_click_cap(spark):
     lines = [f"{user},7,north,city,1709510400" for user in range(2000)]
     assert 0 < _state_rows(spark, lambda s, root: J.start_ad_clicks_by_province(s, f"{root}/sink", f"{root}/warnings", f"{root}/checkpoint"), lines) <= 256
